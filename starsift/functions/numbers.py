@@ -1,7 +1,6 @@
 """Numbers read from untrusted text, and percentages."""
 
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
-_WITHOUT_EXPONENT = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?\z"
 
 
 def parse_number(text: str) -> str:
@@ -13,13 +12,13 @@ def parse_number(text: str) -> str:
 def parse_count(text: str) -> str:
     """A number in JSON notation without its fraction; null for junk or beyond 64 bits.
 
-    The digits never pass through a double, which would alter counts above 2^53.
+    The digits go through a decimal, since a double would alter counts above 2^53. Tiny values
+    bypass it: rescaling one with a huge negative exponent could take minutes.
     """
-    magnitude = f"abs({parse_number(text)})"
     return f"""CASE
-        WHEN {text} RLIKE r'{_WITHOUT_EXPONENT}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-        WHEN {magnitude} < 0.5 THEN 0L
-        WHEN {magnitude} < 1e19 THEN try_cast(try_cast({text} AS DECIMAL(38, 18)) AS BIGINT)
+        WHEN {text} NOT RLIKE r'{_JSON_NUMBER}' THEN NULL
+        WHEN abs(try_cast({text} AS DOUBLE)) < 0.5D THEN 0L
+        ELSE try_cast(try_cast({text} AS DECIMAL(38, 18)) AS BIGINT)
     END"""
 
 

@@ -71,7 +71,7 @@ def clean_and_store(
 
 def store_processed(cleaned: DataFrame, output_folder: str, *leading: str) -> None:
     """Replace the folder with sorted CSV files: in the order of their names they form one sorted table."""
-    write_csv(cleaning.processed_columns(cleaning.sort_for_storage(cleaned), *leading), output_folder)
+    write_csv(cleaning.sort_for_storage(cleaned, *leading), output_folder)
 
 
 def load_review_files(files: DataFrame, report_folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import derive, literals, named
 from starsift.models.text_classifier import TextClassifier
+from starsift.operators.joins import look_up
 from starsift.schemas import SENTIMENTS, THEMES
 from starsift.workspace import materialize
 
@@ -27,7 +28,7 @@ def with_labels(cleaned: DataFrame, labels: DataFrame, target: str, test_from: d
     latest = labels.where(f"{target} IS NOT NULL").groupBy("review_id").agg(*named(label=f"max_by({target}, label_id)"))
     recent = cleaned.where(f"review_date >= DATE '{test_from.isoformat()}'").select("review_id").distinct()
     roles = latest.join(derive(recent, role="'test'"), "review_id", "left").fillna({"role": "train"})
-    return cleaned.join(materialize(roles), "review_id", "left").fillna({"role": "unlabelled"})
+    return look_up(cleaned, materialize(roles), "review_id", "left").fillna({"role": "unlabelled"})
 
 
 def fit(labelled: DataFrame, target: str) -> TextClassifier:

@@ -1,6 +1,7 @@
 """From raw reviews to processed reviews.
 
 Every step is a filter or a projection, so cleaning needs no shuffle and works on streams too.
+:func:`clean` applies all steps at once; each is also available alone for ``DataFrame.transform``.
 Repeated rows stay: the same words from two people are two reviews.
 """
 
@@ -17,15 +18,23 @@ from starsift.operators import ordered
 from starsift.schemas import PROCESSED_REVIEWS, REQUIRED_RAW_COLUMNS, require_columns
 from starsift.settings import ANONYMOUS, DEFAULT_RULES, CleaningRules
 
+_DEFAULTS = dict(
+    user_name=f"coalesce(user_name, {literal(ANONYMOUS)})",
+    thumbs_up="coalesce(thumbs_up, 0L)",
+    reply_content="coalesce(reply_content, '')",
+)
+_DATE_PARTS = dict(review_date="date(review_time)", review_year="year(review_time)", review_month="month(review_time)")
+_COLLAPSED_TEXT = dict(review_text=collapse_white_space("review_text"))
+_TEXT_LENGTH = dict(text_length="length(review_text)")
+
 
 def clean(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Drop unusable reviews and standardise the rest, keeping all of the input's columns.
 
-    The filters come first and look at the raw values, so they reach the file scan.
+    The checks come first and look at the raw values, so they reach the file scan.
     """
     require_columns(raw, REQUIRED_RAW_COLUMNS, "The raw review table")
-    usable = keep_valid_ratings(drop_blank_text(drop_missing_critical(raw, rules)), rules)
-    return standardise(usable, rules)
+    return standardise(raw.where(" AND ".join(_checks(raw, rules).values())), rules)
 
 
 def clean_keeping_unrated(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -37,12 +46,13 @@ def clean_keeping_unrated(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES)
 
 def standardise(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The value changes of :func:`clean`, without dropping a row."""
-    return normalise_text(parse_dates(fill_defaults(null_missing_cells(raw, rules)), rules))
+    parsed = derive(null_missing_cells(raw, rules), **_DEFAULTS, **_COLLAPSED_TEXT, **_review_time(rules))
+    return derive(parsed, **_DATE_PARTS, **_TEXT_LENGTH)
 
 
 def drop_missing_critical(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Drop reviews that lack a value in any critical column."""
-    return raw.where(f"NOT {_lacks_critical_value(raw, rules)}")
+    return raw.where(_has_critical_values(raw, rules))
 
 
 def drop_blank_text(raw: DataFrame) -> DataFrame:
@@ -57,8 +67,8 @@ def keep_valid_ratings(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 
 def null_missing_cells(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Make every missing cell null, in any column."""
-    cells = {f.name: null_if_missing(identifier(f.name), f.dataType, rules.missing_markers) for f in rows.schema}
-    return derive(rows, **cells)
+    columns = ((identifier(field.name), field.dataType) for field in rows.schema)
+    return rows.selectExpr(*(f"{null_if_missing(c, kind, rules.missing_markers)} AS {c}" for c, kind in columns))
 
 
 def null_nan_rating(raw: DataFrame) -> DataFrame:
@@ -68,50 +78,34 @@ def null_nan_rating(raw: DataFrame) -> DataFrame:
 
 def fill_defaults(reviews: DataFrame) -> DataFrame:
     """Give null names, votes and replies their neutral values."""
-    return derive(
-        reviews,
-        user_name=f"coalesce(user_name, {literal(ANONYMOUS)})",
-        thumbs_up="coalesce(thumbs_up, 0)",
-        reply_content="coalesce(reply_content, '')",
-    )
+    return derive(reviews, **_DEFAULTS)
 
 
 def with_review_time(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``review_time``, the full time written in ``review_date``; null if it is unreadable."""
-    return derive(raw, review_time=parse_time("review_date", rules.extra_date_formats))
+    return derive(raw, **_review_time(rules))
 
 
 def parse_dates(reviews: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Turn ``review_date`` into a day and add the time, year and month. Undated reviews stay."""
-    return derive(
-        with_review_time(reviews, rules),
-        review_date="date(review_time)",
-        review_year="year(review_time)",
-        review_month="month(review_time)",
-    )
+    return derive(with_review_time(reviews, rules), **_DATE_PARTS)
 
 
 def normalise_text(reviews: DataFrame) -> DataFrame:
     """Collapse white space in the text and add ``text_length`` in code points."""
-    collapsed = derive(reviews, review_text=collapse_white_space("review_text"))
-    return derive(collapsed, text_length="length(review_text)")
+    return derive(derive(reviews, **_COLLAPSED_TEXT), **_TEXT_LENGTH)
 
 
 def with_reason(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``reason``, the first check that a row fails: ``missing``, ``empty``, ``invalid`` or null."""
-    reason = f"""CASE
-        WHEN {_lacks_critical_value(raw, rules)} THEN 'missing'
-        WHEN NOT {has_content("review_text")} THEN 'empty'
-        WHEN {_has_valid_rating(rules)} IS NOT TRUE THEN 'invalid'
-    END"""
-    return derive(raw, reason=reason)
+    failures = " ".join(f"WHEN {check} IS NOT TRUE THEN '{reason}'" for reason, check in _checks(raw, rules).items())
+    return derive(raw, reason=f"CASE {failures} END")
 
 
 def rejected(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows that :func:`clean` drops, as they were saved, each with its ``reason``."""
-    return null_nan_rating(with_reason(raw, rules).where("reason IS NOT NULL")).selectExpr(
-        "reason", *map(identifier, raw.columns)
-    )
+    dropped = with_reason(raw, rules).where("reason IS NOT NULL")
+    return null_nan_rating(dropped).selectExpr("reason", "* EXCEPT (reason)")
 
 
 def processed_columns(cleaned: DataFrame, *leading: str) -> DataFrame:
@@ -122,12 +116,13 @@ def processed_columns(cleaned: DataFrame, *leading: str) -> DataFrame:
 def stored_order(reviews: DataFrame) -> list[Column]:
     """Sort keys for rows with a ``review_time``: by bank, newest first, then by id; nulls last."""
     order = [F.asc_nulls_last("bank_code"), F.desc_nulls_last("review_time")]
-    return order + [F.asc_nulls_last("review_id")] if "review_id" in reviews.columns else order
+    return [*order, F.asc_nulls_last("review_id")] if "review_id" in reviews.columns else order
 
 
-def sort_for_storage(cleaned: DataFrame) -> DataFrame:
-    """Sort into the stored order. Copies of one row may spread over several output files."""
-    return ordered.sort_evenly(cleaned, stored_order(cleaned))
+def sort_for_storage(cleaned: DataFrame, *leading: str) -> DataFrame:
+    """The ``leading`` and processed columns in the stored order. Copies may spread over several tasks."""
+    rows = processed_columns(cleaned, *leading, "review_time")
+    return ordered.sort_evenly(rows, stored_order(rows)).drop("review_time")
 
 
 def number_rows(cleaned: DataFrame) -> DataFrame:
@@ -136,10 +131,21 @@ def number_rows(cleaned: DataFrame) -> DataFrame:
     return processed_columns(ordered.with_position(ordered.sort_into_slices(rows, stored_order(rows))), "position")
 
 
-def _lacks_critical_value(raw: DataFrame, rules: CleaningRules) -> str:
-    checks = [is_missing(name, raw.schema[name].dataType, rules.missing_markers) for name in rules.critical_columns]
-    return f"({' OR '.join(checks) or 'false'})"
+def _checks(raw: DataFrame, rules: CleaningRules) -> dict[str, str]:
+    """The conditions that a review must meet, in order, by the reason given when it does not."""
+    return dict(
+        missing=_has_critical_values(raw, rules), empty=has_content("review_text"), invalid=_has_valid_rating(rules)
+    )
+
+
+def _has_critical_values(raw: DataFrame, rules: CleaningRules) -> str:
+    gaps = [is_missing(name, raw.schema[name].dataType, rules.missing_markers) for name in rules.critical_columns]
+    return f"(NOT ({' OR '.join(gaps) or 'false'}))"
 
 
 def _has_valid_rating(rules: CleaningRules) -> str:
-    return f"(rating >= {rules.min_rating} AND rating <= {rules.max_rating})"
+    return f"(rating >= {rules.min_rating}D AND rating <= {rules.max_rating}D)"
+
+
+def _review_time(rules: CleaningRules) -> dict[str, str]:
+    return dict(review_time=parse_time("review_date", rules.extra_date_formats))

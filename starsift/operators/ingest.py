@@ -6,7 +6,7 @@ Joins with the registry carry no hint. Spark broadcasts it while its size is und
 
 from pyspark.sql import DataFrame
 
-from starsift.functions.expressions import derive, literal, named
+from starsift.functions.expressions import derive, derive_once, literal, named
 from starsift.functions.ratings import star_label
 from starsift.functions.text import preview
 from starsift.functions.times import format_time
@@ -52,7 +52,7 @@ def attach_bank(lines: DataFrame, registry: DataFrame) -> DataFrame:
 def with_review_columns(parsed_lines: DataFrame) -> DataFrame:
     """Add the raw review columns that come from a line's ``fields``, uncleaned."""
     values = {name: field.or_default for name, field in REVIEW_FIELDS.items()}
-    return derive(parsed_lines, **values, source=literal(STORE_NAME))
+    return derive_once(parsed_lines, **values, source=literal(STORE_NAME))
 
 
 def landed_reviews(lines: DataFrame, registry: DataFrame) -> DataFrame:

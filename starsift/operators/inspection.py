@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import derive, literal, named
 from starsift.functions.ratings import STARS
 from starsift.operators import cleaning
+from starsift.operators.joins import look_up
 from starsift.operators.ranking import top_per_group
-from starsift.workspace import materialize
 
 
 def reviews_for_bank(raw: DataFrame, bank_code: str) -> DataFrame:
@@ -29,8 +29,8 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     Counting ids first leaves only the repeated ones to be compared column by column.
     """
     identified = cleaning.null_missing_cells(raw).where("review_id IS NOT NULL")
-    repeated = materialize(identified.groupBy("review_id").count().where("count > 1").select("review_id"))
-    variants = identified.join(repeated, "review_id", "left_semi").groupBy(*raw.columns).count()
+    repeated = identified.groupBy("review_id").count().where("count > 1").select("review_id")
+    variants = look_up(identified, repeated, "review_id", "left_semi").groupBy(*raw.columns).count()
     return variants.groupBy("review_id").agg(
         *named(
             copies="sum(count)",

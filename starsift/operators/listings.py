@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starsift.functions.expressions import derive, literal, named
+from starsift.functions.expressions import derive, derive_once, literal, named
 from starsift.functions.missing import is_missing
 from starsift.functions.numbers import parse_install_tier, percent
 from starsift.functions.times import month_of, seconds_between
@@ -40,9 +40,9 @@ def current_listings(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def snapshots(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Every readable listing of a registered app as sent: what it does not state is null."""
-    return payloads.readable(attach_bank(lines, registry)).selectExpr(
-        *SNAPSHOT_ORDER, "bank_code", "lang", "country", *(f"{f.as_sent} AS {f.key}" for f in LISTING_FIELDS)
-    )
+    values = {field.key: field.as_sent for field in LISTING_FIELDS}
+    stated = derive_once(payloads.readable(attach_bank(lines, registry)), **values)
+    return stated.selectExpr(*SNAPSHOT_ORDER, "bank_code", "lang", "country", *values)
 
 
 def listing_history(listings: DataFrame) -> DataFrame:

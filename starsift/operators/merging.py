@@ -9,6 +9,7 @@ from starsift.functions.expressions import derive, literal, named
 from starsift.functions.times import month_of
 from starsift.operators.cleaning import null_missing_cells
 from starsift.operators.ingest import FETCH_ORDER
+from starsift.operators.joins import look_up
 from starsift.operators.ranking import latest_per_group
 from starsift.schemas import RAW_REVIEWS
 
@@ -34,10 +35,9 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Merge ``source``, which has one row per non-null key, into ``target``, which may repeat keys.
 
     A source row replaces all target rows of its key. ``action`` says whether a row was ``kept``,
-    ``updated`` or ``inserted``. Target rows pass only through an anti join, which adaptive
-    execution splits when one key is hot; pass a stored ``source`` for that, as it is read twice.
+    ``updated`` or ``inserted``. Both inputs are read more than once, so pass stored tables.
     """
-    kept = target.join(source.select(key), key, "left_anti")
+    kept = look_up(target, source.select(key), key, "left_anti")
     known = derive(target.select(key).distinct(), action="'updated'")
     merged = derive(source.join(known, key, "left"), action="coalesce(action, 'inserted')")
     return derive(kept, action="'kept'").unionByName(merged)

@@ -49,17 +49,17 @@ def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files sent by other collectors."""
-    return spread(table(spark, data_dir, "review_files"))
+    return spread(table(spark, data_dir, "review_files"), "file_id")
 
 
 def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines of the review feed."""
-    return spread(table(spark, data_dir, "review_payloads"))
+    return spread(table(spark, data_dir, "review_payloads"), "line_id")
 
 
 def app_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines of the listing feed."""
-    return spread(table(spark, data_dir, "app_payloads"))
+    return spread(table(spark, data_dir, "app_payloads"), "snapshot_id")
 
 
 def landed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

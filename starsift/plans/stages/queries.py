@@ -152,8 +152,8 @@ def project_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned reviews in their stored order, with the full time that decides it."""
-    return cleaning.processed_columns(cleaning.sort_for_storage(inputs.cleaned_texts(spark, data_dir)), "review_time")
+    """The cleaned reviews in their stored order: by bank, newest first."""
+    return cleaning.sort_for_storage(inputs.cleaned_texts(spark, data_dir))
 
 
 def write_processed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

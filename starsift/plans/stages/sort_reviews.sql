@@ -1,4 +1,4 @@
 WITH {{cleaning raw_reviews}}
-SELECT review_time, {{processed_columns}}
+SELECT {{processed_columns}}
 FROM cleaned
 ORDER BY bank_code NULLS LAST, review_time DESC NULLS LAST, review_id NULLS LAST

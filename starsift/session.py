@@ -1,7 +1,13 @@
-"""The Spark session that the command line uses."""
+"""Creating and adjusting the Spark session."""
+
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(app_name: str = "starsift") -> SparkSession:
     """Get or create a session. Cluster size and folders are left to ``spark-submit``."""
@@ -13,3 +19,20 @@ def build_session(app_name: str = "starsift") -> SparkSession:
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .getOrCreate()
     )
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block and restore them. A stream keeps those that it was started with."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key, None) for key in values}
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -75,12 +75,13 @@ def records(files: DataFrame) -> DataFrame:
         )
         .where("record_no > 0")
     )
-    cells = derive_once(
+    typed = derive_once(
         derive(lines, cells=_cells("record")),
-        **{name: _unquote(f"get(cells, places[{i}])") for i, name in enumerate(RAW_REVIEWS.names)},
+        **{f.name: typed_cell(f"get(cells, places[{i}])", f.dataType) for i, f in enumerate(RAW_REVIEWS)},
+    )
+    return typed.selectExpr(
+        "file_id", "record_no", *(f"{null_if_missing(f.name, f.dataType)} AS {f.name}" for f in RAW_REVIEWS)
     )
-    values = {f.name: null_if_missing(typed_cell(f.name, f.dataType), f.dataType) for f in RAW_REVIEWS}
-    return cells.select("file_id", "record_no", *named(**values))
 
 
 def _inspect(files: DataFrame) -> DataFrame:
@@ -91,17 +92,14 @@ def _inspect(files: DataFrame) -> DataFrame:
     )
     inspected = derive_once(
         derive(contents, first_record=f"regexp_extract(content, r'{_RECORD}', 0)"),
-        header=f"transform({_cells('first_record')}, cell -> {_unquote('cell')})",
+        header=_cells("first_record"),
         readable=f"coalesce(first_record != '' AND content RLIKE r'{_WHOLE_FILE}', false)",
     )
     return derive(inspected, absent=f"array_except(array({literals(REQUIRED_RAW_COLUMNS)}), header)")
 
 
 def _cells(record: str) -> str:
-    with_quotes = f"regexp_extract_all(concat({record}, ','), r'({_CELL}),', 1)"
-    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
-
-
-def _unquote(cell: str) -> str:
-    inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""if(startswith({cell}, '"') AND endswith({cell}, '"'), {inner}, {cell})"""
+    """The record's cells without their quotes. Most records have none and are simply split."""
+    quoted = f"regexp_extract_all(concat({record}, ','), r'({_CELL}),', 1)"
+    unquoted = """if(cell LIKE '"%"', replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    return f"""if(contains({record}, '"'), transform({quoted}, cell -> {unquoted}), split({record}, ','))"""

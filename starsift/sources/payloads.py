@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starsift.functions.expressions import derive, derive_once, literal
+from starsift.functions.expressions import derive_once, literal
 from starsift.functions.numbers import parse_count, parse_number
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -51,10 +51,11 @@ def with_fields(lines: DataFrame) -> DataFrame:
     parsed as the head of an array that ends in a seal, the payload's own hash: the seal comes
     second only if the payload is one value and nothing more.
     """
-    sealed = derive(lines, seal="string(xxhash64(payload))")
-    wrapped = """concat('[', payload, ',{"seal":"', seal, '"}]')"""
-    parsed = derive_once(sealed, parsed=f"from_json({wrapped}, 'array<map<string,string>>', {_STRICT_JSON})")
-    return derive(parsed, fields="if(get(parsed, 1)['seal'] = seal, parsed[0], NULL)").drop("seal", "parsed")
+    seal = "string(xxhash64(payload))"
+    sealed = f"""concat('[', payload, ',{{"seal":"', {seal}, '"}}]')"""
+    parsed = f"from_json({sealed}, 'array<map<string,string>>', {_STRICT_JSON})"
+    unsealed = f"transform(array({parsed}), items -> if(get(items, 1)['seal'] = {seal}, items[0], NULL))[0]"
+    return derive_once(lines, fields=unsealed)
 
 
 def readable(lines: DataFrame) -> DataFrame:

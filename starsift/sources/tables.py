@@ -38,11 +38,15 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores before costly work on each row.
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a table out to all cores before costly work on each row, if its scan would leave most idle.
 
-    A table with more splits than there are cores is returned as it is, so a large input is never
-    shuffled for this.
+    That is the case for a small file and for one large Parquet row group. A table with enough
+    splits is returned as it is, so a large input is never shuffled for this. Dealing by a
+    ``unique_key`` is cheaper than dealing in turn.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 <= splits <= cores:
+        splits = scan.selectExpr("spark_partition_id()").distinct().count()
+    return scan if splits >= cores / 2 else scan.repartition(cores, *unique_key)

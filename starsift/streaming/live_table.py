@@ -1,12 +1,13 @@
 """A stored table that a stream keeps current, with every batch applied exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.session import session_settings
 from starsift.sources.versioned import VersionedTable
 from starsift.workspace import cached
 
@@ -50,7 +51,7 @@ class LiveTable:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new lines at an interval such as ``1 minute``, or without one stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _settings(self.changes.sparkSession, _STATE_ON_DISK if self.state_per_review else {}):
+        with session_settings(self.changes.sparkSession, _STATE_ON_DISK if self.state_per_review else {}):
             return (
                 self.changes.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self._store)
@@ -79,19 +80,3 @@ def _awaits(table: VersionedTable, batch_id: int) -> bool:
     if version not in (batch_id - 1, batch_id):
         raise RuntimeError(f"{table.folder} is at version {version}, which does not fit batch {batch_id}")
     return version < batch_id
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block. A stream keeps the settings that it was started with."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
