@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal. A dollar sign is escaped so that Spark substitutes no variable."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\u0024") + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

@@ -32,8 +32,11 @@ def adjusted_ratings(cleaned: DataFrame, iterations: int = 10, shrinkage: float
         whole_name = "OVER (PARTITION BY user_name)"
         residual = f"sum(rating_sum - size * adjusted_rating) {whole_name}"
         name_effect = f"if({IS_SIGNED}, {residual} / (sum(size) {whole_name} + {shrinkage}), 0)"
-        bank_estimate = (
-            f"(sum(rating_sum - size * name_effect) + {shrinkage * overall!r}D) / (sum(size) + {shrinkage})"
+        prior = f"{shrinkage * overall!r}D"
+        per_bank = named(
+            reviews="sum(size)",
+            mean_rating="sum(rating_sum) / sum(size)",
+            adjusted_rating=f"(sum(rating_sum - size * name_effect) + {prior}) / (sum(size) + {shrinkage})",
         )
 
         estimates = banks.selectExpr(
@@ -41,9 +44,5 @@ def adjusted_ratings(cleaned: DataFrame, iterations: int = 10, shrinkage: float
         )
         for _ in range(iterations):
             informed = pairs.join(share(estimates.select("bank_code", "adjusted_rating")), "bank_code")
-            estimates = (
-                derive(informed, name_effect=name_effect)
-                .groupBy("bank_code")
-                .agg(*named(reviews="sum(size)", mean_rating="sum(rating_sum) / sum(size)", adjusted_rating=bank_estimate))
-            )
+            estimates = derive(informed, name_effect=name_effect).groupBy("bank_code").agg(*per_bank)
         return materialize(estimates)

@@ -32,12 +32,12 @@ def stream_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily review counts and mean ratings per bank, counting a refetched review once."""
-    return _replay(spark, data_dir, "review_payloads", jobs.daily_ratings).drop("rating_sum")
+    return _replay(spark, data_dir, "review_payloads", jobs.daily_ratings)
 
 
 def stream_complaint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding days with complaints, and an alert where they are most of a bank's fresh reviews."""
-    return _replay(spark, data_dir, "review_payloads", jobs.complaint_alerts).where("complaints > 0")
+    return _replay(spark, data_dir, "review_payloads", jobs.complaint_alerts)
 
 
 def stream_score_drops(spark: SparkSession, data_dir: str) -> DataFrame:

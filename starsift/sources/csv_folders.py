@@ -7,11 +7,14 @@ cell may span lines. Spark's defaults differ on every one of these.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
-from starsift.functions.expressions import identifier, named
+from starsift.functions.expressions import identifier
 from starsift.functions.numbers import parse_count, parse_number
 
 _DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
+# Unless it is told otherwise, the reader takes NUL for the escape of an escape and drops it.
+_READING = dict(_DIALECT, multiLine=True, enforceSchema=False, charToEscapeQuoteEscaping='"')
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the folder's content. A table without rows leaves a file with just the header."""
@@ -35,9 +38,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     All files must share one header, and the read fails if they do not. Files of mixed origin go
     through :mod:`starsift.sources.landed_files`.
     """
-    cells = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
-    present = [field for field in schema if field.name in cells.columns]
-    return cells.select(named(**{f.name: typed_cell(identifier(f.name), f.dataType) for f in present}))
+
+    def column(cell: str, kind: DataType) -> str:
+        if isinstance(kind, DoubleType):
+            return f"if({cell} IN ('Infinity', '-Infinity'), double({cell}), {typed_cell(cell, kind)}) AS {cell}"
+        return f"{typed_cell(cell, kind)} AS {cell}"
+
+    # Left to detect the record ending itself, the reader also rewrites CRLF inside quoted cells.
+    reader = spark.read.options(**_READING)
+    cells = reader.csv(path, lineSep="\n")
+    if any("\r" in name for name in cells.columns):
+        cells = reader.csv(path, lineSep="\r\n")
+    return cells.selectExpr(*(column(identifier(f.name), f.dataType) for f in schema if f.name in cells.columns))
 
 
 def typed_cell(cell: str, kind: DataType) -> str:

@@ -4,6 +4,8 @@ No line is dropped for being late, so there are no watermarks, and every result
 any arrival order, batching or restart.
 """
 
+from operator import methodcaller
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,11 +92,13 @@ def daily_ratings(lines: DataFrame, registry: DataFrame, folder: str, market: Ma
 
     def add(batch: DataFrame) -> None:
         sums = named(reviews="count(*)", complaints=f"count_if({IS_COMPLAINT})", rating_sum="sum(rating)")
-        daily.replace(derive(_accumulate(daily, batch.groupBy(*day).agg(*sums), day), mean_rating="rating_sum / reviews"))
+        totals = _accumulate(daily, batch.groupBy(*day).agg(*sums), day)
+        daily.replace(derive(totals, mean_rating="rating_sum / reviews"))
 
     dated = _identified_reviews(lines, registry, market).where("review_date IS NOT NULL")
     unseen = _first_sightings(dated, *day, "review_id", "rating")
-    return LiveTable(unseen, "update", {daily: add}, _checkpoint(folder), state_per_review=True)
+    without_sum = methodcaller("drop", "rating_sum")
+    return LiveTable(unseen, "update", {daily: add}, _checkpoint(folder), state_per_review=True, view=without_sum)
 
 
 def complaint_alerts(
@@ -105,7 +109,7 @@ def complaint_alerts(
     fresh_hours: int = 96,
     min_complaints: int = 5,
 ) -> LiveTable:
-    """Keep each bank's sliding days, six hours apart, with an ``alert`` where complaints are the majority.
+    """Keep each bank's sliding days with complaints, six hours apart, and ``alert`` where they are the majority.
 
     Only reviews fetched within ``fresh_hours`` of being written count, so a backfill raises none.
     """
@@ -125,7 +129,8 @@ def complaint_alerts(
         f"{seconds_between('review_time', 'fetched_at')} BETWEEN 0 AND {fresh_hours * 3600:d}"
     )
     unseen = _first_sightings(fresh, "bank_code", "review_id", "review_time", "rating")
-    return LiveTable(unseen, "update", {windows: add}, _checkpoint(folder), state_per_review=True)
+    troubled = methodcaller("where", "complaints > 0")
+    return LiveTable(unseen, "update", {windows: add}, _checkpoint(folder), state_per_review=True, view=troubled)
 
 
 def score_drops(

@@ -35,6 +35,7 @@ class LiveTable:
             table is the main one.
         checkpoint_folder: where Spark keeps the stream's progress and state.
         state_per_review: whether the state grows with the number of reviews.
+        view: hides rows or columns that the main table stores only for later batches.
     """
 
     changes: DataFrame
@@ -42,6 +43,7 @@ class LiveTable:
     writers: Mapping[VersionedTable, Callable[[DataFrame], None]]
     checkpoint_folder: str
     state_per_review: bool = False
+    view: Callable[[DataFrame], DataFrame] = lambda stored: stored
 
     @property
     def table(self) -> VersionedTable:
@@ -61,9 +63,13 @@ class LiveTable:
             )
 
     def catch_up(self) -> DataFrame:
-        """Process all lines that have landed and return the main table."""
+        """Process all lines that have landed, then :meth:`read`."""
         self.start().awaitTermination()
-        return self.table.read()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The result as of the last stored batch."""
+        return self.view(self.table.read())
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         due = [write for table, write in self.writers.items() if _awaits(table, batch_id)]

@@ -11,7 +11,7 @@ from starsift.schemas import RAW_REVIEWS, REQUIRED_RAW_COLUMNS, SENTIMENTS, THEM
 from tests.builders import REGISTRY, csv_text, landed_file, line, review
 
 ODD_TEXTS = [
-    None, "", "N/A", "None", " N/A ", "none", " \t\n", " 　\x1c", "​", "good", "GOOD", "👍🏽", "ጥሩ ነው",
+    None, "", "N/A", "None", " N/A ", "none", " \t\n", "\u00a0\u3000\x1c", "\u200b", "good", "GOOD", "👍🏽", "ጥሩ\u00a0ነው",
     'Says "hi", then\r\ncrashes', "ends in \\", '""', "#1 app", "lone\rreturn", "\U0001d400\U0001d401\U0001d402 ｚｚｚ",
     "long " * 700,
 ]
@@ -56,7 +56,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
     def fetched(number: int, fields: dict, at: datetime) -> dict:
         sent = [(key, value) for key, value in fields.items() if dice.random() < 0.93]
         text = json.dumps(dict(dice.sample(sent, len(sent))), ensure_ascii=dice.random() < 0.5)
-        broken = [None, "", " ", "{}", "null", "[]", "429", f"[{text}]", text[:-9], text + "x", text + text, f" {text}\n"]
+        broken = [None, "", " ", "{}", "null", "[]", "429", f"[{text}]", text[:-9], text + "x", text * 2, f" {text}\n"]
         lang, country = mostly(("en", "et"), [("EN", "et"), ("en", "us"), ("am", "et")], share=0.85)
         packages = [bank["package_id"] for bank in REGISTRY[:4]] + ["com.example.stray", "COM.EXAMPLE.ALPHA"]
         return line(
@@ -94,7 +94,8 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
                                              RAW_REVIEWS.names[2:]], share=0.4)
         rows = [saved_review() | dict(thumbs_up=mostly(1, ODD_NUMBERS)) for _ in range(dice.randrange(12))]
         text = csv_text(rows, dice.sample(columns, len(columns)), dice.choice(["\n", "\r\n", "\n\n"]))
-        variants = [None, "", "\n", "﻿", "﻿" + text, "\r\n" + text, text.rstrip(), text[:-25], text + 'r,"cut']
+        variants = [None, "", "\n", "\ufeff", "\ufeff" + text, "\r\n" + text]
+        variants += [text.rstrip(), text[:-25], text + 'r,"cut']
         return landed_file(number, mostly(text, variants, share=0.4), moment(datetime(2024, 4, 1), 90))
 
     def saved_listing(bank: dict, score, reviews, installs) -> dict:

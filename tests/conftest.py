@@ -2,6 +2,7 @@ import os
 from contextlib import ExitStack
 
 import pytest
+from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
 from starsift.plans import catalog
@@ -10,6 +11,10 @@ from starsift.session import session_settings
 from tests import awkward_tables, builders
 from tests.comparison import run_sql
 
+# Each example is a Spark job over many values, so there are few of them and none is shrunk.
+settings.register_profile("spark", deadline=None, database=None, phases=[Phase.explicit, Phase.generate])
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
