@@ -6,19 +6,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One application runs one job, so its sessions can share classes and the code compiled from them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _CHANGING_SETTINGS = threading.RLock()
 
 
 def build_session(app_name: str = "starsift") -> SparkSession:
-    """Get or create a session. Cluster size and folders are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    """The active session, or a new one. Cluster size and folders are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager

@@ -11,9 +11,9 @@ from starsift.schemas import RAW_REVIEWS, REQUIRED_RAW_COLUMNS, SENTIMENTS, THEM
 from tests.builders import REGISTRY, csv_text, landed_file, line, review
 
 ODD_TEXTS = [
-    None, "", "N/A", "None", " N/A ", "none", " \t\n", "\u00a0\u3000\x1c", "\u200b", "good", "GOOD", "👍🏽", "ጥሩ\u00a0ነው",
+    None, "", "N/A", "None", " N/A ", "none", " \t\n", "\u00a0\u3000\x1c", "\u200b", "good", "GOOD",
     'Says "hi", then\r\ncrashes', "ends in \\", '""', "#1 app", "lone\rreturn", "\U0001d400\U0001d401\U0001d402 ｚｚｚ",
-    "long " * 700,
+    "👍🏽", "ጥሩ\u00a0ነው", "long " * 700,
 ]
 ODD_TIMES = [
     None, "", "N/A", "yesterday", "03/05/2024", "2024-02-30", "2024-3-5", "2024-03-05 24:00:00", "2024-03-05 10:00",

@@ -12,7 +12,10 @@ from starsift.sources import csv_folders, landed_files
 from starsift.sources.tables import read_table
 from tests.builders import csv_text, landed_file, raw_table, review, stored_csv, table
 
-HARD_TEXTS = ['"', '""', '"a"', 'a"b', "\r", "\n", "\r\n", "a\rb", "\\", '\\"', " a ", "\t", "#a", "\ufeffa", "\x00", ","]
+HARD_TEXTS = [
+    '"', '""', '"a"', 'a"b', "\r", "\n", "\r\n", "a\rb", "\\", '\\"', " a ", "\t", "#a", "\ufeffa", "\x00", ",",
+    '"\x00',
+]
 cell_texts = st.lists(st.text('",\r\n\\ #a\t\x00\ufeff\u2028👍', min_size=1, max_size=6), min_size=25)
 
 
@@ -53,7 +56,7 @@ def test_audit_tells_why_a_file_is_refused(spark):
         f'{header}\n"cut ""off""': ("unreadable", None, None, None),
         f"\ufeff{header}": ("ok", "", "", 0),
         f'z,{header},"a,b"\n\n"two\nlines",5" screen\r\n""\nshort': ("ok", "", "a,b,z", 3),
-        header.replace("rating", "Rating").replace("bank_code,", ""): ("missing_columns", "bank_code,rating", "Rating", 0),
+        header.replace("review_text,rating", "Rating"): ("missing_columns", "rating,review_text", "Rating", 0),
     }
     files = table(spark, "review_files", [landed_file(n, text) for n, text in enumerate(expected)])
     assert [row[1:] for row in landed_files.audit(files).orderBy("file_id").collect()] == list(expected.values())

@@ -79,7 +79,8 @@ def test_top_per_group(skewed, rows, count):
 def test_look_up_equals_a_plain_join(spark, skewed, how):
     facts = skewed.selectExpr("id", "nullif(key, 'z') AS key")
     names = frame(spark, key=["hot", "k1", "unused"], name=["a", "b", "c"])
-    assert Counter(joins.look_up(facts, names, "key", how).collect()) == Counter(facts.join(names, "key", how).collect())
+    expected = Counter(facts.join(names, "key", how).collect())
+    assert Counter(joins.look_up(facts, names, "key", how).collect()) == expected
 
 
 def test_look_up_splits_hot_and_null_keys(spark, skewed):

@@ -22,8 +22,8 @@ def is_one_object(text):
 def test_readability_agrees_with_a_strict_parser(spark):
     whole = '{"a": "x\\"y", "b": [1.5, {"c": null}], "d": {"e": true}, "f": -2e3}'
     dice = random.Random(1)
-    texts = [None, "", "null", "[{}]", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{},{"seal":"0"}]', " {} "]
-    texts += [whole[:cut] for cut in range(len(whole) + 1)]
+    texts = [None, "", "null", "[{}]", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{},{"seal":"0"}]']
+    texts += [" {} ", *(whole[:cut] for cut in range(len(whole) + 1))]
     for _ in range(3000):
         place = dice.randrange(len(whole) + 1)
         texts.append(whole[:place] + dice.choice('{}[],:"\\ 0x\t') + whole[place + dice.randrange(3) :])
