@@ -106,7 +106,7 @@ class _Run:
     def classify(self) -> None:
         """Store every processed review with its sentiment and theme."""
         labels = read_table(self.spark, self.options.labels, schemas.REVIEW_LABELS)
-        classify.build_final_results(self._raw(), labels, self.options.test_from, self.options.output)
+        classify.build_final_results(spread(self._raw()), labels, self.options.test_from, self.options.output)
 
     def stream(self) -> None:
         """Keep a table current from a feed, going on from where the last run stopped."""
@@ -132,7 +132,7 @@ class _Run:
         return spread(read_table(self.spark, self.options.app_lines, schemas.APP_PAYLOADS))
 
     def _raw(self) -> DataFrame:
-        return spread(read_table(self.spark, self.options.raw, schemas.RAW_REVIEWS))
+        return read_table(self.spark, self.options.raw, schemas.RAW_REVIEWS)
 
     def _files(self) -> DataFrame:
         if self.options.files.rstrip("/").endswith(".parquet"):
@@ -174,8 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_Run.classify, "--raw", "--labels", "--test-from", "--output")
     add(_Run.stream, "--feed", "--registry", "--output", *_MARKET, "--every").add_argument("name", choices=_STREAMS)
 
+    commands.add_parser("list", help="List the named queries.").set_defaults(action=None)
     query = add(_Run.query)
-    query.add_argument("name", choices=catalog.named_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=catalog.named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="the folder that holds the tables as <name>.parquet")
     query.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
     return parser
@@ -184,6 +185,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if an input is absent or lacks a column, else 0."""
     options = _parser().parse_args(arguments)
+    if options.action is None:
+        for name, query in catalog.named_queries().items():
+            print(f"{name:28}{query.__doc__}")
+        return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:

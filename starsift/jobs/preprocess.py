@@ -12,7 +12,7 @@ from starsift.schemas import OPTIONAL_RAW_COLUMNS, RAW_REVIEWS
 from starsift.settings import DEFAULT_RULES, CleaningRules
 from starsift.sources import landed_files
 from starsift.sources.csv_folders import read_csv, write_csv, write_csv_unless_empty
-from starsift.sources.tables import read_table, spread, write_table
+from starsift.sources.tables import read_table, write_table
 from starsift.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def preprocess_reviews(
 ) -> CleaningRun:
     """Run :func:`clean_and_store` on stored raw reviews; an absent input or column is an error."""
     raw = read_table(spark, input_path, RAW_REVIEWS, optional=OPTIONAL_RAW_COLUMNS)
-    return clean_and_store(spread(raw), output_folder, report_folder, rules)
+    return clean_and_store(raw, output_folder, report_folder, rules)
 
 
 def preprocess_review_files(

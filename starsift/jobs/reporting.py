@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators import quality, ratings
 from starsift.settings import DEFAULT_RULES, CleaningRules
 from starsift.sources.csv_folders import write_csv
-from starsift.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -62,13 +61,12 @@ class CleaningReport:
     @classmethod
     def of(cls, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> "CleaningReport":
         """Measure raw reviews, reading them once for all four tables."""
-        counts = materialize(quality.tally(raw, ["bank_name", "rating", "text_length"], rules))
-        kept = counts.where(quality.KEPT)
+        by_length, by_bank, by_rating = quality.tallies(raw, ["text_length", "bank_name", "rating"], rules)
         return cls(
-            summary=quality.report(counts, rules),
-            missing_cells=quality.missing_profile(counts, rules),
-            reviews_per_bank=ratings.largest_first(kept, "bank_name", weight="reviews"),
-            rating_distribution=ratings.distribution(kept, weight="reviews"),
+            summary=quality.report(by_length, rules),
+            missing_cells=quality.missing_profile(by_rating, rules),
+            reviews_per_bank=ratings.largest_first(by_bank.where(quality.KEPT), "bank_name", weight="reviews"),
+            rating_distribution=ratings.distribution(by_rating.where(quality.KEPT), weight="reviews"),
         )
 
     def publish(self, folder: str) -> None:

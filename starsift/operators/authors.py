@@ -3,16 +3,14 @@
 A display name is the only identity that the data has. ``Anonymous`` is nobody in particular.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import derive, literal, named
 from starsift.functions.text import has_content
 from starsift.functions.times import month_of
 from starsift.operators import ordered
+from starsift.operators.bank_matrix import sum_over_shared_names
 from starsift.operators.ingest import FETCH_ORDER
 from starsift.settings import ANONYMOUS
 from starsift.workspace import cached
@@ -21,7 +19,6 @@ IS_SIGNED = f"(user_name != {literal(ANONYMOUS)})"
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB per group.
 _SKETCH_BITS = 14
-_MATRIX_CELLS = 1 << 22
 
 
 def distinct_names(cleaned: DataFrame) -> DataFrame:
@@ -69,59 +66,19 @@ def rating_revisions(cleaned_lines: DataFrame) -> DataFrame:
 
 
 def head_to_head(cleaned: DataFrame) -> DataFrame:
-    """For each two banks, how many names rated both and which one their latest rating favours.
-
-    However much a name has written, it is first reduced to one verdict per bank. The verdicts form
-    a name-by-bank matrix, and each task compares the columns of its block of rows and emits only
-    the totals, so no row exists for one name and one pair of banks.
-    """
+    """For each two banks, how many names rated both and which one their latest rating favours."""
     verdicts = (
         cleaned.where(f"bank_code IS NOT NULL AND {IS_SIGNED}")
         .groupBy("user_name", "bank_code")
-        .agg(*named(rating="max_by(rating, struct(review_date, -rating))"))
-        .groupBy("user_name")
-        .agg(*named(verdicts="collect_list(struct(bank_code, rating))"))
-        .where("size(verdicts) > 1")
-        .select("verdicts")
+        .agg(*named(verdict="max_by(rating, struct(review_date, -rating))"))
     )
-    blocks = verdicts.mapInArrow(
-        _compare_banks, "bank_a string, bank_b string, prefer_a long, prefer_b long, tied long"
-    )
-    return blocks.groupBy("bank_a", "bank_b").agg(
-        *named(
-            reviewers="sum(prefer_a + prefer_b + tied)",
-            prefer_a="sum(prefer_a)",
-            prefer_b="sum(prefer_b)",
-            tied="sum(tied)",
-        )
+    outcomes = sum_over_shared_names(verdicts, _preferences, "prefer_a long, prefer_b long, tied long", min_banks=2)
+    return outcomes.where("bank_a < bank_b").selectExpr(
+        "bank_a", "bank_b", "prefer_a + prefer_b + tied AS reviewers", "prefer_a", "prefer_b", "tied"
     )
 
 
-def _compare_banks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the verdict lists into blocks whose dense matrix has a bounded size."""
-    for batch in batches:
-        verdicts = batch.column("verdicts")
-        banks = len(verdicts.flatten().field("bank_code").unique())
-        height = max(1, _MATRIX_CELLS // max(banks, 1))
-        for start in range(0, len(verdicts), height):
-            yield _compare_block(verdicts.slice(start, height))
-
-
-def _compare_block(verdicts: pa.ListArray) -> pa.RecordBatch:
-    cells = verdicts.flatten()
-    banks, columns = np.unique(cells.field("bank_code").to_numpy(zero_copy_only=False), return_inverse=True)
-    matrix = np.full((len(verdicts), len(banks)), np.nan)
-    matrix[verdicts.value_parent_indices().to_numpy(), columns] = cells.field("rating").to_numpy()
-
-    parts = []
-    for bank in range(len(banks)):
-        raters = matrix[~np.isnan(matrix[:, bank]), bank:]
-        lead = raters[:, :1] - raters[:, 1:]
-        outcomes = np.stack([(lead > 0).sum(axis=0), (lead < 0).sum(axis=0), (lead == 0).sum(axis=0)])
-        met = np.flatnonzero(outcomes.any(axis=0))
-        parts.append(np.vstack([np.full(len(met), bank), bank + 1 + met, outcomes[:, met]]))
-    a, b, prefer_a, prefer_b, tied = np.hstack(parts)
-    codes = pa.array(banks, cells.field("bank_code").type)
-    return pa.record_batch(
-        dict(bank_a=codes.take(a), bank_b=codes.take(b), prefer_a=prefer_a, prefer_b=prefer_b, tied=tied)
-    )
+def _preferences(bank: int, verdict: np.ndarray) -> dict[str, np.ndarray]:
+    own = verdict[:, [bank]]
+    outcomes = dict(prefer_a=own > verdict, prefer_b=own < verdict, tied=own == verdict)
+    return {name: outcome.sum(axis=0) for name, outcome in outcomes.items()}

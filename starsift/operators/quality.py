@@ -5,14 +5,15 @@ The reports are computed from a :func:`tally`, so a job that wants all of them r
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from starsift.functions.expressions import derive, identifier, literal, named
+from starsift.functions.expressions import derive, identifier, literal, literals, named
 from starsift.functions.missing import is_missing
 from starsift.functions.numbers import percent
 from starsift.functions.ratings import quality_grade
 from starsift.operators import cleaning
 from starsift.settings import DEFAULT_RULES, CleaningRules
+from starsift.workspace import materialize
 
 KEPT = "reason IS NULL"
 
@@ -41,20 +42,18 @@ def tally(raw: DataFrame, by: Sequence[str] = (), rules: CleaningRules = DEFAULT
     Each group has its ``reviews``, its ``undated`` reviews, its first and last day, and a
     ``missing_<column>`` count per input column. Spark skips the counters that a report leaves unused.
     """
-    flags = {
-        _MISSING_PREFIX + field.name: is_missing(identifier(field.name), field.dataType, rules.missing_markers)
-        for field in raw.schema
-    }
-    judged = cleaning.standardise(cleaning.with_reason(derive(raw, **flags), rules), rules)
-    return judged.groupBy("reason", *by).agg(
-        *named(
-            reviews="count(*)",
-            undated="count_if(review_date IS NULL)",
-            first_date="min(review_date)",
-            last_date="max(review_date)",
-            **{flag: f"count_if({identifier(flag)})" for flag in flags},
-        )
-    )
+    checked, counters = _checked_rows(raw, rules)
+    return checked.groupBy("reason", *by).agg(*counters)
+
+
+def tallies(raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES) -> list[DataFrame]:
+    """A :func:`tally` by each of a few ``columns`` with few values, all computed now in one pass."""
+    checked, counters = _checked_rows(raw, rules)
+    tallied_by = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in columns)
+    grouped = checked.groupingSets([["reason", name] for name in columns], "reason", *columns)
+    # Reports on a single partition need no further shuffle.
+    counts = materialize(grouped.agg(*named(tallied_by=f"CASE {tallied_by} END"), *counters)).coalesce(1)
+    return [counts.where(f"tallied_by = '{name}'") for name in columns]
 
 
 def missing_profile(counts: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -63,7 +62,6 @@ def missing_profile(counts: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     pairs = ", ".join(
         f"{literal(name.removeprefix(_MISSING_PREFIX))}, coalesce(sum({identifier(name)}), 0)" for name in counters
     )
-    critical = ", ".join(map(literal, rules.critical_columns))
     return (
         counts.selectExpr("sum(reviews) AS reviews", f"map({pairs}) AS columns")
         .selectExpr("reviews", "explode(columns) AS (column_name, missing)")
@@ -71,7 +69,7 @@ def missing_profile(counts: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
             "column_name",
             "missing",
             f"{percent('missing', 'reviews')} AS missing_pct",
-            f"array_contains(array({critical}), column_name) AS critical",
+            f"array_contains(array({literals(rules.critical_columns)}), column_name) AS critical",
         )
     )
 
@@ -127,3 +125,19 @@ def date_ranges(counts: DataFrame) -> DataFrame:
 
     stages = f"array({stage('after_missing', _PAST_MISSING_CHECK)}, {stage('final', KEPT)}) AS stages"
     return counts.selectExpr(stages).selectExpr("inline(stages)")
+
+
+def _checked_rows(raw: DataFrame, rules: CleaningRules) -> tuple[DataFrame, list[Column]]:
+    """All rows with their cleaned values and ``reason``, and the counters of a tally over them."""
+    flags = {
+        _MISSING_PREFIX + field.name: is_missing(identifier(field.name), field.dataType, rules.missing_markers)
+        for field in raw.schema
+    }
+    counters = named(
+        reviews="count(*)",
+        undated="count_if(review_date IS NULL)",
+        first_date="min(review_date)",
+        last_date="max(review_date)",
+        **{flag: f"count_if({identifier(flag)})" for flag in flags},
+    )
+    return cleaning.standardise(cleaning.with_reason(derive(raw, **flags), rules), rules), counters

@@ -27,4 +27,4 @@ def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all processed reviews in their stored order: by bank, newest first."""
-    return cleaning.number_rows(inputs.cleaned_texts(spark, data_dir))
+    return cleaning.number_rows(inputs.cleaned_reviews(spark, data_dir))

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.jobs.reporting import CleaningReport, warn_of_critical_gaps
 from starsift.operators import ingest, inspection, quality
 from starsift.plans import inputs
-from starsift.sources.tables import spread
 from starsift.workspace import materialize, new_folder
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows lost at each cleaning step, grade, date range and text lengths; stores the side tables."""
-    report = CleaningReport.of(spread(inputs.raw_reviews(spark, data_dir)))
+    report = CleaningReport.of(inputs.raw_reviews(spark, data_dir))
     report.publish(new_folder(spark, "quality_report"))
     return report.summary
 
@@ -67,4 +66,4 @@ def reviews_for_bank(spark: SparkSession, data_dir: str, bank_code: str = "QUORV
 
 def inspection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five random cleaned reviews per bank and star level, for people to read."""
-    return inspection.stratified_sample(inputs.cleaned_texts(spark, data_dir))
+    return inspection.stratified_sample(inputs.cleaned_reviews(spark, data_dir))

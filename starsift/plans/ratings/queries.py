@@ -29,7 +29,7 @@ def rating_mix_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main figures by bank, year and month, with subtotals and a grand total."""
-    return ratings.rollup(inputs.cleaned_texts(spark, data_dir))
+    return ratings.rollup(inputs.cleaned_reviews(spark, data_dir))
 
 
 def reply_rate_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:

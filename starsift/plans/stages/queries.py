@@ -11,7 +11,6 @@ from starsift.plans import inputs
 from starsift.schemas import APP_INFO, PROCESSED_REVIEWS, RAW_REVIEWS
 from starsift.sources import payloads
 from starsift.sources.csv_folders import read_csv
-from starsift.sources.tables import spread
 from starsift.workspace import new_folder
 
 
@@ -148,18 +147,18 @@ def text_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned reviews in the processed layout, without storing them."""
-    return cleaning.processed_columns(inputs.cleaned_texts(spark, data_dir))
+    return cleaning.processed_columns(inputs.cleaned_reviews(spark, data_dir))
 
 
 def sort_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned reviews in their stored order: by bank, newest first."""
-    return cleaning.sort_for_storage(inputs.cleaned_texts(spark, data_dir))
+    return cleaning.sort_for_storage(inputs.cleaned_reviews(spark, data_dir))
 
 
 def write_processed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed CSV that a cleaning run stores, read back."""
     folder = new_folder(spark, "processed_reviews")
-    preprocess.store_processed(inputs.cleaned_texts(spark, data_dir), folder)
+    preprocess.store_processed(inputs.cleaned_reviews(spark, data_dir), folder)
     return read_csv(spark, folder, PROCESSED_REVIEWS)
 
 
@@ -232,7 +231,7 @@ def star_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.normalise_text(cleaning.null_missing_cells(spread(inputs.raw_reviews(spark, data_dir))))
+    return cleaning.normalise_text(cleaning.null_missing_cells(inputs.raw_reviews(spark, data_dir)))
 
 
 def _tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:

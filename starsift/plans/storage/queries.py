@@ -6,7 +6,6 @@ from starsift.jobs import merge, preprocess
 from starsift.operators import merging
 from starsift.plans import inputs
 from starsift.sources import landed_files
-from starsift.sources.tables import spread
 from starsift.workspace import new_folder
 
 
@@ -22,7 +21,7 @@ def audit_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the saved reviews as CSV and read them back; awkward text survives."""
-    return preprocess.export_raw_reviews(spread(inputs.raw_reviews(spark, data_dir)), new_folder(spark, "export"))
+    return preprocess.export_raw_reviews(inputs.raw_reviews(spark, data_dir), new_folder(spark, "export"))
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def upsert_app_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per bank: the saved reviews, then the earlier half of the files, then the rest."""
     summary = merge.MonthlySummary(spark, new_folder(spark, "monthly_summary"))
-    summary.start_from(spread(inputs.raw_reviews(spark, data_dir)))
+    summary.start_from(inputs.raw_reviews(spark, data_dir))
     files = inputs.review_files(spark, data_dir)
     midway = files.selectExpr("min(landed_at) + (max(landed_at) - min(landed_at)) / 2").scalar()
     summary.merge(files.where(files.landed_at <= midway))

@@ -29,12 +29,12 @@ def length_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether unhappy authors write more, and whether longer reviews get more votes."""
-    return lengths.by_star_level(inputs.cleaned_texts(spark, data_dir))
+    return lengths.by_star_level(inputs.cleaned_reviews(spark, data_dir))
 
 
 def length_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's review lengths split into a terse and a detailed kind."""
-    return mixture.length_mixture(inputs.cleaned_texts(spark, data_dir))
+    return mixture.length_mixture(inputs.cleaned_reviews(spark, data_dir))
 
 
 def bank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,13 @@ def complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stock_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock reviews, such as a bare "good", that make up at least 0.5% of a star level."""
-    return wording.stock_phrases(inputs.cleaned_texts(spark, data_dir))
+    return wording.stock_phrases(inputs.cleaned_reviews(spark, data_dir))
 
 
 def most_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's ten most upvoted complaints and ten most upvoted praises."""
-    return wording.most_helpful(inputs.cleaned_texts(spark, data_dir))
+    return wording.most_helpful(inputs.cleaned_reviews(spark, data_dir))
 
 
 def _length_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lengths.length_counts(inputs.cleaned_texts(spark, data_dir))
+    return lengths.length_counts(inputs.cleaned_reviews(spark, data_dir))

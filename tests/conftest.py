@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from starsift.plans import catalog
 from starsift.plans.cleaning.queries import preprocess_reviews
-from starsift.session import session_settings
+from starsift.session import RECOMMENDED_SETTINGS, session_settings
 from tests import awkward_tables, builders
 from tests.comparison import run_sql
 
@@ -21,9 +21,10 @@ def spark():
     # A zone with daylight saving time shows up any result that depends on the session's zone.
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.ui.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.driver.memory", "4g")

@@ -6,7 +6,8 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from starsift.operators import joins, ordered, ranking
+from starsift.operators import authors, bank_matrix, joins, ordered, ranking
+from starsift.plans import inputs
 from tests.builders import frame
 
 ROWS = 9000
@@ -88,3 +89,10 @@ def test_look_up_splits_hot_and_null_keys(spark, skewed):
     names = frame(spark, key=["hot"], name=["a"])
     assert largest_task_share(facts.join(names, "key", "left")) > 0.45
     assert largest_task_share(joins.look_up(facts, names, "key", "left")) < 0.25
+
+
+def test_bank_comparisons_do_not_depend_on_the_block_size(spark, awkward_dir, monkeypatch):
+    cleaned = inputs.cleaned_reviews(spark, awkward_dir)
+    in_one_block = sorted(authors.head_to_head(cleaned).collect())
+    monkeypatch.setattr(bank_matrix, "_CELLS_PER_BLOCK", 20)
+    assert sorted(authors.head_to_head(cleaned).collect()) == in_one_block

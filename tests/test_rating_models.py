@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starsift.models import bootstrap, forecast
+from starsift.models import author_effects, bootstrap, forecast
+from starsift.plans import inputs
 from starsift.plans.learning.queries import FORECAST_FROM, review_volume_forecast
 from starsift.plans.ratings.queries import bootstrap_rating_intervals, rating_change_points, reviewer_adjusted_ratings
 from starsift.plans.text.queries import length_mixture
@@ -76,6 +77,15 @@ def test_adjusted_ratings(spark, data_dir, cleaned_rows):
     assert {row[0]: row[1:] for row in reviewer_adjusted_ratings(spark, data_dir).collect()} == expected
 
 
+def test_adjusted_ratings_are_the_same_for_too_many_banks_to_hold_in_memory(spark, awkward_dir):
+    cleaned = inputs.cleaned_reviews(spark, awkward_dir)
+    in_memory, with_joins = (
+        sorted(author_effects.adjusted_ratings(cleaned, iterations=3, most_banks_in_memory=limit).collect())
+        for limit in (1000, 2)
+    )
+    assert [tuple(row) for row in with_joins] == [pytest.approx(tuple(row)) for row in in_memory]
+
+
 def assert_near_resampled_interval(row, ratings):
     assert (row.reviews, row.mean_rating) == (len(ratings), pytest.approx(ratings.mean()))
     assert ratings.min() <= row.low <= row.high <= ratings.max()
