@@ -14,7 +14,7 @@ from starsift.plans import catalog
 from starsift.session import build_session
 from starsift.settings import DEFAULT_RULES, HOME_MARKET, REVIEWS_PER_BANK, CleaningRules, Market
 from starsift.sources import landed_files
-from starsift.sources.tables import read_table, spread, write_table
+from starsift.sources.tables import read_table, spread
 from starsift.streaming import feeds
 from starsift.streaming import jobs as live
 
@@ -118,7 +118,7 @@ class _Run:
         """Run a named query over a data folder."""
         result = catalog.named_queries()[self.options.name](self.spark, self.options.data)
         if self.options.output:
-            write_table(result, self.options.output)
+            result.write.parquet(self.options.output)
         else:
             result.show(truncate=60)
 
@@ -178,12 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_Run.query)
     query.add_argument("name", choices=catalog.named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="the folder that holds the tables as <name>.parquet")
-    query.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+    query.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows show")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if an input is absent or lacks a column, else 0."""
+    """Run one command. Returns 1 if an input is absent or lacks a column, or an output path is taken."""
     options = _parser().parse_args(arguments)
     if options.action is None:
         for name, query in catalog.named_queries().items():
@@ -193,7 +193,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.action(_Run(build_session(), options))
-    except (FileNotFoundError, schemas.MissingColumnsError) as problem:
+    except (FileNotFoundError, FileExistsError, schemas.MissingColumnsError) as problem:
         log.error("%s", problem)
         return 1
     return 0

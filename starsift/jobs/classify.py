@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from starsift.jobs.reporting import run_together, show, write_reports
 from starsift.models import labelling
 from starsift.operators import cleaning
-from starsift.sources.tables import write_table
+from starsift.sources.versioned import write_table
 
 
 def label_reviews(raw: DataFrame, labels: DataFrame, target: str, test_from: date, output_folder: str) -> DataFrame:

@@ -8,8 +8,7 @@ from starsift.operators import feed_health, ingest, listings
 from starsift.schemas import RAW_REVIEWS
 from starsift.settings import HOME_MARKET, REVIEWS_PER_BANK, Market
 from starsift.sources.csv_folders import write_csv_unless_empty
-from starsift.sources.tables import write_table
-from starsift.sources.versioned import VersionedTable
+from starsift.sources.versioned import VersionedTable, write_table
 from starsift.workspace import materialize
 
 log = logging.getLogger(__name__)

@@ -4,15 +4,17 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from starsift.functions.expressions import named
 from starsift.jobs.reporting import CleaningReport, run_together
 from starsift.operators import cleaning
 from starsift.schemas import OPTIONAL_RAW_COLUMNS, RAW_REVIEWS
 from starsift.settings import DEFAULT_RULES, CleaningRules
-from starsift.sources import landed_files
+from starsift.sources import filesystem, landed_files
 from starsift.sources.csv_folders import read_csv, write_csv, write_csv_unless_empty
-from starsift.sources.tables import read_table, write_table
+from starsift.sources.tables import read_table
+from starsift.sources.versioned import write_table
 from starsift.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -32,6 +34,8 @@ def preprocess_reviews(
     spark: SparkSession, input_path: str, output_folder: str, report_folder: str, rules: CleaningRules = DEFAULT_RULES
 ) -> CleaningRun:
     """Run :func:`clean_and_store` on stored raw reviews; an absent input or column is an error."""
+    if filesystem.lies_in(spark, input_path, output_folder):
+        raise FileExistsError(f"The output folder {output_folder} holds the input")
     raw = read_table(spark, input_path, RAW_REVIEWS, optional=OPTIONAL_RAW_COLUMNS)
     return clean_and_store(raw, output_folder, report_folder, rules)
 
@@ -76,8 +80,9 @@ def store_processed(cleaned: DataFrame, output_folder: str, *leading: str) -> No
 
 def load_review_files(files: DataFrame, report_folder: str) -> DataFrame:
     """The records of the loadable files. The others are listed with their reasons in ``refused_files``."""
-    listing = f"{report_folder}/refused_files"
-    if refused := write_table(landed_files.refused(files), listing).count():
+    listing, written = f"{report_folder}/refused_files", Observation()
+    write_csv(landed_files.refused(files).observe(written, *named(files="count(*)")), listing)
+    if refused := written.get["files"]:
         log.warning("%d files were refused; %s names each with its reason", refused, listing)
     return landed_files.records(files)
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import derive, literal, literals, named
 from starsift.functions.missing import is_missing
+from starsift.functions.numbers import percent
 from starsift.functions.times import month_of, parse_time, seconds_between
 from starsift.operators import ordered
-from starsift.operators.ingest import FETCH_ORDER, REVIEW_FIELDS, in_market
+from starsift.operators.cleaning import with_reason
+from starsift.operators.ingest import FETCH_ORDER, REVIEW_FIELDS, in_market, newest_per_bank
 from starsift.operators.ranking import earliest_per_group
 from starsift.settings import HOME_MARKET, REVIEWS_PER_BANK, Market
 from starsift.sources import payloads
@@ -107,3 +109,38 @@ def collection_lag(landed: DataFrame, late_hours: float = 168) -> DataFrame:
     return counts.join(quantiles, "bank_code").selectExpr(
         "bank_code", "reviews", "median_hours", "p95_hours", "late", "future_dated"
     )
+
+
+def fetch_yield(landed: DataFrame) -> DataFrame:
+    """Per bank and month of fetching: the lines with a review id, and how many brought a review not seen before.
+
+    A low yield means that an app is fetched more often than it is reviewed.
+    """
+    lines = derive(landed.where(f"NOT {is_missing('review_id')}"), month=month_of("fetched_at"))
+    months = (
+        lines.groupBy("bank_code", "review_id", "month")
+        .count()
+        .selectExpr("*", "month = min(month) OVER (PARTITION BY bank_code, review_id) AS is_new")
+        .groupBy("bank_code", "month")
+        .agg(*named(lines="sum(count)", new_reviews="count_if(is_new)"))
+    )
+    return derive(months, yield_pct=percent("new_reviews", "lines"))
+
+
+def cap_bias(landed: DataFrame, per_bank: int = REVIEWS_PER_BANK) -> DataFrame:
+    """Per bank, the mean rating of the newest ``per_bank`` lines beside that of all, both after cleaning.
+
+    ``bias`` is how far a report on the capped collection is from one on everything that landed.
+    """
+    checked = materialize(
+        with_reason(landed).selectExpr(
+            "bank_code", "line_id", "review_id", "review_date", "if(reason IS NULL, rating, NULL) AS rating"
+        )
+    )
+    everything = checked.groupBy("bank_code").agg(*named(reviews="count(rating)", mean_rating="avg(rating)"))
+    capped = (
+        newest_per_bank(checked, per_bank)
+        .groupBy("bank_code")
+        .agg(*named(capped_reviews="count(rating)", capped_rating="avg(rating)"))
+    )
+    return derive(everything.join(capped, "bank_code"), bias="capped_rating - mean_rating")

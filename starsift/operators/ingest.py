@@ -6,7 +6,7 @@ Joins with the registry carry no hint. Spark broadcasts it while its size is und
 
 from pyspark.sql import DataFrame
 
-from starsift.functions.expressions import derive, derive_once, literal, named
+from starsift.functions.expressions import derive, literal, named
 from starsift.functions.ratings import star_label
 from starsift.functions.text import preview
 from starsift.functions.times import format_time
@@ -21,10 +21,10 @@ from starsift.sources.payloads import PayloadField
 REVIEW_FIELDS = {
     "review_id": PayloadField("reviewId", default="''"),
     "review_text": PayloadField("content", default="''"),
-    "rating": PayloadField("score", "number", default="0"),
+    "rating": PayloadField("score", "number", default="'0'"),
     "review_date": PayloadField("at", default=format_time("fetched_at")),
     "user_name": PayloadField("userName", default=literal(ANONYMOUS)),
-    "thumbs_up": PayloadField("thumbsUpCount", "count", default="0"),
+    "thumbs_up": PayloadField("thumbsUpCount", "count", default="'0'"),
     "reply_content": PayloadField("replyContent"),
     "app_id": PayloadField("reviewCreatedVersion", default=literal(UNKNOWN)),
 }
@@ -50,9 +50,8 @@ def attach_bank(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def with_review_columns(parsed_lines: DataFrame) -> DataFrame:
-    """Add the raw review columns that come from a line's ``fields``, uncleaned."""
-    values = {name: field.or_default for name, field in REVIEW_FIELDS.items()}
-    return derive_once(parsed_lines, **values, source=literal(STORE_NAME))
+    """Turn a line's ``fields`` into raw review columns, uncleaned and with defaults for absent keys."""
+    return derive(payloads.with_columns(parsed_lines, REVIEW_FIELDS), source=literal(STORE_NAME))
 
 
 def landed_reviews(lines: DataFrame, registry: DataFrame) -> DataFrame:

@@ -57,6 +57,17 @@ def registry_mismatches(raw: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def date_forms(raw: DataFrame) -> DataFrame:
+    """The forms in which dates are written, each digit shown as 9, and how many of each cannot be read.
+
+    A common unreadable form calls for an entry in ``CleaningRules.extra_date_formats``.
+    """
+    timed = cleaning.with_review_time(cleaning.null_missing_cells(raw))
+    return timed.groupBy(*named(form="translate(review_date, '012345678', '999999999')")).agg(
+        *named(reviews="count(*)", unreadable="count_if(review_time IS NULL)")
+    )
+
+
 def collection_gaps(raw: DataFrame, min_days: int = 7) -> DataFrame:
     """Stretches of at least ``min_days`` without a saved review between two days that have one."""
     days = cleaning.parse_dates(cleaning.null_missing_cells(raw)).where("bank_code IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starsift.functions.expressions import derive, derive_once, literal, named
+from starsift.functions.expressions import derive, literal, named
 from starsift.functions.missing import is_missing
 from starsift.functions.numbers import parse_install_tier, percent
 from starsift.functions.times import month_of, seconds_between
@@ -16,19 +16,19 @@ from starsift.sources.payloads import PayloadField
 from starsift.workspace import cached, materialize
 
 # The keys read from a listing, each with its value when it is absent.
-LISTING_FIELDS = (
-    PayloadField("title", default=literal(UNKNOWN)),
-    PayloadField("score", "number", default="0"),
-    PayloadField("ratings", "count", default="0"),
-    PayloadField("reviews", "count", default="0"),
-    PayloadField("installs", default=literal(UNKNOWN)),
-)
+LISTING_FIELDS = {
+    "title": PayloadField("title", default=literal(UNKNOWN)),
+    "score": PayloadField("score", "number", default="'0'"),
+    "ratings": PayloadField("ratings", "count", default="'0'"),
+    "reviews": PayloadField("reviews", "count", default="'0'"),
+    "installs": PayloadField("installs", default=literal(UNKNOWN)),
+}
 SNAPSHOT_ORDER = ("fetched_at", "snapshot_id")
 
 
 def with_listing_columns(parsed_lines: DataFrame) -> DataFrame:
-    """Add the app information columns that come from a line, with defaults for absent keys."""
-    return derive(parsed_lines, app_id="package_id", **{f.key: f.or_default for f in LISTING_FIELDS})
+    """Turn a line's ``fields`` into app information columns, with defaults for absent keys."""
+    return derive(payloads.with_columns(parsed_lines, LISTING_FIELDS), app_id="package_id")
 
 
 def current_listings(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -40,9 +40,8 @@ def current_listings(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def snapshots(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Every readable listing of a registered app as sent: what it does not state is null."""
-    values = {field.key: field.as_sent for field in LISTING_FIELDS}
-    stated = derive_once(payloads.readable(attach_bank(lines, registry)), **values)
-    return stated.selectExpr(*SNAPSHOT_ORDER, "bank_code", "lang", "country", *values)
+    stated = payloads.with_columns(payloads.readable(attach_bank(lines, registry)), LISTING_FIELDS, use_defaults=False)
+    return stated.selectExpr(*SNAPSHOT_ORDER, "bank_code", "lang", "country", *LISTING_FIELDS)
 
 
 def listing_history(listings: DataFrame) -> DataFrame:

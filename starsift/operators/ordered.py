@@ -51,7 +51,8 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], value: str, name: str)
         .agg(*named(handed_on=handed_on))
         .selectExpr("_slice", f"last(handed_on, true) OVER (ORDER BY _slice {_EARLIER}) AS _inherited")
     )
-    within = derive(valued, _near=f"last(_value, true) OVER (PARTITION BY _slice, {group} ORDER BY _serial {_EARLIER})")
+    near = f"last(_value, true) OVER (PARTITION BY _slice, {group} ORDER BY _serial {_EARLIER})"
+    within = derive(_one_task_per_slice(valued), _near=near)
     previous = f"coalesce(_near, if(_inherited.owner <=> struct({group}), _inherited._value, NULL))"
     return derive(_join_slices(within, inherited), **{name: previous}).drop("_value", "_near", "_inherited")
 
@@ -65,7 +66,8 @@ def with_running_total(sliced: DataFrame, keys: Sequence[str], value: str, name:
         .selectExpr("_slice", *keys, f"sum(total) OVER (PARTITION BY {group} ORDER BY _slice) - total AS _carried")
     )
     within = f"sum({value}) OVER (PARTITION BY _slice, {group} ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
-    return derive(sliced.join(carried, ["_slice", *keys]), **{name: f"_carried + {within}"}).drop("_carried")
+    joined = derive(sliced, **{name: within}).join(carried, ["_slice", *keys])
+    return derive(joined, **{name: f"_carried + {name}"}).drop("_carried")
 
 
 def exact_quantiles(sliced: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
@@ -100,6 +102,11 @@ def exact_quantiles(sliced: DataFrame, keys: Sequence[str], value: str, levels:
     return neighbours.groupBy(*keys).agg(*named(**{name: interpolate(name) for name in levels}))
 
 
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """A window would hash its keys, and could put several slices of a large group into one task."""
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+
+
 def _join_slices(sliced: DataFrame, summary: DataFrame) -> DataFrame:
     """The summary has at most one row per shuffle partition, so it is safe to broadcast."""
     return sliced.join(F.broadcast(summary), "_slice")

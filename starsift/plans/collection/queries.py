@@ -63,3 +63,13 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bank, how long reviews wait before they are first fetched."""
     return feed_health.collection_lag(inputs.landed_reviews(spark, data_dir))
+
+
+def fetch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bank and month, the share of fetched lines that brought a new review, to tune how often to fetch."""
+    return feed_health.fetch_yield(inputs.landed_reviews(spark, data_dir))
+
+
+def collection_cap_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much keeping only the newest 400 reviews shifts each bank's mean rating."""
+    return feed_health.cap_bias(ingest.select_market(inputs.landed_reviews(spark, data_dir)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import cleaning, ingest, listings
 from starsift.plans import inputs
-from starsift.sources.tables import write_table
+from starsift.sources.versioned import write_table
 from starsift.workspace import new_folder
 
 

@@ -34,6 +34,11 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_ranges(quality.tally(inputs.raw_reviews(spark, data_dir)))
 
 
+def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms in which review dates are written, and how many of each cannot be read."""
+    return inspection.date_forms(inputs.raw_reviews(spark, data_dir))
+
+
 def banks_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered banks for which no review was ever saved."""
     return ingest.banks_without_reviews(inputs.raw_reviews(spark, data_dir), inputs.registry(spark, data_dir))

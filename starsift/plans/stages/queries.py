@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions import numbers, text
 from starsift.functions import ratings as rating_functions
-from starsift.functions.expressions import derive, literal, named
+from starsift.functions.expressions import derive, literal
 from starsift.jobs import collect, preprocess
 from starsift.operators import cleaning, ingest, listings, quality, ratings
 from starsift.plans import inputs
@@ -36,20 +36,20 @@ def drop_failed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_review_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed values in each readable review line, before any default."""
-    values = {name: field.as_sent for name, field in ingest.REVIEW_FIELDS.items()}
-    return payloads.readable(inputs.review_lines(spark, data_dir)).select("line_id", *named(**values))
+    parsed, declared = payloads.readable(inputs.review_lines(spark, data_dir)), ingest.REVIEW_FIELDS
+    return payloads.with_columns(parsed, declared, use_defaults=False).selectExpr("line_id", *declared)
 
 
 def read_app_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed values in each readable listing line, before any default."""
-    values = {field.key: field.as_sent for field in listings.LISTING_FIELDS}
-    return payloads.readable(inputs.app_lines(spark, data_dir)).select("snapshot_id", *named(**values))
+    parsed, declared = payloads.readable(inputs.app_lines(spark, data_dir)), listings.LISTING_FIELDS
+    return payloads.with_columns(parsed, declared, use_defaults=False).selectExpr("snapshot_id", *declared)
 
 
 def field_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review cell that was filled with a default because its payload key is absent."""
     cells = ", ".join(
-        f"{literal(name)}, {field.is_absent}, string({field.or_default})"
+        f"{literal(name)}, {field.is_absent}, {field.text(use_default=True)}"
         for name, field in ingest.REVIEW_FIELDS.items()
     )
     return (
@@ -69,7 +69,7 @@ def normalize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_app_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable listing line of any app in the app information columns, defaults included."""
     apps = listings.with_listing_columns(payloads.readable(inputs.app_lines(spark, data_dir)))
-    return apps.selectExpr("snapshot_id", "app_id", *(field.key for field in listings.LISTING_FIELDS))
+    return apps.selectExpr("snapshot_id", "app_id", *listings.LISTING_FIELDS)
 
 
 def newest_per_app(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,26 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, St
 
 from starsift.functions.expressions import identifier
 from starsift.functions.numbers import parse_count, parse_number
+from starsift.sources import filesystem
 
 _DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 # Unless it is told otherwise, the reader takes NUL for the escape of an escape and drops it.
 _READING = dict(_DIALECT, multiLine=True, enforceSchema=False, charToEscapeQuoteEscaping='"')
 
+# Data files, and the markers and checksums that output committers leave beside them.
+_SPARK_OUTPUT = "{part-*.csv,_*,.*.crc,.spark-staging-*}"
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder's content. A table without rows leaves a file with just the header."""
+    """Write in place of an earlier run's CSV files. Without rows there is one file with just the header.
+
+    A path that holds anything else is refused, so a mistyped argument cannot wipe other data.
+    """
+    spark = rows.sparkSession
+    others = filesystem.count_entries(spark, folder) - filesystem.count_entries(spark, folder, _SPARK_OUTPUT)
+    if others or filesystem.is_file(spark, folder):
+        raise FileExistsError(f"{folder} holds something other than earlier CSV output")
     rows.write.csv(folder, mode="overwrite", emptyValue="", lineSep="\n", **_DIALECT)
 
 

@@ -10,12 +10,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_glob(spark, path))
 
 
+def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many files and folders directly in ``folder`` match a glob."""
+    return len(_glob(spark, f"{_escape(folder)}/{pattern}"))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file."""
+    return any(found.isFile() for found in _glob(spark, _escape(path)))
+
+
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the direct subfolders that contain ``file_name``."""
-    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    return sorted(found.getPath().getParent().getName() for found in _glob(spark, f"{escaped}/*/{file_name}"))
+    files = _glob(spark, f"{_escape(folder)}/*/{file_name}")
+    return sorted(file.getPath().getParent().getName() for file in files)
+
+
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or something under it, however the two are spelled."""
+
+    def in_full(name: str) -> str:
+        system, location = _locate(spark, name)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
+def _escape(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def _glob(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or []
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,5 +1,6 @@
 """Store answers landed as JSON text in a ``payload`` column."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,27 +19,22 @@ class PayloadField:
     Attributes:
         key: its name in the payload; case matters.
         kind: ``text``, ``number`` or ``count``. Quoted numbers are numbers and junk is null.
-        default: the SQL expression that stands in when the key is absent.
+        default: the SQL expression for the text that stands in when the key is absent.
     """
 
     key: str
     kind: str = "text"
-    default: str = "NULL"
-
-    @property
-    def as_sent(self) -> str:
-        """The typed value; null when the key is absent."""
-        return _CONVERSIONS[self.kind](f"fields[{literal(self.key)}]")
+    default: str | None = None
 
     @property
     def is_absent(self) -> str:
         """Whether the payload lacks the key."""
         return f"(NOT map_contains_key(fields, {literal(self.key)}))"
 
-    @property
-    def or_default(self) -> str:
-        """The typed value, or the default for an absent key. An explicit null stays null."""
-        return f"if({self.is_absent}, {self.default}, {self.as_sent})"
+    def text(self, use_default: bool) -> str:
+        """The value as text. A default applies only to an absent key; an explicit null stays null."""
+        sent = f"fields[{literal(self.key)}]"
+        return f"coalesce({sent}, if({self.is_absent}, {self.default}, NULL))" if use_default and self.default else sent
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -58,6 +54,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return derive_once(lines, fields=unsealed)
 
 
+def with_columns(parsed: DataFrame, declared: Mapping[str, PayloadField], use_defaults: bool = True) -> DataFrame:
+    """Replace ``fields`` with one typed column per entry of ``declared``."""
+    texts = derive(parsed, **{f"_{name}": field.text(use_defaults) for name, field in declared.items()})
+    typed = derive_once(texts, **{name: _CONVERSIONS[field.kind](f"_{name}") for name, field in declared.items()})
+    return typed.drop("fields", *(f"_{name}" for name in declared))
+
+
 def readable(lines: DataFrame) -> DataFrame:
     """The lines whose fetch succeeded, with their ``fields``."""
     return with_fields(lines).where("fields IS NOT NULL")

@@ -32,12 +32,6 @@ def read_table(
     return table.to(StructType([field for field in schema if field.name in table.columns]))
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the folder's content with ``rows`` as Parquet, and return the stored table."""
-    rows.write.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a table out to all cores before costly work on each row, if its scan would leave most idle.
 
@@ -47,6 +41,6 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.rdd.getNumPartitions()
-    if cores / 2 <= splits <= cores:
+    if cores / 2 <= splits <= cores and len(scan.inputFiles()) < cores / 2:
         splits = scan.selectExpr("spark_partition_id()").distinct().count()
     return scan if splits >= cores / 2 else scan.repartition(cores, *unique_key)

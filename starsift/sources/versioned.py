@@ -101,3 +101,10 @@ class VersionedTable:
         path = f"{self.folder}/{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.option(_MARK_SUCCESS, "true").parquet(path)
         self._schema = rows.schema
+
+
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Store ``rows`` as the current version of the table in ``folder``, and return them as stored."""
+    table = VersionedTable(rows.sparkSession, folder)
+    table.replace(rows)
+    return table.read()

@@ -17,7 +17,7 @@ from starsift.operators import cleaning, ingest, listings, merging
 from starsift.settings import HOME_MARKET, REVIEWS_PER_BANK, Market
 from starsift.sources import payloads
 from starsift.sources.versioned import VersionedTable
-from starsift.streaming.live_table import LiveTable
+from starsift.streaming.live_table import STATE_PER_DAY, STATE_PER_REVIEW, LiveTable
 
 _REASONS = ("unreadable", "missing", "empty", "invalid")
 
@@ -52,7 +52,7 @@ def quality_report(lines: DataFrame, registry: DataFrame, folder: str, market: M
     error_rate = f"(100 - {percent('kept', 'lines')})"
     graded = derive(days, error_rate=error_rate, quality_grade=quality_grade(error_rate))
     report = _table(lines, folder)
-    return LiveTable(graded, "complete", {report: report.replace}, _checkpoint(folder))
+    return LiveTable(graded, "complete", {report: report.replace}, _checkpoint(folder), STATE_PER_DAY)
 
 
 def newest_reviews(
@@ -82,7 +82,7 @@ def current_reviews(lines: DataFrame, registry: DataFrame, folder: str, market:
         .selectExpr(*key, "latest.*", *sightings)
     )
     current = _table(lines, folder, key)
-    return LiveTable(reviews, "update", {current: current.add}, _checkpoint(folder), state_per_review=True)
+    return LiveTable(reviews, "update", {current: current.add}, _checkpoint(folder), STATE_PER_REVIEW)
 
 
 def daily_ratings(lines: DataFrame, registry: DataFrame, folder: str, market: Market = HOME_MARKET) -> LiveTable:
@@ -98,7 +98,7 @@ def daily_ratings(lines: DataFrame, registry: DataFrame, folder: str, market: Ma
     dated = _identified_reviews(lines, registry, market).where("review_date IS NOT NULL")
     unseen = _first_sightings(dated, *day, "review_id", "rating")
     without_sum = methodcaller("drop", "rating_sum")
-    return LiveTable(unseen, "update", {daily: add}, _checkpoint(folder), state_per_review=True, view=without_sum)
+    return LiveTable(unseen, "update", {daily: add}, _checkpoint(folder), STATE_PER_REVIEW, view=without_sum)
 
 
 def complaint_alerts(
@@ -130,7 +130,7 @@ def complaint_alerts(
     )
     unseen = _first_sightings(fresh, "bank_code", "review_id", "review_time", "rating")
     troubled = methodcaller("where", "complaints > 0")
-    return LiveTable(unseen, "update", {windows: add}, _checkpoint(folder), state_per_review=True, view=troubled)
+    return LiveTable(unseen, "update", {windows: add}, _checkpoint(folder), STATE_PER_REVIEW, view=troubled)
 
 
 def score_drops(
@@ -147,7 +147,7 @@ def score_drops(
         drops.replace(listings.score_drops(closing, min_drop))
 
     closing = listings.closing_scores(listings.snapshots(ingest.select_market(lines, market), registry))
-    return LiveTable(closing, "complete", {drops: refresh}, _checkpoint(folder))
+    return LiveTable(closing, "complete", {drops: refresh}, _checkpoint(folder), STATE_PER_DAY)
 
 
 def _table(lines: DataFrame, folder: str, keys: tuple[str, ...] = ()) -> VersionedTable:
@@ -169,8 +169,8 @@ def _identified_reviews(lines: DataFrame, registry: DataFrame, market: Market) -
 def _checked_lines(lines: DataFrame, registry: DataFrame, market: Market) -> DataFrame:
     """All lines of registered apps in the market as raw reviews, with the ``reason`` to drop them, if any."""
     parsed = payloads.with_fields(ingest.attach_bank(ingest.select_market(lines, market), registry))
-    checked = cleaning.with_reason(ingest.with_review_columns(parsed))
-    return derive(checked, reason="if(fields IS NULL, 'unreadable', reason)").drop("fields")
+    checked = cleaning.with_reason(ingest.with_review_columns(derive(parsed, readable="fields IS NOT NULL")))
+    return derive(checked, reason="if(readable, reason, 'unreadable')")
 
 
 def _first_sightings(rows: DataFrame, *columns: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +11,19 @@ from starsift.session import session_settings
 from starsift.sources.versioned import VersionedTable
 from starsift.workspace import cached
 
-# Lines count however late they land, so state per review is never evicted. RocksDB keeps it on
-# disk, and the change log makes a batch save only what it changed.
-_STATE_ON_DISK = {
+# Settings for a stream with state for every review, which is never evicted because lines count
+# however late they land. RocksDB keeps it on disk, and a batch saves only what it changed.
+STATE_PER_REVIEW = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings for a stream whose state is a row per day, or per app and day. Every state partition
+# costs a file in every batch, and rows are aggregated before they reach one.
+STATE_PER_DAY = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -34,7 +38,7 @@ class LiveTable:
         writers: for each table, the function that stores its next version from a batch. The first
             table is the main one.
         checkpoint_folder: where Spark keeps the stream's progress and state.
-        state_per_review: whether the state grows with the number of reviews.
+        settings: session settings that apply to this stream only.
         view: hides rows or columns that the main table stores only for later batches.
     """
 
@@ -42,7 +46,7 @@ class LiveTable:
     output_mode: str
     writers: Mapping[VersionedTable, Callable[[DataFrame], None]]
     checkpoint_folder: str
-    state_per_review: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
     view: Callable[[DataFrame], DataFrame] = lambda stored: stored
 
     @property
@@ -53,7 +57,7 @@ class LiveTable:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new lines at an interval such as ``1 minute``, or without one stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_settings(self.changes.sparkSession, _STATE_ON_DISK if self.state_per_review else {}):
+        with session_settings(self.changes.sparkSession, self.settings):
             return (
                 self.changes.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self._store)

@@ -93,3 +93,10 @@ def test_no_report_is_published_when_the_write_fails(spark, tmp_path):
     with pytest.raises(Exception, match="file"):
         preprocess.clean_and_store(raw_table(spark, REVIEWS), str(tmp_path / "file/out"), str(tmp_path / "report"))
     assert not (tmp_path / "report").exists()
+
+
+def test_the_input_is_never_overwritten(spark, tmp_path):
+    preprocess.export_raw_reviews(raw_table(spark, [review()]), str(tmp_path / "raw"))
+    with pytest.raises(FileExistsError):
+        preprocess.preprocess_reviews(spark, f"{tmp_path}/raw", f"file://{tmp_path}/raw/", f"{tmp_path}/report")
+    assert len(stored_csv(tmp_path / "raw")) == 1

@@ -83,3 +83,11 @@ def test_an_absent_input_or_column_is_named(spark, tmp_path):
     (tmp_path / "raw.csv").write_text(csv_text([], RAW_REVIEWS.names[3:]))
     with pytest.raises(MissingColumnsError, match=": rating, review_text$"):
         read_table(spark, str(tmp_path / "raw.csv"), RAW_REVIEWS, optional=["review_id"])
+
+
+@pytest.mark.parametrize("target", ["", "notes.csv"])
+def test_a_path_with_other_content_is_not_overwritten(spark, tmp_path, target):
+    (tmp_path / "notes.csv").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        csv_folders.write_csv(raw_table(spark, [review()]), str(tmp_path / target))
+    assert (tmp_path / "notes.csv").read_text() == "keep me"

@@ -47,7 +47,7 @@ def test_an_empty_export_keeps_the_earlier_one(spark, tmp_path):
 def test_refused_files_are_reported_and_do_not_affect_others(spark, tmp_path, caplog):
     files = table(spark, "review_files", [landed_file(1, csv_text([review()])), landed_file(2, None)])
     assert preprocess.load_review_files(files, str(tmp_path)).select("file_id").collect() == [(1,)]
-    assert spark.read.parquet(str(tmp_path / "refused_files")).collect() == [(2, "unreadable", None)]
+    assert stored_csv(tmp_path / "refused_files") == [dict(file_id="2", status="unreadable", absent_columns="")]
     assert "refused" in caplog.text
 
 
