@@ -19,6 +19,7 @@ from starsift.workspace import cached
 _WORD_OR_EMOJI = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 _OPENING_WORDS = 6
 _VOCABULARY_SIZE = 1 << 17
+_SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,17 @@ class TextClassifier:
             classes, priors = tuple(sizes), tuple(size / sum(sizes.values()) for size in sizes.values())
 
             vectorizer = CountVectorizer(
-                inputCol="_terms", outputCol="_features", vocabSize=_VOCABULARY_SIZE, minDF=2, binary=True
+                inputCol="_terms", outputCol="_features", vocabSize=_VOCABULARY_SIZE, binary=True
             ).fit(usable)
             if not vectorizer.vocabulary:
                 return cls(classes, priors)
             indexed = derive(usable, label=f"array_position(array({literals(classes)}), label) - 1D")
             bayes = NaiveBayes(
-                featuresCol="_features", probabilityCol="probabilities", rawPredictionCol="", predictionCol=""
+                featuresCol="_features",
+                smoothing=_SMOOTHING,
+                probabilityCol="probabilities",
+                rawPredictionCol="",
+                predictionCol="",
             ).fit(vectorizer.transform(indexed))
         return cls(classes, priors, PipelineModel([vectorizer, bayes]))
 

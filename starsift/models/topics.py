@@ -22,8 +22,9 @@ from starsift.workspace import cached, materialize
 
 NO_TOPIC = 0
 
-_NEIGHBOURS = 5
-_LEAST_WORD_SHARE = 0.0005
+_NEIGHBOURS = 10
+_LEAST_WORD_SHARE = 0.002
+_EMPHASIS = 0.25
 _RESTARTS = 4
 _UPDATES = 200
 
@@ -60,22 +61,22 @@ class TopicModel:
 
     Attributes:
         vocabulary: the words, commonest first.
-        frequencies: the number of reviews with each word.
         weights: a row per word and a column per topic.
     """
 
     vocabulary: list[str]
-    frequencies: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def fit(cls, texts: DataFrame, topics: int, vocabulary_size: int, seed: int) -> "TopicModel":
         """Learn from a ``words`` column. Only a matrix of ``vocabulary_size`` squared leaves the cluster."""
         vocabulary, frequencies = _common_words(texts, vocabulary_size)
-        weights = _factorise(_association(_neighbour_counts(texts, vocabulary)), topics, seed)
+        # Rare words have the strongest associations and would use up the topics, so common ones weigh more.
+        emphasis = np.outer(frequencies, frequencies) ** _EMPHASIS
+        weights = _factorise(_association(_neighbour_counts(texts, vocabulary)) * emphasis, topics, seed)
         mass = frequencies @ weights
         heaviest_first = np.argsort(-mass, kind="stable")[: np.count_nonzero(mass)]
-        return cls(vocabulary, frequencies, weights[:, heaviest_first])
+        return cls(vocabulary, weights[:, heaviest_first])
 
     @property
     def topics(self) -> int:
@@ -83,11 +84,10 @@ class TopicModel:
         return self.weights.shape[1]
 
     def typical_words(self, count: int) -> list[list[str]]:
-        """Each topic's words that are both specific to it and common enough to be recognised."""
-        salience = self.weights.T * np.sqrt(self.frequencies)
+        """Each topic's weightiest words."""
         return [
             [self.vocabulary[i] for i in np.argsort(-row, kind="stable")[:count] if row[i] > row.max() / 100]
-            for row in salience
+            for row in self.weights.T
         ]
 
     def assign(self, texts: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ class TopicModel:
 
 
 def _common_words(texts: DataFrame, count: int) -> tuple[list[str], np.ndarray]:
-    """The commonest words that are neither stop words nor as rare as typos, with their review counts."""
+    """The commonest words that are neither stop words nor rare, with their review counts."""
     # Every text is given the empty word, which therefore comes first and counts the reviews.
     commonest = (
         texts.selectExpr("explode(array_union(words, array(''))) AS word")

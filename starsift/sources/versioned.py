@@ -39,7 +39,9 @@ class VersionedTable:
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
+        # The one writer knows what the table holds, and need not list and open it for every batch.
         self._schema: StructType | None = None
+        self._known_steps: list[_Step] = []
 
     def version(self) -> int:
         """The number of the latest version; -1 before the first."""
@@ -76,10 +78,12 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Versions that the current rows no longer need, for a retention policy to expire."""
-        live = self._live_steps()
+        live = set(self._live_steps())
         return [step.path for step in self._steps() if step not in live]
 
     def _steps(self) -> list[_Step]:
+        if self._known_steps:
+            return self._known_steps
         names = filesystem.subfolders_holding(self.spark, self.folder, "_SUCCESS")
         matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
         return sorted(_Step(int(m[1]), m[2] == "whole", f"{self.folder}/{m[0]}") for m in matches)
@@ -98,9 +102,11 @@ class VersionedTable:
         return latest_per_group(reduce(DataFrame.unionByName, layers), self.keys, ["_layer"]).drop("_layer")
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        path = f"{self.folder}/{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        earlier, self._known_steps = self._steps(), []
+        version = earlier[-1].version + 1 if earlier else 0
+        path = f"{self.folder}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.option(_MARK_SUCCESS, "true").parquet(path)
-        self._schema = rows.schema
+        self._schema, self._known_steps = rows.schema, [*earlier, _Step(version, kind == "whole", path)]
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Learned answers, checked on held-out reviews."""
 
+import os
 import random
 from collections import Counter
 from datetime import date
@@ -8,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starsift.functions.text import words
 from starsift.jobs import classify
 from starsift.models import topics
 from starsift.models.text_classifier import TextClassifier
@@ -107,10 +109,21 @@ def test_planted_topics_are_recovered(spark):
     texts = [" the ".join(dice.sample(planted[bank].split(), 3)) for bank in banks]
     found = topics.topics_by_bank(frame(spark, bank_code=[*banks, "D"], review_text=[*texts, "👍"]), topics=3)
     main = {row.bank_code: set(row.top_words.split()) for row in found.where("share_pct = 100").collect()}
-    assert main == {bank: set(words.split()) for bank, words in planted.items()} | {"D": set()}
+    assert main == {bank: set(typical.split()) for bank, typical in planted.items()} | {"D": set()}
 
 
 def test_topic_shares_cover_every_review(spark, data_dir, cleaned_rows):
     banks = queries.discover_topics(spark, data_dir).toPandas().groupby("bank_code")
     assert banks.reviews.sum().to_dict() == cleaned_rows.bank_code.value_counts().to_dict()
     assert np.allclose(banks[["share_pct", "overall_pct"]].sum(), 100)
+
+
+def test_topics_found_without_labels_line_up_with_peoples_themes(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    texts = inputs.cleaned_texts(spark, data_dir).selectExpr("review_id", f"{words('review_text', 2)} AS words")
+    found = topics.TopicModel.fit(texts, topics=12, vocabulary_size=2000, seed=0).assign(texts).toArrow().to_pandas()
+    assert found.topic.value_counts(normalize=True).max() < 0.3
+
+    labelled = found.merge(pd.read_parquet(inputs.path(data_dir, "review_labels")))
+    overlap = pd.crosstab(labelled.topic, labelled.theme, normalize=True)
+    assert overlap.max(axis=1).sum() > overlap.sum().max() + 0.25
