@@ -5,10 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starsift.jobs.reporting import run_together, show, write_reports
+from starsift.jobs.reporting import show, write_reports
 from starsift.models import labelling
 from starsift.operators import cleaning
+from starsift.session import run_together
 from starsift.sources.versioned import write_table
+from starsift.workspace import materialize
+
+_SHOWN = ("review_id", "bank_code", "review_text", "rating")
 
 
 def label_reviews(raw: DataFrame, labels: DataFrame, target: str, test_from: date, output_folder: str) -> DataFrame:
@@ -16,10 +20,9 @@ def label_reviews(raw: DataFrame, labels: DataFrame, target: str, test_from: dat
 
     The accuracy on labelled reviews from ``test_from`` on goes to ``accuracy``.
     """
-    labelled = labelling.with_labels(cleaning.clean(raw), labels, target, test_from).selectExpr(
-        "review_id", "bank_code", "review_text", "rating", "role", "label"
-    )
-    results = write_table(labelling.fit(labelled, target).predict(labelled, target), f"{output_folder}/results")
+    labelled = labelling.with_labels(cleaning.clean(raw), labels, test_from)
+    reviews = labelling.with_role(labelled, target).selectExpr(*_SHOWN, "role", "label")
+    results = write_table(labelling.fit(labelled, target).predict(reviews, target), f"{output_folder}/results")
     _report("accuracy", labelling.accuracy(results, target), output_folder)
     return results
 
@@ -27,10 +30,9 @@ def label_reviews(raw: DataFrame, labels: DataFrame, target: str, test_from: dat
 def build_final_results(raw: DataFrame, labels: DataFrame, test_from: date, output_folder: str) -> DataFrame:
     """Store every processed review with its sentiment and its theme."""
     cleaned = cleaning.clean(raw)
-
-    def learn(target: str):
-        return labelling.fit(labelling.with_labels(cleaned, labels, target, test_from), target)
-
+    labelled = labelling.with_labels(cleaned, labels, test_from)
+    examples = labelled.where("NOT held_out").selectExpr("review_text", "sentiment_label", "theme_label", "held_out")
+    learn = partial(labelling.fit, materialize(examples))
     sentiment, theme = run_together(raw.sparkSession, partial(learn, "sentiment"), partial(learn, "theme"))
     answered = theme.predict(sentiment.predict(cleaning.processed_columns(cleaned), "sentiment"), "theme")
     return write_table(answered.drop("confidence"), output_folder)
@@ -41,10 +43,8 @@ def estimate_ratings(raw: DataFrame, test_from: date, output_folder: str) -> Dat
 
     The error on rated reviews from ``test_from`` on goes to ``error``.
     """
-    estimated = labelling.estimate_ratings(cleaning.clean_keeping_unrated(raw), test_from).selectExpr(
-        "review_id", "bank_code", "review_text", "rating", "role", "predicted_rating"
-    )
-    results = write_table(estimated, f"{output_folder}/results")
+    estimated = labelling.estimate_ratings(cleaning.clean_keeping_unrated(raw), test_from)
+    results = write_table(estimated.selectExpr(*_SHOWN, "role", "predicted_rating"), f"{output_folder}/results")
     _report("error", labelling.rating_error(results), output_folder)
     return results
 

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starsift.jobs import collect, preprocess
-from starsift.jobs.reporting import CleaningReport, run_together, show, write_reports
+from starsift.jobs.reporting import CleaningReport, show, write_reports
 from starsift.operators import charts, ingest, inspection
 from starsift.schemas import RAW_REVIEWS
+from starsift.session import run_together
 from starsift.settings import DEFAULT_RULES, HOME_MARKET, REVIEWS_PER_BANK, CleaningRules, Market
 
 

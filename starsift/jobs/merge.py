@@ -1,11 +1,13 @@
 """Jobs that keep a stored table current. Each can be stopped at any moment and run again."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import cleaning, ingest, listings, merging
 from starsift.schemas import RAW_REVIEWS
+from starsift.session import run_together
 from starsift.settings import HOME_MARKET, Market
 from starsift.sources import landed_files
 from starsift.sources.versioned import VersionedTable
@@ -31,9 +33,13 @@ def upsert_app_info(
 
 def _upsert(initial: DataFrame, source: DataFrame, key: str, folder: str) -> DataFrame:
     table = VersionedTable(initial.sparkSession, folder)
-    if not table.exists():
-        table.replace(initial)
-    table.replace(merging.upsert(table.read().drop("action"), materialize(source), key))
+
+    def store_initial() -> None:
+        if not table.exists():
+            table.replace(initial)
+
+    _, stored_source = run_together(table.spark, store_initial, partial(materialize, source))
+    table.replace(merging.upsert(table.read().drop("action"), stored_source, key))
     return table.read()
 
 

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from starsift.functions.expressions import named
-from starsift.jobs.reporting import CleaningReport, run_together
+from starsift.jobs.reporting import CleaningReport
 from starsift.operators import cleaning
 from starsift.schemas import OPTIONAL_RAW_COLUMNS, RAW_REVIEWS
+from starsift.session import run_together
 from starsift.settings import DEFAULT_RULES, CleaningRules
 from starsift.sources import filesystem, landed_files
 from starsift.sources.csv_folders import read_csv, write_csv, write_csv_unless_empty

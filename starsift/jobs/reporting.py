@@ -1,28 +1,20 @@
 """The small tables that a job leaves for people to read."""
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starsift.operators import quality, ratings
+from starsift.session import run_together
 from starsift.settings import DEFAULT_RULES, CleaningRules
 from starsift.sources.csv_folders import write_csv
 
 log = logging.getLogger(__name__)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side, and return their results or the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 def write_reports(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table as CSV to the subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession

@@ -19,21 +19,29 @@ CLASSES = {"sentiment": SENTIMENTS, "theme": THEMES}
 _STAR_CLASSES = ("1", "2", "3", "4", "5")
 
 
-def with_labels(cleaned: DataFrame, labels: DataFrame, target: str, test_from: date) -> DataFrame:
-    """Add each review's latest ``label`` for ``target`` (sentiment or theme), and its ``role``.
+def with_labels(cleaned: DataFrame, labels: DataFrame, test_from: date) -> DataFrame:
+    """Add each review's latest ``sentiment_label`` and ``theme_label``, and whether it is ``held_out``.
 
-    All copies of a review share a role, so none is both learned from and tested on: ``test`` if
-    any copy is dated ``test_from`` or later, else ``train``; ``unlabelled`` without a label.
+    A labelled review is held out if any of its copies is dated ``test_from`` or later, so none is
+    both learned from and tested on.
     """
-    latest = labels.where(f"{target} IS NOT NULL").groupBy("review_id").agg(*named(label=f"max_by({target}, label_id)"))
+    latest = labels.groupBy("review_id").agg(
+        *named(**{f"{name}_label": f"max_by({name}, label_id) FILTER (WHERE {name} IS NOT NULL)" for name in CLASSES})
+    )
     recent = cleaned.where(f"review_date >= DATE '{test_from.isoformat()}'").select("review_id").distinct()
-    roles = latest.join(derive(recent, role="'test'"), "review_id", "left").fillna({"role": "train"})
-    return look_up(cleaned, materialize(roles), "review_id", "left").fillna({"role": "unlabelled"})
+    split = latest.join(derive(recent, held_out="true"), "review_id", "left").fillna({"held_out": False})
+    return look_up(cleaned, materialize(split), "review_id", "left")
+
+
+def with_role(labelled: DataFrame, target: str) -> DataFrame:
+    """From :func:`with_labels`, add the ``label`` for sentiment or theme, and the row's ``role`` in learning it."""
+    role = f"CASE WHEN {target}_label IS NULL THEN 'unlabelled' WHEN held_out THEN 'test' ELSE 'train' END"
+    return derive(labelled, role=role, label=f"{target}_label")
 
 
 def fit(labelled: DataFrame, target: str) -> TextClassifier:
     """Learn ``target`` from the train rows of :func:`with_labels`."""
-    return TextClassifier.fit(labelled.where("role = 'train'"), CLASSES[target])
+    return TextClassifier.fit(with_role(labelled, target).where("role = 'train'"), CLASSES[target])
 
 
 def accuracy(answered: DataFrame, target: str) -> DataFrame:
@@ -62,10 +70,11 @@ def estimate_ratings(reviews: DataFrame, test_from: date) -> DataFrame:
     """
     role = f"""CASE WHEN rating IS NULL THEN 'unrated'
                     WHEN review_date < DATE '{test_from.isoformat()}' THEN 'train' ELSE 'test' END"""
-    cast = derive(reviews, role=role)
-    model = TextClassifier.fit(derive(cast.where("role = 'train'"), label="string(int(bround(rating)))"), _STAR_CLASSES)
+    split = derive(reviews, role=role)
+    examples = derive(split.where("role = 'train'"), label="string(int(bround(rating)))")
+    model = TextClassifier.fit(examples, _STAR_CLASSES)
     expected = " + ".join(f"{stars} * probabilities[{i}]" for i, stars in enumerate(model.classes))
-    estimated = derive(model.with_probabilities(cast), predicted_rating=f"least(greatest({expected}, 1), 5)")
+    estimated = derive(model.with_probabilities(split), predicted_rating=f"least(greatest({expected}, 1), 5)")
     return estimated.drop("probabilities")
 
 

@@ -51,8 +51,9 @@ def merge_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per bank: the saved reviews, then the earlier half of the files, then the rest."""
     summary = merge.MonthlySummary(spark, new_folder(spark, "monthly_summary"))
     summary.start_from(inputs.raw_reviews(spark, data_dir))
+    landings = inputs.table(spark, data_dir, "review_files")
+    [midway] = landings.selectExpr("string(min(landed_at) + (max(landed_at) - min(landed_at)) / 2)").first()
     files = inputs.review_files(spark, data_dir)
-    midway = files.selectExpr("min(landed_at) + (max(landed_at) - min(landed_at)) / 2").scalar()
     summary.merge(files.where(files.landed_at <= midway))
     summary.merge(files)
     return summary.read()

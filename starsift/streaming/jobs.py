@@ -4,8 +4,6 @@ No line is dropped for being late, so there are no watermarks, and every result
 any arrival order, batching or restart.
 """
 
-from operator import methodcaller
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,9 +93,11 @@ def daily_ratings(lines: DataFrame, registry: DataFrame, folder: str, market: Ma
         totals = _accumulate(daily, batch.groupBy(*day).agg(*sums), day)
         daily.replace(derive(totals, mean_rating="rating_sum / reviews"))
 
+    def without_sum(stored: DataFrame) -> DataFrame:
+        return stored.drop("rating_sum")
+
     dated = _identified_reviews(lines, registry, market).where("review_date IS NOT NULL")
     unseen = _first_sightings(dated, *day, "review_id", "rating")
-    without_sum = methodcaller("drop", "rating_sum")
     return LiveTable(unseen, "update", {daily: add}, _checkpoint(folder), STATE_PER_REVIEW, view=without_sum)
 
 
@@ -125,12 +125,14 @@ def complaint_alerts(
         alert = f"complaints >= {min_complaints:d} AND 2 * complaints > reviews"
         windows.replace(derive(_accumulate(windows, counts, slot), alert=alert))
 
+    def with_complaints(stored: DataFrame) -> DataFrame:
+        return stored.where("complaints > 0")
+
     fresh = _identified_reviews(lines, registry, market).where(
         f"{seconds_between('review_time', 'fetched_at')} BETWEEN 0 AND {fresh_hours * 3600:d}"
     )
     unseen = _first_sightings(fresh, "bank_code", "review_id", "review_time", "rating")
-    troubled = methodcaller("where", "complaints > 0")
-    return LiveTable(unseen, "update", {windows: add}, _checkpoint(folder), STATE_PER_REVIEW, view=troubled)
+    return LiveTable(unseen, "update", {windows: add}, _checkpoint(folder), STATE_PER_REVIEW, view=with_complaints)
 
 
 def score_drops(
