@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
 from starsift.jobs import classify, collect, explore, merge, preprocess
-from starsift.jobs.reporting import write_reports
+from starsift.jobs.reporting import show, write_reports
+from starsift.operators import ingest
 from starsift.plans import catalog
 from starsift.session import build_session
 from starsift.settings import DEFAULT_RULES, HOME_MARKET, REVIEWS_PER_BANK, CleaningRules, Market
-from starsift.sources import landed_files
+from starsift.sources import filesystem, landed_files
+from starsift.sources.registry import read_registry
 from starsift.sources.tables import read_table, spread
 from starsift.streaming import feeds
 from starsift.streaming import jobs as live
@@ -61,9 +63,11 @@ class _Run:
         self.spark, self.options = spark, options
 
     def ingest_reviews(self) -> None:
-        """Store each registered bank's newest reviews as raw CSV."""
-        lines, options = self._review_lines(), self.options
-        collect.ingest_reviews(lines, self._registry(), options.output, self._market(), options.per_bank)
+        """Store each registered bank's newest reviews as raw CSV, and log counts and samples."""
+        lines, registry, options = self._review_lines(), self._registry(), self.options
+        collected = collect.ingest_reviews(lines, registry, options.output, self._market(), options.per_bank)
+        show("Collected", ingest.collection_summary(collected, registry, options.per_bank))
+        show("Sample", ingest.samples(collected))
 
     def ingest_app_info(self) -> None:
         """Store each registered app's current listing as CSV."""
@@ -80,6 +84,7 @@ class _Run:
 
     def preprocess_files(self) -> None:
         """Clean CSV files with differing headers, and report those that cannot be loaded."""
+        filesystem.require_apart(self.spark, self.options.files, self.options.output)
         preprocess.preprocess_review_files(self._files(), self.options.output, self.options.report, self._rules())
 
     def explore(self) -> None:
@@ -123,20 +128,20 @@ class _Run:
             result.show(truncate=60)
 
     def _registry(self) -> DataFrame:
-        return read_table(self.spark, self.options.registry, schemas.BANK_REGISTRY)
+        return read_registry(self.spark, self.options.registry)
 
     def _review_lines(self) -> DataFrame:
-        return spread(read_table(self.spark, self.options.review_lines, schemas.REVIEW_PAYLOADS))
+        return spread(read_table(self.spark, self.options.review_lines, schemas.REVIEW_PAYLOADS), "line_id")
 
     def _app_lines(self) -> DataFrame:
-        return spread(read_table(self.spark, self.options.app_lines, schemas.APP_PAYLOADS))
+        return spread(read_table(self.spark, self.options.app_lines, schemas.APP_PAYLOADS), "snapshot_id")
 
     def _raw(self) -> DataFrame:
         return read_table(self.spark, self.options.raw, schemas.RAW_REVIEWS)
 
     def _files(self) -> DataFrame:
         if self.options.files.rstrip("/").endswith(".parquet"):
-            return spread(read_table(self.spark, self.options.files, schemas.REVIEW_FILES))
+            return spread(read_table(self.spark, self.options.files, schemas.REVIEW_FILES), "file_id")
         return landed_files.load_folder(self.spark, self.options.files)
 
     def _market(self) -> Market:
@@ -183,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if an input is absent or lacks a column, or an output path is taken."""
+    """Run one command. Returns 1 if an input is absent or unusable, or an output path is taken."""
     options = _parser().parse_args(arguments)
     if options.action is None:
         for name, query in catalog.named_queries().items():
@@ -193,7 +198,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.action(_Run(build_session(), options))
-    except (FileNotFoundError, FileExistsError, schemas.MissingColumnsError) as problem:
+    except (FileNotFoundError, FileExistsError, schemas.InputError) as problem:
         log.error("%s", problem)
         return 1
     return 0

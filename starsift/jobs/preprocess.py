@@ -35,8 +35,7 @@ def preprocess_reviews(
     spark: SparkSession, input_path: str, output_folder: str, report_folder: str, rules: CleaningRules = DEFAULT_RULES
 ) -> CleaningRun:
     """Run :func:`clean_and_store` on stored raw reviews; an absent input or column is an error."""
-    if filesystem.lies_in(spark, input_path, output_folder):
-        raise FileExistsError(f"The output folder {output_folder} holds the input")
+    filesystem.require_apart(spark, input_path, output_folder)
     raw = read_table(spark, input_path, RAW_REVIEWS, optional=OPTIONAL_RAW_COLUMNS)
     return clean_and_store(raw, output_folder, report_folder, rules)
 

@@ -1,8 +1,4 @@
-"""From landed review payloads to raw reviews.
-
-Joins with the registry carry no hint. Spark broadcasts it while its size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond that.
-"""
+"""From landed review payloads to raw reviews."""
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +7,7 @@ from starsift.functions.ratings import star_label
 from starsift.functions.text import preview
 from starsift.functions.times import format_time
 from starsift.operators.cleaning import with_review_time
+from starsift.operators.joins import broadcast_if_small
 from starsift.operators.ranking import top_per_group
 from starsift.schemas import RAW_REVIEWS
 from starsift.settings import ANONYMOUS, HOME_MARKET, REVIEWS_PER_BANK, STORE_NAME, UNKNOWN, Market
@@ -45,8 +42,11 @@ def select_market(lines: DataFrame, market: Market = HOME_MARKET) -> DataFrame:
 
 
 def attach_bank(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """The lines of registered apps, with their bank's code and name."""
-    return lines.join(registry.selectExpr("package_id", "bank_code", "bank_name"), "package_id")
+    """The lines of registered apps, with their bank's code and name.
+
+    A registry too large to broadcast is shuffled, and adaptive execution then splits a hot app.
+    """
+    return lines.join(broadcast_if_small(registry.selectExpr("package_id", "bank_code", "bank_name")), "package_id")
 
 
 def with_review_columns(parsed_lines: DataFrame) -> DataFrame:

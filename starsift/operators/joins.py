@@ -1,13 +1,19 @@
-"""A join that stays balanced when one key holds much of the table."""
+"""Joins that stay balanced when one key holds much of the table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_ROWS_TO_BROADCAST = 100_000
 _MOST_HOT_KEYS = 200
 _LEAST_HOT_ROWS = 1000
 _SALTS = 1024
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table of short rows for broadcast if it has at most 100,000; a larger one is left to Spark."""
+    return F.broadcast(table) if table.offset(_MOST_ROWS_TO_BROADCAST).isEmpty() else table
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 

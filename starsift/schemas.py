@@ -77,12 +77,12 @@ SENTIMENTS = ("negative", "neutral", "positive")
 THEMES = ("login", "transfers", "speed", "stability", "design", "support", "fees", "features", "general")
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that a job cannot do without."""
+class InputError(ValueError):
+    """An input cannot be used as it is, for example because it lacks a column."""
 
 
 def require_columns(table: DataFrame, required: Iterable[str], what: str) -> None:
-    """Raise :class:`MissingColumnsError`, naming every absent column, before any work starts."""
+    """Raise :class:`InputError`, naming every absent column, before any work starts."""
     absent = sorted(set(required) - set(table.columns))
     if absent:
-        raise MissingColumnsError(f"{what} lacks required columns: {', '.join(absent)}")
+        raise InputError(f"{what} lacks required columns: {', '.join(absent)}")

@@ -26,14 +26,15 @@ def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list
     return sorted(file.getPath().getParent().getName() for file in files)
 
 
-def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or something under it, however the two are spelled."""
+def require_apart(spark: SparkSession, input_path: str, output_folder: str) -> None:
+    """Refuse an output folder that is or holds the input, however the two are spelled."""
 
     def in_full(name: str) -> str:
         system, location = _locate(spark, name)
         return system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return in_full(path).startswith(in_full(folder))
+    if in_full(input_path).startswith(in_full(output_folder)):
+        raise FileExistsError(f"The output folder {output_folder} holds the input")
 
 
 def _escape(path: str) -> str:

@@ -1,7 +1,5 @@
 """Landed payload lines as a stream."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,7 +18,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, landing_folder: s
     archive = spark.read.schema(schema).parquet(path)
     files = len(archive.inputFiles())
     if files >= batches:
-        return read_feed(spark, path, schema, math.ceil(files / batches))
+        return read_feed(spark, path, schema, files // batches)
     cores = spark.sparkContext.defaultParallelism
     archive.repartition(batches * cores, schema.names[0]).write.parquet(landing_folder)
     return read_feed(spark, landing_folder, schema, cores)

@@ -11,7 +11,8 @@ from tests.builders import REGISTRY, csv_text, line, review, stored_csv
 def test_json_lines_are_collected_and_then_cleaned(spark, tmp_path):
     (tmp_path / "registry.csv").write_text(csv_text(REGISTRY, list(REGISTRY[0])), encoding="utf-8")
     lines = [line(1, {"content": " fast  app", "score": "5", "at": "7/1/2024"}), line(2, {}), line(3, "429")]
-    (tmp_path / "lines.jsonl").write_text("\n".join(json.dumps(row, default=str) for row in lines))
+    # The last line is deliberately cut short, as a stopped fetcher would leave it.
+    (tmp_path / "lines.jsonl").write_text("\n".join(json.dumps(row, default=str) for row in lines)[:-20])
 
     sources = [f"--review-lines={tmp_path}/lines.jsonl", f"--registry={tmp_path}/registry.csv"]
     assert main(["ingest-reviews", *sources, f"--output={tmp_path}/raw"]) == 0

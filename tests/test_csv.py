@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from starsift.jobs.preprocess import export_raw_reviews
-from starsift.schemas import RAW_REVIEWS, REQUIRED_RAW_COLUMNS, MissingColumnsError
+from starsift.schemas import RAW_REVIEWS, REQUIRED_RAW_COLUMNS, InputError
 from starsift.sources import csv_folders, landed_files
 from starsift.sources.tables import read_table
 from tests.builders import csv_text, landed_file, raw_table, review, stored_csv, table
@@ -81,7 +81,7 @@ def test_an_absent_input_or_column_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw.csv"):
         read_table(spark, str(tmp_path / "raw.csv"), RAW_REVIEWS)
     (tmp_path / "raw.csv").write_text(csv_text([], RAW_REVIEWS.names[3:]))
-    with pytest.raises(MissingColumnsError, match=": rating, review_text$"):
+    with pytest.raises(InputError, match=": rating, review_text$"):
         read_table(spark, str(tmp_path / "raw.csv"), RAW_REVIEWS, optional=["review_id"])
 
 

@@ -5,7 +5,9 @@ from datetime import date, datetime
 import pytest
 
 from starsift.jobs import collect, explore, merge, preprocess
+from starsift.schemas import InputError
 from starsift.settings import Market
+from starsift.sources.registry import registry_of
 from tests.builders import REGISTRY, csv_text, landed_file, line, raw_table, review, stored_csv, table
 
 
@@ -98,3 +100,9 @@ def test_the_monthly_summary_counts_each_file_once_despite_a_stop(spark, tmp_pat
     reopen().merge(files(1, 2, 3))
     assert reopen().read().collect() == [("A", date(2024, 3, 1), 4, 3, 2.5, 10.0)]
     assert sorted(reopen().ledger.read().collect()) == [(1,), (2,), (3,)]
+
+
+def test_a_registry_may_share_names_but_not_codes_or_packages(spark):
+    assert registry_of(spark, [("A", "Same Bank", "com.example.a"), ("B", "Same Bank", "com.example.b")]).count() == 2
+    with pytest.raises(InputError, match=": bank_name, package_id$"):
+        registry_of(spark, [("A", "N/A", "com.example.a"), ("B", "Beta Bank", "com.example.a")])

@@ -47,6 +47,14 @@ def test_a_payload_is_parsed_once_and_only_if_it_is_wanted(landed, explain):
     assert plan.rindex("BroadcastHashJoin") < plan.index("from_json")
 
 
+@pytest.mark.parametrize(("apps", "broadcast"), [(100_000, True), (100_001, False)])
+def test_the_registry_is_broadcast_only_while_it_is_small(spark, sample_dir, configure, explain, apps, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    registry = spark.range(apps).selectExpr("string(id) AS package_id", "'A' AS bank_code", "'Alpha' AS bank_name")
+    plan = explain(ingest.attach_bank(inputs.table(spark, sample_dir, "app_payloads"), registry))
+    assert ("BroadcastHashJoin" in plan) == broadcast
+
+
 def test_newest_reviews_are_trimmed_before_each_shuffle(landed, explain):
     plan = explain(ingest.newest_per_bank(landed))
     assert len(re.findall(r"WindowGroupLimit.*400, Partial", plan)) == plan.count("Exchange hashpartitioning") == 2

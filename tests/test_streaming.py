@@ -70,6 +70,6 @@ def test_dropped_lines_are_quarantined_with_reason_and_payload(spark, tmp_path):
     lines = feeds.replay(spark, str(archive), inputs.TABLES["review_payloads"], str(tmp_path / "landing"))
     live = jobs.clean_reviews(lines, table(spark, "bank_registry", REGISTRY), str(tmp_path))
     assert [row.line_id for row in live.catch_up().collect()] == [4]
-    assert live.table.version() == 2 and not (tmp_path / "landing").exists()
+    assert live.table.version() == 4 and not (tmp_path / "landing").exists()
     quarantined = VersionedTable(spark, str(tmp_path / "quarantine")).read().select("reason", "payload").collect()
     assert sorted(quarantined) == sorted(item for item in payloads.items() if item[0])
