@@ -1,13 +1,11 @@
-"""Looking into saved reviews: extracts, repeats, mislabelled banks, gaps and random samples."""
+"""Looking into saved reviews: extracts, repeats, mislabelled banks, date forms and gaps."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import derive, literal, named
-from starsift.functions.ratings import STARS
+from starsift.functions.expressions import literal, named
 from starsift.operators import cleaning
 from starsift.operators.joins import look_up
-from starsift.operators.ranking import top_per_group
 
 
 def reviews_for_bank(raw: DataFrame, bank_code: str) -> DataFrame:
@@ -82,26 +80,3 @@ def collection_gaps(raw: DataFrame, min_days: int = 7) -> DataFrame:
         .selectExpr("*", "datediff(gap_end, gap_start) + 1 AS days")
         .where(f"days >= {min_days:d}")
     )
-
-
-def stratified_sample(cleaned: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
-    """Draw ``count`` reviews per bank and star level, without replacement and with equal chances.
-
-    Every row gets an exponential waiting time and the earliest win. The times come from a hash of
-    the row, so the sample does not depend on row order. Copies of a row would share a hash; they
-    are counted instead, and the earliest times of that many copies are drawn one after another.
-    """
-    stratum, shown = ["bank_code", "stars"], ["review_id", "review_date", "review_text"]
-    rows = derive(cleaned.where("bank_code IS NOT NULL"), stars=STARS)
-    sizes = rows.groupBy(*stratum).agg(*named(stratum_reviews="count(*)"))
-    distinct = derive(
-        rows.groupBy(*stratum, *shown).agg(*named(copies="count(*)")),
-        fingerprint=f"xxhash64({seed:d}, {', '.join(stratum + shown)})",
-    )
-    uniform = "(shiftrightunsigned(xxhash64(fingerprint, drawn), 11) + 1) / pow(2, 53)"
-    tickets = derive(
-        distinct.selectExpr("*", f"explode(sequence(0, least(copies, {count:d}) - 1)) AS copy"),
-        wait=f"aggregate(sequence(0, copy), 0D, (total, drawn) -> total - ln({uniform}) / (copies - drawn))",
-    )
-    drawn = top_per_group(tickets.select(*stratum, *shown, "wait"), stratum, ["wait", *shown], count, rank="draw")
-    return drawn.join(sizes, stratum).selectExpr(*stratum, "draw", "stratum_reviews", *shown)

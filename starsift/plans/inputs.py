@@ -43,7 +43,7 @@ def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`cleaned_reviews`, on all cores, for queries that split every text into words."""
+    """The rows of :func:`cleaned_reviews`, on all cores, for queries that sort or tokenise every text."""
     return cleaning.clean(spread(raw_reviews(spark, data_dir)))
 
 

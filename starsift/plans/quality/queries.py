@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.reporting import CleaningReport, warn_of_critical_gaps
-from starsift.operators import ingest, inspection, quality
+from starsift.operators import ingest, inspection, quality, sampling
 from starsift.plans import inputs
 from starsift.workspace import materialize, new_folder
 
@@ -71,4 +71,4 @@ def reviews_for_bank(spark: SparkSession, data_dir: str, bank_code: str = "QUORV
 
 def inspection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five random cleaned reviews per bank and star level, for people to read."""
-    return inspection.stratified_sample(inputs.cleaned_reviews(spark, data_dir))
+    return sampling.stratified_sample(inputs.cleaned_reviews(spark, data_dir))

@@ -4,8 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from starsift.operators import cleaning, inspection
+from starsift.operators import cleaning, inspection, sampling
 from starsift.plans import catalog, inputs
 from starsift.plans.cleaning.queries import preprocess_reviews, row_position
 from starsift.plans.quality.queries import inspection_sample
@@ -60,12 +61,13 @@ def test_the_sample_draws_real_rows_without_favouring_a_length(spark, data_dir,
 
 def test_the_sample_does_not_depend_on_row_order(spark, awkward_dir):
     cleaned = inputs.cleaned_reviews(spark, awkward_dir)
-    first, second = (set(inspection.stratified_sample(rows).collect()) for rows in (cleaned, cleaned.repartition(5)))
+    first, second = (set(sampling.stratified_sample(rows).collect()) for rows in (cleaned, cleaned.repartition(5)))
     assert first == second
 
 
-def test_copies_are_drawn_as_often_as_other_rows(spark):
-    ids = ["copy"] * 20 + [str(n) for n in range(40)]
-    rows = [review(bank_code=f"bank {bank}", review_id=name) for bank in range(200) for name in ids]
-    sample = inspection.stratified_sample(cleaning.clean(raw_table(spark, rows))).toArrow()
-    assert 0.28 < (pd.Series(sample["review_id"]) == "copy").mean() < 0.39
+@pytest.mark.parametrize("column", ["review_id", "review_text"])
+def test_copies_are_drawn_as_often_as_other_rows(spark, column):
+    values = ["copy"] * 20 + [str(n) for n in range(40)]
+    rows = [review(bank_code=f"bank {bank}", **{column: value}) for bank in range(200) for value in values]
+    sample = sampling.stratified_sample(cleaning.clean(raw_table(spark, rows))).toArrow()
+    assert 0.28 < (pd.Series(sample[column]) == "copy").mean() < 0.39

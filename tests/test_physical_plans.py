@@ -72,6 +72,15 @@ def test_a_table_with_enough_splits_is_not_shuffled(spark, explain):
     assert "Exchange" not in explain(spread(spark.range(0, 1000, numPartitions=2 * cores)))
 
 
+def test_one_large_row_group_is_dealt_out_to_all_cores(spark, sample_dir, configure):
+    cores = spark.sparkContext.defaultParallelism
+    if cores < 3:
+        pytest.skip("one task already keeps half of the cores busy")
+    configure({"spark.sql.files.openCostInBytes": "1000"})
+    dealt = spread(inputs.raw_reviews(spark, sample_dir))
+    assert dealt.selectExpr("spark_partition_id()").distinct().count() == cores
+
+
 def test_row_pipelines_are_small_enough_to_be_compiled(spark, sample_dir, landed, configure, explain):
     configure({"spark.sql.adaptive.enabled": "false"})
     records = landed_files.records(inputs.table(spark, sample_dir, "review_files"))
