@@ -36,19 +36,21 @@ class TextClassifier:
     @classmethod
     def fit(cls, examples: DataFrame, known_classes: tuple[str, ...]) -> "TextClassifier":
         """Learn from rows with ``review_text`` and a ``label`` among ``known_classes``."""
-        usable = _with_terms(examples.where(f"label IN ({literals(known_classes)})")).select("label", "_terms")
+        usable = examples.where(f"label IN ({literals(known_classes)})").select("label", "review_text")
         with cached(usable):
             sizes = dict(sorted(usable.groupBy("label").count().collect()))
             if not sizes:
                 return cls(known_classes, (1 / len(known_classes),) * len(known_classes))
             classes, priors = tuple(sizes), tuple(size / sum(sizes.values()) for size in sizes.values())
 
+            # Every task hands in a dense vector of counts per class, so there is one task per core.
+            terms = _with_terms(usable.coalesce(usable.sparkSession.sparkContext.defaultParallelism))
             vectorizer = CountVectorizer(
                 inputCol="_terms", outputCol="_features", vocabSize=_VOCABULARY_SIZE, binary=True
-            ).fit(usable)
+            ).fit(terms)
             if not vectorizer.vocabulary:
                 return cls(classes, priors)
-            indexed = derive(usable, label=f"array_position(array({literals(classes)}), label) - 1D")
+            indexed = derive(terms, label=f"array_position(array({literals(classes)}), label) - 1D")
             bayes = NaiveBayes(
                 featuresCol="_features",
                 smoothing=_SMOOTHING,

@@ -20,8 +20,6 @@ from starsift.functions.numbers import percent
 from starsift.functions.text import words
 from starsift.workspace import cached, materialize
 
-NO_TOPIC = 0
-
 _NEIGHBOURS = 10
 _LEAST_WORD_SHARE = 0.002
 _EMPHASIS = 0.25

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.frequent import frequent_values
+
 _MOST_ROWS_TO_BROADCAST = 100_000
-_MOST_HOT_KEYS = 200
+_HOT_SHARE = 0.01
 _LEAST_HOT_ROWS = 1000
 _SALTS = 1024
 
@@ -18,7 +20,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     Rows with a hot or null key are salted by the partition that they come from, and the table's
-    row for a hot key is repeated for every salt. Which keys count as hot affects only the speed.
+    row for a hot key is repeated for every salt. Which keys count as hot affects only the speed,
+    and milder skew is left to adaptive execution.
     """
     hot = hot_keys(rows, key)
     salt = F.when(F.col(key).isNull() | F.col(key).isin(hot), F.expr(f"pmod(spark_partition_id(), {_SALTS})"))
@@ -28,7 +31,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The at most 200 keys that each hold over 0.5% of the rows, from a sketch of the key column."""
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {_MOST_HOT_KEYS})").first()
-    least = max(total / _MOST_HOT_KEYS, _LEAST_HOT_ROWS)
-    return [value for value, count in commonest if value is not None and count > least]
+    """The keys that each hold about 1% of the rows or more, of which there are at most 200."""
+    common = frequent_values(rows, [], key, _HOT_SHARE, error=_HOT_SHARE / 5)
+    return [row.value for row in common.where(f"count > {_LEAST_HOT_ROWS}").collect()]

@@ -1,12 +1,11 @@
 """What reviews say: weighty words, telling phrases, stock texts and the most upvoted ones."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import derive, named
 from starsift.functions.ratings import IS_COMPLAINT, IS_PRAISE, STARS
 from starsift.functions.text import adjacent_pairs, words
+from starsift.operators.frequent import frequent_values
 from starsift.operators.ranking import earliest_per_group, top_per_group
 
 
@@ -50,19 +49,10 @@ def complaint_phrases(cleaned: DataFrame, count: int = 20, min_complaints: int =
 def stock_phrases(cleaned: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Whole texts, in lower case, that make up at least ``min_share`` of a star level.
 
-    A frequent-items sketch of fixed size stands in for a shuffle of every text. Its counts are off
-    by under a tenth of ``min_share``, and the cut is lowered by as much so that none is missed.
+    The counts are estimates, off by under a tenth of ``min_share``.
     """
-    slack = min_share / 10
-    most_reported = math.ceil(1 / (min_share - 2 * slack))
-    tracked = math.ceil(4 / slack)
-    return (
-        derive(cleaned, stars=STARS)
-        .groupBy("stars")
-        .agg(*named(level_reviews="count(*)", top=f"approx_top_k(lower(review_text), {most_reported}, {tracked})"))
-        .selectExpr("stars", "inline(top) AS (phrase, reviews)", "level_reviews")
-        .where(f"reviews >= {min_share - slack}D * level_reviews")
-    )
+    common = frequent_values(derive(cleaned, stars=STARS), ["stars"], "lower(review_text)", min_share, min_share / 10)
+    return common.selectExpr("stars", "value AS phrase", "count AS reviews", "total AS level_reviews")
 
 
 def most_helpful(cleaned: DataFrame, count: int = 10) -> DataFrame:

@@ -13,13 +13,13 @@ from starsift.functions.expressions import derive
 from starsift.operators.ranking import latest_per_group
 from starsift.sources import filesystem
 
-_FOLDER_NAME = re.compile(r"(\d+)-(whole|added)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d+)-(whole|added|changed)-[0-9a-f]+")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Step(NamedTuple):
     version: int
-    whole: bool
+    kind: str
     path: str
 
 
@@ -56,6 +56,8 @@ class VersionedTable:
         steps = self._live_steps()
         if not steps:
             raise FileNotFoundError(f"No table at {self.folder}")
+        if not self.keys and steps[-1].kind == "changed":
+            raise ValueError(f"{self.folder} is kept by upserts; open it with its keys")
         if self.keys and len(steps) > 1:
             return self._newest_rows([self._scan([step]) for step in steps])
         return self._scan(steps)
@@ -74,7 +76,7 @@ class VersionedTable:
         if len(steps) >= self.compact_every:
             self.replace(self._newest_rows([*(self._scan([step]) for step in steps), rows]))
         else:
-            self._write(rows, "added")
+            self._write(rows, "changed" if self.keys else "added")
 
     def superseded_folders(self) -> list[str]:
         """Versions that the current rows no longer need, for a retention policy to expire."""
@@ -86,11 +88,11 @@ class VersionedTable:
             return self._known_steps
         names = filesystem.subfolders_holding(self.spark, self.folder, "_SUCCESS")
         matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return sorted(_Step(int(m[1]), m[2] == "whole", f"{self.folder}/{m[0]}") for m in matches)
+        return sorted(_Step(int(m[1]), m[2], f"{self.folder}/{m[0]}") for m in matches)
 
     def _live_steps(self) -> list[_Step]:
         steps = self._steps()
-        start = max((step.version for step in steps if step.whole), default=0)
+        start = max((step.version for step in steps if step.kind == "whole"), default=0)
         return [step for step in steps if step.version >= start]
 
     def _scan(self, steps: Sequence[_Step]) -> DataFrame:
@@ -106,7 +108,7 @@ class VersionedTable:
         version = earlier[-1].version + 1 if earlier else 0
         path = f"{self.folder}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.option(_MARK_SUCCESS, "true").parquet(path)
-        self._schema, self._known_steps = rows.schema, [*earlier, _Step(version, kind == "whole", path)]
+        self._schema, self._known_steps = rows.schema, [*earlier, _Step(version, kind, path)]
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         expected |= dict.fromkeys(keys, step)
         assert dict(table.read().collect()) == expected
     assert len(table.superseded_folders()) == 2
+    with pytest.raises(ValueError, match="with its keys"):
+        VersionedTable(spark, table.folder).read()
 
 
 def test_a_failed_write_leaves_the_old_table_whole(spark, tmp_path):
