@@ -48,4 +48,6 @@ def stream_score_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(spark: SparkSession, data_dir: str, feed: str, job: Callable[..., LiveTable]) -> DataFrame:
     folder = new_folder(spark, job.__name__)
     lines = feeds.replay(spark, inputs.path(data_dir, feed), inputs.TABLES[feed], f"{folder}/landing")
-    return job(lines, inputs.registry(spark, data_dir), folder).catch_up()
+    # The whole feed is known, so its state needs no more partitions than it has splits or there are cores.
+    partitions = max(inputs.table(spark, data_dir, feed).rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return job(lines, inputs.registry(spark, data_dir), folder).with_at_most(partitions).catch_up()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +11,8 @@ from starsift.session import session_settings
 from starsift.sources.versioned import VersionedTable
 from starsift.workspace import cached
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings for a stream with state for every review, which is never evicted because lines count
 # however late they land. RocksDB keeps it on disk, and a batch saves only what it changed.
 STATE_PER_REVIEW = {
@@ -22,7 +24,7 @@ STATE_PER_REVIEW = {
 
 # Settings for a stream whose state is a row per day, or per app and day. Every state partition
 # costs a file in every batch, and rows are aggregated before they reach one.
-STATE_PER_DAY = {"spark.sql.shuffle.partitions": "4"}
+STATE_PER_DAY = {_PARTITIONS: "4"}
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,11 @@ class LiveTable:
         """The main stored table."""
         return next(iter(self.writers))
 
+    def with_at_most(self, partitions: int) -> "LiveTable":
+        """Use no more shuffle and state partitions than this. The first run fixes their number for good."""
+        usual = int(self.settings.get(_PARTITIONS) or self.changes.sparkSession.conf.get(_PARTITIONS))
+        return replace(self, settings={**self.settings, _PARTITIONS: str(min(usual, partitions))})
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new lines at an interval such as ``1 minute``, or without one stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
