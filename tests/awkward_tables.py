@@ -19,6 +19,7 @@ ODD_TIMES = [
     None, "", "N/A", "yesterday", "03/05/2024", "2024-02-30", "2024-3-5", "2024-03-05 24:00:00", "2024-03-05 10:00",
     " 2024-03-05", "2024-03-05\n", "2024-03-05Z", "2024-03-05 10:00:00.1234567", "2024-02-29", "2023-12-31 23:59:59",
     "2024-03-10 02:30:00", "2024-03-05T23:30:00-05:00", "2024-03-05T01:00:00.25+03:00", "2024-06-10T08:00:00Z",
+    "0001-01-01", "1582-10-10 12:00:00", "9999-12-31 23:59:59",
 ]
 ODD_NUMBERS = [None, "4", "4.5", 3.0, 2.9, -1, 0, 6, "five", "4 stars", "", " 4", "+4", "04", "4e0", True, [4], 2**64]
 WORDS = "login fails slow transfer great fees never works the app is not very".split()
