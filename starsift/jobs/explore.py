@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from starsift.jobs import collect, preprocess
 from starsift.jobs.reporting import CleaningReport, show, write_reports
-from starsift.operators import charts, ingest, inspection
+from starsift.operators import charts, cleaning, ingest, inspection
 from starsift.schemas import RAW_REVIEWS
 from starsift.session import run_together
 from starsift.settings import DEFAULT_RULES, HOME_MARKET, REVIEWS_PER_BANK, CleaningRules, Market
@@ -52,7 +52,10 @@ def explore_reviews(
         for title, rows in examples.items():
             show(title, rows)
 
-    _, run = run_together(
-        spark, show_examples, partial(preprocess.clean_and_store, raw, f"{output_folder}/processed", reports, rules)
+    _, run, chart_points = run_together(
+        spark,
+        show_examples,
+        partial(preprocess.clean_and_store, raw, f"{output_folder}/processed", reports, rules),
+        partial(charts.overview, cleaning.clean(raw, rules)),
     )
-    return Exploration(app_info, raw, run.processed, run.report, charts.overview(run.processed))
+    return Exploration(app_info, raw, run.processed, run.report, chart_points)

@@ -16,6 +16,8 @@ HISTOGRAM_BINS = 50
 _MEAN_LENGTH = "sum(text_length * reviews) / sum(reviews)"
 _WHOLE_BANK = "OVER (PARTITION BY bank_code)"
 _LEAST_DENSITY = 1e-12
+# Twelve bandwidths out, a Gaussian is below 1e-31 of its peak.
+_KERNEL_REACH = 12
 
 
 def length_counts(cleaned: DataFrame) -> DataFrame:
@@ -96,10 +98,19 @@ def density(counts: DataFrame, points: int = 200, bins: int = HISTOGRAM_BINS) ->
         mean=f"sum(text_length * reviews) {_WHOLE_BANK} / sum(reviews) {_WHOLE_BANK}",
     ).where("reviews < n")
     variance = f"sum(reviews * pow(text_length - mean, 2)) {_WHOLE_BANK} / (n - 1)"
-    kernels = derive(centred, bandwidth=f"sqrt({variance}) * pow(n, -0.2D)")
+    kernels = derive(
+        centred, bandwidth=f"sqrt({variance}) * pow(n, -0.2D)", shortest=f"min(text_length) {_WHOLE_BANK}"
+    )
+
+    # A length visits only the grid points that its kernel reaches. The bank's shortest visits
+    # them all, so that every point gets a row.
+    last = points - 1
+    reach = f"if(text_length = shortest, hi - lo, {_KERNEL_REACH} * bandwidth)"
+    start = f"greatest(floor((text_length - {reach} - lo) / (hi - lo) * {last:d}), 0)"
+    end = f"least(ceil((text_length + {reach} - lo) / (hi - lo) * {last:d}), {last:d})"
     on_grid = derive(
-        kernels.selectExpr("*", f"explode(sequence(0, {points - 1:d})) AS point"),
-        length=f"lo + point * (hi - lo) / {points - 1:d}",
+        kernels.selectExpr("*", f"explode(sequence(int({start}), int({end}))) AS point"),
+        length=f"lo + point * (hi - lo) / {last:d}",
     )
     height = "reviews * exp(-pow((length - text_length) / bandwidth, 2) / 2) / (n * bandwidth * sqrt(2 * pi()))"
     summed = on_grid.groupBy("bank_code", "point").agg(
