@@ -31,7 +31,7 @@ def build_final_results(raw: DataFrame, labels: DataFrame, test_from: date, outp
     """Store every processed review with its sentiment and its theme."""
     cleaned = cleaning.clean(raw)
     labelled = labelling.with_labels(cleaned, labels, test_from)
-    examples = labelled.where("NOT held_out").selectExpr("review_text", "sentiment_label", "theme_label", "held_out")
+    examples = labelled.where("NOT held_out").selectExpr(*_SHOWN, "sentiment_label", "theme_label", "held_out")
     learn = partial(labelling.fit, materialize(examples))
     sentiment, theme = run_together(raw.sparkSession, partial(learn, "sentiment"), partial(learn, "theme"))
     answered = theme.predict(sentiment.predict(cleaning.processed_columns(cleaned), "sentiment"), "theme")

@@ -41,7 +41,7 @@ def with_role(labelled: DataFrame, target: str) -> DataFrame:
 
 def fit(labelled: DataFrame, target: str) -> TextClassifier:
     """Learn ``target`` from the train rows of :func:`with_labels`."""
-    return TextClassifier.fit(with_role(labelled, target).where("role = 'train'"), CLASSES[target])
+    return TextClassifier.fit(_examples(with_role(labelled, target)), CLASSES[target])
 
 
 def accuracy(answered: DataFrame, target: str) -> DataFrame:
@@ -71,8 +71,7 @@ def estimate_ratings(reviews: DataFrame, test_from: date) -> DataFrame:
     role = f"""CASE WHEN rating IS NULL THEN 'unrated'
                     WHEN review_date < DATE '{test_from.isoformat()}' THEN 'train' ELSE 'test' END"""
     split = derive(reviews, role=role)
-    examples = derive(split.where("role = 'train'"), label="string(int(bround(rating)))")
-    model = TextClassifier.fit(examples, _STAR_CLASSES)
+    model = TextClassifier.fit(_examples(derive(split, label="string(int(bround(rating)))")), _STAR_CLASSES)
     expected = " + ".join(f"{stars} * probabilities[{i}]" for i, stars in enumerate(model.classes))
     estimated = derive(model.with_probabilities(split), predicted_rating=f"least(greatest({expected}, 1), 5)")
     return estimated.drop("probabilities")
@@ -110,3 +109,8 @@ def pain_points(results: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "row_number() OVER (PARTITION BY bank_code ORDER BY negative DESC, theme) AS pain_rank")
     )
+
+
+def _examples(reviews: DataFrame) -> DataFrame:
+    """The train rows. Copies of a review count once, or a flood of them would drown the rest of their class."""
+    return reviews.where("role = 'train'").select("review_id", "review_text", "label").distinct()

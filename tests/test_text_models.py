@@ -11,8 +11,9 @@ import pytest
 
 from starsift.functions.text import words
 from starsift.jobs import classify
-from starsift.models import topics
+from starsift.models import labelling, topics
 from starsift.models.text_classifier import TextClassifier
+from starsift.operators import cleaning
 from starsift.plans import inputs
 from starsift.plans.learning import queries
 from starsift.schemas import SENTIMENTS, THEMES
@@ -102,6 +103,17 @@ def test_estimated_stars_beat_the_mean_on_held_out_reviews(spark, sample_dir, tm
     assert (float(report["rmse"]), float(report["baseline_rmse"])) == pytest.approx((error, baseline))
 
 
+def test_a_flood_of_copies_does_not_spoil_a_model(spark, sample_dir):
+    saved = inputs.raw_reviews(spark, sample_dir)
+    flooded = review(review_text=" ".join(f"spam{n}" for n in range(200)), review_date="2023-05-01")
+
+    def error_with(copies):
+        reviews = cleaning.clean(saved.unionByName(raw_table(spark, [flooded] * copies)))
+        return labelling.rating_error(labelling.estimate_ratings(reviews, queries.TEST_FROM)).first().rmse
+
+    assert error_with(5000) == pytest.approx(error_with(1), rel=0.01)
+
+
 def test_planted_topics_are_recovered(spark):
     dice = random.Random(2)
     planted = {"A": "login password pin code", "B": "transfer payment receipt money", "C": "fee charge tariff cost"}
