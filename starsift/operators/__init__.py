@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a caller's path."""
+"""Transformations from DataFrames to DataFrames. None of them reads or writes a caller's path.
+
+Most only build a plan. Those that need a fixed intermediate result, a table's size or its hot
+keys run that part when they are called.
+"""

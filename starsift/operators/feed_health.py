@@ -74,6 +74,7 @@ def payload_key_profile(lines: DataFrame) -> DataFrame:
     months, seen = counts.where("payload_key IS NULL"), counts.where("payload_key IS NOT NULL")
     expected = literals(field.key for field in REVIEW_FIELDS.values())
     keys = months.selectExpr(f"explode(array({expected})) AS payload_key").union(seen.select("payload_key"))
+    # One entry per calendar month, so the list stays short however many lines and keys there are.
     calendar = months.selectExpr("collect_list(struct(month, present AS lines))").scalar()
     return (
         keys.distinct()

@@ -1,9 +1,10 @@
 import json
+import shutil
 
 import pytest
 
 from starsift.cli import main
-from starsift.plans import inputs
+from starsift.plans import catalog, inputs
 from starsift.sources.versioned import VersionedTable
 from tests.builders import REGISTRY, csv_text, line, review, stored_csv
 
@@ -39,15 +40,32 @@ def test_a_folder_of_files_with_differing_headers_is_cleaned(spark, tmp_path):
     [
         ("backfill", {"review-lines": "review_payloads", "registry": "bank_registry"}, ""),
         ("upsert-app-info", {"app-info": "app_info", "app-lines": "app_payloads", "registry": "bank_registry"}, ""),
+        ("upsert-reviews", {"raw": "raw_reviews", "review-lines": "review_payloads", "registry": "bank_registry"}, ""),
+        ("classify --test-from=2024-04-01", {"raw": "raw_reviews", "labels": "review_labels"}, ""),
         ("monthly-summary", {"raw": "raw_reviews", "files": "review_files"}, "totals"),
     ],
 )
 def test_table_commands_store_rows(spark, awkward_dir, tmp_path, command, tables, stored):
     options = [f"--{option}={inputs.path(awkward_dir, name)}" for option, name in tables.items()]
-    assert main([command, *options, f"--output={tmp_path}"]) == 0
+    assert main([*command.split(), *options, f"--output={tmp_path}"]) == 0
     assert not VersionedTable(spark, str(tmp_path / stored)).read().isEmpty()
 
 
+def test_a_stream_catches_up_with_its_feed_and_ends(spark, awkward_dir, tmp_path):
+    (tmp_path / "feed").mkdir()
+    shutil.copy(inputs.path(awkward_dir, "app_payloads"), tmp_path / "feed")
+    sources = [f"--feed={tmp_path}/feed", f"--registry={inputs.path(awkward_dir, 'bank_registry')}"]
+    assert main(["stream", "score-drops", *sources, f"--output={tmp_path}"]) == 0
+    assert not VersionedTable(spark, str(tmp_path / "table")).read().isEmpty()
+
+
+def test_every_named_query_is_listed_with_its_purpose(capsys):
+    assert main(["list"]) == 0
+    purposes = dict(entry.split(maxsplit=1) for entry in capsys.readouterr().out.splitlines())
+    assert list(purposes) == list(catalog.named_queries())
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 def test_a_named_query_is_shown(spark, awkward_dir, capsys):
     assert main(["query", "banks_without_reviews", "--data", awkward_dir]) == 0
     assert "Silent Bank" in capsys.readouterr().out
