@@ -23,6 +23,7 @@ from starsift.workspace import cached, materialize
 _NEIGHBOURS = 10
 _LEAST_WORD_SHARE = 0.002
 _EMPHASIS = 0.25
+_LEAST_RELATIVE_WEIGHT = 0.3
 _RESTARTS = 4
 _UPDATES = 200
 
@@ -72,6 +73,8 @@ class TopicModel:
         # Rare words have the strongest associations and would use up the topics, so common ones weigh more.
         emphasis = np.outer(frequencies, frequencies) ** _EMPHASIS
         weights = _factorise(_association(_neighbour_counts(texts, vocabulary)) * emphasis, topics, seed)
+        # A faint tie must not decide: a review that only says "good" belongs to no topic.
+        weights[weights < _LEAST_RELATIVE_WEIGHT * weights.max(axis=0, initial=0)] = 0
         mass = frequencies @ weights
         heaviest_first = np.argsort(-mass, kind="stable")[: np.count_nonzero(mass)]
         return cls(vocabulary, weights[:, heaviest_first])
@@ -84,7 +87,7 @@ class TopicModel:
     def typical_words(self, count: int) -> list[list[str]]:
         """Each topic's weightiest words."""
         return [
-            [self.vocabulary[i] for i in np.argsort(-row, kind="stable")[:count] if row[i] > row.max() / 100]
+            [self.vocabulary[i] for i in np.argsort(-row, kind="stable")[:count] if row[i] > 0]
             for row in self.weights.T
         ]
 
