@@ -1,5 +1,7 @@
 """The damaged files here are made up for the tests."""
 
+import csv
+import io
 from collections import Counter
 
 import pytest
@@ -7,7 +9,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from starsift.jobs.preprocess import export_raw_reviews
+from starsift.plans import inputs
 from starsift.schemas import RAW_REVIEWS, REQUIRED_RAW_COLUMNS, InputError
+from starsift.settings import MISSING_MARKERS
 from starsift.sources import csv_folders, landed_files
 from starsift.sources.tables import read_table
 from tests.builders import csv_text, landed_file, raw_table, review, stored_csv, table
@@ -42,6 +46,22 @@ def test_landed_files_give_back_what_was_written(spark, texts, columns, ending):
     assert landed_files.records(files).collect() == [(7, n, *row.values()) for n, row in enumerate(rows, 1)]
 
 
+def test_landed_files_read_as_in_pythons_csv_module(spark, data_dir):
+    files, expected = inputs.review_files(spark, data_dir), {}
+    texts = [name for name in RAW_REVIEWS.names if name not in ("rating", "thumbs_up")]
+    for file_id, text in files.select("file_id", "csv_text").collect():
+        reader = csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline=""), strict=True)
+        try:
+            header, *records = filter(None, reader)
+        except (csv.Error, ValueError):
+            continue
+        for number, record in enumerate(records if set(REQUIRED_RAW_COLUMNS) <= set(header) else [], 1):
+            cells = {name: cell for name, cell in zip(header, record) if cell not in MISSING_MARKERS}
+            expected[file_id, number] = tuple(map(cells.get, texts))
+    rows = landed_files.records(files).select("file_id", "record_no", *texts).collect()
+    assert {row[:2]: row[2:] for row in rows} == expected
+
+
 def test_a_long_quoted_cell_is_read_whole(spark):
     text = 'a "b",\n' * 100_000
     files = table(spark, "review_files", [landed_file(1, csv_text([review(review_text=text)]))])
