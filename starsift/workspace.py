@@ -11,8 +11,13 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Has Spark drop a statement's shuffle files when the statement ends, and not at some later garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -39,6 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them from there.
+
+    Unlike a checkpoint the copy is compressed, can be read by column and has a known size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    with session_settings(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block reads them more than once."""
