@@ -51,11 +51,11 @@ def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 def survivors(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``verdicts`` mark as ``kept``, in their own columns.
 
-    ``verdicts`` has a row for each input row and keeps at most one of the rows that share an identity.
+    ``verdicts`` has a row for each input row. Of kept rows that share an identity, only one stays.
     """
-    tally = verdicts.groupBy(*IDENTITY).agg(F.bool_or("kept").alias("any_kept"), F.bool_and("kept").alias("all_kept"))
-    losers = store(tally.where(~F.col("all_kept")), "dropped-documents")
-    repeated = losers.where("any_kept")
+    tally = verdicts.groupBy(*IDENTITY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    losers = store(tally.where("copies > 1 OR NOT kept"), "dropped-documents")
+    repeated = losers.where("kept")
     if repeated.isEmpty():
         return without(documents, losers)
     return without(documents, losers).union(_once_each(_match(documents, repeated, "left_semi")))
