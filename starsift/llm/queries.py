@@ -3,8 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import decontamination, exact_dedup, secret_scan
+from starsift.llm import (
+    decontamination,
+    exact_dedup,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc_reader,
+    warc_writer,
+)
+from starsift.llm.training import Fold
 from starsift.sources.tables import spread
+from starsift.workspace import new_folder
+
+# The labels of these documents are never learned from, so that the models can be measured on them.
+QUALITY_TEST_FOLD = Fold(modulus=4, remainder=2)
+TOXICITY_TEST_FOLD = Fold(modulus=5, remainder=0)
+
+GOOD_QUALITY_SCORE = 0.7
 
 EXACT_COPIES_SQL = """
 SELECT doc_id,
@@ -27,6 +46,22 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "documents"), "doc_id")
 
 
+def training_labels(spark: SparkSession, data_dir: str, test_fold: Fold) -> DataFrame:
+    """The labels outside a fold."""
+    return table(spark, data_dir, "labels").where(~test_fold.holds())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string that also starts earlier in the corpus is cut out."""
+    return substring_dedup.remove_repeats(documents(spark, data_dir), length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with a count per base rule and a digest of those rules' spans."""
 
@@ -45,12 +80,79 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learned from the labels outside the test fold."""
+    corpus = documents(spark, data_dir)
+    model = quality.fit_quality(corpus, training_labels(spark, data_dir, QUALITY_TEST_FOLD))
+    return quality.score_quality(corpus, model).select(*_prediction(QUALITY_TEST_FOLD, GOOD_QUALITY_SCORE))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over three-word shingles, and its component when fingerprints link within three bits."""
+    groups = simhash.group_near_copies(documents(spark, data_dir), shingle_words=3, max_distance=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     groups = exact_dedup.group_copies(table(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its language's threshold rejects it."""
+    labels = training_labels(spark, data_dir, TOXICITY_TEST_FOLD)
+    verdicts = toxicity.judge_toxicity(documents(spark, data_dir), labels)
+    return verdicts.select(*_prediction(TOXICITY_TEST_FOLD, toxicity.DEFAULT_THRESHOLD), "threshold", "rejected")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds at least 80% of the five-word shingles of some benchmark item."""
     return decontamination.flag_contaminated(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each page, after writing all as WARC archives in the shared folder and reading those back.
+
+    A response's size and digest are taken from the bytes read, and a revisit's from its header.
+    """
+    folder = new_folder(spark, "archives")
+    warc_writer.write_archives(table(spark, data_dir, "pages"), folder)
+    records = warc_reader.read_archives(warc_reader.list_archives(spark, folder))
+
+    def field(name: str) -> Column:
+        return F.try_element_at("fields", F.lit(name.lower()))
+
+    revisit = field("WARC-Type") == "revisit"
+    size = F.when(revisit, field(warc_writer.PAYLOAD_LENGTH).cast("long")).otherwise(F.length("payload"))
+    digest = F.when(revisit, F.substring_index(field("WARC-Payload-Digest"), ":", -1)).otherwise(_base32(F.col("sha1")))
+    return records.withColumn("sha1", F.sha1("payload")).select(
+        field(warc_writer.PAGE_ID).cast("long").alias("page_id"),
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        field("WARC-Type").alias("record_type"),
+        field(warc_writer.REFERS_TO_PAGE_ID).cast("long").alias("refers_to"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`sequence_layout` of the whole corpus."""
+    return sequence_layout(documents(spark, data_dir))
+
+
+def sequence_layout(corpus: DataFrame) -> DataFrame:
+    """Where each piece of a corpus lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    pieces = packing.token_pieces(corpus, capacity=1024, end_id=2).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    packed = packing.pack(pieces, capacity=1024)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def _prediction(test_fold: Fold, cutoff: float) -> list[Column | str]:
+    predicted = (F.col("score") >= cutoff).cast("int")
+    return ["doc_id", test_fold.holds().alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def _base32(sha1: Column) -> Column:
+    """Forty hexadecimal digits in the base32 alphabet of RFC 4648."""
+    groups = [F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)]
+    return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
