@@ -78,16 +78,13 @@ class TextCnn:
 
 def table_rows(texts: pa.ListArray) -> list[np.ndarray]:
     """For each list of word hashes, their rows in the embedding table: a line per hash function, a column per word."""
-    hashes = texts.flatten().to_numpy()
-    rows = np.stack([(hashes >> _TABLE_BITS * part).astype(np.int32) for part in range(_HASHES)])
-    rows &= (1 << _TABLE_BITS) - 1
-    return np.split(rows, np.cumsum(texts.value_lengths().to_numpy()), axis=1)[:-1]
+    return np.split(_rows_of(texts.flatten().to_numpy()), np.cumsum(texts.value_lengths().to_numpy()), axis=1)[:-1]
 
 
-def fit_text_cnn(words: pa.ListArray, labels: np.ndarray, steps: int = 400, batch_size: int = 32) -> TextCnn:
+def fit_text_cnn(words: pa.ListArray, labels: np.ndarray, steps: int = 600, batch_size: int = 16) -> TextCnn:
     """Train on lists of word hashes with labels from 0 to 1: Adam for dense weights, plain descent for embeddings."""
-    texts, lots = table_rows(words), np.random.default_rng(0)
-    model = _initial_model(texts, labels, lots)
+    lots = np.random.default_rng(0)
+    model, texts = _initial_model(words, labels, lots), table_rows(words)
     optimiser = _Adam(model.dense_parameters())
     for step in range(steps if len(np.unique(labels)) > 1 else 0):
         batch = lots.choice(len(texts), min(batch_size, len(texts)), replace=False)
@@ -98,26 +95,41 @@ def fit_text_cnn(words: pa.ListArray, labels: np.ndarray, steps: int = 400, batc
     return model
 
 
-def _initial_model(texts: list[np.ndarray], labels: np.ndarray, lots: np.random.Generator) -> TextCnn:
-    """Start one embedding dimension at each row's evidence for label 1, and let every filter listen to it.
+def _initial_model(words: pa.ListArray, labels: np.ndarray, lots: np.random.Generator) -> TextCnn:
+    """Start one embedding dimension at each word's evidence for label 1, and let every filter listen to it.
 
-    Max pooling passes gradient to one word per filter, so from a random start it would take many passes
-    to come upon the few telling words of a long text.
+    Max pooling passes gradient to one word per filter. From a random start the model would memorise
+    some rare word of each text long before it came upon the few telling ones.
     """
-    prior = prior_log_odds(labels)
-    counts = np.zeros((1 << _TABLE_BITS, 2))
-    for rows, label in zip(texts, labels):
-        counts[np.unique(rows)] += label, 1 - label
-    smoothed = counts + [1, np.exp(-prior)]
-
+    hashes, evidence = _word_evidence(words, labels)
     embeddings = lots.normal(0, 0.01, (1 << _TABLE_BITS, _DIMENSIONS))
-    embeddings[:, 0] = (np.log(smoothed[:, 0] / smoothed[:, 1]) - prior) / _HASHES
-    filters = lots.normal(0, 0.1, _REACH.shape) * _REACH
-    filters[:, 0] += 1
-    weights = embeddings, filters, -lots.uniform(0.5, 2, len(filters)), np.full(len(filters), 0.2), [prior]
+    embeddings[:, 0] = 0
+    for rows in _rows_of(hashes):
+        np.maximum.at(embeddings[:, 0], rows, evidence / _HASHES)
+
+    filters = lots.normal(0, 0.3, _REACH.shape) * _REACH
+    filters[:, ::_DIMENSIONS] = np.arange(_SPAN) == 0
+    filter_bias = np.minimum(lots.uniform(-1, 1, len(filters)), 0)
+    output = np.full(len(filters), 0.2 if len(np.unique(labels)) > 1 else 0)
+    weights = embeddings, filters, filter_bias, output, [prior_log_odds(labels)]
     return TextCnn(*(np.array(values, np.float32) for values in weights))
 
 
+def _word_evidence(words: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, and by how much each raises the log odds of label 1, less two standard errors."""
+    per_text = [np.unique(text.values.to_numpy()) for text in words]
+    hashes, which = np.unique(np.concatenate([np.empty(0, np.int64), *per_text]), return_inverse=True)
+    label_of_use, prior = np.repeat(labels, [len(text) for text in per_text]), prior_log_odds(labels)
+    positive, negative = np.bincount(which, label_of_use) + 1, np.bincount(which, 1 - label_of_use) + np.exp(-prior)
+    return hashes, np.maximum(np.log(positive / negative) - prior - 2 * np.sqrt(1 / positive + 1 / negative), 0)
+
+
+def _rows_of(hashes: np.ndarray) -> np.ndarray:
+    rows = np.stack([(hashes >> _TABLE_BITS * part).astype(np.int32) for part in range(_HASHES)])
+    rows &= (1 << _TABLE_BITS) - 1
+    return rows
+
+
 class _Adam:
     def __init__(self, parameters: list[np.ndarray]):
         self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]

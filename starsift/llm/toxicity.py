@@ -23,11 +23,11 @@ _STEPS = 100
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 6_000, max_words: int = 4_000_000) -> TextCnn:
     """Learn from ``labels`` (``doc_id``, ``toxic``) on a sample of whole texts.
 
-    The sample has at most ``max_rows`` documents and ``max_words`` words, and is all that leaves the
-    cluster. Null labels are ignored and conflicting ones averaged. With labels of one class the model
-    gives every text their smoothed share, and with none 0.5.
+    The sample has at most ``max_rows`` documents, up to half of them toxic, and ``max_words`` words; it is
+    all that leaves the cluster. Null labels are ignored and conflicting ones averaged. With labels of one
+    class the model gives every text their smoothed share, and with none 0.5.
     """
-    sample = labelled_sample(documents, usable_labels(labels, "toxic"), max_rows)
+    sample = labelled_sample(documents, usable_labels(labels, "toxic"), max_rows, balanced=True)
     hashed = store(map_texts(sample, StructField("words", ArrayType(LongType())), word_lists), "training-words")
     hashed = hashed.where(F.size("words") <= max_words)
     sizes = hashed.select("doc_hash", F.size("words").alias("words")).toPandas().sort_values("doc_hash")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,14 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     return marked.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, balanced: bool = False) -> DataFrame:
     """The ``doc_hash``, ``text`` and ``label`` of at most ``max_rows`` of the :func:`usable_labels`, stored.
 
     Ids are drawn by a hash, so the sample does not depend on partitioning. An id gives one text.
+    If ``balanced``, either class may fill half of the sample, so that a rare one is not crowded out.
     """
-    drawn = labels.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    strata = [labels.where("label >= 0.5"), labels.where("label < 0.5")] if balanced else [labels]
+    drawn = reduce(DataFrame.union, (rows.orderBy(F.xxhash64("doc_id")).limit(max_rows // len(strata)) for rows in strata))
     texts = identified(documents).join(F.broadcast(drawn), "doc_id")
     one_each = texts.groupBy("doc_id", "label").agg(F.min(F.struct("doc_hash", "text")).alias("first"))
     return store(one_each.select("first.doc_hash", "first.text", "label"), "training-sample")
