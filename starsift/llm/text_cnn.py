@@ -18,6 +18,9 @@ _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
 _SPAN = max(_WIDTHS)
 _WORDS_AT_ONCE = 1 << 14
+_WORD_DROPOUT = 0.25
+_DENSE_RATE = 0.02
+_EMBEDDING_RATE = 0.02
 
 # All filters are stored at the largest width; this zeroes the words that the narrower ones do not see.
 _REACH = (np.arange(_SPAN * _DIMENSIONS) // _DIMENSIONS < np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)[:, None]).astype("f4")
@@ -82,16 +85,26 @@ def table_rows(texts: pa.ListArray) -> list[np.ndarray]:
 
 
 def fit_text_cnn(words: pa.ListArray, labels: np.ndarray, steps: int = 600, batch_size: int = 16) -> TextCnn:
-    """Train on lists of word hashes with labels from 0 to 1: Adam for dense weights, plain descent for embeddings."""
+    """Train on lists of word hashes with labels from 0 to 1: Adam for dense weights, plain descent for embeddings.
+
+    Both classes are drawn equally often. Some words of each text are hidden at random, or only its most
+    telling one would ever win the pooling and be learned.
+    """
     lots = np.random.default_rng(0)
     model, texts = _initial_model(words, labels, lots), table_rows(words)
+    if len(np.unique(labels)) < 2:
+        return model
+
+    def thinned(rows: np.ndarray) -> np.ndarray:
+        return rows.compress(lots.random(rows.shape[1]) >= _WORD_DROPOUT, axis=1)
+
     optimiser = _Adam(model.dense_parameters())
-    for step in range(steps if len(np.unique(labels)) > 1 else 0):
-        batch = lots.choice(len(texts), min(batch_size, len(texts)), replace=False)
-        dense, rows, at_rows = zip(*(model.gradients(texts[text], labels[text]) for text in batch))
+    chances = (labels / labels.sum() + (1 - labels) / (1 - labels).sum()) / 2
+    for step, batch in enumerate(lots.choice(len(texts), (steps, batch_size), p=chances)):
+        dense, rows, at_rows = zip(*(model.gradients(thinned(texts[text]), labels[text]) for text in batch))
         pace = 1 - step / steps
-        optimiser.step([np.mean(gradients, axis=0) for gradients in zip(*dense)], 0.02 * pace)
-        np.subtract.at(model.embeddings, np.concatenate(rows), 0.3 * pace / len(batch) * np.concatenate(at_rows))
+        optimiser.step([np.mean(gradients, axis=0) for gradients in zip(*dense)], _DENSE_RATE * pace)
+        np.subtract.at(model.embeddings, np.concatenate(rows), _EMBEDDING_RATE * pace * np.concatenate(at_rows))
     return model
 
 
