@@ -13,17 +13,22 @@ _SALTS = 1024
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table of short rows for broadcast if it has at most 100,000; a larger one is left to Spark."""
-    return F.broadcast(table) if table.offset(_MOST_ROWS_TO_BROADCAST).isEmpty() else table
+    return F.broadcast(table) if _is_small(table) else table
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def look_up_stored(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Like :func:`look_up`, for a stored table of short rows, which is broadcast instead while it is small."""
+    return rows.join(F.broadcast(table), key, how) if _is_small(table) else look_up(rows, table, key, how)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str, hot: list | None = None) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     Rows with a hot or null key are salted by the partition that they come from, and the table's
-    row for a hot key is repeated for every salt. Which keys count as hot affects only the speed,
-    and milder skew is left to adaptive execution.
+    row for a hot key is repeated for every salt. Which keys count as ``hot`` (by default the
+    :func:`hot_keys` of ``rows``) affects only the speed, and milder skew is left to adaptive execution.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     salt = F.when(F.col(key).isNull() | F.col(key).isin(hot), F.expr(f"pmod(spark_partition_id(), {_SALTS})"))
     last_salt = F.when(F.col(key).isin(hot), _SALTS - 1).otherwise(0)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -34,3 +39,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that each hold about 1% of the rows or more, of which there are at most 200."""
     common = frequent_values(rows, [], key, _HOT_SHARE, error=_HOT_SHARE / 5)
     return [row.value for row in common.where(f"count > {_LEAST_HOT_ROWS}").collect()]
+
+
+def _is_small(table: DataFrame) -> bool:
+    return table.offset(_MOST_ROWS_TO_BROADCAST).isEmpty()

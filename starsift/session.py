@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Has a scan give each file, whole, to a task of its own.
+ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 _CHANGING_SETTINGS = threading.RLock()
 
 

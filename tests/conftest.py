@@ -5,6 +5,7 @@ import pytest
 from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
+from starsift.operators import joins
 from starsift.plans import catalog
 from starsift.plans.cleaning.queries import preprocess_reviews
 from starsift.session import RECOMMENDED_SETTINGS, session_settings
@@ -42,9 +43,27 @@ def configure(spark):
         yield lambda values: stack.enter_context(session_settings(spark, values))
 
 
+@pytest.fixture
+def no_small_tables(configure, monkeypatch):
+    """Makes joins take the path that they take when a table has outgrown a broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "_MOST_ROWS_TO_BROADCAST", 0)
+
+
+def given_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
