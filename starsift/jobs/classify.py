@@ -10,7 +10,6 @@ from starsift.models import labelling
 from starsift.operators import cleaning
 from starsift.session import run_together
 from starsift.sources.versioned import write_table
-from starsift.workspace import materialize
 
 _SHOWN = ("review_id", "bank_code", "review_text", "rating")
 
@@ -20,7 +19,7 @@ def label_reviews(raw: DataFrame, labels: DataFrame, target: str, test_from: dat
 
     The accuracy on labelled reviews from ``test_from`` on goes to ``accuracy``.
     """
-    labelled = labelling.with_labels(cleaning.clean(raw), labels, test_from)
+    labelled = labelling.with_labels(cleaning.clean(raw).select(*_SHOWN, "review_date"), labels, test_from)
     reviews = labelling.with_role(labelled, target).selectExpr(*_SHOWN, "role", "label")
     results = write_table(labelling.fit(labelled, target).predict(reviews, target), f"{output_folder}/results")
     _report("accuracy", labelling.accuracy(results, target), output_folder)
@@ -29,12 +28,10 @@ def label_reviews(raw: DataFrame, labels: DataFrame, target: str, test_from: dat
 
 def build_final_results(raw: DataFrame, labels: DataFrame, test_from: date, output_folder: str) -> DataFrame:
     """Store every processed review with its sentiment and its theme."""
-    cleaned = cleaning.clean(raw)
-    labelled = labelling.with_labels(cleaned, labels, test_from)
-    examples = labelled.where("NOT held_out").selectExpr(*_SHOWN, "sentiment_label", "theme_label", "held_out")
-    learn = partial(labelling.fit, materialize(examples))
+    labelled = labelling.with_labels(cleaning.processed_columns(cleaning.clean(raw)), labels, test_from)
+    learn = partial(labelling.fit, labelled)
     sentiment, theme = run_together(raw.sparkSession, partial(learn, "sentiment"), partial(learn, "theme"))
-    answered = theme.predict(sentiment.predict(cleaning.processed_columns(cleaned), "sentiment"), "theme")
+    answered = theme.predict(sentiment.predict(cleaning.processed_columns(labelled), "sentiment"), "theme")
     return write_table(answered.drop("confidence"), output_folder)
 
 

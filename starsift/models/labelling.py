@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import derive, literals, named
 from starsift.models.text_classifier import TextClassifier
-from starsift.operators.joins import look_up
+from starsift.operators.joins import hot_keys, look_up
 from starsift.schemas import SENTIMENTS, THEMES
 from starsift.workspace import materialize
 
 CLASSES = {"sentiment": SENTIMENTS, "theme": THEMES}
 
+# A model learns from about this many labelled rows at most, drawn by lot.
+MAX_EXAMPLES = 2_000_000
+
 _STAR_CLASSES = ("1", "2", "3", "4", "5")
 
 
@@ -23,14 +26,18 @@ def with_labels(cleaned: DataFrame, labels: DataFrame, test_from: date) -> DataF
     """Add each review's latest ``sentiment_label`` and ``theme_label``, and whether it is ``held_out``.
 
     A labelled review is held out if any of its copies is dated ``test_from`` or later, so none is
-    both learned from and tested on.
+    both learned from and tested on. The reviews are joined once and stored; only labelled ones move again.
     """
     latest = labels.groupBy("review_id").agg(
         *named(**{f"{name}_label": f"max_by({name}, label_id) FILTER (WHERE {name} IS NOT NULL)" for name in CLASSES})
     )
-    recent = cleaned.where(f"review_date >= DATE '{test_from.isoformat()}'").select("review_id").distinct()
-    split = latest.join(derive(recent, held_out="true"), "review_id", "left").fillna({"held_out": False})
-    return look_up(cleaned, materialize(split), "review_id", "left")
+    hot = hot_keys(cleaned, "review_id")
+    joined = materialize(look_up(cleaned, latest, "review_id", "left", hot))
+    has_label = "coalesce(sentiment_label, theme_label) IS NOT NULL"
+    recent = f"coalesce(max(review_date) >= DATE '{test_from.isoformat()}', false)"
+    split = joined.where(has_label).groupBy("review_id").agg(*named(held_out=recent))
+    labelled = look_up(joined.where(has_label), split, "review_id", "inner", hot)
+    return labelled.unionByName(joined.where(f"NOT {has_label}"), allowMissingColumns=True)
 
 
 def with_role(labelled: DataFrame, target: str) -> DataFrame:
@@ -39,9 +46,9 @@ def with_role(labelled: DataFrame, target: str) -> DataFrame:
     return derive(labelled, role=role, label=f"{target}_label")
 
 
-def fit(labelled: DataFrame, target: str) -> TextClassifier:
-    """Learn ``target`` from the train rows of :func:`with_labels`."""
-    return TextClassifier.fit(_examples(with_role(labelled, target)), CLASSES[target])
+def fit(labelled: DataFrame, target: str, max_examples: int = MAX_EXAMPLES) -> TextClassifier:
+    """Learn ``target`` from the train rows of :func:`with_labels`, or about ``max_examples`` of them."""
+    return TextClassifier.fit(_examples(with_role(labelled, target), max_examples), CLASSES[target])
 
 
 def accuracy(answered: DataFrame, target: str) -> DataFrame:
@@ -63,15 +70,17 @@ def accuracy(answered: DataFrame, target: str) -> DataFrame:
     )
 
 
-def estimate_ratings(reviews: DataFrame, test_from: date) -> DataFrame:
+def estimate_ratings(reviews: DataFrame, test_from: date, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Add ``predicted_rating``, the expected stars given the text, and each row's ``role``.
 
-    Rows with a null rating are ``unrated``. The model learns from those dated before ``test_from``.
+    Rows with a null rating are ``unrated``. The model learns from those dated before ``test_from``,
+    or from about ``max_examples`` of them.
     """
     role = f"""CASE WHEN rating IS NULL THEN 'unrated'
                     WHEN review_date < DATE '{test_from.isoformat()}' THEN 'train' ELSE 'test' END"""
     split = derive(reviews, role=role)
-    model = TextClassifier.fit(_examples(derive(split, label="string(int(bround(rating)))")), _STAR_CLASSES)
+    examples = _examples(derive(split, label="string(int(bround(rating)))"), max_examples)
+    model = TextClassifier.fit(examples, _STAR_CLASSES)
     expected = " + ".join(f"{stars} * probabilities[{i}]" for i, stars in enumerate(model.classes))
     estimated = derive(model.with_probabilities(split), predicted_rating=f"least(greatest({expected}, 1), 5)")
     return estimated.drop("probabilities")
@@ -111,6 +120,8 @@ def pain_points(results: DataFrame) -> DataFrame:
     )
 
 
-def _examples(reviews: DataFrame) -> DataFrame:
+def _examples(reviews: DataFrame, max_examples: int) -> DataFrame:
     """The train rows. Copies of a review count once, or a flood of them would drown the rest of their class."""
-    return reviews.where("role = 'train'").select("review_id", "review_text", "label").distinct()
+    train = reviews.where("role = 'train'").select("review_id", "review_text", "label")
+    lot = f"pmod(xxhash64(review_id, review_text), {max(train.count(), 1)})"
+    return train.where(f"{lot} < {max_examples:d}").distinct()

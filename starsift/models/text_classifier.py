@@ -1,24 +1,23 @@
 """A naive Bayes classifier of review text.
 
-Fitting only counts terms, so it takes a fixed number of passes where a gradient method takes
-dozens, and on texts this short it is about as accurate.
+Fitting is one aggregation of terms by class, where a gradient method takes dozens of passes, and on
+texts this short it is about as accurate. Terms are hashed, so each one counts however rare it is, and
+the model has a fixed largest size.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starsift.functions.expressions import derive, literals
-from starsift.functions.text import adjacent_pairs
-from starsift.workspace import cached
+from starsift.functions.expressions import derive, literal, literals, named
 
 _WORD_OR_EMOJI = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 _OPENING_WORDS = 6
-_VOCABULARY_SIZE = 1 << 17
+_BUCKETS = 1 << 20
+_EVERY_TEXT = -1
 _SMOOTHING = 0.5
 
 
@@ -26,46 +25,44 @@ _SMOOTHING = 0.5
 class TextClassifier:
     """Tells from ``review_text`` how likely each of ``classes`` is.
 
-    Without usable examples there is no ``pipeline``, and every text gets the ``priors``.
+    Attributes:
+        log_priors: a value per class.
+        buckets: the hash buckets of the terms learned from, ascending.
+        log_likelihoods: a row per bucket and a column per class.
     """
 
     classes: tuple[str, ...]
-    priors: tuple[float, ...]
-    pipeline: PipelineModel | None = None
+    log_priors: np.ndarray
+    buckets: np.ndarray
+    log_likelihoods: np.ndarray
 
     @classmethod
     def fit(cls, examples: DataFrame, known_classes: tuple[str, ...]) -> "TextClassifier":
-        """Learn from rows with ``review_text`` and a ``label`` among ``known_classes``."""
+        """Learn from rows with ``review_text`` and a ``label`` among ``known_classes``. Without any, all are as likely."""
         usable = examples.where(f"label IN ({literals(known_classes)})").select("label", "review_text")
-        with cached(usable):
-            sizes = dict(sorted(usable.groupBy("label").count().collect()))
-            if not sizes:
-                return cls(known_classes, (1 / len(known_classes),) * len(known_classes))
-            classes, priors = tuple(sizes), tuple(size / sum(sizes.values()) for size in sizes.values())
-
-            # Every task hands in a dense vector of counts per class, so there is one task per core.
-            terms = _with_terms(usable.coalesce(usable.sparkSession.sparkContext.defaultParallelism))
-            vectorizer = CountVectorizer(
-                inputCol="_terms", outputCol="_features", vocabSize=_VOCABULARY_SIZE, binary=True
-            ).fit(terms)
-            if not vectorizer.vocabulary:
-                return cls(classes, priors)
-            indexed = derive(terms, label=f"array_position(array({literals(classes)}), label) - 1D")
-            bayes = NaiveBayes(
-                featuresCol="_features",
-                smoothing=_SMOOTHING,
-                probabilityCol="probabilities",
-                rawPredictionCol="",
-                predictionCol="",
-            ).fit(vectorizer.transform(indexed))
-        return cls(classes, priors, PipelineModel([vectorizer, bayes]))
+        counts = (
+            _with_terms(usable)
+            .selectExpr("label", f"explode_outer(array_append(_terms, {_EVERY_TEXT})) AS bucket")
+            .groupBy("bucket")
+            .agg(*named(**{name: f"count_if(label = {literal(name)})" for name in known_classes}))
+            .toArrow()
+            .sort_by("bucket")
+        )
+        if not len(counts):
+            return cls(known_classes, np.zeros(len(known_classes)), np.zeros(0, int), np.zeros((0, len(known_classes))))
+        classes = tuple(name for name in sorted(known_classes) if counts[name][0].as_py())
+        sizes, uses = np.split(np.column_stack([counts[name] for name in classes]), [1])
+        likelihoods = (uses + _SMOOTHING) / (uses + _SMOOTHING).sum(axis=0)
+        return cls(classes, np.log(sizes[0]), counts["bucket"].to_numpy()[1:], np.log(likelihoods).astype(np.float32))
 
     def with_probabilities(self, reviews: DataFrame) -> DataFrame:
-        """Add ``probabilities``, an array in the order of ``classes``. Unseen words are ignored."""
-        if self.pipeline is None:
-            return derive(reviews, probabilities=f"array({', '.join(f'{p!r}D' for p in self.priors)})")
-        scored = self.pipeline.transform(_with_terms(reviews)).drop("_terms", "_features")
-        return scored.withColumn("probabilities", vector_to_array("probabilities"))
+        """Add ``probabilities``, an array in the order of ``classes``. Unseen terms are ignored."""
+
+        @F.arrow_udf("array<double>")
+        def probabilities(terms: pa.Array) -> pa.Array:
+            return self._probabilities(terms)
+
+        return _with_terms(reviews).withColumn("probabilities", probabilities("_terms")).drop("_terms")
 
     def predict(self, reviews: DataFrame, name: str) -> DataFrame:
         """Add the likeliest class as ``name``, and its probability as ``confidence``."""
@@ -73,13 +70,29 @@ class TextClassifier:
         answers = {name: f"elt({likeliest}, {literals(self.classes)})", "confidence": "array_max(probabilities)"}
         return derive(self.with_probabilities(reviews), **answers).drop("probabilities")
 
+    def _probabilities(self, terms: pa.ListArray) -> pa.ListArray:
+        places = np.full(_BUCKETS, -1, np.int32)
+        places[self.buckets] = np.arange(len(self.buckets))
+        places = places[terms.flatten().to_numpy()]
+        texts, known = terms.value_parent_indices().to_numpy()[places >= 0], places[places >= 0]
+        evidence = [np.bincount(texts, column[known], len(terms)) for column in self.log_likelihoods.T]
+        scores = np.column_stack(evidence) + self.log_priors
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        offsets = np.arange(len(terms) + 1, dtype=np.int32) * len(self.classes)
+        return pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=1, keepdims=True)).ravel())
+
 
 def _with_terms(reviews: DataFrame) -> DataFrame:
-    """Add ``_terms``: all words and emoji of the text, and all word pairs, which catch "not good".
+    """Add ``_terms``: the distinct buckets of all words and emoji, and of all word pairs, which catch "not good".
 
-    The opening words count once more under their own names, since a review that touches on
+    The opening words count once more in buckets of their own, since a review that touches on
     several things tends to start with the main one.
     """
-    tokens = derive(reviews, _words=f"regexp_extract_all(lower(review_text), r'{_WORD_OR_EMOJI}', 0)")
-    opening = f"transform(slice(_words, 1, {_OPENING_WORDS}), word -> concat('^', word))"
-    return derive(tokens, _terms=f"concat(_words, {adjacent_pairs('_words')}, {opening})").drop("_words")
+    tokens = derive(reviews, _words=f"regexp_extract_all(lower(coalesce(review_text, '')), r'{_WORD_OR_EMOJI}', 0)")
+    kinds = {
+        "_words": "word",
+        "slice(_words, 2, size(_words))": "_words[i], word",
+        f"slice(_words, 1, {_OPENING_WORDS})": "'^', word",
+    }
+    terms = ", ".join(f"transform({words}, (word, i) -> hash({term}) & {_BUCKETS - 1})" for words, term in kinds.items())
+    return derive(tokens, _terms=f"array_distinct(concat({terms}))").drop("_words")

@@ -2,46 +2,43 @@
 
 A review is too short to show which words belong together, which is what LDA relies on. Pooling
 word neighbourhoods over all reviews and factorising their association avoids that (Yan et al.,
-"Learning Topics in Short Texts by Non-negative Matrix Factorization on Term Correlation Matrix",
-2013). It takes three passes: vocabulary, neighbour counts, and assignment.
+"Learning Topics in Short Texts by Non-negative Matrix Factorization on Term Correlation Matrix", 2013).
+
+Words are hashed into buckets, so none is dropped however many there are. The association matrix is
+sparse and stays on the cluster, where each pass refits every row's weights to those of its neighbours.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import derive, literals, named
 from starsift.functions.numbers import percent
 from starsift.functions.text import words
-from starsift.workspace import cached, materialize
+from starsift.workspace import materialize
 
+_BUCKETS = 1 << 18
+_BUCKET_OF_WORD = f"hash(word) & {_BUCKETS - 1}"
 _NEIGHBOURS = 10
-_LEAST_WORD_SHARE = 0.002
-_EMPHASIS = 0.25
-_LEAST_RELATIVE_WEIGHT = 0.3
-_RESTARTS = 4
-_UPDATES = 200
+_EMPHASIS = 0.35
+_PASSES = 12
+_SWEEPS = 10
 
 
-def topics_by_bank(
-    cleaned: DataFrame, topics: int = 12, vocabulary_size: int = 2000, shown_words: int = 10, seed: int = 0
-) -> DataFrame:
+def topics_by_bank(cleaned: DataFrame, topics: int = 12, shown_words: int = 10, seed: int = 0) -> DataFrame:
     """One row per bank and topic: the topic's typical words, the bank's reviews on it and their share.
 
     Topics are numbered from 1, heaviest first. Topic 0 holds the reviews without any topic word.
     """
     texts = cleaned.where("bank_code IS NOT NULL").selectExpr("bank_code", f"{words('review_text', 2)} AS words")
-    with cached(texts):
-        model = TopicModel.fit(texts, topics, vocabulary_size, seed)
-        tallies = ", ".join(f"count_if(topic = {topic})" for topic in range(model.topics + 1))
-        banks = materialize(
-            model.assign(texts).groupBy("bank_code").agg(*named(total="count(*)", tallies=f"array({tallies})"))
-        )
+    model = TopicModel.fit(texts, topics, seed)
+    tallies = ", ".join(f"count_if(topic = {topic})" for topic in range(model.topics + 1))
+    banks = model.assign(texts).groupBy("bank_code").agg(*named(total="count(*)", tallies=f"array({tallies})"))
     labels = ["", *(" ".join(typical) for typical in model.typical_words(shown_words))]
     all_banks = "OVER (PARTITION BY topic)"
     return banks.selectExpr("*", "posexplode(tallies) AS (topic, reviews)").selectExpr(
@@ -56,28 +53,34 @@ def topics_by_bank(
 
 @dataclass(frozen=True)
 class TopicModel:
-    """How strongly each vocabulary word belongs to each topic.
+    """How strongly each word belongs to each topic.
 
     Attributes:
-        vocabulary: the words, commonest first.
-        weights: a row per word and a column per topic.
+        vocabulary: each ``bucket`` in use, with its commonest ``word`` and its ``reviews``.
+        buckets: those buckets, ascending.
+        weights: a row for each of them and a column per topic.
     """
 
-    vocabulary: list[str]
+    vocabulary: DataFrame
+    buckets: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, topics: int, vocabulary_size: int, seed: int) -> "TopicModel":
-        """Learn from a ``words`` column. Only a matrix of ``vocabulary_size`` squared leaves the cluster."""
-        vocabulary, frequencies = _common_words(texts, vocabulary_size)
-        # Rare words have the strongest associations and would use up the topics, so common ones weigh more.
-        emphasis = np.outer(frequencies, frequencies) ** _EMPHASIS
-        weights = _factorise(_association(_neighbour_counts(texts, vocabulary)) * emphasis, topics, seed)
-        # A faint tie must not decide: a review that only says "good" belongs to no topic.
-        weights[weights < _LEAST_RELATIVE_WEIGHT * weights.max(axis=0, initial=0)] = 0
-        mass = frequencies @ weights
-        heaviest_first = np.argsort(-mass, kind="stable")[: np.count_nonzero(mass)]
-        return cls(vocabulary, weights[:, heaviest_first])
+    def fit(cls, texts: DataFrame, topics: int, seed: int = 0) -> "TopicModel":
+        """Learn from a ``words`` column, of which only English stop words are left out. The texts are read twice."""
+        content = _without_stop_words(texts.select("words"))
+        vocabulary = materialize(
+            content.selectExpr("explode_outer(array_distinct(words)) AS word")
+            .groupBy("word")
+            .count()
+            .where("word IS NOT NULL")
+            .groupBy(*named(bucket=_BUCKET_OF_WORD))
+            .agg(*named(word="max_by(word, struct(count, word))", reviews="sum(count)"))
+        )
+        buckets = np.sort(vocabulary.select("bucket").toArrow()["bucket"].to_numpy())
+        weights = _factorise(materialize(_association(_neighbour_counts(content), vocabulary)), buckets, topics, seed)
+        mass = (weights**2).sum(axis=0)
+        return cls(vocabulary, buckets, weights[:, np.argsort(-mass, kind="stable")[: np.count_nonzero(mass)]])
 
     @property
     def topics(self) -> int:
@@ -85,84 +88,103 @@ class TopicModel:
         return self.weights.shape[1]
 
     def typical_words(self, count: int) -> list[list[str]]:
-        """Each topic's weightiest words."""
-        return [
-            [self.vocabulary[i] for i in np.argsort(-row, kind="stable")[:count] if row[i] > 0]
+        """Each topic's weightiest words, down to a tenth of its largest weight."""
+        typical = [
+            [int(self.buckets[i]) for i in np.argsort(-row, kind="stable")[:count] if row[i] > row.max() / 10]
             for row in self.weights.T
         ]
+        shown = self.vocabulary.where(self.vocabulary.bucket.isin([bucket for row in typical for bucket in row]))
+        word_of = dict(shown.select("bucket", "word").collect())
+        return [[word_of[bucket] for bucket in row] for row in typical]
 
     def assign(self, texts: DataFrame) -> DataFrame:
         """Replace the ``words`` column with ``topic``, the one that a text's words weigh most in."""
+        best_topics = partial(_best_topics, buckets=self.buckets, weights=self.weights)
+        schema = derive(texts.drop("words"), topic="int(NULL)").schema
+        return _hashed(_without_stop_words(texts)).mapInArrow(best_topics, schema)
 
-        def assign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows, known = _look_up(batch.column("words"), self.vocabulary)
-                scores = [np.bincount(rows, topic[known], len(batch)) for topic in self.weights.T]
-                best = np.argmax([np.zeros(len(batch)), *scores], axis=0)
-                yield batch.drop_columns("words").append_column("topic", pa.array(best, pa.int32()))
-
-        return texts.mapInArrow(assign_batches, derive(texts.drop("words"), topic="int(NULL)").schema)
-
-
-def _common_words(texts: DataFrame, count: int) -> tuple[list[str], np.ndarray]:
-    """The commonest words that are neither stop words nor rare, with their review counts."""
-    # Every text is given the empty word, which therefore comes first and counts the reviews.
-    commonest = (
-        texts.selectExpr("explode(array_union(words, array(''))) AS word")
-        .where(f"word NOT IN ({literals(StopWordsRemover.loadDefaultStopWords('english'))})")
-        .groupBy("word")
-        .count()
-        .orderBy(["count", "word"], ascending=[False, True])
-        .take(count + 1)
-    )
-    kept = {word: n for word, n in commonest[1:] if n >= max(3, _LEAST_WORD_SHARE * commonest[0]["count"])}
-    return list(kept), np.array(list(kept.values()), dtype=float)
 
+def _without_stop_words(texts: DataFrame) -> DataFrame:
+    stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
+    return derive(texts, words=f"filter(words, word -> word NOT IN ({stop_words}))")
 
-def _look_up(word_lists: pa.ListArray, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For every use of a vocabulary word, in text order: its row and its place in the vocabulary."""
-    places = pc.index_in(word_lists.flatten(), pa.array(vocabulary, word_lists.type.value_type))
-    return word_lists.value_parent_indices().filter(places.is_valid()).to_numpy(), places.drop_null().to_numpy()
 
+def _hashed(texts: DataFrame) -> DataFrame:
+    return derive(texts, words=f"transform(words, word -> {_BUCKET_OF_WORD})")
 
-def _neighbour_counts(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two different words stand within a few vocabulary words of each other."""
-    size = len(vocabulary)
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((size, size), dtype=np.int64)
-        for batch in batches:
-            rows, known = _look_up(batch.column("words"), vocabulary)
-            for gap in range(1, _NEIGHBOURS + 1):
-                same_text = rows[gap:] == rows[:-gap]
-                np.add.at(counts, (known[:-gap][same_text], known[gap:][same_text]), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch(dict(cell=cells, meetings=counts.flat[cells]))
+def _by_bucket(buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weights with a row for every possible bucket."""
+    table = np.zeros((_BUCKETS, weights.shape[1]), np.float32)
+    table[buckets] = weights
+    return table
 
-    partial_counts = texts.select("words").mapInArrow(count_partition, "cell long, meetings long")
-    summed = partial_counts.groupBy("cell").agg(*named(meetings="sum(meetings)")).toArrow()
-    counts = np.zeros((size, size))
-    counts.flat[summed["cell"].to_numpy()] = summed["meetings"].to_numpy()
-    np.fill_diagonal(counts, 0)
-    return counts + counts.T
 
+def _best_topics(batches: Iterator[pa.RecordBatch], buckets: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    table = _by_bucket(buckets, weights)
+    for batch in batches:
+        rows, used = batch["words"].value_parent_indices().to_numpy(), batch["words"].flatten().to_numpy()
+        scores = [np.bincount(rows, topic[used], len(batch)) for topic in table.T]
+        best = np.argmax([np.zeros(len(batch)), *scores], axis=0)
+        yield batch.drop_columns("words").append_column("topic", pa.array(best, pa.int32()))
 
-def _association(counts: np.ndarray) -> np.ndarray:
-    """Positive pointwise mutual information: how much more often words meet than by chance."""
-    margins = np.maximum(counts.sum(axis=1), 1)
-    return np.log(np.maximum(counts * counts.sum() / np.outer(margins, margins), 1))
 
+def _neighbour_counts(texts: DataFrame) -> DataFrame:
+    """How often each ``bucket`` has an ``other`` within a few words, in both directions."""
+    pairs = (
+        _hashed(texts)
+        .selectExpr("words", "posexplode_outer(words) AS (place, bucket)")
+        .selectExpr("bucket", f"explode_outer(slice(words, place + 2, {_NEIGHBOURS})) AS other")
+        .where("bucket != other")
+        .groupBy(*named(low="least(bucket, other)", high="greatest(bucket, other)"))
+        .agg(*named(meetings="count(*)"))
+    )
+    return materialize(pairs).selectExpr("stack(2, low, high, high, low) AS (bucket, other)", "meetings")
+
+
+def _association(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The cells with positive pointwise mutual information, each row's together and in order."""
+    margins = counts.groupBy("bucket").agg(*named(margin="double(sum(meetings))")).join(vocabulary.drop("word"), "bucket")
+    # Rare words have the strongest associations and would use up the topics, so common ones weigh more.
+    strength = f"ln(meetings * total / (margin * other_margin)) * pow(double(reviews) * other_reviews, {_EMPHASIS})"
+    return (
+        counts.join(margins.toDF("other", "other_margin", "other_reviews"), "other")
+        .join(margins, "bucket")
+        .withColumn("total", counts.selectExpr("double(sum(meetings))").scalar())
+        .selectExpr("bucket", "other", f"{strength} AS strength")
+        .where("strength > 0")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "other")
+    )
 
-def _factorise(association: np.ndarray, topics: int, seed: int) -> np.ndarray:
-    """Non-negative ``W`` with ``W @ W.T`` close to the matrix; the best of a few random starts."""
-    if not association.any():
-        return np.zeros((len(association), 0))
-    random = np.random.default_rng(seed)
-
-    def descend() -> np.ndarray:
-        weights = random.random((len(association), topics)) * 2 * np.sqrt(association.mean() / topics)
-        for _ in range(_UPDATES):
-            weights *= 0.5 + 0.5 * (association @ weights) / (weights @ (weights.T @ weights) + 1e-12)
-        return weights
 
-    return min((descend() for _ in range(_RESTARTS)), key=lambda w: np.linalg.norm(association - w @ w.T))
+def _factorise(association: DataFrame, buckets: np.ndarray, topics: int, seed: int) -> np.ndarray:
+    """Non-negative ``W``, a row for each of ``buckets``, with ``W @ W.T`` close to the matrix."""
+    weights = np.random.default_rng(seed).random((len(buckets), topics), np.float32) ** 4
+    for _ in range(_PASSES):
+        refit = partial(_refit_rows, buckets=buckets, basis=weights / _column_lengths(weights))
+        rows = association.mapInArrow(refit, "bucket int, weights array<float>").toArrow()
+        refitted = rows["weights"].combine_chunks().flatten().to_numpy().reshape(-1, topics)
+        weights = _by_bucket(rows["bucket"].to_numpy(), refitted)[buckets]
+        if not weights.any():
+            break
+    return weights / np.sqrt(_column_lengths(weights))
+
+
+def _column_lengths(weights: np.ndarray) -> np.ndarray:
+    return np.maximum(np.linalg.norm(weights, axis=0), 1e-12)
+
+
+def _refit_rows(batches: Iterator[pa.RecordBatch], buckets: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each row in a partition, the non-negative mix of the unit columns of ``basis`` that comes closest to it."""
+    table, products = _by_bucket(buckets, basis), np.zeros_like(basis)
+    for batch in batches:
+        own, others, strengths = (column.to_numpy() for column in batch.columns)
+        rows, starts = np.unique(own, return_index=True)
+        products[np.searchsorted(buckets, rows)] += np.add.reduceat(strengths[:, None] * table[others], starts)
+    present = products.any(axis=1)
+    products, overlap = products[present], basis.T @ basis
+    mixes = np.zeros_like(products)
+    for topic in list(range(basis.shape[1])) * _SWEEPS:
+        mixes[:, topic] = np.maximum(mixes[:, topic] + products[:, topic] - mixes @ overlap[topic], 0)
+    yield pa.record_batch(dict(bucket=buckets[present], weights=pa.array(list(mixes), pa.list_(pa.float32()))))

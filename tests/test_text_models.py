@@ -1,6 +1,5 @@
 """Learned answers, checked on held-out reviews."""
 
-import os
 import random
 from collections import Counter
 from datetime import date
@@ -83,6 +82,22 @@ def test_a_classifier_with_little_to_learn_from_still_answers(spark, texts):
     assert model.predict(frame(spark, review_text=["unseen"]), "mood").collect() == [("unseen", "neutral", 1.0)]
 
 
+def test_a_word_taught_once_counts_among_very_many_terms(spark):
+    common = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in range(0, 70_000, 100)]
+    examples = frame(spark, review_text=[*common, *common, "zzyzx"], label=["positive"] * 700 + ["negative"] * 701)
+    model = TextClassifier.fit(examples, SENTIMENTS)
+    [answer] = model.predict(frame(spark, review_text=["zzyzx"]), "mood").collect()
+    assert len(model.buckets) > 131_072 and answer.mood == "negative" and answer.confidence > 0.75
+
+
+def test_a_model_learns_from_a_bounded_number_of_rows(spark):
+    rows = spark.range(2000).selectExpr(
+        "string(id) AS review_id", "string(id) AS review_text", "'neutral' AS sentiment_label", "false AS held_out"
+    )
+    # Each one-word text gives two terms.
+    assert len(labelling.fit(rows, "sentiment", max_examples=200).buckets) == pytest.approx(400, rel=0.25)
+
+
 def test_every_review_gets_estimated_stars(spark, data_dir, cleaned_rows):
     result = queries.rating_from_text(spark, data_dir).toArrow().to_pandas()
     trained = sum(day is not None and day < queries.TEST_FROM for day in cleaned_rows.review_date)
@@ -124,16 +139,23 @@ def test_planted_topics_are_recovered(spark):
     assert main == {bank: set(typical.split()) for bank, typical in planted.items()} | {"D": set()}
 
 
+def test_words_in_a_thousandth_of_the_reviews_still_carry_topic_weight(spark):
+    texts = ["login password code", "transfer payment money"] * 5000 + ["mortgage escrow deed"] * 9
+    found = topics.topics_by_bank(frame(spark, bank_code=["A"] * 10_000 + ["B"] * 9, review_text=texts), topics=6)
+    [own] = found.where("bank_code = 'B' AND reviews > 0").collect()
+    assert own.topic > 0 and own.reviews == 9
+
+
 def test_topic_shares_cover_every_review(spark, data_dir, cleaned_rows):
     banks = queries.discover_topics(spark, data_dir).toPandas().groupby("bank_code")
     assert banks.reviews.sum().to_dict() == cleaned_rows.bank_code.value_counts().to_dict()
     assert np.allclose(banks[["share_pct", "overall_pct"]].sum(), 100)
 
 
-def test_topics_found_without_labels_line_up_with_peoples_themes(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_topics_found_without_labels_line_up_with_peoples_themes(spark, large_sample_dir):
+    data_dir = large_sample_dir
     texts = inputs.cleaned_texts(spark, data_dir).selectExpr("review_id", f"{words('review_text', 2)} AS words")
-    found = topics.TopicModel.fit(texts, topics=12, vocabulary_size=2000, seed=0).assign(texts).toArrow().to_pandas()
+    found = topics.TopicModel.fit(texts, topics=12).assign(texts).toArrow().to_pandas()
     assert found.topic.value_counts(normalize=True).max() < 0.3
 
     labelled = found.merge(pd.read_parquet(inputs.path(data_dir, "review_labels")))
