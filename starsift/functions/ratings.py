@@ -6,12 +6,11 @@ STARS = "int(floor(rating))"
 IS_COMPLAINT = "(rating <= 2)"
 IS_PRAISE = "(rating >= 4)"
 
-_LONGEST_STAR_LABEL = 1_000_000
-
 
 def star_label(rating: str) -> str:
-    """One star per whole point. An unvalidated rating too large to spell out gives null."""
-    return f"if({rating} <= {_LONGEST_STAR_LABEL}, repeat('⭐', int(greatest({rating}, 0))), NULL)"
+    """One star per whole point. Null for a null rating, and for one such as infinity that no string can hold."""
+    points = f"if({rating} < 0, 0, {rating})"
+    return f"if(try_cast({points} * octet_length('⭐') AS INT) IS NULL, NULL, repeat('⭐', int({points})))"
 
 
 def quality_grade(error_rate: str, rules: CleaningRules = DEFAULT_RULES) -> str:

@@ -1,86 +1,36 @@
 """Bank ratings with the harshness or leniency of each author taken out.
 
 The model is ``rating = overall mean + bank effect + name effect``, fitted by estimating the name
-effects and the bank effects in turn. Both steps are linear, so the names can be eliminated: one
-iteration is ``adjusted = (anchor + pull @ adjusted) / weight``, where ``pull`` says how strongly
-two banks are tied through shared names. One pass over the names thus serves all iterations.
+effects and the bank effects in turn. Reviews are first summed per name and bank, so even a name
+that has written a third of them has only a row per bank.
 """
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starsift.functions.expressions import derive, named
 from starsift.operators.authors import IS_SIGNED
-from starsift.operators.bank_matrix import sum_over_shared_names
 from starsift.workspace import materialize
 
 
-def adjusted_ratings(
-    cleaned: DataFrame, iterations: int = 10, shrinkage: float = 5, most_banks_in_memory: int = 1000
-) -> DataFrame:
+def adjusted_ratings(cleaned: DataFrame, iterations: int = 10, shrinkage: float = 5) -> DataFrame:
     """Each bank's reviews, mean rating and ``adjusted_rating``: the overall mean plus its effect.
 
-    ``shrinkage`` acts as that many extra reviews without an effect, and unsigned reviews have no
-    name effect. Up to ``most_banks_in_memory`` banks, the bank-by-bank system is iterated with
-    NumPy; beyond that it is iterated with joins, to the same result.
+    ``shrinkage`` acts as that many extra reviews without an effect, and unsigned reviews have no name effect.
     """
     cells = materialize(
         cleaned.where("bank_code IS NOT NULL")
         .groupBy("user_name", "bank_code")
         .agg(*named(reviews="count(*)", rating_sum="sum(rating)"))
     )
-    links = materialize(
-        sum_over_shared_names(cells.where(IS_SIGNED), partial(_link, shrinkage=shrinkage), "pull double, owed double")
-    )
-    totals = cells.groupBy("bank_code").agg(*named(reviews="sum(reviews)", rating_sum="sum(rating_sum)"))
-    owed = links.groupBy(*named(bank_code="bank_a")).agg(*named(owed="sum(owed)"))
-    overall = "sum(rating_sum) OVER () / sum(reviews) OVER ()"
-    banks = materialize(
-        derive(
-            totals.join(owed, "bank_code", "left"),
-            anchor=f"rating_sum - coalesce(owed, 0) + {shrinkage}D * {overall}",
-            weight=f"reviews + {shrinkage}D",
-            adjusted_rating=overall,
-        )
-    )
-    iterate = _iterate_in_memory if banks.count() <= most_banks_in_memory else _iterate_with_joins
-    return iterate(banks, links, iterations).selectExpr(
-        "bank_code", "reviews", "rating_sum / reviews AS mean_rating", "adjusted_rating"
-    )
-
-
-def _link(bank: int, reviews: np.ndarray, rating_sum: np.ndarray, shrinkage: float) -> dict[str, np.ndarray]:
-    """How each other bank's reviews (``pull``) and stars (``owed``) enter the effects of this bank's names."""
-    reviews, rating_sum = np.nan_to_num(reviews), np.nan_to_num(rating_sum)
-    share = reviews[:, bank] / (reviews.sum(axis=1) + shrinkage)
-    return dict(pull=share @ reviews, owed=share @ rating_sum)
-
-
-def _iterate_in_memory(banks: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
-    table, entries = banks.toArrow(), links.toArrow()
-    pull = np.zeros((len(table), len(table)))
-    a, b = (pc.index_in(entries[side], table["bank_code"]).to_numpy() for side in ("bank_a", "bank_b"))
-    pull[a, b] = entries["pull"].to_numpy()
-
-    anchor, weight, adjusted = (table[name].to_numpy() for name in ("anchor", "weight", "adjusted_rating"))
-    for _ in range(iterations):
-        adjusted = (anchor + pull @ adjusted) / weight
-    solved = table.drop_columns("adjusted_rating").append_column("adjusted_rating", pa.array(adjusted))
-    return banks.sparkSession.createDataFrame(solved)
+    mean = f"{cells.selectExpr('coalesce(sum(rating_sum) / sum(reviews), 0)').first()[0]!r}D"
 
+    def shrunk_mean(other_effect: str, over: str = "") -> str:
+        return f"sum(rating_sum - reviews * ({mean} + {other_effect})) {over} / (sum(reviews) {over} + {shrinkage}D)"
 
-def _iterate_with_joins(banks: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
-    estimates = banks
+    name_effect = f"if({IS_SIGNED}, {shrunk_mean('bank_effect', 'OVER (PARTITION BY user_name)')}, 0)"
+    totals = dict(reviews="sum(reviews)", mean_rating="sum(rating_sum) / sum(reviews)")
+    banks = cells.groupBy("bank_code").agg(*named(**totals, bank_effect="0D"))
     for _ in range(iterations):
-        pulled = (
-            links.join(estimates.selectExpr("bank_code AS bank_b", "adjusted_rating"), "bank_b")
-            .groupBy(*named(bank_code="bank_a"))
-            .agg(*named(pulled="sum(pull * adjusted_rating)"))
-        )
-        updated = "(anchor + coalesce(pulled, 0)) / weight"
-        estimates = materialize(derive(banks.join(pulled, "bank_code", "left"), adjusted_rating=updated))
-    return estimates
+        names = derive(cells.join(banks.select("bank_code", "bank_effect"), "bank_code"), name_effect=name_effect)
+        banks = materialize(names.groupBy("bank_code").agg(*named(**totals, bank_effect=shrunk_mean("name_effect"))))
+    return banks.selectExpr("bank_code", *totals, f"{mean} + bank_effect AS adjusted_rating")

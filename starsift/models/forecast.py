@@ -8,31 +8,39 @@ from starsift.functions.expressions import derive, named
 from starsift.operators import trends
 from starsift.workspace import materialize
 
-_LEVEL_WEEKS = 8
-_PATTERN_WEEKS = 52
-# A bank with this many reviews a week trusts its own growth as much as that of all banks.
-_GROWTH_PRIOR = 400
-_GROWTH_LIMIT = 1.3
 
-
-def volume_forecast(cleaned: DataFrame, start: date, days: int = 28) -> DataFrame:
+def volume_forecast(
+    cleaned: DataFrame,
+    start: date,
+    days: int = 28,
+    level_weeks: int = 8,
+    pattern_weeks: int = 52,
+    growth_prior: float = 400,
+    growth_limit: float = 1.3,
+) -> DataFrame:
     """Forecast each bank's reviews for ``days`` from ``start``, learning only from earlier days.
 
     Outages multiply a day's reviews and collection gaps erase them, so every estimate is built on
     medians. Small banks borrow their growth from all banks, and all share one weekday pattern.
     ``actual`` is the count that the table holds for the day, for checking a past forecast.
+
+    Args:
+        level_weeks: the latest weeks that set a bank's level; growth compares them with as many before.
+        pattern_weeks: the latest weeks that set the weekday pattern.
+        growth_prior: at this many reviews a week, a bank trusts its own growth as much as that of all banks.
+        growth_limit: the largest factor by which a level may rise or fall over ``level_weeks``.
     """
     origin = f"DATE '{start.isoformat()}'"
     daily = materialize(trends.totals(cleaned, "review_date").select("bank_code", "review_date", "reviews"))
     history = derive(daily.where(f"review_date < {origin}"), week=f"(datediff({origin}, review_date) - 1) DIV 7")
 
-    levels = _weekly_levels(history)
+    levels = _weekly_levels(history, level_weeks)
     common_growth = levels.where("earlier IS NOT NULL").selectExpr("try_divide(sum(level), sum(earlier))").scalar()
-    banks = levels.withColumns({"common_growth": common_growth, "pattern": _weekday_pattern(history)})
-    own_growth = f"(level + {_GROWTH_PRIOR} * common_growth) / (earlier + {_GROWTH_PRIOR})"
-    growth = f"least(greatest(coalesce({own_growth}, common_growth, 1), 1 / {_GROWTH_LIMIT}D), {_GROWTH_LIMIT}D)"
+    banks = levels.withColumns({"common_growth": common_growth, "pattern": _weekday_pattern(history, pattern_weeks)})
+    own_growth = f"(level + {growth_prior}D * common_growth) / (earlier + {growth_prior}D)"
+    growth = f"least(greatest(coalesce({own_growth}, common_growth, 1), 1 / {growth_limit}D), {growth_limit}D)"
 
-    level_days = 7 * _LEVEL_WEEKS
+    level_days = 7 * level_weeks
     weekday_share = "pattern[weekday(review_date)] / aggregate(pattern, 0D, (total, share) -> total + share)"
     return (
         banks.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS ahead")
@@ -47,13 +55,13 @@ def volume_forecast(cleaned: DataFrame, start: date, days: int = 28) -> DataFram
     )
 
 
-def _weekly_levels(history: DataFrame) -> DataFrame:
+def _weekly_levels(history: DataFrame, level_weeks: int) -> DataFrame:
     """Each bank's usual reviews per week lately (``level``) and, if it is old enough, ``earlier``."""
-    weeks = ", ".join(f"sum(if(week = {week}, reviews, 0))" for week in range(2 * _LEVEL_WEEKS))
+    weeks = ", ".join(f"sum(if(week = {week}, reviews, 0))" for week in range(2 * level_weeks))
     series = derive(
         history.groupBy("bank_code").agg(*named(weeks=f"array({weeks})", age="int(max(week)) + 1")),
-        lately=f"sort_array(slice(weeks, 1, least(age, {_LEVEL_WEEKS})))",
-        before=f"if(age > {2 * _LEVEL_WEEKS}, sort_array(slice(weeks, {_LEVEL_WEEKS + 1}, {_LEVEL_WEEKS})), NULL)",
+        lately=f"sort_array(slice(weeks, 1, least(age, {level_weeks})))",
+        before=f"if(age > {2 * level_weeks}, sort_array(slice(weeks, {level_weeks + 1}, {level_weeks})), NULL)",
     )
     return series.select("bank_code", *named(level=_usual_count("lately"), earlier=_usual_count("before")))
 
@@ -66,10 +74,10 @@ def _usual_count(counts: str) -> str:
     return f"aggregate({counts}, 0D, (total, n) -> total + {held}) / size({counts})"
 
 
-def _weekday_pattern(history: DataFrame) -> Column:
+def _weekday_pattern(history: DataFrame, pattern_weeks: int) -> Column:
     """The median share of a week's reviews on each weekday, Monday first, kept above zero."""
     shares = (
-        history.where(f"week < {_PATTERN_WEEKS}")
+        history.where(f"week < {pattern_weeks}")
         .groupBy("week")
         .agg(*named(**{f"day{d}": f"sum(if(weekday(review_date) = {d}, reviews, 0)) / sum(reviews)" for d in range(7)}))
     )

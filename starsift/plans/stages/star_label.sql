@@ -1,2 +1,2 @@
-SELECT review_id, rating, CASE WHEN rating <= 1e6 THEN repeat('⭐', floor(greatest(rating, 0))::BIGINT) END AS stars
+SELECT review_id, rating, CASE WHEN rating < 2 ** 31 / 3 THEN repeat('⭐', floor(greatest(rating, 0))::BIGINT) END AS stars
 FROM {{nulled raw_reviews}}

@@ -93,6 +93,7 @@ def test_grade_boundaries(check):
 
 def test_star_labels(check):
     check(ratings.star_label("x"), {4.5: "⭐" * 4, 10: "⭐" * 10, 0.5: "", -1e300: "", None: None}, pa.float64())
+    check(f"length({ratings.star_label('x')})", {1_000_001: 1_000_001, float("inf"): None}, pa.float64())
 
 
 def test_previews_count_code_points(check):
