@@ -36,7 +36,7 @@ _OPTIONS = {
     "--review-lines": dict(required=True, help="landed review payloads (.parquet or .jsonl)"),
     "--app-lines": dict(required=True, help="landed listing payloads (.parquet or .jsonl)"),
     "--registry": dict(required=True, help="the tracked apps (.parquet, .jsonl or CSV)"),
-    "--raw": dict(required=True, help="raw reviews (.parquet, .jsonl or CSV)"),
+    "--raw": dict(required=True, help="raw reviews (.parquet, .jsonl, CSV or a table stored by another job)"),
     "--app-info": dict(required=True, help="saved app information (.parquet, .jsonl or CSV)"),
     "--files": dict(required=True, help="a folder of raw review CSV files, or a .parquet table of them"),
     "--labels": dict(required=True, help="people's labels of reviews (.parquet, .jsonl or CSV)"),
@@ -106,7 +106,10 @@ class _Run:
         """Merge newly landed CSV files into the monthly totals per bank."""
         summary = merge.MonthlySummary(self.spark, self.options.output)
         summary.start_from(self._raw())
-        summary.merge(self._files())
+        if self._files_are_a_table():
+            summary.merge(read_table(self.spark, self.options.files, schemas.REVIEW_FILES))
+        else:
+            summary.merge_folder(self.options.files)
 
     def classify(self) -> None:
         """Store every processed review with its sentiment and theme."""
@@ -139,8 +142,11 @@ class _Run:
     def _raw(self) -> DataFrame:
         return read_table(self.spark, self.options.raw, schemas.RAW_REVIEWS)
 
+    def _files_are_a_table(self) -> bool:
+        return self.options.files.rstrip("/").endswith(".parquet")
+
     def _files(self) -> DataFrame:
-        if self.options.files.rstrip("/").endswith(".parquet"):
+        if self._files_are_a_table():
             return spread(read_table(self.spark, self.options.files, schemas.REVIEW_FILES), "file_id")
         return landed_files.load_folder(self.spark, self.options.files)
 

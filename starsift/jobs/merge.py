@@ -1,16 +1,19 @@
 """Jobs that keep a stored table current. Each can be stopped at any moment and run again."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.functions.expressions import derive
 from starsift.operators import cleaning, ingest, listings, merging
 from starsift.schemas import RAW_REVIEWS
 from starsift.session import run_together
 from starsift.settings import HOME_MARKET, Market
-from starsift.sources import landed_files
-from starsift.sources.versioned import VersionedTable
+from starsift.sources import filesystem, landed_files
+from starsift.sources.tables import spread
+from starsift.sources.versioned import DELETED, VersionedTable
 from starsift.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -23,6 +26,27 @@ def upsert_raw_reviews(saved: DataFrame, lines: DataFrame, registry: DataFrame,
     return merged.selectExpr("action", *RAW_REVIEWS.names)
 
 
+def refresh_processed_reviews(saved: DataFrame, lines: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
+    """Carry fetched reviews through the ``raw`` table into the ``processed`` one, and return the rows that changed.
+
+    Both start out from ``saved``. Only reviews merged since the last completed refresh are cleaned and
+    written; one that no longer passes cleaning is removed.
+    """
+    spark = saved.sparkSession
+    processed = VersionedTable(spark, f"{folder}/processed", keys=["review_id"])
+    if not processed.exists():
+        processed.replace(derive(_processed(saved), merged_in="0", **{DELETED: "false"}))
+    upsert_raw_reviews(saved, lines, registry, f"{folder}/raw")
+
+    [refreshed] = processed.read().selectExpr("coalesce(max(merged_in), 0)").first()
+    touched = materialize(VersionedTable(spark, f"{folder}/raw").read().where(f"merged_in > {refreshed}"))
+    old, new = processed.read(matching=touched.select("review_id")).drop("merged_in"), materialize(_processed(touched))
+    changes = merging.row_changes(old, new, "review_id")
+    outcomes = touched.select("review_id", "merged_in").join(new, "review_id", "left")
+    processed.add(derive(outcomes.select(*new.columns, "merged_in"), **{DELETED: "review_text IS NULL"}))
+    return changes
+
+
 def upsert_app_info(
     saved: DataFrame, lines: DataFrame, registry: DataFrame, table_folder: str, market: Market = HOME_MARKET
 ) -> DataFrame:
@@ -31,16 +55,22 @@ def upsert_app_info(
     return _upsert(saved, current, "app_id", table_folder)
 
 
+def _processed(raw: DataFrame) -> DataFrame:
+    return cleaning.processed_columns(cleaning.clean(raw))
+
+
 def _upsert(initial: DataFrame, source: DataFrame, key: str, folder: str) -> DataFrame:
-    table = VersionedTable(initial.sparkSession, folder)
+    """Store just the source rows, as a new layer, and return the table with what this merge did to each row."""
+    table = VersionedTable(initial.sparkSession, folder, keys=[key])
 
     def store_initial() -> None:
         if not table.exists():
-            table.replace(initial)
+            table.replace(derive(initial, action="'kept'", merged_in="0"))
 
     _, stored_source = run_together(table.spark, store_initial, partial(materialize, source))
-    table.replace(merging.upsert(table.read().drop("action"), stored_source, key))
-    return table.read()
+    version = table.version() + 1
+    table.add(derive(merging.with_action(stored_source, table.stored_keys(), key), merged_in=str(version)))
+    return derive(table.read(), action=f"if(merged_in = {version}, action, 'kept')").drop("merged_in")
 
 
 class MonthlySummary:
@@ -60,31 +90,56 @@ class MonthlySummary:
             self.totals.replace(merging.monthly_totals(cleaning.clean(raw), from_files=False))
 
     def merge(self, files: DataFrame) -> None:
-        """Add those of ``files`` that no earlier load has merged."""
+        """Add those rows of a table of files that no earlier load has merged.
+
+        The new ids and landing times bound the scan, so Parquet skips the contents of earlier loads.
+        """
+
+        def within_bounds(listed: DataFrame) -> DataFrame:
+            times = ("string(min(landed_at))", "string(max(landed_at))")
+            first_id, last_id, first_time, last_time = listed.selectExpr("min(file_id)", "max(file_id)", *times).first()
+            on_time = files.landed_at.between(first_time, last_time) | files.landed_at.isNull()
+            return spread(files.where(files.file_id.between(first_id, last_id) & on_time), "file_id")
+
+        self._merge(files.select("file_id", "landed_at"), within_bounds)
+
+    def merge_folder(self, folder: str) -> None:
+        """Add the CSV files in a folder that are new or changed since an earlier load, opening no others."""
+        spark = self.totals.spark
+        files = landed_files.load_folder(spark, folder)
+
+        def by_path(listed: DataFrame) -> DataFrame:
+            paths = [filesystem.escape_glob(file.path) for file in listed.collect()]
+            return landed_files.load_folder(spark, *paths) if paths else files.limit(0)
+
+        self._merge(files.select("file_id", "path"), by_path)
+
+    def read(self) -> DataFrame:
+        """Reviews, mean rating and mean length per bank and month; ``added`` came from files."""
+        return merging.monthly_means(self.totals.read())
+
+    def _merge(self, listing: DataFrame, load: Callable[[DataFrame], DataFrame]) -> None:
+        """``listing`` describes all files without their contents, and ``load`` fetches those of some of its rows."""
         if not self.totals.exists():
             raise FileNotFoundError(f"No summary at {self.totals.folder}; call start_from first")
         if self.ledger.version() == self.totals.version():
-            self._resume(files)
-        new_files = files.select("file_id")
+            if not self._latest_load().join(listing, "file_id", "left_anti").isEmpty():
+                raise ValueError("An earlier load was stopped; pass its files again so that it can be finished")
+            log.warning("Finishing a load that was stopped")
+            self._add_latest_load(listing, load)
+        new_files = listing.select("file_id")
         if self.ledger.exists():
             new_files = new_files.join(self.ledger.read(), "file_id", "left_anti")
-        self.ledger.add(new_files.hint("rebalance"))
-        self._add_latest_load(files)
-
-    def read(self) -> DataFrame:
-        """Reviews, mean rating and mean length per bank and month; ``added`` came from files."""
-        return merging.monthly_means(self.totals.read())
+        self.ledger.add(derive(new_files, load=str(self.ledger.version() + 1)).hint("rebalance"))
+        self._add_latest_load(listing, load)
 
     def _latest_load(self) -> DataFrame:
-        return self.ledger.read_step(self.ledger.version())
+        return self.ledger.read().where(f"load = {self.ledger.version()}")
 
-    def _resume(self, files: DataFrame) -> None:
-        if not self._latest_load().join(files, "file_id", "left_anti").isEmpty():
-            raise ValueError("An earlier load was stopped; pass its files again so that it can be finished")
-        log.warning("Finishing a load that was stopped")
-        self._add_latest_load(files)
+    def _add_latest_load(self, listing: DataFrame, load: Callable[[DataFrame], DataFrame]) -> None:
+        def in_load(files: DataFrame) -> DataFrame:
+            return files.join(self._latest_load(), "file_id", "left_semi")
 
-    def _add_latest_load(self, files: DataFrame) -> None:
-        records = landed_files.records(files.join(self._latest_load(), "file_id", "left_semi"))
+        records = landed_files.records(in_load(load(in_load(listing))))
         increment = merging.monthly_totals(cleaning.clean(records), from_files=True)
         self.totals.replace(merging.add_totals(self.totals.read(), increment, merging.MONTH_KEYS))

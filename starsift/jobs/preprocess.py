@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from starsift.functions.expressions import named
 from starsift.jobs.reporting import CleaningReport
-from starsift.operators import cleaning
-from starsift.schemas import OPTIONAL_RAW_COLUMNS, RAW_REVIEWS
+from starsift.operators import cleaning, quality
+from starsift.schemas import OPTIONAL_RAW_COLUMNS, RAW_REVIEWS, REQUIRED_RAW_COLUMNS, require_columns
 from starsift.session import run_together
 from starsift.settings import DEFAULT_RULES, CleaningRules
 from starsift.sources import filesystem, landed_files
-from starsift.sources.csv_folders import read_csv, write_csv, write_csv_unless_empty
+from starsift.sources.csv_folders import read_written_csv, write_csv, write_csv_unless_empty
 from starsift.sources.tables import read_table, spread
 from starsift.sources.versioned import write_table
 from starsift.workspace import materialize
@@ -25,8 +25,9 @@ _RECORD_KEY = ("file_id", "record_no")
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """The rows that a cleaning job stored, and its report."""
+    """The rows that a cleaning job loaded, those that it stored, and its report."""
 
+    raw: DataFrame
     processed: DataFrame
     report: CleaningReport
 
@@ -47,7 +48,7 @@ def preprocess_review_files(
 
     The output is replaced as a whole, so a rerun stores each record once.
     """
-    records = materialize(load_review_files(files, report_folder))
+    records = load_review_files(files, report_folder)
     return clean_and_store(records, output_folder, report_folder, rules, leading=_RECORD_KEY)
 
 
@@ -60,17 +61,19 @@ def clean_and_store(
 ) -> CleaningRun:
     """Replace ``output_folder`` with the cleaned reviews as CSV, by bank and newest first.
 
-    The ``leading`` columns are stored in front of the processed ones. The report is measured
-    while the rows are written, and published only once the write has succeeded.
+    The ``leading`` columns are stored in front of the processed ones. The input is read and cleaned
+    once, before the output is touched. The report is published only when the write has succeeded.
     """
-    cleaned = cleaning.clean(raw, rules)
+    require_columns(raw, REQUIRED_RAW_COLUMNS, "The raw review table")
+    checked = materialize(quality.assess(raw, rules, unprofiled=leading).drop("reply_content", "app_id"))
+    cleaned = checked.where(quality.KEPT)
     _, report = run_together(
         raw.sparkSession,
         partial(store_processed, cleaned, output_folder, *leading),
-        partial(CleaningReport.of, raw.drop(*leading), rules),
+        partial(CleaningReport.of, checked, rules),
     )
     report.publish(report_folder)
-    return CleaningRun(cleaning.processed_columns(cleaned, *leading), report)
+    return CleaningRun(raw, cleaning.processed_columns(cleaned, *leading), report)
 
 
 def store_processed(cleaned: DataFrame, output_folder: str, *leading: str) -> None:
@@ -101,4 +104,4 @@ def export_raw_reviews(raw: DataFrame, output_folder: str) -> DataFrame:
     if not write_csv_unless_empty(rows, output_folder):
         log.warning("There are no reviews to export; %s is left as it was", output_folder)
         return rows
-    return read_csv(raw.sparkSession, output_folder, RAW_REVIEWS)
+    return read_written_csv(raw.sparkSession, output_folder, RAW_REVIEWS)

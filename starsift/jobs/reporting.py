@@ -34,6 +34,12 @@ def warn_of_critical_gaps(profile: DataFrame) -> None:
         log.warning("Critical column %s has %d missing cells", column, missing)
 
 
+def warn_of_invalid_ratings(summary: DataFrame) -> None:
+    """Warn if cleaning dropped reviews only for their rating."""
+    if invalid := summary.select("invalid_ratings_removed").first()[0]:
+        log.warning("%d reviews were dropped for an invalid rating", invalid)
+
+
 @dataclass(frozen=True)
 class CleaningReport:
     """What cleaning does to one input. A poor grade is reported and never fails a run.
@@ -41,31 +47,36 @@ class CleaningReport:
     Attributes:
         summary: one row with the funnel, grade, date range and text lengths.
         missing_cells: missing cells per column before cleaning.
+        date_ranges: the days covered once missing values are dropped, and in the end.
         reviews_per_bank: cleaned reviews per bank name.
         rating_distribution: cleaned reviews per rating.
     """
 
     summary: DataFrame
     missing_cells: DataFrame
+    date_ranges: DataFrame
     reviews_per_bank: DataFrame
     rating_distribution: DataFrame
 
     @classmethod
-    def of(cls, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> "CleaningReport":
-        """Measure raw reviews, reading them once for all four tables."""
-        by_length, by_bank, by_rating = quality.tallies(raw, ["text_length", "bank_name", "rating"], rules)
+    def of(cls, checked: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> "CleaningReport":
+        """Measure the rows of :func:`starsift.operators.quality.assess`, reading them once for all tables."""
+        by_length, by_bank, by_rating = quality.tallies(checked, ["text_length", "bank_name", "rating"])
         return cls(
             summary=quality.report(by_length, rules),
             missing_cells=quality.missing_profile(by_rating, rules),
+            date_ranges=quality.date_ranges(by_rating),
             reviews_per_bank=ratings.largest_first(by_bank.where(quality.KEPT), "bank_name", weight="reviews"),
             rating_distribution=ratings.distribution(by_rating.where(quality.KEPT), weight="reviews"),
         )
 
     def publish(self, folder: str) -> None:
-        """Store the four tables under ``folder``, and log the summary and any warnings."""
+        """Store the tables under ``folder``, and log the summary, the date ranges and any warnings."""
         run_together(
             self.summary.sparkSession,
             partial(write_reports, vars(self), folder),
             partial(warn_of_critical_gaps, self.missing_cells),
+            partial(warn_of_invalid_ratings, self.summary),
             partial(show, "Quality report", self.summary),
+            partial(show, "Date range", self.date_ranges),
         )

@@ -94,10 +94,14 @@ def closing_scores(listings: DataFrame) -> DataFrame:
     return latest_per_group(scores, ["bank_code", "fetch_day"], SNAPSHOT_ORDER).drop(*SNAPSHOT_ORDER)
 
 
-def score_drops(closing: DataFrame, min_drop: float = 0.05) -> DataFrame:
-    """From :func:`closing_scores`, the days that closed over ``min_drop`` below the close before."""
+def with_previous_close(closing: DataFrame) -> DataFrame:
+    """Add to :func:`closing_scores` the app's nearest earlier day with a score, and that score."""
     by_day = "OVER (PARTITION BY bank_code ORDER BY fetch_day)"
-    compared = derive(closing, previous_day=f"lag(fetch_day) {by_day}", previous_score=f"lag(score) {by_day}")
+    return derive(closing, previous_day=f"lag(fetch_day) {by_day}", previous_score=f"lag(score) {by_day}")
+
+
+def score_drops(compared: DataFrame, min_drop: float = 0.05) -> DataFrame:
+    """From :func:`with_previous_close`, the days that closed over ``min_drop`` below the close before."""
     return compared.where(f"previous_score - score > {min_drop}D")
 
 

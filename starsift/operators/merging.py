@@ -12,6 +12,7 @@ from starsift.operators.ingest import FETCH_ORDER
 from starsift.operators.joins import look_up
 from starsift.operators.ranking import latest_per_group
 from starsift.schemas import RAW_REVIEWS
+from starsift.workspace import materialize
 
 MONTH_KEYS = ("bank_code", "month")
 
@@ -31,16 +32,19 @@ def latest_fetches(landed: DataFrame) -> DataFrame:
     return latest_per_group(identified, ["review_id"], FETCH_ORDER).drop(*FETCH_ORDER)
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Merge ``source``, which has one row per non-null key, into ``target``, which may repeat keys.
+def with_action(source: DataFrame, stored_keys: DataFrame, key: str) -> DataFrame:
+    """Add whether each source row is ``updated`` or ``inserted`` in a table with ``stored_keys``, which may repeat."""
+    known = derive(stored_keys.distinct(), action="'updated'")
+    return derive(source.join(known, key, "left"), action="coalesce(action, 'inserted')")
 
-    A source row replaces all target rows of its key. ``action`` says whether a row was ``kept``,
-    ``updated`` or ``inserted``. Both inputs are read more than once, so pass stored tables.
-    """
-    kept = look_up(target, source.select(key), key, "left_anti")
-    known = derive(target.select(key).distinct(), action="'updated'")
-    merged = derive(source.join(known, key, "left"), action="coalesce(action, 'inserted')")
-    return derive(kept, action="'kept'").unionByName(merged)
+
+def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Each distinct row whose copies differ in number, with that ``delta`` and the ``action`` on its non-null key."""
+    sides = derive(old, is_new="false").unionByName(derive(new, is_new="true"))
+    copies = materialize(sides.groupBy(old.columns).agg(*named(before="count_if(NOT is_new)", after="count_if(is_new)")))
+    action = "CASE WHEN sum(before) = 0 THEN 'inserted' WHEN sum(after) = 0 THEN 'deleted' ELSE 'updated' END"
+    changed = look_up(copies.where("before != after"), copies.groupBy(key).agg(*named(action=action)), key, "inner")
+    return changed.selectExpr("action", "after - before AS delta", *old.columns)
 
 
 def add_totals(stored: DataFrame, increment: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -36,19 +36,29 @@ _FUNNEL = dict(
 )
 
 
+def assess(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, unprofiled: Sequence[str] = ()) -> DataFrame:
+    """All rows with their cleaned values, the ``reason`` to drop them if any, and which raw cells were missing."""
+    flags = {
+        _MISSING_PREFIX + field.name: is_missing(identifier(field.name), field.dataType, rules.missing_markers)
+        for field in raw.schema
+        if field.name not in unprofiled
+    }
+    return cleaning.standardise(cleaning.with_reason(derive(raw, **flags), rules), rules)
+
+
 def tally(raw: DataFrame, by: Sequence[str] = (), rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Count raw reviews by the ``reason`` that cleaning drops them for and by the cleaned columns ``by``.
 
     Each group has its ``reviews``, its ``undated`` reviews, its first and last day, and a
     ``missing_<column>`` count per input column. Spark skips the counters that a report leaves unused.
     """
-    checked, counters = _checked_rows(raw, rules)
-    return checked.groupBy("reason", *by).agg(*counters)
+    checked = assess(raw, rules)
+    return checked.groupBy("reason", *by).agg(*_counters(checked))
 
 
-def tallies(raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES) -> list[DataFrame]:
-    """A :func:`tally` by each of a few ``columns`` with few values, all computed now in one pass."""
-    checked, counters = _checked_rows(raw, rules)
+def tallies(checked: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+    """From :func:`assess`, a :func:`tally` by each of a few ``columns`` with few values, computed now in one pass."""
+    counters = _counters(checked)
     tallied_by = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in columns)
     grouped = checked.groupingSets([["reason", name] for name in columns], "reason", *columns)
     # Reports on a single partition need no further shuffle.
@@ -127,17 +137,11 @@ def date_ranges(counts: DataFrame) -> DataFrame:
     return counts.selectExpr(stages).selectExpr("inline(stages)")
 
 
-def _checked_rows(raw: DataFrame, rules: CleaningRules) -> tuple[DataFrame, list[Column]]:
-    """All rows with their cleaned values and ``reason``, and the counters of a tally over them."""
-    flags = {
-        _MISSING_PREFIX + field.name: is_missing(identifier(field.name), field.dataType, rules.missing_markers)
-        for field in raw.schema
-    }
-    counters = named(
+def _counters(checked: DataFrame) -> list[Column]:
+    return named(
         reviews="count(*)",
         undated="count_if(review_date IS NULL)",
         first_date="min(review_date)",
         last_date="max(review_date)",
-        **{flag: f"count_if({identifier(flag)})" for flag in flags},
+        **{flag: f"count_if({identifier(flag)})" for flag in checked.columns if flag.startswith(_MISSING_PREFIX)},
     )
-    return cleaning.standardise(cleaning.with_reason(derive(raw, **flags), rules), rules), counters

@@ -7,22 +7,28 @@ from starsift.functions.ratings import IS_COMPLAINT, IS_PRAISE, STARS
 from starsift.functions.text import adjacent_pairs, words
 from starsift.operators.frequent import frequent_values
 from starsift.operators.ranking import earliest_per_group, top_per_group
+from starsift.workspace import materialize
 
 
 def keywords(cleaned: DataFrame, count: int = 20, min_length: int = 3) -> DataFrame:
     """Each bank's words with the highest TF-IDF: used often there, and in few reviews overall."""
     reviews = cleaned.where("bank_code IS NOT NULL")
-    # In a sorted array a word's first use is the one that differs from its neighbour, so one
-    # explode counts both uses and reviews.
-    uses = (
+    # In a sorted array a word's first use is the one that differs from its neighbour, so one explode
+    # counts uses, the reviews with each word, and all reviews. Being outer, it adds no filter that tokenises again.
+    counters = named(
+        occurrences="count(*)",
+        reviews="count_if(word IS DISTINCT FROM get(words, place - 1))",
+        opened_reviews="count_if(coalesce(place, 0) = 0)",
+    )
+    uses = materialize(
         reviews.selectExpr("bank_code", f"sort_array({words('review_text', min_length)}) AS words")
-        .selectExpr("*", "posexplode(words) AS (place, word)")
+        .selectExpr("*", "posexplode_outer(words) AS (place, word)")
         .groupBy("bank_code", "word")
-        .agg(*named(occurrences="count(*)", reviews="count_if(word IS DISTINCT FROM get(words, place - 1))"))
+        .agg(*counters)
     )
     scored = (
-        derive(uses, rows_with_word="sum(reviews) OVER (PARTITION BY word)")
-        .withColumn("all_reviews", reviews.selectExpr("count(*)").scalar())
+        derive(uses.where("word IS NOT NULL"), rows_with_word="sum(reviews) OVER (PARTITION BY word)")
+        .withColumn("all_reviews", uses.selectExpr("sum(opened_reviews)").scalar())
         .selectExpr("*", "occurrences * ln(all_reviews / rows_with_word) AS score")
     )
     return top_per_group(scored, ["bank_code"], ["round(score, 6) DESC", "word"], count).selectExpr(

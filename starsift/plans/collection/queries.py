@@ -33,6 +33,12 @@ def explore_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.explore_reviews(*feeds, inputs.registry(spark, data_dir), new_folder(spark, "exploration")).charts
 
 
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect and clean in one run, and return its record: each bank's yield, every warning and the days covered."""
+    feeds = inputs.review_lines(spark, data_dir), inputs.app_lines(spark, data_dir)
+    return explore.explore_reviews(*feeds, inputs.registry(spark, data_dir), new_folder(spark, "logged_run")).log
+
+
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews collected per registered bank, zeros included, against the target of 400."""
     landed = ingest.select_market(inputs.landed_reviews(spark, data_dir))

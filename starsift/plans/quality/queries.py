@@ -10,7 +10,7 @@ from starsift.workspace import materialize, new_folder
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows lost at each cleaning step, grade, date range and text lengths; stores the side tables."""
-    report = CleaningReport.of(inputs.raw_reviews(spark, data_dir))
+    report = CleaningReport.of(quality.assess(inputs.raw_reviews(spark, data_dir)))
     report.publish(new_folder(spark, "quality_report"))
     return report.summary
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.models import author_effects, bootstrap, change_points
-from starsift.operators import authors, cleaning, ratings, trends
+from starsift.operators import authors, cleaning, ratings, replies, trends
 from starsift.plans import inputs
 
 
@@ -37,6 +37,11 @@ def reply_rate_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.reply_rates(inputs.cleaned_reviews(spark, data_dir))
 
 
+def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each bank's reviews answered within a wait, allowing for those still unanswered."""
+    return replies.answer_curves(replies.waits(inputs.review_lines(spark, data_dir), inputs.registry(spark, data_dir)))
+
+
 def version_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app version's rating against the version before, to find bad releases."""
     return ratings.by_version(inputs.cleaned_reviews(spark, data_dir))

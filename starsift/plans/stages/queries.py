@@ -10,7 +10,7 @@ from starsift.operators import cleaning, ingest, listings, quality, ratings
 from starsift.plans import inputs
 from starsift.schemas import APP_INFO, PROCESSED_REVIEWS, RAW_REVIEWS
 from starsift.sources import payloads
-from starsift.sources.csv_folders import read_csv
+from starsift.sources.csv_folders import read_written_csv
 from starsift.workspace import new_folder
 
 
@@ -82,7 +82,7 @@ def write_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV that a collection run stores, as the cleaning job reads it."""
     folder = new_folder(spark, "raw_reviews")
     collected = collect.ingest_reviews(inputs.review_lines(spark, data_dir), inputs.registry(spark, data_dir), folder)
-    stored = collected.selectExpr(*RAW_REVIEWS.names) if collected.isEmpty() else read_csv(spark, folder, RAW_REVIEWS)
+    stored = collected.select(RAW_REVIEWS.names) if collected.isEmpty() else read_written_csv(spark, folder, RAW_REVIEWS)
     return cleaning.null_missing_cells(stored)
 
 
@@ -90,7 +90,7 @@ def write_app_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app information CSV that a collection run stores, read back."""
     folder = new_folder(spark, "app_info")
     apps = collect.ingest_app_info(inputs.app_lines(spark, data_dir), inputs.registry(spark, data_dir), folder)
-    return cleaning.null_missing_cells(apps if apps.isEmpty() else read_csv(spark, folder, APP_INFO))
+    return cleaning.null_missing_cells(apps if apps.isEmpty() else read_written_csv(spark, folder, APP_INFO))
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def write_processed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed CSV that a cleaning run stores, read back."""
     folder = new_folder(spark, "processed_reviews")
     preprocess.store_processed(inputs.cleaned_texts(spark, data_dir), folder)
-    return read_csv(spark, folder, PROCESSED_REVIEWS)
+    return read_written_csv(spark, folder, PROCESSED_REVIEWS)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

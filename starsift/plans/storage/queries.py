@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import merge, preprocess
+from starsift.jobs.review_tables import ReviewTables
 from starsift.operators import merging
 from starsift.plans import inputs
 from starsift.sources import landed_files
@@ -42,6 +43,21 @@ def upsert_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.upsert_raw_reviews(saved, lines, inputs.registry(spark, data_dir), new_folder(spark, "raw_table"))
 
 
+def refresh_processed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the processed table up to date with the fetched reviews, cleaning only those, and list the changes."""
+    saved, lines = inputs.raw_reviews(spark, data_dir), inputs.review_lines(spark, data_dir)
+    return merge.refresh_processed_reviews(saved, lines, inputs.registry(spark, data_dir), new_folder(spark, "refresh"))
+
+
+def load_review_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the cleaned reviews into bank and review tables with verified keys, setting aside rows that break them."""
+    tables = ReviewTables(spark, new_folder(spark, "review_tables"))
+    tables.load(inputs.cleaned_texts(spark, data_dir), inputs.registry(spark, data_dir))
+    return tables.read().select(
+        "status", "review_id", "bank_code", "bank_name", "package_id", "review_text", "rating", "review_date", "thumbs_up"
+    )
+
+
 def upsert_app_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the saved app information without losing apps whose fetches failed."""
     saved, lines = inputs.table(spark, data_dir, "app_info"), inputs.app_lines(spark, data_dir)
@@ -52,9 +68,8 @@ def merge_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per bank: the saved reviews, then the earlier half of the files, then the rest."""
     summary = merge.MonthlySummary(spark, new_folder(spark, "monthly_summary"))
     summary.start_from(inputs.raw_reviews(spark, data_dir))
-    landings = inputs.table(spark, data_dir, "review_files")
-    [midway] = landings.selectExpr("string(min(landed_at) + (max(landed_at) - min(landed_at)) / 2)").first()
-    files = inputs.review_files(spark, data_dir)
+    files = inputs.table(spark, data_dir, "review_files")
+    [midway] = files.selectExpr("string(min(landed_at) + (max(landed_at) - min(landed_at)) / 2)").first()
     summary.merge(files.where(files.landed_at <= midway))
-    summary.merge(files)
+    summary.merge(files.where((files.landed_at > midway) | files.landed_at.isNull()))
     return summary.read()

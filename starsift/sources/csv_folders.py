@@ -4,12 +4,24 @@ Inner quotes are doubled, a backslash is an ordinary character, padding is conte
 cell may span lines. Spark's defaults differ on every one of these.
 """
 
+import csv
+import io
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice, zip_longest
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
 from starsift.functions.expressions import identifier
 from starsift.functions.numbers import parse_count, parse_number
+from starsift.schemas import InputError
+from starsift.session import ONE_TASK_PER_FILE, session_settings
 from starsift.sources import filesystem
+from starsift.workspace import store
 
 _DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
@@ -19,6 +31,11 @@ _READING = dict(_DIALECT, multiLine=True, enforceSchema=False, charToEscapeQuote
 # Data files, and the markers and checksums that output committers leave beside them.
 _SPARK_OUTPUT = "{part-*.csv,_*,.*.crc,.spark-staging-*}"
 
+_RECORDS_PER_BATCH = 5000
+
+# A quote that has not closed after this many characters is reported before it fills the task's memory.
+_LONGEST_CELL = 1 << 26
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write in place of an earlier run's CSV files. Without rows there is one file with just the header.
@@ -43,24 +60,32 @@ def write_csv_unless_empty(rows: DataFrame, folder: str) -> bool:
     return True
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read those columns of ``schema`` that the header names, bound by name and not by position.
+def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read those columns of ``schema`` that :func:`write_csv` stored in a folder."""
+    # Left to detect the record ending itself, the reader also rewrites CRLF inside quoted cells.
+    return _typed(spark.read.options(**_READING).csv(folder, lineSep="\n"), schema)
 
-    All files must share one header, and the read fails if they do not. Files of mixed origin go
-    through :mod:`starsift.sources.landed_files`.
-    """
 
-    def column(cell: str, kind: DataType) -> str:
-        if isinstance(kind, DoubleType):
-            return f"if({cell} IN ('Infinity', '-Infinity'), double({cell}), {typed_cell(cell, kind)}) AS {cell}"
-        return f"{typed_cell(cell, kind)} AS {cell}"
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read those columns of ``schema`` that the header names from CSV files of any origin, losing no record.
 
-    # Left to detect the record ending itself, the reader also rewrites CRLF inside quoted cells.
-    reader = spark.read.options(**_READING)
-    cells = reader.csv(path, lineSep="\n")
-    if any("\r" in name for name in cells.columns):
-        cells = reader.csv(path, lineSep="\r\n")
-    return cells.selectExpr(*(column(identifier(f.name), f.dataType) for f in schema if f.name in cells.columns))
+    Records may end in LF or CRLF within one file, and a short one has null cells. The files are parsed
+    now, and :class:`InputError` names one that has a broken quote, a record with surplus cells or another
+    header than the rest. Files whose headers differ go through :mod:`starsift.sources.landed_files`.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_path AS file", "make_valid_utf8(value) AS line")
+    opening = lines.where(r"line RLIKE r'[^\r]'").first()
+    if opening is None:
+        raise InputError(f"{path} is unreadable: it has no header")
+    header = next(filter(None, csv.reader(_with_endings([opening.line]))))
+    names = [name for name in schema.names if name in header]
+    layout = ", ".join(f"{identifier(name)} string" for name in [*names, "_problem"])
+    # Only the start of a file tells whether a line lies inside quotes.
+    with session_settings(spark, ONE_TASK_PER_FILE):
+        cells = store(lines.mapInArrow(partial(_parse_files, header=header, names=names), layout), "csv-records")
+    if damage := cells.where("_problem IS NOT NULL").select("_problem").first():
+        raise InputError(damage[0])
+    return _typed(cells, schema)
 
 
 def typed_cell(cell: str, kind: DataType) -> str:
@@ -71,3 +96,47 @@ def typed_cell(cell: str, kind: DataType) -> str:
         return parse_number(cell)
     value = parse_count(cell) if isinstance(kind, IntegralType) else cell
     return f"try_cast({value} AS {kind.simpleString()})"
+
+
+def _typed(cells: DataFrame, schema: StructType) -> DataFrame:
+    def column(cell: str, kind: DataType) -> str:
+        if isinstance(kind, DoubleType):
+            return f"if({cell} IN ('Infinity', '-Infinity'), double({cell}), {typed_cell(cell, kind)}) AS {cell}"
+        return f"{typed_cell(cell, kind)} AS {cell}"
+
+    return cells.selectExpr(*(column(identifier(f.name), f.dataType) for f in schema if f.name in cells.columns))
+
+
+def _parse_files(batches: Iterator[pa.RecordBatch], header: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The cells under ``names``, and for a damaged file one row that states its ``_problem``."""
+    csv.field_size_limit(_LONGEST_CELL)
+    layout = pa.schema(dict.fromkeys([*names, "_problem"], pa.string()))
+    rows = (row for batch in batches for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch)))
+    for file, lines in groupby(rows, itemgetter(0)):
+        records = _checked_records((line for _, line in lines), header)
+        try:
+            while chunk := list(islice(records, _RECORDS_PER_BATCH)):
+                cells = {column[0]: pa.array(column[1:], pa.string()) for column in zip_longest(header, *chunk)}
+                filled = [pc.if_else(pc.equal(cells[name], ""), None, cells[name]) for name in names]
+                yield pa.record_batch([*filled, pa.nulls(len(chunk), pa.string())], layout)
+        except InputError as problem:
+            yield pa.RecordBatch.from_pylist([{"_problem": f"{file} is unreadable: {problem}"}], layout)
+
+
+def _checked_records(lines: Iterable[str], header: list[str]) -> Iterator[list[str]]:
+    records, number = filter(None, csv.reader(_with_endings(lines), strict=True)), 0
+    try:
+        if next(records, header) != header:
+            raise InputError("its header does not conform to that of the other files")
+        for number, record in enumerate(records, 1):
+            if len(record) > len(header):
+                raise InputError(f"record {number} has {len(record)} cells and the header {len(header)}")
+            yield record
+    except csv.Error as error:
+        raise InputError(f"a quote in record {number + 1} is not closed properly ({error})") from None
+
+
+def _with_endings(lines: Iterable[str]) -> Iterator[str]:
+    """Lines with their line feed back, cut after a lone carriage return as well."""
+    for line in lines:
+        yield from io.StringIO(f"{line}\n", newline="") if "\r" in line else [f"{line}\n"]

@@ -12,17 +12,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     """How many files and folders directly in ``folder`` match a glob."""
-    return len(_glob(spark, f"{_escape(folder)}/{pattern}"))
+    return len(_glob(spark, f"{escape_glob(folder)}/{pattern}"))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file."""
-    return any(found.isFile() for found in _glob(spark, _escape(path)))
+    return any(found.isFile() for found in _glob(spark, escape_glob(path)))
 
 
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the direct subfolders that contain ``file_name``."""
-    files = _glob(spark, f"{_escape(folder)}/*/{file_name}")
+    files = _glob(spark, f"{escape_glob(folder)}/*/{file_name}")
     return sorted(file.getPath().getParent().getName() for file in files)
 
 
@@ -37,7 +37,8 @@ def require_apart(spark: SparkSession, input_path: str, output_folder: str) -> N
         raise FileExistsError(f"The output folder {output_folder} holds the input")
 
 
-def _escape(path: str) -> str:
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 

@@ -20,16 +20,17 @@ _WHOLE_FILE = rf"\A{_CELL}(?:[,\r\n]{_CELL})*+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def load_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in a folder, in the ``review_files`` layout; the id is a hash of its path."""
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .selectExpr(
-            "xxhash64(path) AS file_id",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
-            "make_valid_utf8(string(content)) AS csv_text",
-        )
+def load_folder(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per file in a folder, or per named file, in the ``review_files`` layout and with its ``path``.
+
+    The id covers path, modification time and length, so a file that is sent again under its name is a
+    new one. No file is opened unless ``csv_text`` is used.
+    """
+    return spark.read.load(list(paths), "binaryFile").selectExpr(
+        "xxhash64(path, modificationTime, length) AS file_id",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
+        "make_valid_utf8(string(content)) AS csv_text",
+        "path",
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from starsift.schemas import require_columns
 from starsift.sources import csv_folders, filesystem
+from starsift.sources.versioned import VersionedTable
 
 _JSON_SUFFIXES = (".json", ".jsonl")
 
@@ -16,16 +17,19 @@ def read_table(
 ) -> DataFrame:
     """Read a file or folder, failing clearly if it is absent or lacks a column of ``schema``.
 
-    The name tells the format: ``.parquet``, ``.json`` or ``.jsonl``, and otherwise CSV with a
-    header. JSON Lines have no header to check, so there an absent key is a null cell. A broken
-    line reads as a failed fetch in a payload feed, and is an error in any other table.
+    A table that a job keeps in versions is recognised by its content. Otherwise the name tells the format:
+    ``.parquet``, ``.json`` or ``.jsonl``, or else CSV with a header. JSON Lines have no header to check,
+    so there an absent key is a null cell. A broken line reads as a failed fetch in a payload feed, and
+    is an error in any other table.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No input at {path}")
     name = path.rstrip("/")
-    if name.endswith(_JSON_SUFFIXES):
+    if (versioned := VersionedTable(spark, path)).exists():
+        table = versioned.read()
+    elif name.endswith(_JSON_SUFFIXES):
         return spark.read.json(path, schema=schema, mode="PERMISSIVE" if "payload" in schema.names else "FAILFAST")
-    if name.endswith(".parquet"):
+    elif name.endswith(".parquet"):
         table = spark.read.parquet(path)
     else:
         table = csv_folders.read_csv(spark, path, schema)

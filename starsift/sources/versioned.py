@@ -10,16 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.functions.expressions import derive
+from starsift.operators.joins import look_up
 from starsift.operators.ranking import latest_per_group
 from starsift.sources import filesystem
 
-_FOLDER_NAME = re.compile(r"(\d+)-(whole|added|changed)-[0-9a-f]+")
+# A row of a keyed table in which this optional column is true removes its key.
+DELETED = "_deleted"
+
+_FOLDER_NAME = re.compile(r"(\d+)-(whole|added|changed)-[0-9a-f]+(?:-since-(\d+))?(?:-by-([\w.]+))?")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Step(NamedTuple):
+    """One version's folder, which stands for all versions from ``since`` on."""
+
     version: int
+    since: int
     kind: str
+    keys: tuple[str, ...]
     path: str
 
 
@@ -30,19 +38,25 @@ class VersionedTable:
     leaves the old or the new table whole. Nothing is overwritten or deleted: a merge can read the
     table while it writes the next version, and readers of an older one are not disturbed.
 
-    With ``keys``, an added row supersedes the stored row of the same key. Such an upsert writes
-    only the changed rows, and every ``compact_every``-th one folds them into a whole version.
+    Added rows form a layer. With ``keys``, which the folder remembers, a layer has one row per non-null
+    key and hides all earlier rows of that key. Once there are ``compact_every`` layers of one size the
+    next write folds them into one, so their number and the rewrites of a row grow only logarithmically.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), compact_every: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), compact_every: int = 8):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.keys = list(keys)
         self.compact_every = compact_every
+        self._given_keys = tuple(keys)
         # The one writer knows what the table holds, and need not list and open it for every batch.
         self._schema: StructType | None = None
         self._known_steps: list[_Step] = []
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns by which layers hide earlier rows; none if they are simply appended."""
+        return list(self._given_keys or next((step.keys for step in reversed(self._steps())), ()))
+
     def version(self) -> int:
         """The number of the latest version; -1 before the first."""
         return max((step.version for step in self._steps()), default=-1)
@@ -51,32 +65,37 @@ class VersionedTable:
         """Whether any version has been stored."""
         return self.version() >= 0
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or just those that agree with a row of ``matching`` in its key columns."""
+
+        def scan(*steps: _Step) -> DataFrame:
+            rows = self._scan(steps)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+
         steps = self._live_steps()
         if not steps:
             raise FileNotFoundError(f"No table at {self.folder}")
-        if not self.keys and steps[-1].kind == "changed":
-            raise ValueError(f"{self.folder} is kept by upserts; open it with its keys")
-        if self.keys and len(steps) > 1:
-            return self._newest_rows([self._scan([step]) for step in steps])
-        return self._scan(steps)
+        layers = [step for step in steps if step.kind == "changed"]
+        rows = self._newest_rows([scan(layer) for layer in layers]) if layers else scan(*steps)
+        if layers and layers != steps:
+            rows = self._unhidden(scan(steps[0]), scan(*layers)).unionByName(rows)
+        return rows.where(f"NOT {DELETED}").drop(DELETED) if DELETED in rows.columns else rows
 
-    def read_step(self, version: int) -> DataFrame:
-        """Just the rows that one version wrote."""
-        return self._scan([step for step in self._steps() if step.version == version])
+    def stored_keys(self) -> DataFrame:
+        """Every key that the table has held, some more than once; no other column is read."""
+        return self._scan(self._live_steps()).select(*self.keys)
 
     def replace(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the table's next version, in place of all earlier rows."""
-        self._write(rows, "whole")
+        """Store ``rows`` as the table's next version, in place of all earlier rows. Keys may repeat or be null."""
+        self._write(rows, "whole", since=0)
 
     def add(self, rows: DataFrame) -> None:
         """Store the next version by appending ``rows``, or upserting them if the table has keys."""
-        steps = self._live_steps() if self.keys else []
-        if len(steps) >= self.compact_every:
-            self.replace(self._newest_rows([*(self._scan([step]) for step in steps), rows]))
-        else:
-            self._write(rows, "changed" if self.keys else "added")
+        due = self._due_for_folding()
+        if due:
+            layers = [*(self._scan([step]) for step in due), rows]
+            rows = (self._newest_rows(layers) if self.keys else reduce(DataFrame.unionByName, layers)).hint("rebalance")
+        self._write(rows, "changed" if self.keys else "added", since=due[0].since if due else self.version() + 1)
 
     def superseded_folders(self) -> list[str]:
         """Versions that the current rows no longer need, for a retention policy to expire."""
@@ -87,28 +106,51 @@ class VersionedTable:
         if self._known_steps:
             return self._known_steps
         names = filesystem.subfolders_holding(self.spark, self.folder, "_SUCCESS")
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return sorted(_Step(int(m[1]), m[2], f"{self.folder}/{m[0]}") for m in matches)
+        return sorted(self._step(name) for name in names if _FOLDER_NAME.fullmatch(name))
+
+    def _step(self, name: str) -> _Step:
+        version, kind, since, keys = _FOLDER_NAME.fullmatch(name).groups()
+        since = 0 if kind == "whole" else int(since or version)
+        return _Step(int(version), since, kind, tuple(keys.split(".")) if keys else (), f"{self.folder}/{name}")
 
     def _live_steps(self) -> list[_Step]:
-        steps = self._steps()
-        start = max((step.version for step in steps if step.kind == "whole"), default=0)
-        return [step for step in steps if step.version >= start]
+        live = []
+        for step in reversed(self._steps()):
+            if not live or step.version < live[-1].since:
+                live.append(step)
+        return live[::-1]
+
+    def _due_for_folding(self) -> list[_Step]:
+        """The newest layers that the next one completes a set with, like digits that carry in counting."""
+        layers, due, span = [step for step in self._live_steps() if step.kind != "whole"], [], 1
+        while sum(step.version - step.since + 1 == span for step in layers[-self.compact_every :]) == self.compact_every:
+            layers, due = layers[: -self.compact_every], layers[-self.compact_every :] + due
+            span *= self.compact_every + 1
+        return due
 
     def _scan(self, steps: Sequence[_Step]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(step.path for step in steps))
 
     def _newest_rows(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
+        if len(oldest_first) == 1:
+            return oldest_first[0]
         layers = (derive(rows, _layer=str(layer)) for layer, rows in enumerate(oldest_first))
         return latest_per_group(reduce(DataFrame.unionByName, layers), self.keys, ["_layer"]).drop("_layer")
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        earlier, self._known_steps = self._steps(), []
+    def _unhidden(self, base: DataFrame, layers: DataFrame) -> DataFrame:
+        keys = self.keys
+        hidden = layers.select(*keys)
+        kept = look_up(base, hidden, keys[0], "left_anti") if len(keys) == 1 else base.join(hidden, keys, "left_anti")
+        return kept.select(*base.columns)
+
+    def _write(self, rows: DataFrame, kind: str, since: int) -> None:
+        keys, earlier, self._known_steps = self.keys, self._steps(), []
         version = earlier[-1].version + 1 if earlier else 0
-        path = f"{self.folder}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.option(_MARK_SUCCESS, "true").parquet(path)
-        self._schema, self._known_steps = rows.schema, [*earlier, _Step(version, kind, path)]
+        name = f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}-since-{since}"
+        step = self._step(f"{name}-by-{'.'.join(keys)}" if keys else name)
+        rows.write.option(_MARK_SUCCESS, "true").parquet(step.path)
+        self._schema, self._known_steps = rows.schema, [*earlier, step]
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

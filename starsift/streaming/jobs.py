@@ -1,9 +1,11 @@
 """The live tables. Each takes a feed, the registry and a folder for its tables and checkpoint.
 
 No line is dropped for being late, so there are no watermarks, and every result is the same for
-any arrival order, batching or restart.
+any arrival order, batching or restart. Where a table grows with the feed, a batch writes only its changes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from starsift.settings import HOME_MARKET, REVIEWS_PER_BANK, Market
 from starsift.sources import payloads
 from starsift.sources.versioned import VersionedTable
 from starsift.streaming.live_table import STATE_PER_DAY, STATE_PER_REVIEW, LiveTable
+from starsift.workspace import cached
 
 _REASONS = ("unreadable", "missing", "empty", "invalid")
 
@@ -86,12 +89,11 @@ def current_reviews(lines: DataFrame, registry: DataFrame, folder: str, market:
 def daily_ratings(lines: DataFrame, registry: DataFrame, folder: str, market: Market = HOME_MARKET) -> LiveTable:
     """Keep reviews, complaints and mean rating per bank and day written, counting a refetched review once."""
     day = ("bank_code", "review_date")
-    daily = _table(lines, folder)
+    daily = _table(lines, folder, day)
 
     def add(batch: DataFrame) -> None:
         sums = named(reviews="count(*)", complaints=f"count_if({IS_COMPLAINT})", rating_sum="sum(rating)")
-        totals = _accumulate(daily, batch.groupBy(*day).agg(*sums), day)
-        daily.replace(derive(totals, mean_rating="rating_sum / reviews"))
+        _accumulate(daily, batch.groupBy(*day).agg(*sums), mean_rating="rating_sum / reviews")
 
     def without_sum(stored: DataFrame) -> DataFrame:
         return stored.drop("rating_sum")
@@ -114,7 +116,7 @@ def complaint_alerts(
     Only reviews fetched within ``fresh_hours`` of being written count, so a backfill raises none.
     """
     slot = ("bank_code", "window_start")
-    windows = _table(lines, folder)
+    windows = _table(lines, folder, slot)
 
     def add(batch: DataFrame) -> None:
         counts = (
@@ -122,8 +124,7 @@ def complaint_alerts(
             .groupBy(*slot)
             .agg(*named(reviews="count(*)", complaints=f"count_if({IS_COMPLAINT})"))
         )
-        alert = f"complaints >= {min_complaints:d} AND 2 * complaints > reviews"
-        windows.replace(derive(_accumulate(windows, counts, slot), alert=alert))
+        _accumulate(windows, counts, alert=f"complaints >= {min_complaints:d} AND 2 * complaints > reviews")
 
     def with_complaints(stored: DataFrame) -> DataFrame:
         return stored.where("complaints > 0")
@@ -140,16 +141,24 @@ def score_drops(
 ) -> LiveTable:
     """From the listing feed, keep the days on which an app's store score fell.
 
-    The state is one closing score per app and day. The drops are derived from it afresh, because
-    a late line can also withdraw one.
+    Every closing score is stored beside the one before it, because a late line can add or withdraw a
+    drop. A batch compares the days of the apps that it touches, and writes those that it changes.
     """
-    drops = _table(lines, folder)
-
-    def refresh(closing: DataFrame) -> None:
-        drops.replace(listings.score_drops(closing, min_drop))
+    day = ("bank_code", "fetch_day")
+    days = _table(lines, folder, day)
+
+    def update(batch: DataFrame) -> None:
+        if not days.exists():
+            days.add(listings.with_previous_close(batch))
+            return
+        with cached(batch):
+            stored = days.read(matching=batch.select("bank_code"))
+            closing = stored.join(batch, list(day), "left_anti").select(*batch.columns).union(batch)
+            days.add(listings.with_previous_close(closing).subtract(stored))
 
     closing = listings.closing_scores(listings.snapshots(ingest.select_market(lines, market), registry))
-    return LiveTable(closing, "complete", {drops: refresh}, _checkpoint(folder), STATE_PER_DAY)
+    drops = partial(listings.score_drops, min_drop=min_drop)
+    return LiveTable(closing, "update", {days: update}, _checkpoint(folder), view=drops)
 
 
 def _table(lines: DataFrame, folder: str, keys: tuple[str, ...] = ()) -> VersionedTable:
@@ -178,17 +187,18 @@ def _checked_lines(lines: DataFrame, registry: DataFrame, market: Market) -> Dat
 def _first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
     """Each combination of ``columns`` once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy to the task that owns its state. An aggregation merges
-    copies before the shuffle, and a combination is new while its first and last batch are the same.
+    ``dropDuplicates`` alone would send every copy to the task that owns its state, so an aggregation merges
+    copies before the shuffle. The two cannot share a stage, which keying the second by a struct prevents.
     """
-    return (
-        derive(rows, batch_time="current_timestamp()")
-        .groupBy(*columns)
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
-def _accumulate(table: VersionedTable, increment: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return merging.add_totals(table.read(), increment, keys) if table.exists() else increment
+    merged = rows.groupBy(*columns).count().select(F.struct(*columns).alias("sighting"))
+    return merged.dropDuplicates().select("sighting.*")
+
+
+def _accumulate(table: VersionedTable, increment: DataFrame, **derived: str) -> None:
+    """Add a batch's sums to the stored ones of the same keys, and upsert those rows with ``derived`` columns."""
+    if not table.exists():
+        table.add(derive(increment, **derived))
+        return
+    with cached(increment):
+        stored = table.read(matching=increment.select(*table.keys))
+        table.add(derive(merging.add_totals(stored, increment, tuple(table.keys)), **derived))

@@ -22,8 +22,8 @@ STATE_PER_REVIEW = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Settings for a stream whose state is a row per day, or per app and day. Every state partition
-# costs a file in every batch, and rows are aggregated before they reach one.
+# Settings for a stream whose state is one row per day. Every state partition costs a file in every
+# batch, and rows are aggregated before they reach one.
 STATE_PER_DAY = {_PARTITIONS: "4"}
 
 

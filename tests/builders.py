@@ -82,6 +82,11 @@ def write_data_folder(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def last_written(folder) -> list[dict]:
+    """The rows in the newest version's own folder of a table."""
+    return pq.read_table(max(Path(folder).iterdir())).to_pylist()
+
+
 def stored_csv(folder) -> list[dict]:
     """The records of a written CSV folder in file order, as Python's own reader sees them."""
     records = []

@@ -4,6 +4,7 @@ import shutil
 import pytest
 
 from starsift.cli import main
+from starsift.operators import cleaning
 from starsift.plans import catalog, inputs
 from starsift.sources.versioned import VersionedTable
 from tests.builders import REGISTRY, csv_text, line, review, stored_csv
@@ -51,6 +52,17 @@ def test_table_commands_store_rows(spark, awkward_dir, tmp_path, command, tables
     assert not VersionedTable(spark, str(tmp_path / stored)).read().isEmpty()
 
 
+@pytest.mark.parametrize("command", ["backfill", "upsert-reviews"])
+def test_a_stored_table_feeds_the_cleaning_job(spark, awkward_dir, tmp_path, command):
+    tables = {"review-lines": "review_payloads", "registry": "bank_registry"}
+    tables |= {"raw": "raw_reviews"} if command == "upsert-reviews" else {}
+    options = [f"--{option}={inputs.path(awkward_dir, name)}" for option, name in tables.items()]
+    assert main([command, *options, f"--output={tmp_path}/stored"]) == 0
+    assert main(["preprocess", f"--raw={tmp_path}/stored", f"--output={tmp_path}/out", f"--report={tmp_path}/report"]) == 0
+    kept = cleaning.clean(VersionedTable(spark, f"{tmp_path}/stored").read()).count()
+    assert len(stored_csv(tmp_path / "out")) == kept > 0
+
+
 def test_a_stream_catches_up_with_its_feed_and_ends(spark, awkward_dir, tmp_path):
     (tmp_path / "feed").mkdir()
     shutil.copy(inputs.path(awkward_dir, "app_payloads"), tmp_path / "feed")

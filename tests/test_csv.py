@@ -2,13 +2,14 @@
 
 import csv
 import io
+import random
 from collections import Counter
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from starsift.jobs.preprocess import export_raw_reviews
+from starsift.jobs.preprocess import export_raw_reviews, preprocess_reviews
 from starsift.plans import inputs
 from starsift.schemas import RAW_REVIEWS, REQUIRED_RAW_COLUMNS, InputError
 from starsift.settings import MISSING_MARKERS
@@ -27,6 +28,13 @@ def reviews_holding(texts):
     return [review(review_id=text, review_text=text, source=text) for text in texts]
 
 
+def with_endings(rows, endings):
+    """A file's bytes, with its own ending after the header and after each record."""
+    header = csv_text([], ending="")
+    records = [header, *(csv_text([row], ending="").removeprefix(header) for row in rows)]
+    return "".join(record + ending for record, ending in zip(records, endings, strict=True)).encode()
+
+
 @settings(max_examples=5)
 @given(cell_texts)
 @example(HARD_TEXTS)
@@ -90,6 +98,43 @@ def test_a_csv_file_binds_by_name_and_keeps_line_breaks(spark, tmp_path, ending)
     assert read.first().asDict() == row | dict(thumbs_up=3, rating=None)
 
 
+@settings(max_examples=4)
+@given(cell_texts, st.randoms())
+@example(HARD_TEXTS, random.Random(0))
+def test_any_cell_survives_mixed_record_endings(spark, tmp_path_factory, texts, dice):
+    path, rows = tmp_path_factory.mktemp("mixed") / "raw.csv", reviews_holding(texts)
+    path.write_bytes(with_endings(rows, [dice.choice(["\n", "\r\n", "\r\n\r\n"]) for _ in range(len(rows) + 1)]))
+    assert [row.asDict() for row in csv_folders.read_csv(spark, str(path), RAW_REVIEWS).collect()] == rows
+
+
+@pytest.mark.parametrize("endings", [["\r\n"] + ["\n"] * 5, ["\r\n"] * 3 + ["\n"] * 3, ["\n"] + ["\r\n"] * 4 + [""]])
+def test_cleaning_keeps_every_record_of_a_file_with_mixed_endings(spark, tmp_path, endings):
+    (tmp_path / "raw.csv").write_bytes(with_endings([review(review_id=f"r{n}") for n in range(5)], endings))
+    preprocess_reviews(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out", f"{tmp_path}/report")
+    stored = [(row["review_id"], row["source"]) for row in stored_csv(tmp_path / "out")]
+    assert stored == [(f"r{n}", "Google Play") for n in range(5)]
+
+
+@pytest.mark.parametrize(
+    ("record", "reason"),
+    [('r2,"never closed', "a quote in record 2"), ("," * 10 + '"cut', "a quote in record 2"), ("," * 11, "record 2 has 12")],
+)
+def test_a_damaged_file_is_refused_before_any_output_is_replaced(spark, tmp_path, record, reason):
+    csv_folders.write_csv(raw_table(spark, [review(review_id="earlier")]), f"{tmp_path}/out")
+    (tmp_path / "raw.csv").write_text(f"{csv_text([review()])}{record}\nr3,fine\n")
+    with pytest.raises(InputError, match=f"raw.csv is unreadable: {reason}"):
+        preprocess_reviews(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out", f"{tmp_path}/report")
+    assert [row["review_id"] for row in stored_csv(tmp_path / "out")] == ["earlier"]
+
+
+def test_a_file_larger_than_a_split_is_not_cut_inside_a_cell(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = [review(review_text="line\n\n" * 300)] * 3
+    (tmp_path / "raw.csv").write_text(f"{csv_text(rows)}short,record")
+    read = csv_folders.read_csv(spark, f"{tmp_path}/raw.csv", RAW_REVIEWS).collect()
+    assert read == [*(tuple(row.values()) for row in rows), ("short", "record", *[None] * 9)]
+
+
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text([review()]))
     (tmp_path / "b.csv").write_text(csv_text([review()], RAW_REVIEWS.names[::-1]))

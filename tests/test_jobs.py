@@ -1,14 +1,30 @@
 """What the batch jobs leave behind, also when they find nothing, are stopped or run twice."""
 
+import random
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.jobs import collect, explore, merge, preprocess
+from starsift.jobs.review_tables import IntegrityError, ReviewTables
+from starsift.operators import cleaning
 from starsift.schemas import InputError
 from starsift.settings import Market
 from starsift.sources.registry import registry_of
-from tests.builders import REGISTRY, csv_text, landed_file, line, raw_table, review, stored_csv, table
+from starsift.sources.versioned import VersionedTable
+from tests.builders import (
+    REGISTRY,
+    arrow_table,
+    csv_text,
+    landed_file,
+    last_written,
+    line,
+    raw_table,
+    review,
+    stored_csv,
+    table,
+)
 
 
 @pytest.fixture
@@ -99,7 +115,99 @@ def test_the_monthly_summary_counts_each_file_once_despite_a_stop(spark, tmp_pat
         reopen().merge(files(3))
     reopen().merge(files(1, 2, 3))
     assert reopen().read().collect() == [("A", date(2024, 3, 1), 4, 3, 2.5, 10.0)]
-    assert sorted(reopen().ledger.read().collect()) == [(1,), (2,), (3,)]
+    assert sorted(reopen().ledger.read().select("file_id").collect()) == [(1,), (2,), (3,)]
+
+
+def bytes_read(spark):
+    return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def bulky_file():
+    """About two megabytes that do not compress."""
+    return csv_text([review(review_text=random.Random(n).randbytes(500).hex()) for n in range(2000)])
+
+
+def test_a_later_load_opens_only_new_and_changed_files(spark, tmp_path):
+    landing = tmp_path / "landed [1], 100%"
+    landing.mkdir()
+    (landing / "history.csv").write_text(bulky_file())
+    (landing / "daily *.csv").write_text(csv_text([review()]))
+    summary = merge.MonthlySummary(spark, f"{tmp_path}/summary")
+    summary.start_from(raw_table(spark, []))
+    summary.merge_folder(f"{tmp_path}/landed*")
+
+    (landing / "daily *.csv").write_text(csv_text([review()] * 2))
+    before = bytes_read(spark)
+    summary.merge_folder(f"{tmp_path}/landed*")
+    summary.merge_folder(f"{tmp_path}/landed*")
+    assert bytes_read(spark) - before < 200_000
+    assert summary.read().first().added == 2003
+
+
+def test_a_later_load_skips_merged_parts_of_a_file_table_and_takes_late_files(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    summary = merge.MonthlySummary(spark, f"{tmp_path}/summary")
+    summary.start_from(raw_table(spark, []))
+    for file in (landed_file(9, bulky_file()), landed_file(3, csv_text([review()]), landed_at=datetime(2020, 1, 1))):
+        pq.write_table(arrow_table("review_files", [file]), tmp_path / f"files/{file['file_id']}.parquet")
+        before = bytes_read(spark)
+        summary.merge(spark.read.option("parquet.hadoop.vectored.io.enabled", False).parquet(f"{tmp_path}/files"))
+        assert (bytes_read(spark) - before > 500_000) == (file["file_id"] == 9)
+    assert summary.read().first().added == 2001
+
+
+def test_merging_one_review_writes_one_row(spark, registry, tmp_path):
+    saved = raw_table(spark, [review(review_id=f"r{n % 50}") for n in range(100)])
+    for number in (1, 2):
+        lines = table(spark, "review_payloads", [fetch(number, f"r{number}")])
+        merged = merge.upsert_raw_reviews(saved, lines, registry, str(tmp_path))
+    assert [row["review_id"] for row in last_written(tmp_path)] == ["r2"]
+    assert dict(merged.groupBy("action").count().collect()) == {"kept": 97, "updated": 1}
+
+
+def test_a_refresh_lists_and_writes_only_changes_and_completes_a_stopped_one(spark, registry, tmp_path):
+    saved = raw_table(spark, [review(review_id=name) for name in ("edited", "edited", "spoiled", "same", None)])
+    earlier = table(spark, "review_payloads", [fetch(1, "edited"), line(2, dict(reviewId="spoiled", score=9))])
+    later = table(spark, "review_payloads", [fetch(3, "new")])
+    merge.upsert_raw_reviews(saved, earlier, registry, f"{tmp_path}/raw")
+
+    changes = merge.refresh_processed_reviews(saved, later, registry, str(tmp_path))
+    assert sorted(changes.select("review_id", "delta", "action").collect()) == [
+        ("edited", -2, "updated"), ("edited", 1, "updated"), ("new", 1, "inserted"), ("spoiled", -1, "deleted"),
+    ]
+    assert len(last_written(tmp_path / "processed")) == 3
+    assert merge.refresh_processed_reviews(saved, later, registry, str(tmp_path)).isEmpty()
+    stored = VersionedTable(spark, f"{tmp_path}/processed").read().orderBy("review_id")
+    assert [row.review_id for row in stored.collect()] == [None, "edited", "new", "same"]
+
+
+def test_review_tables_take_the_newest_copy_and_notice_a_broken_key(spark, registry, tmp_path):
+    copies = [review(review_date="2024-03-05 11:00:00")] * 2 + [review(thumbs_up=9), review(review_date="junk")]
+    others = [review(review_id=None), review(review_date="2025-01-01", bank_code="a")]
+    tables = ReviewTables(spark, str(tmp_path))
+    for _ in range(2):
+        tables.load(cleaning.clean(raw_table(spark, copies + others)), registry)
+    assert dict(tables.read().groupBy("status").count().collect()) == dict(loaded=1, duplicate=3, no_id=1, unknown_bank=1)
+    assert tables.reviews.read().select("review_date", "thumbs_up").collect() == [(date(2024, 3, 5), 0)]
+    tables.reviews.add(tables.reviews.read())
+    with pytest.raises(IntegrityError, match="a review id is null or repeated; rows were lost or added"):
+        tables.verify(6)
+
+
+def test_a_run_logs_each_banks_yield_its_warnings_and_both_date_ranges(spark, registry, tmp_path, caplog):
+    caplog.set_level("INFO", "starsift")
+    lines = table(spark, "review_payloads", [fetch(2, "r2"), line(1, dict(content="unrated", at="2024-06-01"))])
+    explore.explore_reviews(lines, table(spark, "app_payloads", []), registry, str(tmp_path))
+    stored = {tuple(row.values()) for row in stored_csv(tmp_path / "report/run_log")}
+    assert len(stored) == 10 and stored >= {
+        ("collected", "A", "2", "false", "", ""),
+        ("collected", "B", "0", "true", "", ""),
+        ("invalid_ratings", "all", "1", "true", "", ""),
+        ("after_missing", "all", "2", "false", "2024-06-01", "2024-06-02"),
+        ("final", "all", "1", "false", "2024-06-02", "2024-06-02"),
+    }
+    assert {"1 reviews were dropped for an invalid rating", "Collected 2 reviews in all"} <= set(caplog.messages)
+    assert caplog.text.count("Date range") == 2 and "No listing was read for B" in caplog.messages
 
 
 def test_a_registry_may_share_names_but_not_codes_or_packages(spark):

@@ -1,13 +1,16 @@
 """Properties of Spark's plans on which the cost at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
-from starsift.operators import cleaning, ingest, merging, quality
+from starsift.jobs import classify, preprocess
+from starsift.operators import cleaning, ingest, merging, quality, wording
 from starsift.plans import catalog, inputs
 from starsift.sources import landed_files
 from starsift.sources.tables import spread
+from tests.builders import raw_table, review, table
 
 # The JVM interprets methods with more bytecode than this instead of compiling them.
 JIT_LIMIT = 8000
@@ -67,6 +70,40 @@ def test_length_charts_read_the_reviews_once(spark, sample_dir, explain, name):
     assert "ReusedExchange" in explain(chart)
 
 
+@pytest.fixture
+def counted_reviews(spark):
+    """One raw review, and a count of how often it has been read."""
+    passes, raw = spark.sparkContext.accumulator(0), raw_table(spark, [review()])
+
+    def count_rows(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    return raw.mapInArrow(count_rows, raw.schema), passes
+
+
+def test_the_cleaning_job_reads_its_input_once(counted_reviews, tmp_path):
+    raw, passes = counted_reviews
+    preprocess.clean_and_store(raw, f"{tmp_path}/out", f"{tmp_path}/report").processed.collect()
+    assert passes.value == 1
+
+
+def test_labelling_reads_its_input_twice(spark, counted_reviews, tmp_path):
+    raw, passes = counted_reviews
+    labels = table(spark, "review_labels", [dict(label_id=1, review_id="r1", sentiment="positive")])
+    classify.label_reviews(raw, labels, "sentiment", date(2024, 4, 1), str(tmp_path)).collect()
+    assert passes.value == 2
+
+
+def test_keywords_read_and_tokenise_each_text_once(counted_reviews, explain, monkeypatch):
+    raw, passes = counted_reviews
+    plans, materialize = [], wording.materialize
+    monkeypatch.setattr(wording, "materialize", lambda rows: plans.append(explain(rows)) or materialize(rows))
+    assert len(wording.keywords(cleaning.clean(raw)).collect()) == 2
+    assert passes.value == "".join(plans).count("regexp_extract_all") == 1
+
+
 def test_a_table_with_enough_splits_is_not_shuffled(spark, explain):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in explain(spread(spark.range(0, 1000, numPartitions=2 * cores)))

@@ -26,8 +26,16 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         expected |= dict.fromkeys(keys, step)
         assert dict(table.read().collect()) == expected
     assert len(table.superseded_folders()) == 2
-    with pytest.raises(ValueError, match="with its keys"):
-        VersionedTable(spark, table.folder).read()
+    assert dict(VersionedTable(spark, table.folder).read().collect()) == expected
+
+
+def test_appended_layers_are_folded_without_losing_a_row(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), compact_every=2)
+    for n in range(10):
+        table.add(frame(spark, n=[n]))
+    rows = VersionedTable(spark, table.folder).read()
+    assert sorted(rows.collect()) == [(n,) for n in range(10)]
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 2
 
 
 def test_a_failed_write_leaves_the_old_table_whole(spark, tmp_path):
