@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.joins import broadcast_if_small, look_up_stored
 from starsift.workspace import store
 
 
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every pass hooks each node under its smallest neighbour and halves all paths (Liu and Tarjan, "Simple
     Concurrent Labeling Algorithms for Connected Components", 2019), and is stored. Links never multiply
-    and no component is gathered: a large one is a hot key of one join, which adaptive execution splits.
+    and no component is gathered: a large one is only the hot key of one salted join.
     """
     links = store(links.distinct(), "links")
     while True:
@@ -45,8 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _hook_and_jump(links: DataFrame) -> DataFrame:
-    parents = broadcast_if_small(store(links.groupBy("node").agg(F.min("root").alias("parent")), "parents"))
-    hooked = links.join(parents, "node").join(parents.toDF("root", "grandparent"), "root", "left")
+    parents = store(links.groupBy("node").agg(F.min("root").alias("parent")), "parents")
+    jumped = look_up_stored(links, parents.toDF("root", "grandparent"), "root", "left")
+    hooked = jumped.join(broadcast_if_small(parents), "node")
     is_parent = F.col("root") == F.col("parent")
     ends = F.when(is_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("grandparent", "root")
     moved = ~is_parent | F.col("grandparent").isNotNull()

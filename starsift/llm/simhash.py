@@ -20,7 +20,7 @@ from starsift.llm.arrays import changes, whole_groups
 from starsift.llm.components import connected_components, local_roots
 from starsift.llm.documents import IDENTITY, id_of_rank, identified, survivors
 from starsift.llm.gray_index import GrayIndex
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.joins import broadcast_if_small, look_up_stored
 from starsift.workspace import store
 
 _SEED = 42
@@ -61,12 +61,12 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, bucket_size: int
     dealt = buckets.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET)
     roots = connected_components(dealt.mapInArrow(partial(_forest, max_distance=max_distance), "node long, root long"))
 
-    members = prints.join(broadcast_if_small(roots.withColumnRenamed("node", "fingerprint")), "fingerprint", "left")
+    members = look_up_stored(prints, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = store(members.withColumn("root", F.coalesce("root", "fingerprint")), "component-members")
     groups = members.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias("leader"), F.count("*").alias("size"))
     leaders = store(groups.where("size > 1").drop("size"), "component-leaders")
     return (
-        members.join(broadcast_if_small(leaders), "root", "left")
+        look_up_stored(members, leaders, "root", "left")
         .withColumn("leader", F.coalesce("leader", F.struct(*IDENTITY)))
         .select(*prints.columns, id_of_rank(F.col("leader.doc_rank")).alias("component_id"), "leader")
     )

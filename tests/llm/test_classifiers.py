@@ -1,6 +1,5 @@
 """The offending words in these tests are made up."""
 
-import os
 from collections import Counter
 
 import numpy as np
@@ -126,17 +125,16 @@ def test_every_odd_row_gets_a_score(spark, rows, marks):
     assert [row.doc_id for row in verdicts if row.rejected] == ([10] if rows and marks else [])
 
 
-def held_out_rows(spark, query):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def held_out_rows(spark, query, data_dir):
     return query(spark, data_dir).toPandas().merge(pd.read_parquet(f"{data_dir}/labels.parquet")).query("held_out")
 
 
-def test_held_out_documents_of_good_and_poor_quality_are_recognised(spark):
-    rows = held_out_rows(spark, queries.quality_scores)
+def test_held_out_documents_of_good_and_poor_quality_are_recognised(spark, large_sample_dir):
+    rows = held_out_rows(spark, queries.quality_scores, large_sample_dir)
     assert (rows.predicted == rows.quality).groupby(rows.quality).mean().min() > 0.95
 
 
-def test_held_out_toxic_and_clean_documents_are_recognised(spark):
+def test_held_out_toxic_and_clean_documents_are_recognised(spark, large_sample_dir):
     # Some junk texts are labelled toxic although they hold no offending word, so recall is measured on the others.
-    rows = held_out_rows(spark, queries.toxicity_scores).query("toxic == 0 or quality == 1")
+    rows = held_out_rows(spark, queries.toxicity_scores, large_sample_dir).query("toxic == 0 or quality == 1")
     assert (rows.predicted == rows.toxic).groupby(rows.toxic).mean().min() > 0.95

@@ -22,7 +22,7 @@ def folder(tmp_path_factory):
     return path
 
 
-def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
+def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder, no_small_tables):
     long = prose(500, 3000)
     planted = [(500, long), (501, CLEAN[0][1]), (502, f"{long} again"), (503, f"{prose(503, 900)} {ITEM}")]
     docs = with_clashes(corpus(spark, CLEAN + TOXIC + planted))

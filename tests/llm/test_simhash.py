@@ -78,6 +78,13 @@ def test_odd_rows_match_a_comparison_of_all_pairs(spark, rows):
     assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups) == plain_groups(rows)
 
 
+def test_a_hot_fingerprint_joins_its_component_without_a_broadcast(spark, no_small_tables):
+    rows = spark.range(3000).selectExpr(
+        "id AS doc_id", "id AS doc_rank", "id AS doc_hash", "if(id < 3, shiftleft(1L, int(id)), 7 - 8 * (id % 2)) AS fingerprint"
+    )
+    assert dict(simhash.link_fingerprints(rows).groupBy("component_id").count().collect()) == {0: 1501, 3: 1499}
+
+
 def test_one_row_of_each_component_stays(spark):
     text, other = prose(1, 3000), prose(2, 50)
     rows = [(None, text), (7, text.upper()), (7, text.upper()), (9, f"{text} more"), (7, other), (None, None), (None, " ")]

@@ -56,7 +56,7 @@ def test_the_query_reads_back_every_page(spark, sample_dir):
 
 
 @pytest.mark.parametrize("compress", [False, True])
-def test_payloads_survive_small_splits_and_revisits_point_at_them(spark, tmp_path, compress):
+def test_payloads_survive_small_splits_and_revisits_point_at_them(spark, no_small_tables, tmp_path, compress):
     folder = tmp_path / "odd name, 100%"
     write_archives(spark.createDataFrame(pages_table(PAGES)).coalesce(1), str(folder), compress, file_bytes=20_000)
     archives = sorted(folder.glob("*.warc*"))
