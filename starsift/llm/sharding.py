@@ -2,10 +2,12 @@
 
 Documents are hashed by text into *blocks*, which are the unit of transfer, so copies stay together.
 A manifest lists the blocks of each file and the shard that the file belongs to. Resharding solves a
-minimum-cost flow on the shards' sizes, picks blocks that add up to each transfer, and rewrites only the
-files that lose a block. The new manifest refers to all other files where they lie; nothing is deleted.
+minimum-cost flow on the shards' sizes, fills each transfer with whole files and then with blocks of
+a few more, and rewrites just those, without a shuffle. The new manifest refers to all other files where
+they lie; nothing is deleted.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -13,6 +15,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +23,18 @@ from starsift.llm.documents import IDENTITY, identified
 from starsift.llm.flow import cheapest_flow
 from starsift.llm.numbering import numbered
 from starsift.operators.joins import broadcast_if_small
-from starsift.session import session_settings
+from starsift.session import ONE_TASK_PER_FILE, session_settings
 from starsift.workspace import RELEASE_SHUFFLES, store
 
 _BLOCKS_PER_FILE = 256
 _LEAST_FILES_PER_SHARD = 4
 _MOST_SPLIT_BLOCKS = 100_000
+_MOVE_SCHEMA = "file string, block long, target int"
+
+# Single blocks are picked from files with this many times the bytes needed, so that a close sum can be found.
+_CHOICE = 1.25
+
+Transfers = dict[tuple[int, int], int]
 
 
 @dataclass(frozen=True)
@@ -70,7 +79,7 @@ def write_shards(documents: DataFrame, folder: str, shards: int, file_bytes: int
 
     blocked = _with_blocks(rows, weights, files * _BLOCKS_PER_FILE, min(file_bytes, shard_bytes // 2 + 1))
     placed = blocked.withColumns({"shard": (F.col("block") % shards).cast("int"), "part": F.col("block") % files})
-    return _publish(placed.repartition(files, "part"), folder, kept_entries=None)
+    return _publish(_write_files(placed.repartitionById(files, F.col("part").cast("int")), folder), folder)
 
 
 def reshard(
@@ -82,22 +91,20 @@ def reshard(
     instance more across sites than within one. Blocks move whole, so sizes meet their targets to within
     about a block per transfer. An empty corpus stays empty.
     """
-    transfers = plan_transfers(corpus.sizes(), capacities, cost)
     manifest = corpus.manifest()
-    donors = manifest.where(F.col("shard").isin(sorted({old for old, _ in transfers}))).groupBy("shard")
-    picked = donors.applyInPandas(lambda entries: _pick_blocks(transfers, entries), "block long, target int")
-    moves = store(picked, "block-moves")
-
-    affected = store(manifest.join(moves, "block").select("file").distinct(), "affected-files")
-    rows = corpus.read_files(affected).withColumn("old_file", F.xxhash64(_file_of_row()))
-    moved = rows.join(broadcast_if_small(moves), "block", "left").withColumn("shard", F.coalesce("target", "shard"))
+    moves = store(_block_moves(manifest, plan_transfers(corpus.sizes(), capacities, cost)), "block-moves")
+    targets = broadcast_if_small(moves.select(F.xxhash64("file").alias("old_file"), "block", "target"))
+    rows = corpus.read_files(moves).withColumn("old_file", F.xxhash64(_file_of_row()))
+    moved = rows.join(targets, ["old_file", "block"], "left").withColumn("shard", F.coalesce("target", "shard"))
     placed = moved.withColumn("part", F.concat_ws("_", "shard", F.hex("old_file")))
-    return _publish(placed.repartition("part"), folder, manifest.join(affected, "file", "left_anti"))
+    with session_settings(corpus.spark, ONE_TASK_PER_FILE):
+        written = _write_files(placed, folder)
+    return _publish(written.unionByName(manifest.join(moves.select("file").distinct(), "file", "left_anti")), folder)
 
 
 def plan_transfers(
     sizes: dict[int, int], capacities: Sequence[float], cost: Callable[[int, int], int] = lambda old, new: 1
-) -> dict[tuple[int, int], int]:
+) -> Transfers:
     """The bytes to move for each pair of old and new shard, at the least total cost; staying is free."""
     if min(capacities, default=0) < 0 or not sum(capacities):
         raise ValueError("Capacities must not be negative, and one must be positive")
@@ -129,40 +136,77 @@ def _with_blocks(rows: DataFrame, weights: DataFrame, blocks: int, block_bytes:
     return rows.select("*", block).join(F.broadcast(heavy), "block", "left").withColumn("block", F.coalesce(split, "block"))
 
 
-def _pick_blocks(transfers: dict[tuple[int, int], int], entries: pd.DataFrame) -> pd.DataFrame:
-    """Blocks of one shard that add up to its transfers, taken file by file and largest first, so few files change."""
-    owed = {new: amount for (old, new), amount in transfers.items() if old == entries.shard.iloc[0]}
-    may_stay = entries.bytes.sum() - sum(owed.values())
-    blocks = entries.groupby("block").agg({"file": "min", "bytes": "sum"})
-    blocks["file"] = blocks.index.to_series().groupby(blocks.file).transform("min")
-
-    moves = []
-    for block, size in blocks.sort_values(["file", "bytes", "block"], ascending=[True, False, True]).bytes.items():
-        target = next((new for new, amount in owed.items() if amount >= size), None)
-        if target is None and may_stay < min(size, max(owed.values())):
-            target = max(owed, key=owed.get)
-        if target is None:
-            may_stay -= size
+def _block_moves(manifest: DataFrame, transfers: Transfers) -> DataFrame:
+    """The ``file``, ``block`` and ``target`` of each block that moves."""
+    files = manifest.groupBy("shard", "file").agg(F.sum("bytes").alias("bytes"), F.min("block").alias("first_block"))
+    chosen, still_owed = _pick_files(files.toPandas(), transfers)
+    entries = manifest.join(manifest.sparkSession.createDataFrame(chosen), "file")
+    to_split = entries.where("target IS NULL").groupBy("shard")
+    picked = to_split.applyInPandas(lambda blocks: _pick_blocks(blocks, still_owed), _MOVE_SCHEMA)
+    return entries.where("target IS NOT NULL").select(picked.columns).union(picked)
+
+
+def _pick_files(files: pd.DataFrame, transfers: Transfers) -> tuple[pa.Table, dict[int, dict[int, int]]]:
+    """Files that move whole, with their ``target``, and a few without one that hold what each shard still owes."""
+    owed, chosen = defaultdict(dict), []
+    for (old, new), amount in transfers.items():
+        owed[old][new] = amount
+    for shard, own in files.sort_values("first_block").groupby("shard"):
+        staying = []
+        for file, size in zip(own.file, own.bytes):
+            if (target := _settle(owed[shard], size)) is None:
+                staying.append((file, size))
+            else:
+                chosen.append({"file": file, "target": target})
+        wanted = _CHOICE * sum(owed[shard].values())
+        while staying and wanted > 0:
+            file, size = staying.pop()
+            chosen.append({"file": file})
+            wanted -= size
+    return pa.Table.from_pylist(chosen, pa.schema({"file": pa.string(), "target": pa.int32()})), owed
+
+
+def _pick_blocks(blocks: pd.DataFrame, still_owed: dict[int, dict[int, int]]) -> pd.DataFrame:
+    """Those of one shard's blocks, largest first, that add up to what it owes."""
+    owed, moves = dict(still_owed[blocks.shard.iloc[0]]), []
+    may_stay = blocks.bytes.sum() - sum(owed.values())
+    for entry in blocks.sort_values(["bytes", "block"], ascending=False).itertuples():
+        fits_here_least = may_stay < min(entry.bytes, max(owed.values()))
+        if (target := _settle(owed, entry.bytes, overshoot=fits_here_least)) is None:
+            may_stay -= entry.bytes
         else:
-            owed[target] -= size
-            moves.append((block, target))
-    return pd.DataFrame(moves, columns=["block", "target"], dtype="int64")
+            moves.append((entry.file, entry.block, target))
+    return pd.DataFrame(moves, columns=["file", "block", "target"])
+
 
+def _settle(owed: dict[int, int], size: int, overshoot: bool = False) -> int | None:
+    """Deduct ``size`` from the largest debt and return its target, unless it is more than that debt."""
+    target = max(owed, key=owed.get, default=None)
+    if target is None or (size > owed[target] and not overshoot):
+        return None
+    owed[target] -= size
+    return target
 
-def _publish(placed: DataFrame, folder: str, kept_entries: DataFrame | None) -> ShardedCorpus:
-    """Write a file for each ``part``, and last the manifest that makes the layout complete."""
-    spark = placed.sparkSession
-    rows = placed.select("shard", "block", "size", *IDENTITY, "document", "part")
+
+def _write_files(placed: DataFrame, folder: str) -> DataFrame:
+    """Write a file for each ``part``, and return their manifest entries."""
+    spark, rows = placed.sparkSession, placed.select("shard", "block", "size", *IDENTITY, "document", "part")
     with session_settings(spark, RELEASE_SHUFFLES):
         rows.sortWithinPartitions("part", "block", *IDENTITY).write.parquet(f"{folder}/data", partitionBy="part")
-    schema = rows.drop("part").schema
-    rows.drop("part").limit(0).write.parquet(f"{folder}/schema")
-
-    written = spark.read.schema(schema).parquet(f"{folder}/data", recursiveFileLookup=True)
-    entries = written.groupBy("shard", _file_of_row().alias("file"), "block")
-    entries = entries.agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
-    (entries if kept_entries is None else entries.unionByName(kept_entries)).write.parquet(f"{folder}/manifest")
-    return ShardedCorpus(spark, folder)
+    layout = rows.drop("part").limit(0)
+    layout.write.parquet(f"{folder}/schema")
+    return (
+        spark.read.schema(layout.schema)
+        .parquet(f"{folder}/data", recursiveFileLookup=True)
+        .groupBy("shard", _file_of_row().alias("file"), "block")
+        .agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    )
+
+
+def _publish(manifest: DataFrame, folder: str) -> ShardedCorpus:
+    """The manifest is written last, so a layout counts wholly or not at all."""
+    manifest.write.parquet(f"{folder}/manifest")
+    return ShardedCorpus(manifest.sparkSession, folder)
 
 
 def _file_of_row() -> Column:
