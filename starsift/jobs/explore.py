@@ -83,7 +83,8 @@ def run_log(registry: DataFrame, app_info: DataFrame, raw: DataFrame, report: Cl
         .groupBy("entry", "subject")
         .agg(*named(amount="sum(amount)", warning="sum(amount) = 0"))
     )
-    missing = report.missing_cells.where("critical").select(*named(entry="'missing'", subject="column_name", amount="missing"))
+    critical = report.missing_cells.where("critical")
+    missing = critical.select(*named(entry="'missing'", subject="column_name", amount="missing"))
     losses = missing.union(report.summary.selectExpr("'invalid_ratings'", "'all'", "invalid_ratings_removed"))
     stages = named(entry="stage", subject="'all'", amount="reviews", warning="false")
     parts = yields, derive(losses, warning="amount > 0"), report.date_ranges.select(*stages, "first_date", "last_date")

@@ -15,7 +15,8 @@ from starsift.workspace import materialize
 
 # Of the copies of a review the newest is loaded, then the most upvoted.
 _BEST_COPY_FIRST = (
-    "review_time IS NULL", "TIMESTAMP_NTZ '1970-01-01' - review_time", "~thumbs_up", "bank_code", "review_text", "rating",
+    "review_time IS NULL", "TIMESTAMP_NTZ '1970-01-01' - review_time", "~thumbs_up",
+    "bank_code", "review_text", "rating",
 )
 
 
@@ -51,10 +52,11 @@ class ReviewTables:
         checks = {
             "a bank code is null or repeated": lambda: _is_key(banks, "bank_code"),
             "a review id is null or repeated": lambda: _is_key(reviews, "review_id"),
-            "a review has no bank": reviews.select("bank_code").distinct().join(banks, "bank_code", "left_anti").isEmpty,
+            "a review has no bank": reviews.groupBy("bank_code").count().join(banks, "bank_code", "left_anti").isEmpty,
             "rows were lost or added": lambda: reviews.count() + self.quarantine.read().count() == input_rows,
         }
-        if faults := [fault for fault, holds in zip(checks, run_together(self.banks.spark, *checks.values())) if not holds]:
+        outcomes = run_together(self.banks.spark, *checks.values())
+        if faults := [fault for fault, holds in zip(checks, outcomes) if not holds]:
             raise IntegrityError("; ".join(faults))
 
     def read(self) -> DataFrame:
@@ -71,7 +73,8 @@ def _with_status(cleaned: DataFrame, registry: DataFrame) -> DataFrame:
     rows = materialize(derive(checked, fault=fault, row="monotonically_increasing_id()"))
     best = earliest_per_group(rows.where("fault IS NULL"), ["review_id"], [*_BEST_COPY_FIRST, "row"])
     decided = rows.join(best.select("row", *named(won="'loaded'")), "row", "left")
-    return materialize(cleaning.processed_columns(derive(decided, status="coalesce(fault, won, 'duplicate')"), "status"))
+    decided = derive(decided, status="coalesce(fault, won, 'duplicate')")
+    return materialize(cleaning.processed_columns(decided, "status"))
 
 
 def _is_key(rows: DataFrame, column: str) -> bool:

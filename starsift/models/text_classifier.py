@@ -38,7 +38,7 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, known_classes: tuple[str, ...]) -> "TextClassifier":
-        """Learn from rows with ``review_text`` and a ``label`` among ``known_classes``. Without any, all are as likely."""
+        """Learn from rows with ``review_text`` and a ``label`` among ``known_classes``; without any, guess evenly."""
         usable = examples.where(f"label IN ({literals(known_classes)})").select("label", "review_text")
         counts = (
             _with_terms(usable)
@@ -94,5 +94,5 @@ def _with_terms(reviews: DataFrame) -> DataFrame:
         "slice(_words, 2, size(_words))": "_words[i], word",
         f"slice(_words, 1, {_OPENING_WORDS})": "'^', word",
     }
-    terms = ", ".join(f"transform({words}, (word, i) -> hash({term}) & {_BUCKETS - 1})" for words, term in kinds.items())
+    terms = ", ".join(f"transform({of}, (word, i) -> hash({term}) & {_BUCKETS - 1})" for of, term in kinds.items())
     return derive(tokens, _terms=f"array_distinct(concat({terms}))").drop("_words")

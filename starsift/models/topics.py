@@ -120,7 +120,9 @@ def _by_bucket(buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return table
 
 
-def _best_topics(batches: Iterator[pa.RecordBatch], buckets: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _best_topics(
+    batches: Iterator[pa.RecordBatch], buckets: np.ndarray, weights: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     table = _by_bucket(buckets, weights)
     for batch in batches:
         rows, used = batch["words"].value_parent_indices().to_numpy(), batch["words"].flatten().to_numpy()
@@ -144,7 +146,8 @@ def _neighbour_counts(texts: DataFrame) -> DataFrame:
 
 def _association(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The cells with positive pointwise mutual information, each row's together and in order."""
-    margins = counts.groupBy("bucket").agg(*named(margin="double(sum(meetings))")).join(vocabulary.drop("word"), "bucket")
+    margins = counts.groupBy("bucket").agg(*named(margin="double(sum(meetings))"))
+    margins = margins.join(vocabulary.drop("word"), "bucket")
     # Rare words have the strongest associations and would use up the topics, so common ones weigh more.
     strength = f"ln(meetings * total / (margin * other_margin)) * pow(double(reviews) * other_reviews, {_EMPHASIS})"
     return (

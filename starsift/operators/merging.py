@@ -41,7 +41,8 @@ def with_action(source: DataFrame, stored_keys: DataFrame, key: str) -> DataFram
 def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Each distinct row whose copies differ in number, with that ``delta`` and the ``action`` on its non-null key."""
     sides = derive(old, is_new="false").unionByName(derive(new, is_new="true"))
-    copies = materialize(sides.groupBy(old.columns).agg(*named(before="count_if(NOT is_new)", after="count_if(is_new)")))
+    counts = named(before="count_if(NOT is_new)", after="count_if(is_new)")
+    copies = materialize(sides.groupBy(old.columns).agg(*counts))
     action = "CASE WHEN sum(before) = 0 THEN 'inserted' WHEN sum(after) = 0 THEN 'deleted' ELSE 'updated' END"
     changed = look_up(copies.where("before != after"), copies.groupBy(key).agg(*named(action=action)), key, "inner")
     return changed.selectExpr("action", "after - before AS delta", *old.columns)

@@ -82,7 +82,8 @@ def write_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV that a collection run stores, as the cleaning job reads it."""
     folder = new_folder(spark, "raw_reviews")
     collected = collect.ingest_reviews(inputs.review_lines(spark, data_dir), inputs.registry(spark, data_dir), folder)
-    stored = collected.select(RAW_REVIEWS.names) if collected.isEmpty() else read_written_csv(spark, folder, RAW_REVIEWS)
+    nothing = collected.selectExpr(*RAW_REVIEWS.names)
+    stored = nothing if collected.isEmpty() else read_written_csv(spark, folder, RAW_REVIEWS)
     return cleaning.null_missing_cells(stored)
 
 

@@ -54,7 +54,8 @@ def load_review_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ReviewTables(spark, new_folder(spark, "review_tables"))
     tables.load(inputs.cleaned_texts(spark, data_dir), inputs.registry(spark, data_dir))
     return tables.read().select(
-        "status", "review_id", "bank_code", "bank_name", "package_id", "review_text", "rating", "review_date", "thumbs_up"
+        "status", "review_id", "bank_code", "bank_name", "package_id",
+        "review_text", "rating", "review_date", "thumbs_up",
     )
 
 

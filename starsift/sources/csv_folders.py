@@ -73,7 +73,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     now, and :class:`InputError` names one that has a broken quote, a record with surplus cells or another
     header than the rest. Files whose headers differ go through :mod:`starsift.sources.landed_files`.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_path AS file", "make_valid_utf8(value) AS line")
+    text = spark.read.text(path, lineSep="\n")
+    lines = text.selectExpr("_metadata.file_path AS file", "make_valid_utf8(value) AS line")
     opening = lines.where(r"line RLIKE r'[^\r]'").first()
     if opening is None:
         raise InputError(f"{path} is unreadable: it has no header")

@@ -30,6 +30,10 @@ class _Step(NamedTuple):
     keys: tuple[str, ...]
     path: str
 
+    @property
+    def span(self) -> int:
+        return self.version - self.since + 1
+
 
 class VersionedTable:
     """A folder with one subfolder per version, for one writer at a time.
@@ -70,7 +74,9 @@ class VersionedTable:
 
         def scan(*steps: _Step) -> DataFrame:
             rows = self._scan(steps)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
 
         steps = self._live_steps()
         if not steps:
@@ -123,7 +129,7 @@ class VersionedTable:
     def _due_for_folding(self) -> list[_Step]:
         """The newest layers that the next one completes a set with, like digits that carry in counting."""
         layers, due, span = [step for step in self._live_steps() if step.kind != "whole"], [], 1
-        while sum(step.version - step.since + 1 == span for step in layers[-self.compact_every :]) == self.compact_every:
+        while [step.span for step in layers[-self.compact_every :]] == [span] * self.compact_every:
             layers, due = layers[: -self.compact_every], layers[-self.compact_every :] + due
             span *= self.compact_every + 1
         return due

@@ -58,7 +58,8 @@ def test_a_stored_table_feeds_the_cleaning_job(spark, awkward_dir, tmp_path, com
     tables |= {"raw": "raw_reviews"} if command == "upsert-reviews" else {}
     options = [f"--{option}={inputs.path(awkward_dir, name)}" for option, name in tables.items()]
     assert main([command, *options, f"--output={tmp_path}/stored"]) == 0
-    assert main(["preprocess", f"--raw={tmp_path}/stored", f"--output={tmp_path}/out", f"--report={tmp_path}/report"]) == 0
+    folders = [f"--raw={tmp_path}/stored", f"--output={tmp_path}/out", f"--report={tmp_path}/report"]
+    assert main(["preprocess", *folders]) == 0
     kept = cleaning.clean(VersionedTable(spark, f"{tmp_path}/stored").read()).count()
     assert len(stored_csv(tmp_path / "out")) == kept > 0
 

@@ -117,7 +117,7 @@ def test_cleaning_keeps_every_record_of_a_file_with_mixed_endings(spark, tmp_pat
 
 @pytest.mark.parametrize(
     ("record", "reason"),
-    [('r2,"never closed', "a quote in record 2"), ("," * 10 + '"cut', "a quote in record 2"), ("," * 11, "record 2 has 12")],
+    [('r2,"open', "a quote in record 2"), ("," * 10 + '"cut', "a quote in record 2"), ("," * 11, "record 2 has 12")],
 )
 def test_a_damaged_file_is_refused_before_any_output_is_replaced(spark, tmp_path, record, reason):
     csv_folders.write_csv(raw_table(spark, [review(review_id="earlier")]), f"{tmp_path}/out")

@@ -187,7 +187,8 @@ def test_review_tables_take_the_newest_copy_and_notice_a_broken_key(spark, regis
     tables = ReviewTables(spark, str(tmp_path))
     for _ in range(2):
         tables.load(cleaning.clean(raw_table(spark, copies + others)), registry)
-    assert dict(tables.read().groupBy("status").count().collect()) == dict(loaded=1, duplicate=3, no_id=1, unknown_bank=1)
+    statuses = dict(tables.read().groupBy("status").count().collect())
+    assert statuses == dict(loaded=1, duplicate=3, no_id=1, unknown_bank=1)
     assert tables.reviews.read().select("review_date", "thumbs_up").collect() == [(date(2024, 3, 5), 0)]
     tables.reviews.add(tables.reviews.read())
     with pytest.raises(IntegrityError, match="a review id is null or repeated; rows were lost or added"):

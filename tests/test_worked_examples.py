@@ -61,7 +61,8 @@ def test_the_rolling_window_holds_day_29_but_not_day_30(run):
 
 def test_versions_are_ordered_by_number(run):
     ratings = {"5.10": 5, "5.9": 2, "5.1": 4, "5.1.0": 3, "v6": 1, "5..1": 1, "1234567890": 1}
-    assert run("version_ratings", raw_reviews=[on_day(0, app_id=name, rating=stars) for name, stars in ratings.items()]) == [
+    reviews = [on_day(0, app_id=name, rating=stars) for name, stars in ratings.items()]
+    assert run("version_ratings", raw_reviews=reviews) == [
         ("A", "5.1", 1, 4.0, day(0), None, None),
         ("A", "5.1.0", 1, 3.0, day(0), "5.1", -1.0),
         ("A", "5.10", 1, 5.0, day(0), "5.9", 3.0),
@@ -71,9 +72,11 @@ def test_versions_are_ordered_by_number(run):
 
 def test_a_spike_needs_history_five_complaints_and_three_times_the_mean(run):
     complaints = {27: 52, 28: 4, 29: 6, 55: 6, 56: 5, 99: 4}
-    reviews = [on_day(0), on_day(99, rating=2.5), *(on_day(n, rating=2) for n, count in complaints.items() for _ in range(count))]
+    reviews = [on_day(n, rating=2) for n, count in complaints.items() for _ in range(count)]
+    reviews += [on_day(0), on_day(99, rating=2.5)]
     assert [row[1:] for row in run("complaint_spikes", raw_reviews=reviews)] == [
-        (day(28), 4, 52, False), (day(29), 6, 56, True), (day(55), 6, 62, False), (day(56), 5, 16, True), (day(99), 4, 0, False),
+        (day(28), 4, 52, False), (day(29), 6, 56, True), (day(55), 6, 62, False),
+        (day(56), 5, 16, True), (day(99), 4, 0, False),
     ]
 
 
@@ -103,16 +106,18 @@ def test_a_helpful_review_competes_once_per_side_and_undated_ones_lose_ties(run)
     reviews = [
         review(review_id="a", thumbs_up=5, review_date=None), on_day(1, review_id="b", thumbs_up=5),
         on_day(2, review_id="c", thumbs_up=5, rating=4), on_day(3, review_id="c", thumbs_up=4),
-        review(review_id="c", thumbs_up=1, rating=2), review(review_id="d", thumbs_up=9, rating=3), review(review_id="e"),
+        review(review_id="c", thumbs_up=1, rating=2), review(review_id="d", thumbs_up=9, rating=3), review(),
     ]
-    assert [(row.side, row.position, row.review_id, row.thumbs_up) for row in run("most_helpful_reviews", raw_reviews=reviews)] == [
+    result = run("most_helpful_reviews", raw_reviews=reviews)
+    assert [(row.side, row.position, row.review_id, row.thumbs_up) for row in result] == [
         ("complaint", 1, "c", 1), ("praise", 1, "c", 5), ("praise", 2, "b", 5), ("praise", 3, "a", 5),
     ]
 
 
 def test_a_phrase_counts_once_per_review_and_needs_two_complaints(run):
     texts = {"Too slow, too slow": 1, "TOO 2 slow; no login": 2, "no login": 1, "never too slow": 4, "no login!": 3}
-    assert run("complaint_phrases", raw_reviews=[review(review_text=text, rating=stars) for text, stars in texts.items()]) == [
+    reviews = [review(review_text=text, rating=stars) for text, stars in texts.items()]
+    assert run("complaint_phrases", raw_reviews=reviews) == [
         ("A", 1, "no login", 2, 0, 3.0), ("A", 2, "too slow", 2, 1, 1.5),
     ]
 
@@ -130,7 +135,9 @@ def test_growth_runs_from_close_to_close_across_a_silent_month(run):
 
 def test_a_review_is_new_only_in_the_month_of_its_first_fetch(run):
     lines = [fetch(1, "a", "2024-08-01"), fetch(2, "a", "2024-07-31 23:59"), fetch(3, "a"), fetch(4, "N/A")]
-    assert run("fetch_yield", review_payloads=lines) == [("A", date(2024, 7, 1), 2, 1, 50.0), ("A", date(2024, 8, 1), 1, 0, 0.0)]
+    assert run("fetch_yield", review_payloads=lines) == [
+        ("A", date(2024, 7, 1), 2, 1, 50.0), ("A", date(2024, 8, 1), 1, 0, 0.0),
+    ]
 
 
 def test_the_cap_applies_before_cleaning(spark):
@@ -158,7 +165,8 @@ def test_length_density_follows_the_kernel_formula(run):
     density = np.exp(-(((grid[:, None] - lengths) / width) ** 2) / 2).sum(axis=1) / (5 * width * np.sqrt(2 * np.pi))
     density[density < 1e-12] = 0
     result = np.array([row[1:] for row in run("length_density", raw_reviews=reviews)])
-    assert result == pytest.approx(np.column_stack([range(200), grid, density, density * 5 * 199 / 50]), rel=1e-9, abs=0)
+    expected = np.column_stack([range(200), grid, density, density * 5 * 199 / 50])
+    assert result == pytest.approx(expected, rel=1e-9, abs=0)
 
 
 def test_a_refetched_review_counts_once_and_a_batch_writes_only_its_day(land, tmp_path):
@@ -182,13 +190,15 @@ def test_a_lag_of_exactly_96_hours_is_fresh_and_can_raise_an_alert(land, tmp_pat
     stale, early = fetch(5, "stale", "2024-07-05 06:00:01"), fetch(6, "early", "2024-07-01 05:59")
     first = land(jobs.complaint_alerts, *(fetch(n, f"r{n}") for n in range(4)), stale, early, praise)
     assert first == [("A", start, 4, 4, False) for start in starts]
-    assert land(jobs.complaint_alerts, fetch(7, "r7", "2024-07-05 06:00")) == [("A", start, 5, 5, True) for start in starts]
+    second = land(jobs.complaint_alerts, fetch(7, "r7", "2024-07-05 06:00"))
+    assert second == [("A", start, 5, 5, True) for start in starts]
     assert len(last_written(tmp_path / "table")) == 4
 
 
 def test_a_late_line_withdraws_a_score_drop_and_rewrites_two_days(land, tmp_path):
     closes = [listing(n, f"2024-07-0{n}", score=score) for n, score in [(1, 4.5), (3, 4.42), (4, 4.42), (5, 4.5)]]
-    assert land(jobs.score_drops, *closes, feed="app_payloads") == [("A", date(2024, 7, 3), 4.42, date(2024, 7, 1), 4.5)]
+    drops = land(jobs.score_drops, *closes, feed="app_payloads")
+    assert drops == [("A", date(2024, 7, 3), 4.42, date(2024, 7, 1), 4.5)]
     assert land(jobs.score_drops, listing(9, "2024-07-02", score=4.46), feed="app_payloads") == []
     assert sorted(row["fetch_day"].day for row in last_written(tmp_path / "table")) == [2, 3]
 
@@ -202,10 +212,11 @@ def test_an_older_or_unclean_line_does_not_overwrite_a_current_review(land):
 
 def test_a_late_line_takes_its_place_among_the_newest(land):
     land(jobs.newest_reviews, fetch(1, "b"), fetch(2, "a", at="yesterday"))
-    assert [row[1:3] for row in land(jobs.newest_reviews, fetch(3, "a"), fetch(4, "b"))] == [(1, 3), (2, 1), (3, 4), (4, 2)]
+    newest = land(jobs.newest_reviews, fetch(3, "a"), fetch(4, "b"))
+    assert [(row.position, row.line_id) for row in newest] == [(1, 3), (2, 1), (3, 4), (4, 2)]
 
 
 def test_a_day_that_loses_exactly_five_percent_is_good(land):
     land(jobs.quality_report, *(fetch(n, "a") for n in range(76)))
-    faulty = [line(90, "timed out"), fetch(91, "a", score=None), fetch(92, "a", content=" ", score=0), fetch(93, "a", score=6)]
+    faulty = [line(90, "timed out"), fetch(91, "a", score=None), fetch(92, "a", content=" "), fetch(93, "a", score=6)]
     assert land(jobs.quality_report, *faulty) == [(date(2024, 7, 1), 80, 1, 1, 1, 1, 76, 5.0, "GOOD")]
