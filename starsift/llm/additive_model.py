@@ -64,7 +64,9 @@ def fit_additive_model(
 
     boost([(column,) for column in columns], _feature_tree)
     fitted = sigmoid(model.log_odds(bins))
-    strength = {pair: _interaction(_histogram(_cells(bins, pair), pair, fitted, labels)) for pair in combinations(columns, 2)}
+    strength = {
+        pair: _interaction(_histogram(_cells(bins, pair), pair, fitted, labels)) for pair in combinations(columns, 2)
+    }
     boost(sorted(strength, key=strength.get, reverse=True)[:pairs], _pair_tree)
     return model
 

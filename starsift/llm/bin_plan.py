@@ -89,7 +89,8 @@ class _Plan:
     def _fill(self, bins: _Bins, length: int, per_bin: int) -> _Bins:
         rank = self._placed[length]
         self._placed[length] += bins.count * per_bin
-        self.placements.append(Placement(length, rank, self._placed[length], bins.first, per_bin, self._capacity - bins.gap))
+        offset = self._capacity - bins.gap
+        self.placements.append(Placement(length, rank, self._placed[length], bins.first, per_bin, offset))
         return bins._replace(gap=bins.gap - per_bin * length)
 
     def _keep(self, bins: _Bins) -> None:

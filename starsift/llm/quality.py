@@ -49,7 +49,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000)
         return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
 
     sample = labelled_sample(documents, usable_labels(labels, "quality"), max_rows)
-    rows = map_texts(sample, StructField("features", ArrayType(DoubleType())), feature_lists).toArrow().sort_by("doc_hash")
+    measured = map_texts(sample, StructField("features", ArrayType(DoubleType())), feature_lists)
+    rows = measured.toArrow().sort_by("doc_hash")
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(features, rows["label"].to_numpy())
 

@@ -32,7 +32,12 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=12,
+        group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -85,7 +90,9 @@ def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     )
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``secrets``, a list of ``(kind, start, end)``.
 
     A span covers the whole match, in code points, end excluded. Spans are sorted by start and then by

@@ -71,7 +71,10 @@ def write_shards(documents: DataFrame, folder: str, shards: int, file_bytes: int
     if shards < 1:
         raise ValueError("There must be at least one shard")
     rows = identified(documents, F.struct("*").alias("document")).select(
-        *IDENTITY, "document", (F.octet_length("text").cast("long") + 1).alias("size"), F.xxhash64("text").alias("content")
+        *IDENTITY,
+        "document",
+        (F.octet_length("text").cast("long") + 1).alias("size"),
+        F.xxhash64("text").alias("content"),
     )
     weights = store(rows.select("content", "size"), "shard-weights")
     shard_bytes = (weights.agg(F.sum("size")).first()[0] or 0) // shards
@@ -83,7 +86,10 @@ def write_shards(documents: DataFrame, folder: str, shards: int, file_bytes: int
 
 
 def reshard(
-    corpus: ShardedCorpus, folder: str, capacities: Sequence[float], cost: Callable[[int, int], int] = lambda old, new: 1
+    corpus: ShardedCorpus,
+    folder: str,
+    capacities: Sequence[float],
+    cost: Callable[[int, int], int] = lambda old, new: 1,
 ) -> ShardedCorpus:
     """Lay ``corpus`` out in a new ``folder`` with one shard per capacity, each filled in proportion to it.
 
@@ -133,7 +139,8 @@ def _with_blocks(rows: DataFrame, weights: DataFrame, blocks: int, block_bytes:
     )
     part = F.pmod("doc_hash", F.col("parts") * _BLOCKS_PER_FILE)
     split = F.when(part.isNotNull(), F.shiftrightunsigned(F.xxhash64("block", part), 1))
-    return rows.select("*", block).join(F.broadcast(heavy), "block", "left").withColumn("block", F.coalesce(split, "block"))
+    blocked = rows.select("*", block).join(F.broadcast(heavy), "block", "left")
+    return blocked.withColumn("block", F.coalesce(split, "block"))
 
 
 def _block_moves(manifest: DataFrame, transfers: Transfers) -> DataFrame:

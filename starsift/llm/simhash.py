@@ -100,7 +100,7 @@ def _bounded_buckets(distinct: DataFrame, max_distance: int, bucket_size: int) -
     bucket_size = max(bucket_size, 2**max_distance)
     settled, crowd, masks = [], distinct.withColumn("mask", F.lit(0).cast("long")), [0]
     while masks:
-        finer = F.create_map(*(part for mask in masks for part in (F.lit(mask), F.lit(_finer_masks(mask, max_distance)))))
+        finer = F.map_from_arrays(F.lit(masks), F.lit([_finer_masks(mask, max_distance) for mask in masks]))
         buckets = crowd.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
         buckets = buckets.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
         oversized = store(buckets.groupBy(*_BUCKET).count().where(F.col("count") > bucket_size), "large-buckets")

@@ -69,7 +69,8 @@ def calibrate(scores: DataFrame, labels: DataFrame, min_per_class: int = 20) ->
         )
         .where(F.col("support") >= min_per_class)
     )
-    best_first = Window.partitionBy("lang").orderBy(F.desc("f1"), F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
+    departure = F.abs(F.col("threshold") - DEFAULT_THRESHOLD)
+    best_first = Window.partitionBy("lang").orderBy(F.desc("f1"), departure, "threshold")
     return trials.withColumn("place", F.row_number().over(best_first)).where("place = 1").select("lang", "threshold")
 
 
@@ -80,7 +81,8 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame, model: TextCnn | Non
     has the threshold 0.5, so without any labels nothing is rejected.
     """
     scores = store(score_toxicity(documents, model or fit_toxicity(documents, labels)), "toxicity-scores")
-    thresholds = broadcast_if_small(store(calibrate(scores, labels), "toxicity-thresholds").toDF("of_lang", "threshold"))
+    calibrated = store(calibrate(scores, labels), "toxicity-thresholds")
+    thresholds = broadcast_if_small(calibrated.withColumnRenamed("lang", "of_lang"))
     return (
         scores.join(thresholds, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
         .select(*scores.columns, F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"))

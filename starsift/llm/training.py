@@ -42,7 +42,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, bala
     If ``balanced``, either class may fill half of the sample, so that a rare one is not crowded out.
     """
     strata = [labels.where("label >= 0.5"), labels.where("label < 0.5")] if balanced else [labels]
-    drawn = reduce(DataFrame.union, (rows.orderBy(F.xxhash64("doc_id")).limit(max_rows // len(strata)) for rows in strata))
+    draws = [stratum.orderBy(F.xxhash64("doc_id")).limit(max_rows // len(strata)) for stratum in strata]
+    drawn = reduce(DataFrame.union, draws)
     texts = identified(documents).join(F.broadcast(drawn), "doc_id")
     one_each = texts.groupBy("doc_id", "label").agg(F.min(F.struct("doc_hash", "text")).alias("first"))
     return store(one_each.select("first.doc_hash", "first.text", "label"), "training-sample")

@@ -43,7 +43,8 @@ def payload_digest(payload: bytes) -> str:
 
 def encode_record(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
     """A record's bytes. Fields that are None are left out, and control characters in values are percent-encoded."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    present = {name: value for name, value in fields.items() if value is not None} | {"Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in present.items()]
     header = "\r\n".join(["WARC/1.1", *(_CONTROL_CHARACTER.sub(lambda found: quote(found[0]), line) for line in lines)])
     record = b"".join([header.encode(), _BLANK_LINE, block, _BLANK_LINE])
     return zlib.compress(record, 1, _GZIP_FRAMING) if compress else record
@@ -85,7 +86,9 @@ class ArchiveSplit:
 
     def _read(self, offset: int, size: int) -> bytes:
         size, skip = max(0, min(size, self._size - offset)), offset - self._start
-        return self._held[skip : skip + size] if not size or skip + size <= len(self._held) else self._file.read_at(size, offset)
+        if size and skip + size > len(self._held):
+            return self._file.read_at(size, offset)
+        return self._held[skip : skip + size]
 
     def _inflate(self, offset: int, parts: list[bytes] | None = None) -> int | None:
         """The end of the gzip member at ``offset``, if there is one. Its content is added to ``parts``."""

@@ -62,7 +62,8 @@ def _reachable(file_starts: DataFrame, pointers: DataFrame, longest_chain: int)
     reached, steps = file_starts, 1
     while steps < longest_chain:
         if steps > 1:
-            onward = pointers.toDF("path", "offset", "middle").join(pointers.toDF("path", "middle", "successor"), ["path", "middle"])
+            first, second = pointers.toDF("path", "offset", "middle"), pointers.toDF("path", "middle", "successor")
+            onward = first.join(second, ["path", "middle"])
             pointers = store(onward.drop("middle"), "warc-pointers")
         followed = reached.join(pointers, ["path", "offset"]).select("path", "successor")
         reached, steps = store(reached.union(followed), "warc-entries"), 2 * steps

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.arrays import small_batches
 from starsift.llm.warc_format import encode_record, locate, payload_digest
 from starsift.operators.joins import broadcast_if_small
 from starsift.sources import filesystem
@@ -25,6 +26,7 @@ PAGE_ID, REFERS_TO_PAGE_ID, PAYLOAD_LENGTH = "Page-ID", "Refers-To-Page-ID", "Pa
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _SALTS = 1024
+_BUFFER_BYTES = 1 << 20
 
 
 def write_archives(
@@ -58,7 +60,8 @@ def _with_originals(pages: DataFrame) -> DataFrame:
         F.collect_set("salt").alias("salts"),
         F.count("*").alias("pages"),
     )
-    repeated = store(groups.where("pages > 1").select("sha256", F.explode("salts").alias("salt"), "original"), "revisits")
+    per_salt = groups.where("pages > 1").select("sha256", F.explode("salts").alias("salt"), "original")
+    repeated = store(per_salt, "repeated-payloads")
     return rows.join(broadcast_if_small(repeated), ["sha256", "salt"], "left").drop("salt")
 
 
@@ -66,12 +69,12 @@ def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, compress: bool, file_bytes: int, date: str, run: uuid.UUID
 ) -> Iterator[pa.RecordBatch]:
     system, location = locate(folder)
-    pages = (page for batch in batches for first in range(0, len(batch), 256) for page in batch.slice(first, 256).to_pylist())
+    pages = (page for batch in small_batches(batches, "payload", _BUFFER_BYTES) for page in batch.to_pylist())
     records = (encode_record(*_record_of(date, run, **page), compress) for page in pages)
     for first_record in records:
         name, count = f"{uuid.uuid4()}.warc{'.gz' if compress else ''}", 0
         system.create_dir(location)
-        with system.open_output_stream(f"{location}/{name}", compression=None, buffer_size=1 << 20) as file:
+        with system.open_output_stream(f"{location}/{name}", compression=None, buffer_size=_BUFFER_BYTES) as file:
             for count, record in enumerate(chain([first_record], records), 1):
                 file.write(record)
                 if (length := file.tell()) >= file_bytes:

@@ -30,10 +30,11 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
-def corpus(spark, rows, **more_columns):
+def corpus(spark, rows):
     """Documents from ``(doc_id, text)`` pairs."""
     ids, texts = zip(*rows) if rows else ((), ())
-    return spark.createDataFrame(pa.table({"doc_id": pa.array(ids, "int64"), "text": pa.array(texts, "string"), **more_columns}))
+    columns = {"doc_id": pa.array(ids, "int64"), "text": pa.array(texts, "string")}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def with_clashes(rows):

@@ -35,7 +35,8 @@ def phrase_model():
 
 
 def test_wide_filters_learn_word_order(phrase_model):
-    texts = [f"{prose(n, 6)} {phrase} {prose(n + 1, 6)}" for n in range(9000, 9100) for phrase in ("blarn grox", "grox blarn")]
+    phrases = "blarn grox", "grox blarn"
+    texts = [f"{prose(n, 6)} {phrase} {prose(n + 1, 6)}" for n in range(9000, 9100) for phrase in phrases]
     assert ((phrase_model.probabilities(word_lists(pa.array(texts))) > 0.5) == np.arange(200) % 2).mean() > 0.95
 
 
@@ -102,7 +103,8 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
 def test_the_toxicity_sample_keeps_within_its_words(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_text_cnn", lambda words, labels: words.value_lengths().to_pylist())
     documents = corpus(spark, [(n, prose(n, 500 if n < 5 else 30)) for n in range(20)])
-    assert toxicity.fit_toxicity(documents, labels_of(spark, [(n, n % 2) for n in range(20)]), max_words=100) == [30] * 3
+    labels = labels_of(spark, [(n, n % 2) for n in range(20)])
+    assert toxicity.fit_toxicity(documents, labels, max_words=100) == [30] * 3
 
 
 def test_a_fold_is_decided_by_the_checksum_of_the_id(spark):

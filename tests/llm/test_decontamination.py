@@ -55,7 +55,10 @@ def test_no_partly_quoted_item_of_any_size_is_lost(spark, threshold):
     assert counted(flags) == plain_flags(rows, items, threshold)
 
 
-ODD_ITEMS = [(1, prose(1, 20)), (1, prose(1, 20)), (1, prose(4, 30)), (None, prose(7, 9)), (2, None), (3, "?!"), (4, "two words")]
+ODD_ITEMS = [
+    (1, prose(1, 20)), (1, prose(1, 20)), (1, prose(4, 30)), (None, prose(7, 9)),
+    (2, None), (3, "?!"), (4, "two words"),
+]
 
 
 @pytest.mark.parametrize(("rows", "items"), [(odd_rows(), ODD_ITEMS), ([], ODD_ITEMS), (odd_rows(), [])])

@@ -34,7 +34,8 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     documents = with_clashes(corpus(spark, rows))
     kept = exact_dedup.drop_copies(documents)
     assert kept.dtypes == documents.dtypes
-    assert Counter(kept.select("doc_id", "text").collect()) == Counter([(2, "a"), (4, ""), (None, "b"), (5, "a "), (5, "c")])
+    expected = [(2, "a"), (4, ""), (None, "b"), (5, "a "), (5, "c")]
+    assert Counter(kept.select("doc_id", "text").collect()) == Counter(expected)
 
 
 def test_the_query_matches_the_sql(spark, sample_dir):

@@ -21,7 +21,8 @@ def test_no_assignment_is_cheaper_than_the_flow(supplies, capacities, costs):
     assume(0 < supplies.sum() <= capacities.sum())
     flow, units = cheapest_flow(supplies, capacities, costs), np.repeat(range(3), supplies)
     assert (flow >= 0).all() and (flow.sum(axis=1) == supplies).all() and (flow.sum(axis=0) <= capacities).all()
-    allowed = (sinks for sinks in product(range(3), repeat=len(units)) if (np.bincount(sinks, minlength=3) <= capacities).all())
+    choices = product(range(3), repeat=len(units))
+    allowed = (sinks for sinks in choices if (np.bincount(sinks, minlength=3) <= capacities).all())
     assert (flow * costs).sum() == min(costs[units, sinks].sum() for sinks in allowed)
 
 
@@ -38,7 +39,8 @@ def test_only_the_surplus_moves_and_by_the_cheapest_way():
 @pytest.fixture(scope="module")
 def old(spark, tmp_path_factory):
     rows = [(n, prose(n % 2500, 5 + n % 50)) for n in range(3000)]
-    return sharding.write_shards(corpus(spark, rows), str(tmp_path_factory.mktemp("shards") / "odd name+100%"), shards=3)
+    folder = tmp_path_factory.mktemp("shards") / "odd name+100%"
+    return sharding.write_shards(corpus(spark, rows), str(folder), shards=3)
 
 
 def shard_of_each(layout):
@@ -65,7 +67,8 @@ def test_shrinking_empties_the_removed_shards_and_follows_the_capacities(old, tm
 
 def test_a_group_of_copies_larger_than_a_shard_is_split(spark, tmp_path):
     rows = [(n, prose(n % 2 * n, 20)) for n in range(3000)]
-    layout = sharding.reshard(sharding.write_shards(corpus(spark, rows), f"{tmp_path}/old", 3), f"{tmp_path}/new", [1] * 8)
+    three_shards = sharding.write_shards(corpus(spark, rows), f"{tmp_path}/old", 3)
+    layout = sharding.reshard(three_shards, f"{tmp_path}/new", [1] * 8)
     sizes = list(layout.sizes().values())
     assert len(sizes) == 8 and max(sizes) < 1.02 * min(sizes)
 

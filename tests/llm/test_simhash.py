@@ -80,18 +80,19 @@ def test_odd_rows_match_a_comparison_of_all_pairs(spark, rows):
 
 def test_a_hot_fingerprint_joins_its_component_without_a_broadcast(spark, no_small_tables):
     rows = spark.range(3000).selectExpr(
-        "id AS doc_id", "id AS doc_rank", "id AS doc_hash", "if(id < 3, shiftleft(1L, int(id)), 7 - 8 * (id % 2)) AS fingerprint"
+        *(f"id AS {name}" for name in ("doc_id", "doc_rank", "doc_hash")),
+        "if(id < 3, shiftleft(1L, int(id)), 7 - 8 * (id % 2)) AS fingerprint",
     )
     assert dict(simhash.link_fingerprints(rows).groupBy("component_id").count().collect()) == {0: 1501, 3: 1499}
 
 
 def test_one_row_of_each_component_stays(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    rows = [(None, text), (7, text.upper()), (7, text.upper()), (9, f"{text} more"), (7, other), (None, None), (None, " ")]
+    rows = [(None, text), *[(7, text.upper())] * 2, (9, f"{text} more"), (7, other), (None, None), (None, " ")]
     kept = simhash.drop_near_copies(with_clashes(corpus(spark, rows))).selectExpr("doc_id", "trim(coalesce(text, ''))")
     assert Counter(kept.collect()) == Counter([(7, text.upper()), (7, other), (None, "")])
 
 
 def test_the_query_matches_a_comparison_of_all_pairs(spark, sample_dir):
-    expected = [(doc_id, f"{value:016x}", component) for doc_id, value, component in plain_groups(stored_rows(sample_dir))]
+    expected = [(n, f"{value:016x}", component) for n, value, component in plain_groups(stored_rows(sample_dir))]
     assert sorted(queries.near_copies(spark, sample_dir).collect()) == expected

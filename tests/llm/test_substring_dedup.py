@@ -13,7 +13,8 @@ from starsift.llm.anchors import anchor_runs
 from starsift.llm.arrays import flat_bytes, whole_groups
 from tests.llm.corpora import corpus, nulls_last, odd_rows, prose, stored_rows, with_clashes
 
-tied_bytes = st.lists(st.tuples(st.binary(min_size=1, max_size=3) | st.just(b"\0"), st.integers(1, 90)), max_size=5).map(
+units = st.binary(min_size=1, max_size=3) | st.just(b"\0")
+tied_bytes = st.lists(st.tuples(units, st.integers(1, 90)), max_size=5).map(
     lambda parts: b"".join(part * times for part, times in parts)
 )
 
@@ -74,7 +75,7 @@ def test_regrouped_batches_keep_all_rows_and_split_no_key(keys, batch_rows, size
 
 def test_a_repeat_needs_the_full_length_inside_one_document(spark):
     passage = prose(1, 60)[:100]
-    rows = [(1, passage), (2, f"[{passage[:99]}]"), (3, f"<{passage}>"), (4, passage[:50]), (5, passage[50:]), (6, "x" * 101)]
+    rows = list(enumerate([passage, f"[{passage[:99]}]", f"<{passage}>", passage[:50], passage[50:], "x" * 101], 1))
     spans = {row[0]: row[2] for row in removal(corpus(spark, rows))}
     assert spans == {1: (), 2: (), 3: ((1, 101),), 4: (), 5: (), 6: ((1, 101),)}
 

@@ -23,7 +23,8 @@ def record(block: bytes, claimed: int | None = None) -> bytes:
 QUOTED_ARCHIVE = (record(b"quoted") * 30).decode()
 PAGES = [
     (3, "http://example.com/a", "<p>é</p>"), (1, "http://example.com/b\r\nWARC-Type: forged", "<p>é</p>"),
-    (None, None, "<p>é</p>"), (4, None, None), (5, "", ""), (6, "u" * 9000, QUOTED_ARCHIVE), (7, "x", prose(1, 20_000)),
+    (None, None, "<p>é</p>"), (4, None, None), (5, "", ""),
+    (6, "u" * 9000, QUOTED_ARCHIVE), (7, "x", prose(1, 20_000)),
     (8, "twice", "same"), (8, "twice", "same"), (9, "later", "same"), (None, "alone", "no id"), (8, "other", "text"),
 ]
 
@@ -68,12 +69,13 @@ def test_payloads_survive_small_splits_and_revisits_point_at_them(spark, no_smal
     html = [responses[row.fields.get("warc-refers-to", row.fields["warc-record-id"])].decode() for row in records]
     assert Counter(html) == Counter(text or "" for _, _, text in PAGES)
     assert len(archives) > 1
-    assert all((gzip.decompress if compress else bytes)(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in archives)
+    unpack = gzip.decompress if compress else bytes
+    assert all(unpack(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in archives)
 
 
 @pytest.mark.parametrize("wrap", [bytes, lambda data: gzip.compress(data, compresslevel=0)], ids=["plain", "gzip"])
 def test_archives_inside_payloads_are_not_records(spark, tmp_path, wrap):
-    # The second payload ends in a record that shares the closing blank line of the true one, and so has a true successor.
+    # The second payload ends in a record that shares the true one's closing blank line, and so has a true successor.
     blocks = [wrap(record(b"inner")) * 12, b"text " + record(b"tail")[:-4], record(b"", claimed=10**15), b"", b"last"]
     (tmp_path / "nested.warc").write_bytes(b"".join(wrap(record(block)) for block in blocks))
     (tmp_path / "empty.warc.gz").touch()
