@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starsift.operators.frequent import frequent_values
 
@@ -12,7 +13,10 @@ _SALTS = 1024
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table of short rows for broadcast if it has at most 100,000; a larger one is left to Spark."""
+    """Mark a table of short rows for broadcast if it has at most 100,000, or a million that are just a few numbers.
+
+    A larger one is left to Spark.
+    """
     return F.broadcast(table) if _is_small(table) else table
 
 
@@ -42,4 +46,5 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def _is_small(table: DataFrame) -> bool:
-    return table.offset(_MOST_ROWS_TO_BROADCAST).isEmpty()
+    few_numbers = len(table.columns) <= 4 and all(isinstance(field.dataType, IntegralType) for field in table.schema)
+    return table.offset(_MOST_ROWS_TO_BROADCAST * (10 if few_numbers else 1)).isEmpty()
