@@ -116,10 +116,12 @@ def _candidates(rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
         .withColumn("start", F.explode_outer(_shingle_starts(width)))
         .withColumn("hash", F.xxhash64(*_shingle_words(F.col("start"), width)))
         .where(F.coalesce(F.col("hash") <= F.col("cutoff"), F.lit(False)))
+        .select("doc_hash", "hash", F.size("words").alias("size"))
     )
-    postings = items.select("item_key", "needed_hashes", F.explode("sketch").alias("hash"))
+    postings = items.select("item_key", "needed_shingles", "needed_hashes", F.explode("sketch").alias("hash"))
     return (
         sketches.join(broadcast_if_small(postings), "hash")
+        .where("size >= needed_shingles")
         .groupBy("doc_hash", "item_key", "needed_hashes")
         .agg(F.size(F.collect_set("hash")).alias("shared_hashes"))
         .where("shared_hashes >= needed_hashes")

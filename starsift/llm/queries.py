@@ -72,7 +72,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
-    return secret_scan.find_secrets(documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -108,7 +108,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds at least 80% of the five-word shingles of some benchmark item."""
-    return decontamination.flag_contaminated(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
+    return decontamination.flag_contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
