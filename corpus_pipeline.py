@@ -5,9 +5,12 @@ unchanged, in the same columns; :mod:`starsift.llm.documents` says how nulls and
 Every result is written to the shared folder, so a lost executor never sends the job back to an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.llm import decontamination, exact_dedup, queries, simhash, toxicity
+from starsift.session import build_session
 from starsift.workspace import store
 
 
@@ -52,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="the folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the layout of the sequences, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
