@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.documents import IDENTITY, identified, whole_text, without
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.joins import broadcast_if_small, look_up
 from starsift.workspace import store
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -132,7 +132,7 @@ def _candidates(rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
 def _verified(rows: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """The candidates that pass on their shingles. Items travel to the documents, so a much-quoted one is spread."""
     suspects = rows.join(broadcast_if_small(candidates.select("doc_hash")), "doc_hash", "left_semi")
-    wanted = candidates.join(items.select("item_key", "item_id", "shingles", "needed_shingles"), "item_key")
+    wanted = look_up(candidates, items.select("item_key", "item_id", "shingles", "needed_shingles"), "item_key", "inner")
     shared = F.size(F.array_intersect("shingles", _shingles(width)))
     return (
         suspects.join(wanted.hint("merge"), "doc_hash")

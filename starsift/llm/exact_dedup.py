@@ -49,6 +49,7 @@ def drop_copies(documents: DataFrame) -> DataFrame:
 def _salted(rows: DataFrame) -> DataFrame:
     """Spread each of the commonest digests, if it has n rows, over the square root of n salts.
 
+    A task gives all its copies one salt, so they leave it as one row, and wholly repeated rows spread too.
     Any other digest has under 16 rows or under a 100,000th of the table, and gets a null salt.
     """
     crowded = (
@@ -58,7 +59,7 @@ def _salted(rows: DataFrame) -> DataFrame:
         .orderBy(F.desc("count"), "digest")
         .limit(_MOST_SALTED_DIGESTS)
     )
-    salt = F.pmod("doc_hash", F.ceil(F.sqrt("count")))
+    salt = F.pmod(F.spark_partition_id(), F.ceil(F.sqrt("count")))
     return rows.join(F.broadcast(crowded), "digest", "left").withColumn("salt", salt)
 
 

@@ -112,7 +112,9 @@ def find_secrets(
     verified = {f"matches_{number}": _verify(rule, rule.kind in queries) for number, rule in enumerate(rules)}
     steps = F.concat(*(_steps(rule, number, F.col(f"matches_{number}")) for number, rule in enumerate(rules)))
     found = rows.withColumns(verified).select("doc_id", *IDENTITY, F.posexplode_outer(steps).alias("place", "step"))
-    return _spans_per_row(found, rules)
+    found = store(found, "secret-matches")
+    clean = found.where("place IS NULL").select("doc_id", F.array().alias("secrets"))
+    return _spans_per_row(found.where("place IS NOT NULL"), rules).union(clean)
 
 
 def _trigrams_of(queries: Mapping[str, Query]) -> set[str]:
