@@ -21,13 +21,15 @@ from starsift.llm.tokenizing import Encoder, encodes_word_by_word, read_vocabula
 from starsift.workspace import store
 
 _ID_TYPE = np.dtype("<u4")
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 4 << 20
 _PIECES_PER_SLICE = 256
 _MOST_SLICES = 1 << 16
 _PIECE_SCHEMA = "doc_id long, doc_rank long, doc_hash long, piece int, start long, length long, ids binary"
 
 
-def token_pieces(documents: DataFrame, capacity: int = 1024, end_id: int = 2, vocabulary_path: str | None = None) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, capacity: int = 1024, end_id: int = 2, vocabulary_path: str | None = None
+) -> DataFrame:
     """Each document's token ids and then ``end_id``, cut only if there are more than ``capacity``.
 
     Columns: ``doc_id``, the document's identity, ``piece`` (from 0), ``start`` (the ids before it),
@@ -60,7 +62,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     order = [f"row.{name}" for name in (*IDENTITY, "piece")]
     slices = min(_MOST_SLICES, max(histogram.values(), default=0) // _PIECES_PER_SLICE + 1)
-    sliced = pieces.select(F.struct("*").alias("row"), "length").withColumn("slice", F.pmod(F.xxhash64(*order), F.lit(slices)))
+    rows = pieces.select(F.struct("*").alias("row"), "length")
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*order), F.lit(slices)))
     planned = numbered(sliced, "rank", "length", "slice", order).join(plan, "length")
     return planned.where("first_rank <= rank AND rank < end_rank").select(
         *(F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns),
@@ -71,7 +74,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 def sequences(packed: DataFrame) -> DataFrame:
     """The sequences themselves: ``sequence_id``, ``ids``, and the ``offsets`` and ``doc_ids`` of their pieces."""
-    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    parts = packed.groupBy("sequence_id").agg(in_order.alias("parts"))
     return parts.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),

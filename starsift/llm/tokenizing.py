@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,12 @@ from tokenizers import Tokenizer
 
 from starsift.llm.arrays import binary_array, flat_bytes
 
-_MOST_REMEMBERED_WORDS = 400_000
-_MOST_REMEMBERED_IDS = 4_000_000
+_MOST_REMEMBERED_BYTES = 48 << 20
+_WORDS_AT_ONCE = 4096
 
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 _IS_SPACE = np.isin(np.arange(256), [space[0] for space in _WHITE_SPACE if len(space) == 1])
+_IS_LETTER = np.array([code < 128 and chr(code).isalpha() for code in range(256)])
 _ENDS_WIDE_SPACE = np.isin(np.arange(1 << 16), [int.from_bytes(space[-2:]) for space in _WHITE_SPACE if len(space) > 1])
 
 
@@ -33,9 +35,7 @@ def encodes_word_by_word(vocabulary: str) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]] for token in settings["added_tokens"]
-        )
+        and not any(token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in settings["added_tokens"])
     )
 
 
@@ -58,37 +58,41 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if not self._by_word:
-            return self._encode_each(texts.to_pylist())
+            return self._encode_each(texts)
         data, offsets = flat_bytes(texts)
         cuts = _word_cuts(data, offsets)
-        words = pc.dictionary_encode(binary_array(data, cuts))
-        numbers = self._learn(words.dictionary.view(pa.string()).to_numpy(zero_copy_only=False))
-        ids = self._ids.take(numbers[words.indices.to_numpy()])
+        numbers = self._learn(binary_array(data, cuts))
+        ids = self._ids.take(numbers)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        """Remember the ids of distinct words, and return their places in the memory."""
-        if len(self._numbers) > _MOST_REMEMBERED_WORDS or len(self._ids.values) > _MOST_REMEMBERED_IDS:
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Remember the ids of the new ones among ``words``, and return the place of each in the memory."""
+        if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._forget()
-        known = self._numbers
-        numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(list(words[numbers >= len(self._ids)]))])
-        return numbers
+        known = len(self._words)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        self._words = numbered.dictionary
+        new = (self._words.slice(first, _WORDS_AT_ONCE) for first in range(known, len(self._words), _WORDS_AT_ONCE))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_each, new)])
+        return numbered.indices[known:]
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._ids = self._encode_each([])
+        self._words = pa.array([], pa.binary())
+        self._ids = self._encode_each(self._words)
 
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' offsets, and each position where a space or line feed follows something other than white space."""
+    """The texts' offsets, and places that no token spans: where white space begins, or a stop follows a letter."""
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last, second_last = (data.take(spaces - back, mode="clip") for back in (1, 2))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = ~(_IS_SPACE[last] | _ENDS_WIDE_SPACE[second_last.astype(np.uint16) << 8 | last])
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[stops] = _IS_LETTER[data[stops - 1]]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -13,7 +13,8 @@ from starsift.llm import packing, queries, tokenizing
 from starsift.llm.bin_plan import plan_bins
 from tests.llm.corpora import corpus, odd_rows, stored_rows, with_clashes
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85   　​", "  ", "a", "é", "à", "👍", "'s", "'", ".", "1", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\u200b", *"aéà👍'.,1", "  ", "'s", "<|endoftext|>"]
+AROUND_A_FULL_PIECE = [(20 + tokens, " a" * tokens) for tokens in (62, 63, 64, 127)]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,10 @@ def plain_loads(lengths, capacity):
     return sorted(loads)
 
 
+def capacity_and_histogram(capacity):
+    return st.tuples(st.just(capacity), st.dictionaries(st.integers(1, capacity), st.integers(0, 15)))
+
+
 def gapless_loads(places):
     """The load of each bin from ``(bin, offset, length)``, which must leave no gap and not overlap."""
     loads = defaultdict(int)
@@ -67,7 +72,7 @@ def test_word_by_word_encoding_gives_the_ids_of_the_whole_text(tokenizer, word_e
 
 
 def test_a_full_memory_is_emptied_without_changing_ids(tokenizer, word_encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED_WORDS", 2)
+    monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED_BYTES", 20)
     for text in ("one two three", "three two four", "four"):
         assert word_encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
 
@@ -80,12 +85,14 @@ def test_other_vocabularies_encode_whole_texts(spark):
 
 
 @settings(max_examples=300)
-@given(st.integers(1, 40).flatmap(lambda size: st.tuples(st.just(size), st.dictionaries(st.integers(1, size), st.integers(0, 15)))))
+@given(st.integers(1, 40).flatmap(capacity_and_histogram))
 def test_the_histogram_plan_packs_like_the_method_on_single_items(case):
     capacity, histogram = case
     lengths = list(Counter(histogram).elements())
     places = {
-        (run.length, rank): (run.first_bin + n // run.per_bin, run.first_offset + n % run.per_bin * run.length, run.length)
+        (run.length, rank): (
+            run.first_bin + n // run.per_bin, run.first_offset + n % run.per_bin * run.length, run.length
+        )
         for run in plan_bins(histogram, capacity)
         for n, rank in enumerate(range(run.first_rank, run.end_rank))
     }
@@ -98,12 +105,12 @@ def test_the_plan_for_a_trillion_items_is_small():
     assert len(plan_bins(dict(enumerate(counts, 1)), 1024)) < 10 * 1024
 
 
-@pytest.mark.parametrize("rows", [odd_rows() + [(20 + n, " a" * n) for n in (62, 63, 64, 127)], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [odd_rows() + AROUND_A_FULL_PIECE, []], ids=["odd", "empty"])
 def test_sequences_hold_every_token_once(spark, tokenizer, rows):
     packed = packing.pack(packing.token_pieces(with_clashes(corpus(spark, rows)), capacity=64), capacity=64)
     pieces, content = packed.collect(), dict(packing.sequences(packed).select("sequence_id", "ids").collect())
     read_back = [
-        (row.doc_id, row.piece, row.start, row.length, bytes(content[row.sequence_id][4 * row.offset :][: 4 * row.length]))
+        (row.doc_id, row.piece, row.start, row.length, content[row.sequence_id][4 * row.offset :][: 4 * row.length])
         for row in pieces
     ]
     assert Counter(read_back) == Counter(plain_pieces(tokenizer, rows, 64))
