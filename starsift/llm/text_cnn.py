@@ -18,7 +18,11 @@ _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
 _SPAN = max(_WIDTHS)
 _WORDS_AT_ONCE = 1 << 14
-_WORD_DROPOUT = 0.25
+_BATCH_SIZE = 16
+_MOST_WORDS_TO_TRAIN_ON = 10_000_000
+_UNFOUNDED_LABELS = 0.15
+_WORD_DROPOUT = 0.3
+_SHARE_OF_STEPS_WITHOUT_DROPOUT = 0.4
 _DENSE_RATE = 0.02
 _EMBEDDING_RATE = 0.02
 
@@ -53,9 +57,13 @@ class TextCnn:
         return best, where
 
     def gradients(self, rows: np.ndarray, label: float) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The log loss gradient for one text: of :meth:`dense_parameters`, and as rows of the table with theirs."""
+        """The log loss gradient for one text: of :meth:`dense_parameters`, and as rows of the table with theirs.
+
+        The loss allows that some texts have label 1 without any sign of it, so no harmless word is blamed for those.
+        """
         pooled, where = self.pool(rows)
-        error = sigmoid(pooled @ self.output + self.output_bias) - np.float32(label)
+        chance = sigmoid(pooled @ self.output + self.output_bias)
+        error = chance - np.float32(label) * chance / (chance + _UNFOUNDED_LABELS * (1 - chance))
         at_filter = error * self.output * (pooled > 0)
 
         positions = where[:, None] + np.arange(_SPAN)
@@ -84,28 +92,41 @@ def table_rows(texts: pa.ListArray) -> list[np.ndarray]:
     return np.split(_rows_of(texts.flatten().to_numpy()), np.cumsum(texts.value_lengths().to_numpy()), axis=1)[:-1]
 
 
-def fit_text_cnn(words: pa.ListArray, labels: np.ndarray, steps: int = 600, batch_size: int = 16) -> TextCnn:
-    """Train on lists of word hashes with labels from 0 to 1: Adam for dense weights, plain descent for embeddings.
+def fit_text_cnn(words: pa.ListArray, labels: np.ndarray, prior: float | None = None, steps: int = 600) -> TextCnn:
+    """Train on lists of word hashes with labels from 0 to 1, in fewer ``steps`` if the texts are very long.
 
-    Both classes are drawn equally often. Some words of each text are hidden at random, or only its most
-    telling one would ever win the pooling and be learned.
+    Training sees both classes equally often. The model is then shifted to ``prior``, the log odds of
+    label 1 among the texts that it is meant for; by default among these.
     """
     lots = np.random.default_rng(0)
-    model, texts = _initial_model(words, labels, lots), table_rows(words)
+    model = _initial_model(words, labels, lots)
     if len(np.unique(labels)) < 2:
-        return model
+        model.output[:], model.output_bias[:] = 0, 0
+    else:
+        chances = (labels / labels.sum() + (1 - labels) / (1 - labels).sum()) / 2
+        words_per_step = _BATCH_SIZE * chances @ words.value_lengths().to_numpy() + 1
+        steps = min(steps, int(_MOST_WORDS_TO_TRAIN_ON / words_per_step) + 1)
+        _train(model, table_rows(words), labels, lots.choice(len(labels), (steps, _BATCH_SIZE), p=chances), lots)
+    model.output_bias += prior_log_odds(labels) if prior is None else prior
+    return model
+
 
-    def thinned(rows: np.ndarray) -> np.ndarray:
-        return rows.compress(lots.random(rows.shape[1]) >= _WORD_DROPOUT, axis=1)
+def _train(
+    model: TextCnn, texts: list[np.ndarray], labels: np.ndarray, batches: np.ndarray, lots: np.random.Generator
+) -> None:
+    """Adam for the dense weights and plain descent for the embeddings, at a falling pace.
 
+    At first some words of each text are hidden, or only its most telling one would ever win the pooling
+    and be learned. The last steps see whole texts, which settles the boundary between the classes.
+    """
     optimiser = _Adam(model.dense_parameters())
-    chances = (labels / labels.sum() + (1 - labels) / (1 - labels).sum()) / 2
-    for step, batch in enumerate(lots.choice(len(texts), (steps, batch_size), p=chances)):
-        dense, rows, at_rows = zip(*(model.gradients(thinned(texts[text]), labels[text]) for text in batch))
-        pace = 1 - step / steps
+    for step, batch in enumerate(batches):
+        pace = 1 - step / len(batches)
+        dropout = _WORD_DROPOUT if pace > _SHARE_OF_STEPS_WITHOUT_DROPOUT else 0
+        seen = [texts[text].compress(lots.random(texts[text].shape[1]) >= dropout, axis=1) for text in batch]
+        dense, rows, at_rows = zip(*map(model.gradients, seen, labels[batch]))
         optimiser.step([np.mean(gradients, axis=0) for gradients in zip(*dense)], _DENSE_RATE * pace)
         np.subtract.at(model.embeddings, np.concatenate(rows), _EMBEDDING_RATE * pace * np.concatenate(at_rows))
-    return model
 
 
 def _initial_model(words: pa.ListArray, labels: np.ndarray, lots: np.random.Generator) -> TextCnn:
@@ -123,8 +144,7 @@ def _initial_model(words: pa.ListArray, labels: np.ndarray, lots: np.random.Gene
     filters = lots.normal(0, 0.3, _REACH.shape) * _REACH
     filters[:, ::_DIMENSIONS] = np.arange(_SPAN) == 0
     filter_bias = np.minimum(lots.uniform(-1, 1, len(filters)), 0)
-    output = np.full(len(filters), 0.2 if len(np.unique(labels)) > 1 else 0)
-    weights = embeddings, filters, filter_bias, output, [prior_log_odds(labels)]
+    weights = embeddings, filters, filter_bias, np.full(len(filters), 0.2), [-2]
     return TextCnn(*(np.array(values, np.float32) for values in weights))
 
 

@@ -27,14 +27,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 6_000,
     all that leaves the cluster. Null labels are ignored and conflicting ones averaged. With labels of one
     class the model gives every text their smoothed share, and with none 0.5.
     """
-    sample = labelled_sample(documents, usable_labels(labels, "toxic"), max_rows, balanced=True)
+    marks = usable_labels(labels, "toxic")
+    [prior] = marks.agg(F.log((F.sum("label") + 1) / (F.sum(1 - F.col("label")) + 1))).first()
+    sample = labelled_sample(documents, marks, max_rows, balanced=True)
     hashed = store(map_texts(sample, StructField("words", ArrayType(LongType())), word_lists), "training-words")
     hashed = hashed.where(F.size("words") <= max_words)
     sizes = hashed.select("doc_hash", F.size("words").alias("words")).toPandas().sort_values("doc_hash")
     surplus = sizes.doc_hash[sizes.words.cumsum() > max_words]
     within_bound = hashed.where(F.col("doc_hash") < int(surplus.min())) if len(surplus) else hashed
     rows = within_bound.toArrow().sort_by("doc_hash")
-    return fit_text_cnn(rows["words"].combine_chunks(), rows["label"].to_numpy())
+    return fit_text_cnn(rows["words"].combine_chunks(), rows["label"].to_numpy(), prior)
 
 
 def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
