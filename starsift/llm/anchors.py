@@ -24,8 +24,8 @@ class Runs(NamedTuple):
     anchor: np.ndarray
     repeats_anchor: np.ndarray
 
-    def take(self, which: np.ndarray) -> "Runs":
-        """The runs picked by a mask or by their numbers."""
+    def take(self, which: np.ndarray | slice) -> "Runs":
+        """The runs picked by a mask or a slice."""
         return Runs(*(column[which] for column in self))
 
 

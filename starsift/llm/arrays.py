@@ -55,13 +55,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def portions(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive slices of values whose lengths add up to about ``size``."""
+    cuts = [*np.flatnonzero(changes(offsets_of(lengths)[:-1] // size)).tolist(), len(lengths)]
+    return map(slice, cuts, cuts[1:])
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes in ``column``; a longer value is never cut."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        cuts = np.append(np.flatnonzero(changes(starts // size)), len(batch))
-        for first, end in zip(cuts[:-1], cuts[1:]):
-            yield batch.slice(first, end - first)
+        for portion in portions(pc.binary_length(batch[column]).to_numpy(), size):
+            yield batch[portion]
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], size: int) -> Iterator[pa.RecordBatch]:

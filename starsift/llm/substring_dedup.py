@@ -4,8 +4,8 @@ A row per suffix would be tens of times the corpus. Instead, suffixes are dealt
 of their first window (:mod:`starsift.llm.anchors`), a whole run in one row with the bytes that it spans:
 
 1. Anchors are counted. A suffix whose anchor occurs once shares its window with no other, so it stays home.
-2. The other runs are shuffled by anchor. Identical runs are combined first, and the windows of a
-   crowded anchor are dealt out one by one, so that neither copies nor a common line fill one shard.
+2. The other runs are shuffled by anchor. Identical runs are combined first, and the distinct windows of
+   a crowded anchor are dealt out one by one, so that neither copies nor a common line fill one shard.
 3. Each shard is sorted with a difference cover (:mod:`starsift.llm.suffix_array`). Among neighbours that
    agree on a whole window, all but the earliest are repeats.
 4. The repeats return to their documents and are cut out.
@@ -29,6 +29,7 @@ from starsift.llm.arrays import (
     changes,
     flat_bytes,
     offsets_of,
+    portions,
     ranges,
     small_batches,
     whole_groups,
@@ -42,6 +43,7 @@ _SHARD_BYTES = 1 << 20
 _CROWD_BOUNDS = (2_000, 50_000)
 _MOST_CROWDED_ANCHORS = 1_000_000
 
+_ANCHOR_SCHEMA = "doc_rank long, doc_hash long, anchor long, runs long"
 _SPAN = [*IDENTITY, "start", "end"]
 _SPAN_SCHEMA = "doc_rank long, doc_hash long, start long, end long"
 _RESULT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -74,7 +76,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     """Each document's anchors that occur more than once in the corpus. Some rows carry the anchor's ``runs``."""
-    anchors = texts.mapInArrow(partial(_count_anchors, length=length), "doc_rank long, doc_hash long, anchor long, runs long")
+    # In a fixed order, a task that is run again forms the same batches and so routes its rows alike.
+    anchors = texts.sortWithinPartitions(*IDENTITY).mapInArrow(partial(_count_anchors, length=length), _ANCHOR_SCHEMA)
     # A row without a count is already known to be shared, so it need not meet the others of its anchor.
     meeting = Window.partitionBy("anchor", F.when(F.col("runs") == 0, F.col("doc_hash")))
     return anchors.withColumn("runs", F.sum("runs").over(meeting)).where("runs != 1")
@@ -101,39 +104,56 @@ def _candidate_runs(texts: DataFrame, shared: DataFrame, length: int) -> DataFra
     """The runs of shared anchors with their ``shard``. One without ``bytes`` is a copy of an earlier run."""
     anchors = shared.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.collect_set("anchor").alias("anchors"))
     cut = partial(_cut_runs, length=length, crowded=_crowded_anchors(shared))
-    runs = texts.join(anchors.hint("merge"), IDENTITY, "left").mapInArrow(cut, f"{_SPAN_SCHEMA}, anchor long, bytes binary")
+    suspects = texts.join(anchors.hint("merge"), IDENTITY, "left")
+    runs = suspects.mapInArrow(cut, f"{_SPAN_SCHEMA}, anchor long, bytes binary")
     shard = F.when(F.col("bytes").isNull(), F.col("doc_hash")).otherwise(F.coalesce("anchor", F.xxhash64("bytes")))
     return runs.select(shard.alias("shard"), *_SPAN, "bytes")
 
 
-def _cut_runs(batches: Batches, length: int, crowded: np.ndarray) -> Batches:
+def _shared_runs(batches: Batches, length: int) -> Iterator[tuple[pa.RecordBatch, Runs]]:
+    """Texts with the runs of their shared anchors, in portions of bounded size however long a text is."""
     suspects = (batch.filter(batch["anchors"].is_valid()) for batch in batches)
-    for batch in small_batches(suspects, "text", _BATCH_BYTES):
-        data, offsets = flat_bytes(batch["text"])
-        runs = anchor_runs(data, offsets, length)
+    for batch in small_batches(suspects, "text", 4 * _BATCH_BYTES):
+        runs = anchor_runs(*flat_bytes(batch["text"]), length)
         runs = runs.take(np.isin(runs.anchor, batch["anchors"].flatten().to_numpy()))
-        rows = _run_rows(batch, runs, length)
+        for portion in portions(runs.windows + length - 1, 2 * _BATCH_BYTES):
+            yield batch, runs.take(portion)
+
+
+def _cut_runs(batches: Batches, length: int, crowded: np.ndarray) -> Batches:
+    for batch, runs in _shared_runs(batches, length):
+        data, offsets = flat_bytes(batch["text"])
+        sizes = runs.windows + length - 1
+        spans = _spans(batch, runs.text, runs.start - offsets[runs.text], sizes)
+        rows = _run_rows(spans, runs.anchor, _excerpts(data, runs.start, sizes))
+
         first, later = _first_and_later_copies(rows)
         scattered = first & np.isin(runs.anchor, crowded)
-
         yield rows.filter(first & ~scattered)
-        yield _blank(rows.filter(later), "bytes")
-        windows = _single_windows(runs.take(scattered))
-        for at in range(0, len(windows.start), _BATCH_BYTES // length + 1):
-            yield _blank(_run_rows(batch, windows.take(slice(at, at + _BATCH_BYTES // length + 1)), length), "anchor")
+        yield _run_rows(spans.filter(later))
+        yield from _scatter(_Shard(rows.filter(scattered), length))
+
 
+def _scatter(shard: "_Shard") -> Batches:
+    """The repeats within some runs, and a row without an anchor for each of their other windows."""
+    repeated = shard.repeated_windows()
+    yield _run_rows(shard.spans_of(repeated))
+    distinct = shard.starts[~repeated[shard.starts]]
+    for starts in np.array_split(distinct, len(distinct) * shard.length // _BATCH_BYTES + 1):
+        sizes = np.full(len(starts), shard.length)
+        yield _run_rows(shard.locate(starts, sizes), content=_excerpts(shard.data, starts, sizes))
 
-def _run_rows(batch: pa.RecordBatch, runs: Runs, length: int) -> pa.RecordBatch:
-    data, offsets = flat_bytes(batch["text"])
-    start, sizes = runs.start - offsets[runs.text], runs.windows + length - 1
-    content = binary_array(data[ranges(runs.start, sizes)], offsets_of(sizes))
-    columns = {"start": start, "end": start + sizes, "anchor": runs.anchor, "bytes": content}
-    return pa.record_batch(_owners(batch, runs.text) | columns)
 
+def _run_rows(
+    spans: pa.RecordBatch, anchors: np.ndarray | None = None, content: pa.Array | None = None
+) -> pa.RecordBatch:
+    anchors = pa.nulls(len(spans), pa.int64()) if anchors is None else pa.array(anchors)
+    content = pa.nulls(len(spans), pa.binary()) if content is None else content
+    return spans.append_column("anchor", anchors).append_column("bytes", content)
 
-def _single_windows(runs: Runs) -> Runs:
-    each = runs.take(np.repeat(np.arange(len(runs.start)), runs.windows))
-    return each._replace(start=ranges(runs.start, runs.windows), windows=np.ones_like(each.windows))
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return binary_array(data[ranges(starts, sizes)], offsets_of(sizes))
 
 
 def _first_and_later_copies(runs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -155,29 +175,43 @@ def _corpus_order(runs: pa.RecordBatch) -> np.ndarray:
 
 
 def _repeats_in_shards(batches: Batches, length: int) -> Batches:
-    for shard in whole_groups(batches, ["shard"], _SHARD_BYTES):
-        runs = shard.filter(shard["bytes"].is_valid())
+    for rows in whole_groups(batches, ["shard"], _SHARD_BYTES):
+        runs = rows.filter(rows["bytes"].is_valid())
         first, later = _first_and_later_copies(runs)
-        yield shard.filter(shard["bytes"].is_null()).select(_SPAN)
+        yield rows.filter(rows["bytes"].is_null()).select(_SPAN)
         yield runs.filter(later).select(_SPAN)
-        yield _repeated_windows(runs.filter(first), length)
+        shard = _Shard(runs.filter(first), length)
+        yield shard.spans_of(shard.repeated_windows())
+
+
+class _Shard:
+    """Runs laid end to end as one text, and the ``starts`` of their windows in it."""
 
+    def __init__(self, runs: pa.RecordBatch, length: int):
+        self.data, self._offsets = flat_bytes(runs["bytes"])
+        self.starts = ranges(self._offsets[:-1], np.diff(self._offsets) - length + 1)
+        self.length, self._runs = length, runs
+        self._run_at = np.repeat(np.arange(len(runs), dtype=np.int32), np.diff(self._offsets))
 
-def _repeated_windows(runs: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The spans of those windows in ``runs`` that have an earlier equal in the suffix array."""
-    data, offsets = flat_bytes(runs["bytes"])
-    run_at = np.repeat(np.arange(len(runs), dtype=np.int32), np.diff(offsets))
-    to_corpus = _corpus_order(runs) - offsets[:-1]
+    def repeated_windows(self) -> np.ndarray:
+        """For each byte, whether a window starts there that has an earlier equal beside it in the suffix array."""
+        to_corpus = _corpus_order(self._runs) - self._offsets[:-1]
+        sorter, repeated = SuffixSorter(self.data), np.zeros(len(self.data), bool)
+        for order in sorter.sorted_buckets(self.starts):
+            groups, position = sorter.prefix_groups(order, self.length), order + to_corpus[self._run_at[order]]
+            earliest = np.repeat(np.minimum.reduceat(position, groups), np.diff(groups, append=len(order)))
+            repeated[order[position > earliest]] = True
+        return repeated
 
-    sorter, repeated = SuffixSorter(data), np.zeros(len(data), bool)
-    for order in sorter.sorted_buckets(ranges(offsets[:-1], np.diff(offsets) - length + 1)):
-        groups, position = sorter.prefix_groups(order, length), order + to_corpus[run_at[order]]
-        earliest = np.repeat(np.minimum.reduceat(position, groups), np.diff(groups, append=len(order)))
-        repeated[order[position > earliest]] = True
+    def spans_of(self, windows: np.ndarray) -> pa.RecordBatch:
+        """A span for each stretch of consecutive windows in a mask."""
+        start, end = np.flatnonzero(np.diff(windows, prepend=False)).reshape(-1, 2).T
+        return self.locate(start, end - start + self.length - 1)
 
-    start, end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    to_text = (runs["start"].to_numpy() - offsets[:-1])[run_at[start]]
-    return pa.record_batch({**_owners(runs, run_at[start]), "start": start + to_text, "end": end + to_text + length - 1})
+    def locate(self, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        """Stretches of the shard as spans of their documents."""
+        run = self._run_at[starts]
+        return _spans(self._runs, run, self._runs["start"].to_numpy()[run] + starts - self._offsets[run], sizes)
 
 
 def _cut_repeats(batches: Batches) -> Batches:
@@ -209,5 +243,5 @@ def _owners(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
     return {name: batch[name].take(rows) for name in IDENTITY}
 
 
-def _blank(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
-    return batch.set_column(batch.schema.get_field_index(name), name, pa.nulls(len(batch), batch[name].type))
+def _spans(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({**_owners(batch, rows), "start": starts, "end": starts + sizes})
