@@ -132,7 +132,8 @@ def _candidates(rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
 def _verified(rows: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """The candidates that pass on their shingles. Items travel to the documents, so a much-quoted one is spread."""
     suspects = rows.join(broadcast_if_small(candidates.select("doc_hash")), "doc_hash", "left_semi")
-    wanted = look_up(candidates, items.select("item_key", "item_id", "shingles", "needed_shingles"), "item_key", "inner")
+    contents = items.select("item_key", "item_id", "shingles", "needed_shingles")
+    wanted = look_up(candidates, contents, "item_key", "inner")
     shared = F.size(F.array_intersect("shingles", _shingles(width)))
     return (
         suspects.join(wanted.hint("merge"), "doc_hash")

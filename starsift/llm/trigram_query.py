@@ -12,8 +12,8 @@ from re import _parser as regex_syntax
 
 _MOST_SPELLINGS = 16
 
-# Java reads these differently from Python: nested or intersected classes, \v, octal escapes and comments mode.
-_JAVA_ONLY = re.compile(r"\[(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]|\(\?[a-z-]*x")
+# Java reads these differently from Python: nested or intersected classes, \v, octal escapes and the flags u and x.
+_JAVA_ONLY = re.compile(r"\[(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]|\(\?[a-z-]*[ux]")
 
 
 @dataclass(frozen=True)

@@ -103,7 +103,7 @@ def _record_of(
     }
     if not revisits:
         return fields, _HTTP_HEADER % len(payload) + payload
-    reference = {
+    revisit_fields = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": response_id(**original),
         "WARC-Refers-To-Target-URI": original["url"],
@@ -111,4 +111,4 @@ def _record_of(
         REFERS_TO_PAGE_ID: original["page_id"],
         PAYLOAD_LENGTH: len(payload),
     }
-    return fields | reference, _HTTP_HEADER % len(payload)
+    return fields | revisit_fields, _HTTP_HEADER % len(payload)
