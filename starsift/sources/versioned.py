@@ -82,6 +82,8 @@ class VersionedTable:
         if not steps:
             raise FileNotFoundError(f"No table at {self.folder}")
         layers = [step for step in steps if step.kind == "changed"]
+        if layers and not self.keys:
+            raise ValueError(f"{self.folder} is kept by upserts; open it with its keys")
         rows = self._newest_rows([scan(layer) for layer in layers]) if layers else scan(*steps)
         if layers and layers != steps:
             rows = self._unhidden(scan(steps[0]), scan(*layers)).unionByName(rows)

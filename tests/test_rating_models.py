@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 
 from starsift.models import bootstrap, forecast
-from starsift.plans import inputs
 from starsift.plans.learning.queries import FORECAST_FROM, review_volume_forecast
 from starsift.plans.ratings.queries import bootstrap_rating_intervals, rating_change_points, reviewer_adjusted_ratings
 from starsift.plans.text.queries import length_mixture
