@@ -6,7 +6,6 @@ rank among the pieces of its length.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from starsift.llm.arrays import binary_array, offsets_of, ranges, small_batches
 from starsift.llm.bin_plan import Placement, plan_bins
 from starsift.llm.documents import IDENTITY, identified
 from starsift.llm.numbering import numbered
-from starsift.llm.tokenizing import Encoder, encodes_word_by_word, read_vocabulary
+from starsift.llm.tokenizing import Encoder, WordEncoder, read_vocabulary
 from starsift.workspace import store
 
 _ID_TYPE = np.dtype("<u4")
@@ -37,12 +36,12 @@ def token_pieces(
     empty text is one piece with the end id alone. See :mod:`starsift.llm.documents` for the other odd cases.
     """
     vocabulary = read_vocabulary(vocabulary_path)
-    new_encoder = partial(Encoder, vocabulary, encodes_word_by_word(vocabulary))
+    encoder_type = WordEncoder if WordEncoder.suits(vocabulary) else Encoder
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in small_batches(batches, "text", _BATCH_BYTES):
-            encoder = encoder or new_encoder()
+            encoder = encoder or encoder_type(vocabulary)
             yield _cut(batch.drop_columns("text"), encoder.encode(batch["text"]), capacity, end_id)
 
     return identified(documents).withColumn("text", F.make_valid_utf8("text")).mapInArrow(tokenize, _PIECE_SCHEMA)

@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from starsift.llm.arrays import binary_array, flat_bytes
+from starsift.llm.arrays import binary_array, flat_bytes, offsets_of
 
 _MOST_REMEMBERED_BYTES = 48 << 20
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 1 << 14
+_WORDS_PER_STRING = 64
 
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 _IS_SPACE = np.isin(np.arange(256), [space[0] for space in _WHITE_SPACE if len(space) == 1])
@@ -26,73 +28,87 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def encodes_word_by_word(vocabulary: str) -> bool:
-    """Whether a text's ids are those of its words, each with the white space before it, as in byte-level BPE."""
-    settings = json.loads(vocabulary)
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
-        settings.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in settings["added_tokens"])
-    )
-
-
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
-
-    If ``by_word`` (see :func:`encodes_word_by_word`), each distinct word is encoded once and remembered,
-    within a bound, which is many times faster.
-    """
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding."""
 
-    def __init__(self, vocabulary: str, by_word: bool):
+    def __init__(self, vocabulary: str):
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        encodings = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+
+class WordEncoder(Encoder):
+    """Gives the same ids several times faster, by remembering those of each distinct word up to a bound."""
+
+    @staticmethod
+    def suits(vocabulary: str) -> bool:
+        """Whether the vocabulary is plain byte-level BPE, whose tokens spell out a text and never span two words."""
+        settings = json.loads(vocabulary)
+        splitter, model, added = settings.get("pre_tokenizer") or {}, settings["model"], settings["added_tokens"]
+        return (
+            (settings.get("normalizer"), splitter.get("type"), model.get("type")) == (None, "ByteLevel", "BPE")
+            and splitter.get("use_regex", True)
+            and not splitter.get("add_prefix_space")
+            and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+            and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+            and not any(token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in added)
+        )
+
+    def __init__(self, vocabulary: str):
+        super().__init__(vocabulary)
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if not self._by_word:
-            return self._encode_each(texts)
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets)
-        numbers = self._learn(binary_array(data, cuts))
-        ids = self._ids.take(numbers)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
-
-    def _learn(self, words: pa.Array) -> pa.Array:
-        """Remember the ids of the new ones among ``words``, and return the place of each in the memory."""
+        is_border = _word_borders(data)
+        is_border[offsets] = True
+        borders = np.flatnonzero(is_border)
+        places = self._remember(binary_array(data, borders))
+        ids = self._ids.take(places)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(borders, offsets)), ids.values)
+
+    def _remember(self, words: pa.Array) -> pa.Array:
+        """Add the new ones among ``words`` to the memory, and return the place of each in it."""
         if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._forget()
         known = len(self._words)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         self._words = numbered.dictionary
         new = (self._words.slice(first, _WORDS_AT_ONCE) for first in range(known, len(self._words), _WORDS_AT_ONCE))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_each, new)])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
         return numbered.indices[known:]
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = self._encode_each(self._words)
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Each call has a fixed cost, so words are strung together wherever that leaves a border between them."""
+        data, offsets = flat_bytes(words)
+        apart = ~_word_borders(data)[offsets]
+        apart[::_WORDS_PER_STRING] = True
+        ids = super().encode(binary_array(data, offsets[apart])).flatten()
+        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets).astype(np.int32), ids)
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' offsets, and places that no token spans: where white space begins, or a stop follows a letter."""
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """Whether no token can span each offset, because white space begins there or a stop follows a letter."""
+    is_border = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last, second_last = (data.take(spaces - back, mode="clip") for back in (1, 2))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~(_IS_SPACE[last] | _ENDS_WIDE_SPACE[second_last.astype(np.uint16) << 8 | last])
+    is_border[spaces] = ~(_IS_SPACE[last] | _ENDS_WIDE_SPACE[second_last.astype(np.uint16) << 8 | last])
     stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    is_cut[stops] = _IS_LETTER[data[stops - 1]]
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    is_border[stops] = _IS_LETTER[data[stops - 1]]
+    return is_border

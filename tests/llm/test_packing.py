@@ -24,7 +24,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def word_encoder():
-    return tokenizing.Encoder(tokenizing.read_vocabulary(), by_word=True)
+    return tokenizing.WordEncoder(tokenizing.read_vocabulary())
 
 
 def plain_pieces(tokenizer, rows, capacity):
@@ -79,7 +79,7 @@ def test_a_full_memory_is_emptied_without_changing_ids(tokenizer, word_encoder,
 
 def test_other_vocabularies_encode_whole_texts(spark):
     path, rows = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), [(1, "Some  MADE-up text")]
-    assert not tokenizing.encodes_word_by_word(tokenizing.read_vocabulary(path))
+    assert not tokenizing.WordEncoder.suits(tokenizing.read_vocabulary(path))
     pieces = packing.token_pieces(corpus(spark, rows), 4, vocabulary_path=path).drop("doc_rank", "doc_hash")
     assert pieces.collect() == list(plain_pieces(Tokenizer.from_file(path), rows, 4))
 
