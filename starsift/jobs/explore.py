@@ -42,7 +42,10 @@ def explore_reviews(
     """Collect, clean and summarise, storing ``app_info``, ``raw``, ``processed`` and ``report``.
 
     Cleaning is handed this run's rows and never reads the raw folder, which still holds an older
-    run when nothing was collected. The report includes the :func:`run_log`.
+    run when nothing was collected.
+
+    The report's ``run_log`` has an ``amount`` and a ``warning`` flag for each bank's listings and reviews,
+    each critical column's missing cells, the invalid ratings, and the rows and days left by cleaning.
     """
     spark, reports = registry.sparkSession, f"{output_folder}/report"
     app_info, collected = run_together(
@@ -58,45 +61,41 @@ def explore_reviews(
         for title, rows in examples.items():
             show(title, rows)
 
-    def clean_and_log() -> tuple[preprocess.CleaningRun, DataFrame]:
-        run = preprocess.clean_and_store(raw, f"{output_folder}/processed", reports, rules)
-        entries = materialize(run_log(registry, app_info, raw, run.report))
-        write_reports({"run_log": entries}, reports)
-        _announce_yields(entries)
-        return run, entries
-
-    overview = partial(charts.overview, cleaning.clean(raw, rules))
-    _, (run, entries), chart_points = run_together(spark, show_examples, clean_and_log, overview)
+    _, yields, run, chart_points = run_together(
+        spark,
+        show_examples,
+        partial(_count_yields, registry, app_info, raw),
+        partial(preprocess.clean_and_store, raw, f"{output_folder}/processed", reports, rules),
+        partial(charts.overview, cleaning.clean(raw, rules)),
+    )
+    entries = _run_log(yields, run.report)
+    write_reports({"run_log": entries}, reports)
     return Exploration(app_info, raw, run.processed, run.report, chart_points, entries)
 
 
-def run_log(registry: DataFrame, app_info: DataFrame, raw: DataFrame, report: CleaningReport) -> DataFrame:
-    """The record of a run: an ``amount`` per ``entry`` and ``subject``, and whether it is worth a ``warning``.
-
-    Per bank it counts the listings and reviews collected, per critical column the missing cells, and
-    overall the invalid ratings and the rows and days left after the first and the last cleaning step.
-    """
-    yields = (
+def _count_yields(registry: DataFrame, app_info: DataFrame, raw: DataFrame) -> DataFrame:
+    """Count and log each registered bank's listings and reviews, zeros included."""
+    yields = materialize(
         registry.selectExpr("explode(array('listing', 'collected')) AS entry", "bank_code AS subject", "0L AS amount")
         .union(app_info.selectExpr("'listing'", "bank_code", "1"))
         .union(raw.selectExpr("'collected'", "bank_code", "1"))
         .groupBy("entry", "subject")
         .agg(*named(amount="sum(amount)", warning="sum(amount) = 0"))
     )
+    counts = sorted(yields.drop("warning").collect())
+    for entry, bank_code, amount in counts:
+        if entry == "collected":
+            log.info("Collected %d reviews for %s", amount, bank_code)
+        elif not amount:
+            log.warning("No listing was read for %s", bank_code)
+    log.info("Collected %d reviews in all", sum(amount for entry, _, amount in counts if entry == "collected"))
+    return yields
+
+
+def _run_log(yields: DataFrame, report: CleaningReport) -> DataFrame:
     critical = report.missing_cells.where("critical")
     missing = critical.select(*named(entry="'missing'", subject="column_name", amount="missing"))
     losses = missing.union(report.summary.selectExpr("'invalid_ratings'", "'all'", "invalid_ratings_removed"))
     stages = named(entry="stage", subject="'all'", amount="reviews", warning="false")
     parts = yields, derive(losses, warning="amount > 0"), report.date_ranges.select(*stages, "first_date", "last_date")
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
-def _announce_yields(entries: DataFrame) -> None:
-    """Log the entries that the single jobs have not; there are two for each registered bank."""
-    yields = sorted(entries.where("entry IN ('listing', 'collected')").select("entry", "subject", "amount").collect())
-    for entry, bank_code, amount in yields:
-        if entry == "collected":
-            log.info("Collected %d reviews for %s", amount, bank_code)
-        elif not amount:
-            log.warning("No listing was read for %s", bank_code)
-    log.info("Collected %d reviews in all", sum(amount for entry, _, amount in yields if entry == "collected"))
