@@ -5,6 +5,7 @@ word that collides with a telling one in a single row gets only a third of its w
 """
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -56,14 +57,17 @@ class TextCnn:
             best, where = np.maximum(peak, best), np.where(peak > best, first + peak_at, where)
         return best, where
 
-    def gradients(self, rows: np.ndarray, label: float) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def gradients(
+        self, rows: np.ndarray, label: float, unfounded: float = 0
+    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The log loss gradient for one text: of :meth:`dense_parameters`, and as rows of the table with theirs.
 
-        The loss allows that some texts have label 1 without any sign of it, so no harmless word is blamed for those.
+        The loss allows that a harmless text has label 1 with the chance ``unfounded``, so that none of its
+        words is blamed for that.
         """
         pooled, where = self.pool(rows)
         chance = sigmoid(pooled @ self.output + self.output_bias)
-        error = chance - np.float32(label) * chance / (chance + _UNFOUNDED_LABELS * (1 - chance))
+        error = chance - np.float32(label) * chance / (chance + unfounded * (1 - chance) + 1e-12)
         at_filter = error * self.output * (pooled > 0)
 
         positions = where[:, None] + np.arange(_SPAN)
@@ -124,7 +128,7 @@ def _train(
         pace = 1 - step / len(batches)
         dropout = _WORD_DROPOUT if pace > _SHARE_OF_STEPS_WITHOUT_DROPOUT else 0
         seen = [texts[text].compress(lots.random(texts[text].shape[1]) >= dropout, axis=1) for text in batch]
-        dense, rows, at_rows = zip(*map(model.gradients, seen, labels[batch]))
+        dense, rows, at_rows = zip(*map(model.gradients, seen, labels[batch], repeat(_UNFOUNDED_LABELS + dropout)))
         optimiser.step([np.mean(gradients, axis=0) for gradients in zip(*dense)], _DENSE_RATE * pace)
         np.subtract.at(model.embeddings, np.concatenate(rows), _EMBEDDING_RATE * pace * np.concatenate(at_rows))
 
