@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import broadcast_if_small
+from starsift.session import session_settings
 from starsift.workspace import store
 
 NULL_ID_RANK = 2**63 - 1
@@ -20,6 +21,9 @@ NULL_ID_RANK = 2**63 - 1
 # Two numbers that are never null, tell documents apart and put them in order.
 IDENTITY = ["doc_rank", "doc_hash"]
 
+# By default a Python worker is sent up to 64 MB at a time, which it and the executor each buffer several times.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def whole_text() -> Column:
     """The text of a document, null counting as empty."""
@@ -38,6 +42,12 @@ def identified(documents: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
+def store_text_pass(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`store` the result of a pass that hands whole texts to Python, keeping the workers' memory small."""
+    with session_settings(rows.sparkSession, _SMALL_ARROW_BATCHES):
+        return store(rows, purpose)
+
+
 def id_of_rank(rank: Column) -> Column:
     """The ``doc_id`` that a ``doc_rank`` stands for."""
     return F.nullif(rank, F.lit(NULL_ID_RANK))

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import binary_array, offsets_of, ranges, small_batches
 from starsift.llm.bin_plan import Placement, plan_bins
-from starsift.llm.documents import IDENTITY, identified
+from starsift.llm.documents import IDENTITY, identified, store_text_pass
 from starsift.llm.numbering import numbered
 from starsift.llm.tokenizing import Encoder, WordEncoder, read_vocabulary
-from starsift.workspace import store
 
 _ID_TYPE = np.dtype("<u4")
 _BATCH_BYTES = 4 << 20
@@ -43,6 +42,7 @@ def token_pieces(
         for batch in small_batches(batches, "text", _BATCH_BYTES):
             encoder = encoder or encoder_type(vocabulary)
             yield _cut(batch.drop_columns("text"), encoder.encode(batch["text"]), capacity, end_id)
+            pa.default_memory_pool().release_unused()
 
     return identified(documents).withColumn("text", F.make_valid_utf8("text")).mapInArrow(tokenize, _PIECE_SCHEMA)
 
@@ -53,7 +53,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Further columns travel along, so drop ``ids`` first if only the layout is wanted. Repeated rows get
     places of their own, and no pieces give no sequences.
     """
-    pieces = store(pieces, "token-pieces")
+    pieces = store_text_pass(pieces, "token-pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     placements = np.array(plan_bins(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
     # The plan has a few rows for each of at most ``capacity`` lengths.

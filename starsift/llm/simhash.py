@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import changes, whole_groups
 from starsift.llm.components import connected_components, local_roots
-from starsift.llm.documents import IDENTITY, id_of_rank, identified, survivors
+from starsift.llm.documents import IDENTITY, id_of_rank, identified, store_text_pass, survivors
 from starsift.llm.gray_index import GrayIndex
 from starsift.operators.joins import broadcast_if_small, look_up_stored
 from starsift.workspace import store
@@ -46,7 +46,8 @@ def group_near_copies(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_size: int = 1_000_000
 ) -> DataFrame:
     """The rows of :func:`fingerprints` with the ``component_id`` that :func:`link_fingerprints` gives them."""
-    return link_fingerprints(store(fingerprints(documents, shingle_words), "fingerprints"), max_distance, bucket_size)
+    prints = store_text_pass(fingerprints(documents, shingle_words), "fingerprints")
+    return link_fingerprints(prints, max_distance, bucket_size)
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 3, bucket_size: int = 1_000_000) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
-from starsift.llm.documents import identified, without
+from starsift.llm.documents import identified, store_text_pass, without
 from starsift.llm.text_cnn import TextCnn, fit_text_cnn
 from starsift.llm.training import labelled_sample, map_texts, usable_labels, with_scores
 from starsift.llm.words import word_lists
@@ -82,7 +82,7 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame, model: TextCnn | Non
     The model is fitted on ``labels`` unless one is given. A language that :func:`calibrate` leaves out
     has the threshold 0.5, so without any labels nothing is rejected.
     """
-    scores = store(score_toxicity(documents, model or fit_toxicity(documents, labels)), "toxicity-scores")
+    scores = store_text_pass(score_toxicity(documents, model or fit_toxicity(documents, labels)), "toxicity-scores")
     calibrated = store(calibrate(scores, labels), "toxicity-thresholds")
     thresholds = broadcast_if_small(calibrated.withColumnRenamed("lang", "of_lang"))
     return (
