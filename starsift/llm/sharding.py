@@ -29,6 +29,7 @@ from starsift.workspace import RELEASE_SHUFFLES, store
 _BLOCKS_PER_FILE = 256
 _LEAST_FILES_PER_SHARD = 4
 _MOST_SPLIT_BLOCKS = 100_000
+_SLICES_PER_SHARD = 1024
 _MOVE_SCHEMA = "file string, block long, target int"
 
 # Single blocks are picked from files with this many times the bytes needed, so that a close sum can be found.
@@ -123,8 +124,12 @@ def plan_transfers(
 
 
 def with_slots(rows: DataFrame) -> DataFrame:
-    """Add each row's ``slot``, gapless from 0 in its shard, to rows that have ``shard``, ``block`` and the identity."""
-    return numbered(rows, "slot", "shard", "block", IDENTITY)
+    """Add a ``slot``, gapless from 0 in each shard, to rows that have ``shard`` and the identity.
+
+    Slots follow a hash, so they are a fixed shuffled order for training in which copies do not sit together.
+    """
+    sliced = rows.withColumn("slice", F.pmod("doc_hash", F.lit(_SLICES_PER_SHARD)))
+    return numbered(sliced, "slot", "shard", "slice", IDENTITY[::-1]).drop("slice")
 
 
 def _with_blocks(rows: DataFrame, weights: DataFrame, blocks: int, block_bytes: int) -> DataFrame:
