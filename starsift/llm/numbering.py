@@ -1,8 +1,24 @@
 """Numbering the rows of groups that are too large for one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_CROWDING = 4
+_LEAST_CROWDED_ROWS = 1000
+
+
+def with_slices(stored: DataFrame, key: Column, slices: int) -> DataFrame:
+    """Deal rows that are read from Parquet into a bounded number of ``slices`` by a hashed ``key``, as ``slice``.
+
+    Repeated rows agree in every column, so no key parts them. The rows of a slice that holds over four times
+    its share are dealt again by their place in their file, which is the same whenever they are read.
+    """
+    usual = F.pmod(key, F.lit(slices))
+    numbers, sizes = (column.to_numpy() for column in stored.groupBy(usual).count().toArrow().columns)
+    crowded = numbers[sizes > max(_CROWDING * sizes.sum() / slices, _LEAST_CROWDED_ROWS)]
+    scattered = F.pmod(F.xxhash64(key, "_metadata.row_index"), F.lit(slices))
+    return stored.withColumn("slice", F.when(usual.isin(crowded.tolist()), scattered).otherwise(usual))
+
 
 def numbered(rows: DataFrame, name: str, group: str, slice_: str, order: list[str]) -> DataFrame:
     """Add ``name``: 0, 1, ... within each ``group``, by ``slice_`` and then by ``order``. Neither key may be null.

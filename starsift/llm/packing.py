@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starsift.llm.arrays import binary_array, offsets_of, ranges, small_batches
 from starsift.llm.bin_plan import Placement, plan_bins
 from starsift.llm.documents import IDENTITY, identified, store_text_pass
-from starsift.llm.numbering import numbered
+from starsift.llm.numbering import numbered, with_slices
 from starsift.llm.tokenizing import Encoder, WordEncoder, read_vocabulary
 
 _ID_TYPE = np.dtype("<u4")
@@ -62,7 +62,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     order = [f"row.{name}" for name in (*IDENTITY, "piece")]
     slices = min(_MOST_SLICES, max(histogram.values(), default=0) // _PIECES_PER_SLICE + 1)
     rows = pieces.select(F.struct("*").alias("row"), "length")
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*order), F.lit(slices)))
+    sliced = with_slices(rows, F.xxhash64(*order), slices)
     planned = numbered(sliced, "rank", "length", "slice", order).join(plan, "length")
     return planned.where("first_rank <= rank AND rank < end_rank").select(
         *(F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns),

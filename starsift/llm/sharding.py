@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.documents import IDENTITY, identified
 from starsift.llm.flow import cheapest_flow
-from starsift.llm.numbering import numbered
+from starsift.llm.numbering import numbered, with_slices
 from starsift.operators.joins import broadcast_if_small
 from starsift.session import ONE_TASK_PER_FILE, session_settings
 from starsift.workspace import RELEASE_SHUFFLES, store
@@ -124,11 +124,11 @@ def plan_transfers(
 
 
 def with_slots(rows: DataFrame) -> DataFrame:
-    """Add a ``slot``, gapless from 0 in each shard, to rows that have ``shard`` and the identity.
+    """Add a ``slot``, gapless from 0 in each shard, to stored rows that have ``shard`` and the identity.
 
     Slots follow a hash, so they are a fixed shuffled order for training in which copies do not sit together.
     """
-    sliced = rows.withColumn("slice", F.pmod("doc_hash", F.lit(_SLICES_PER_SHARD)))
+    sliced = with_slices(rows, F.col("doc_hash"), _SLICES_PER_SHARD)
     return numbered(sliced, "slot", "shard", "slice", IDENTITY[::-1]).drop("slice")
 
 
