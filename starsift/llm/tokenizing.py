@@ -75,20 +75,26 @@ class WordEncoder(Encoder):
         is_border = _word_borders(data)
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
-        places = self._remember(binary_array(data, borders))
-        ids = self._ids.take(places)
+        words = pc.dictionary_encode(binary_array(data, borders))
+        places = self._remember(words.dictionary)
+        ids = self._ids.take(places).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(borders, offsets)), ids.values)
 
-    def _remember(self, words: pa.Array) -> pa.Array:
-        """Add the new ones among ``words`` to the memory, and return the place of each in it."""
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Add the new ones among some distinct ``words`` to the memory, and return the place of each in it."""
         if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._forget()
-        known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = numbered.dictionary
-        new = (self._words.slice(first, _WORDS_AT_ONCE) for first in range(known, len(self._words), _WORDS_AT_ONCE))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
-        return numbered.indices[known:]
+        # The memory is looked up among the words, because a hash table of it would be several times its size.
+        met = pc.index_in(self._words, words)
+        places = np.full(len(words), -1, np.int32)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        portions = (new.slice(first, _WORDS_AT_ONCE) for first in range(0, len(new), _WORDS_AT_ONCE))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, portions)])
+        self._words = pa.concat_arrays([self._words, new])
+        return places
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
