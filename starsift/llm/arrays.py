@@ -42,6 +42,12 @@ def changes(*keys: np.ndarray) -> np.ndarray:
     return differs
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending, in less memory than ``np.unique`` takes."""
+    ordered = np.sort(values)
+    return ordered[changes(ordered)]
+
+
 def words_at(data: np.ndarray, padding: int = 0) -> np.ndarray:
     """The little-endian 64-bit word at every byte of ``data`` and at ``padding`` zero bytes after it."""
     padded = np.concatenate([data, np.zeros(padding + WORD_BYTES, np.uint8)])

@@ -4,12 +4,14 @@ A word's embedding is the sum of three rows of a table, picked by its hash. Ther
 word that collides with a telling one in a single row gets only a third of its weight.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
+from starsift.llm.arrays import distinct, portions
 from starsift.llm.training import prior_log_odds, sigmoid
 
 _TABLE_BITS = 18
@@ -19,6 +21,7 @@ _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
 _SPAN = max(_WIDTHS)
 _WORDS_AT_ONCE = 1 << 14
+_WORDS_TO_SORT_AT_ONCE = 1 << 18
 _BATCH_SIZE = 16
 _MOST_WORDS_TO_TRAIN_ON = 10_000_000
 _UNFOUNDED_LABELS = 0.15
@@ -96,21 +99,24 @@ def table_rows(texts: pa.ListArray) -> list[np.ndarray]:
     return np.split(_rows_of(texts.flatten().to_numpy()), np.cumsum(texts.value_lengths().to_numpy()), axis=1)[:-1]
 
 
-def fit_text_cnn(words: pa.ListArray, labels: np.ndarray, prior: float | None = None, steps: int = 600) -> TextCnn:
+def fit_text_cnn(
+    words: Iterable[pa.ListScalar], labels: np.ndarray, prior: float | None = None, steps: int = 600
+) -> TextCnn:
     """Train on lists of word hashes with labels from 0 to 1, in fewer ``steps`` if the texts are very long.
 
     Training sees both classes equally often. The model is then shifted to ``prior``, the log odds of
-    label 1 among the texts that it is meant for; by default among these.
+    label 1 among the texts that it is meant for; by default among these. The lists are not copied.
     """
+    texts = [text.values.to_numpy() for text in words]
     lots = np.random.default_rng(0)
-    model = _initial_model(words, labels, lots)
+    model = _initial_model(texts, labels, lots)
     if len(np.unique(labels)) < 2:
         model.output[:], model.output_bias[:] = 0, 0
     else:
         chances = (labels / labels.sum() + (1 - labels) / (1 - labels).sum()) / 2
-        words_per_step = _BATCH_SIZE * chances @ words.value_lengths().to_numpy() + 1
+        words_per_step = _BATCH_SIZE * chances @ _lengths(texts) + 1
         steps = min(steps, int(_MOST_WORDS_TO_TRAIN_ON / words_per_step) + 1)
-        _train(model, table_rows(words), labels, lots.choice(len(labels), (steps, _BATCH_SIZE), p=chances), lots)
+        _train(model, texts, labels, lots.choice(len(labels), (steps, _BATCH_SIZE), p=chances), lots)
     model.output_bias += prior_log_odds(labels) if prior is None else prior
     return model
 
@@ -127,38 +133,47 @@ def _train(
     for step, batch in enumerate(batches):
         pace = 1 - step / len(batches)
         dropout = _WORD_DROPOUT if pace > _SHARE_OF_STEPS_WITHOUT_DROPOUT else 0
-        seen = [texts[text].compress(lots.random(texts[text].shape[1]) >= dropout, axis=1) for text in batch]
+        seen = [_rows_of(texts[text][lots.random(len(texts[text])) >= dropout]) for text in batch]
         dense, rows, at_rows = zip(*map(model.gradients, seen, labels[batch], repeat(_UNFOUNDED_LABELS + dropout)))
         optimiser.step([np.mean(gradients, axis=0) for gradients in zip(*dense)], _DENSE_RATE * pace)
         np.subtract.at(model.embeddings, np.concatenate(rows), _EMBEDDING_RATE * pace * np.concatenate(at_rows))
 
 
-def _initial_model(words: pa.ListArray, labels: np.ndarray, lots: np.random.Generator) -> TextCnn:
+def _initial_model(texts: list[np.ndarray], labels: np.ndarray, lots: np.random.Generator) -> TextCnn:
     """Start one embedding dimension at each word's evidence for label 1, and let every filter listen to it.
 
     Max pooling passes gradient to one word per filter. From a random start the model would memorise
     some rare word of each text long before it came upon the few telling ones.
     """
-    hashes, evidence = _word_evidence(words, labels)
-    embeddings = lots.normal(0, 0.01, (1 << _TABLE_BITS, _DIMENSIONS))
+    hashes, evidence = _word_evidence(texts, labels)
+    embeddings = lots.normal(0, 0.01, (1 << _TABLE_BITS, _DIMENSIONS)).astype(np.float32)
     embeddings[:, 0] = 0
     for rows in _rows_of(hashes):
-        np.maximum.at(embeddings[:, 0], rows, evidence / _HASHES)
+        np.maximum.at(embeddings[:, 0], rows, (evidence / _HASHES).astype(np.float32))
 
     filters = lots.normal(0, 0.3, _REACH.shape) * _REACH
     filters[:, ::_DIMENSIONS] = np.arange(_SPAN) == 0
     filter_bias = np.minimum(lots.uniform(-1, 1, len(filters)), 0)
     weights = embeddings, filters, filter_bias, np.full(len(filters), 0.2), [-2]
-    return TextCnn(*(np.array(values, np.float32) for values in weights))
+    return TextCnn(*(np.asarray(values, np.float32) for values in weights))
 
 
-def _word_evidence(words: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words, and by how much each raises the log odds of label 1, less two standard errors."""
-    per_text = [np.unique(text.values.to_numpy()) for text in words]
-    hashes, which = np.unique(np.concatenate([np.empty(0, np.int64), *per_text]), return_inverse=True)
-    label_of_use, prior = np.repeat(labels, [len(text) for text in per_text]), prior_log_odds(labels)
-    positive, negative = np.bincount(which, label_of_use) + 1, np.bincount(which, 1 - label_of_use) + np.exp(-prior)
-    return hashes, np.maximum(np.log(positive / negative) - prior - 2 * np.sqrt(1 / positive + 1 / negative), 0)
+def _word_evidence(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that raise the log odds of label 1 by over two standard errors, and by how much more."""
+    hashes, prior = np.empty(0, np.int64), prior_log_odds(labels)
+    for portion in portions(_lengths(texts), _WORDS_TO_SORT_AT_ONCE):
+        hashes = distinct(np.concatenate([hashes, *texts[portion]]))
+    positive, negative = np.ones(len(hashes)), np.full(len(hashes), np.exp(-prior))
+    for text, label in zip(texts, labels):
+        used = np.searchsorted(hashes, distinct(text))
+        positive[used] += label
+        negative[used] += 1 - label
+    evidence = np.log(positive / negative) - prior - 2 * np.sqrt(1 / positive + 1 / negative)
+    return hashes[evidence > 0], evidence[evidence > 0]
+
+
+def _lengths(texts: list[np.ndarray]) -> np.ndarray:
+    return np.fromiter(map(len, texts), np.int64)
 
 
 def _rows_of(hashes: np.ndarray) -> np.ndarray:

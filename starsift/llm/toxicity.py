@@ -4,6 +4,8 @@ The score depends on the text alone. The language only picks the threshold at wh
 rejected, because a model is less sure in languages of which it has seen little.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
@@ -31,12 +33,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 6_000,
     [prior] = marks.agg(F.log((F.sum("label") + 1) / (F.sum(1 - F.col("label")) + 1))).first()
     sample = labelled_sample(documents, marks, max_rows, balanced=True)
     hashed = store(map_texts(sample, StructField("words", ArrayType(LongType())), word_lists), "training-words")
+    model = fit_text_cnn(*_fetch_examples(hashed, max_words), prior)
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fetch_examples(hashed: DataFrame, max_words: int) -> tuple[list[pa.ListScalar], np.ndarray]:
+    """The words and labels of as many whole texts as fit into ``max_words``, in the order of their hashes."""
     hashed = hashed.where(F.size("words") <= max_words)
     sizes = hashed.select("doc_hash", F.size("words").alias("words")).toPandas().sort_values("doc_hash")
     surplus = sizes.doc_hash[sizes.words.cumsum() > max_words]
     within_bound = hashed.where(F.col("doc_hash") < int(surplus.min())) if len(surplus) else hashed
-    rows = within_bound.toArrow().sort_by("doc_hash")
-    return fit_text_cnn(rows["words"].combine_chunks(), rows["label"].to_numpy(), prior)
+    rows = within_bound.toArrow()
+    order = np.argsort(rows["doc_hash"].to_numpy())
+    return [rows["words"][place] for place in order], rows["label"].to_numpy()[order]
 
 
 def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:

@@ -101,7 +101,7 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
 
 
 def test_the_toxicity_sample_keeps_within_its_words(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_text_cnn", lambda words, *others: words.value_lengths().to_pylist())
+    monkeypatch.setattr(toxicity, "fit_text_cnn", lambda words, *others: [len(text) for text in words])
     documents = corpus(spark, [(n, prose(n, 500 if n < 5 else 30)) for n in range(20)])
     labels = labels_of(spark, [(n, n % 2) for n in range(20)])
     assert toxicity.fit_toxicity(documents, labels, max_words=100) == [30] * 3
