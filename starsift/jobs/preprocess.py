Stop rereading rows already seen in read_reviews_csv

Symptom: read_reviews_csv read 10,414,360 rows for 1,000,000 reviews.
Evidence: The unchanged output folder was counted again after each of three refusals (945,544 rows each), record and character totals took a second pass over the load, and every parse was scanned again for damage.
Fix: Damage is noted while the records are parsed, preprocess_reviews can add up control totals in its cleaning pass, and the output is read back whenever its file names, sizes or times have changed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1342 -> 1348 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 14.20 -> 8.56 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6835 -> 6714 s, shuffle 14.91 -> 14.91 GB, spill 0.00 -> 0.00 GB, read 84.77 -> 50.99 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1413 -> 1358 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 14.19 -> 8.55 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,12 +1,13 @@
 """Jobs that clean raw reviews, and the CSV hand-offs on either side."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from starsift.functions.expressions import named
+from starsift.functions.expressions import derive, named
 from starsift.jobs.reporting import CleaningReport
 from starsift.operators import cleaning, quality
 from starsift.schemas import OPTIONAL_RAW_COLUMNS, RAW_REVIEWS, REQUIRED_RAW_COLUMNS, require_columns
@@ -25,20 +26,33 @@ _RECORD_KEY = ("file_id", "record_no")
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """The rows that a cleaning job loaded, those that it stored, and its report."""
+    """The rows that a cleaning job loaded, those that it stored, its report, and any control totals asked for."""
 
     raw: DataFrame
     processed: DataFrame
     report: CleaningReport
+    totals: Mapping[str, float] = field(default_factory=dict)
 
 
 def preprocess_reviews(
-    spark: SparkSession, input_path: str, output_folder: str, report_folder: str, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    report_folder: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    totals: Mapping[str, str] | None = None,
 ) -> CleaningRun:
-    """Run :func:`clean_and_store` on stored raw reviews; an absent input or column is an error."""
+    """Run :func:`clean_and_store` on stored raw reviews; an absent input or column is an error.
+
+    ``totals`` names SQL expressions to add up over all rows as loaded, in the same pass that cleans them.
+    """
     filesystem.require_apart(spark, input_path, output_folder)
-    raw = read_table(spark, input_path, RAW_REVIEWS, optional=OPTIONAL_RAW_COLUMNS)
-    return clean_and_store(spread(raw), output_folder, report_folder, rules)
+    raw = spread(read_table(spark, input_path, RAW_REVIEWS, optional=OPTIONAL_RAW_COLUMNS))
+    if not totals:
+        return clean_and_store(raw, output_folder, report_folder, rules)
+    sums = Observation()
+    run = clean_and_store(_observe_totals(raw, totals, sums), output_folder, report_folder, rules)
+    return replace(run, raw=raw, totals=sums.get)
 
 
 def preprocess_review_files(
@@ -105,3 +119,10 @@ def export_raw_reviews(raw: DataFrame, output_folder: str) -> DataFrame:
         log.warning("There are no reviews to export; %s is left as it was", output_folder)
         return rows
     return read_written_csv(raw.sparkSession, output_folder, RAW_REVIEWS)
+
+
+def _observe_totals(raw: DataFrame, totals: Mapping[str, str], observation: Observation) -> DataFrame:
+    # The terms are cheaper to compute as columns than inside the observed aggregates.
+    terms = {f"_term_{n}": sql for n, sql in enumerate(totals.values())}
+    sums = {name: f"coalesce(sum({term}), 0)" for name, term in zip(totals, terms)}
+    return derive(raw, **terms).observe(observation, *named(**sums)).drop(*terms)

@@ -13,10 +13,10 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
-from starsift.functions.expressions import identifier
+from starsift.functions.expressions import identifier, named
 from starsift.functions.numbers import parse_count, parse_number
 from starsift.schemas import InputError
 from starsift.session import ONE_TASK_PER_FILE, session_settings
@@ -81,11 +81,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     header = next(filter(None, csv.reader(_with_endings([opening.line]))))
     names = [name for name in schema.names if name in header]
     layout = ", ".join(f"{identifier(name)} string" for name in [*names, "_problem"])
+    parsed, damage = lines.mapInArrow(partial(_parse_files, header=header, names=names), layout), Observation()
     # Only the start of a file tells whether a line lies inside quotes.
     with session_settings(spark, ONE_TASK_PER_FILE):
-        cells = store(lines.mapInArrow(partial(_parse_files, header=header, names=names), layout), "csv-records")
-    if damage := cells.where("_problem IS NOT NULL").select("_problem").first():
-        raise InputError(damage[0])
+        cells = store(parsed.observe(damage, *named(problem="min(_problem)")), "csv-records")
+    if problem := damage.get["problem"]:
+        raise InputError(problem)
     return _typed(cells, schema)
 
 

@@ -15,6 +15,12 @@ def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(_glob(spark, f"{escape_glob(folder)}/{pattern}"))
 
 
+def listing(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The name, size and modification time of everything directly in ``folder``, by name."""
+    entries = _glob(spark, f"{escape_glob(folder)}/*")
+    return sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file."""
     return any(found.isFile() for found in _glob(spark, escape_glob(path)))

@@ -1,5 +1,7 @@
+import json
 import os
 from contextlib import ExitStack
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import Phase, settings
@@ -50,6 +52,36 @@ def no_small_tables(configure, monkeypatch):
     monkeypatch.setattr(joins, "_MOST_ROWS_TO_BROADCAST", 0)
 
 
+@pytest.fixture
+def cost_of(spark, tmp_path_factory):
+    """Runs an action, and gives its ``result`` with the ``rows_read`` and ``rows_shuffled`` in its event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(action):
+        folder = tmp_path_factory.mktemp("events")
+        location = jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), location, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            result = action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return SimpleNamespace(
+            result=result,
+            rows_read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            rows_shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        )
+
+    return measure
+
+
 def given_tables(size):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

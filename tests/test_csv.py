@@ -127,6 +127,28 @@ def test_a_damaged_file_is_refused_before_any_output_is_replaced(spark, tmp_path
     assert [row["review_id"] for row in stored_csv(tmp_path / "out")] == ["earlier"]
 
 
+def test_damage_is_reported_without_reading_the_parsed_records_back(spark, tmp_path, cost_of):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text(f'{csv_text([review()] * 8)}r2,"open\n')
+
+    def load():
+        with pytest.raises(InputError, match="a.csv is unreadable: a quote in record 9"):
+            csv_folders.read_csv(spark, str(tmp_path), RAW_REVIEWS)
+
+    assert cost_of(load).rows_read == 1 + 2 * 10
+
+
+@pytest.mark.parametrize("copies", [0, 100])
+def test_control_totals_cover_every_loaded_row_and_need_no_pass_of_their_own(spark, tmp_path, cost_of, copies):
+    rows = [review(review_text=" a  b "), review(review_id=None), review(review_text=None), review(rating=9)]
+    (tmp_path / "raw.csv").write_text(csv_text(rows * copies))
+    paths = [str(tmp_path / name) for name in ("raw.csv", "out", "report")]
+    totals = dict(records="1", ids="int(review_id IS NOT NULL)", characters="length(review_text)")
+    run = cost_of(lambda: preprocess_reviews(spark, *paths, totals=totals))
+    assert run.result.totals == dict(records=4 * copies, ids=3 * copies, characters=26 * copies)
+    assert run.rows_read == cost_of(lambda: preprocess_reviews(spark, *paths)).rows_read
+
+
 def test_a_file_larger_than_a_split_is_not_cut_inside_a_cell(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = [review(review_text="line\n\n" * 300)] * 3
