Read only the merged layers in refresh_processed_reviews

Symptom: refresh_processed_reviews read 9,587,134 rows for 1,000,000 saved reviews and 700,000 fetched lines.
Evidence: Finding the touched reviews took four scans of stored history that yielded none of them, one for a merged view that was thrown away; the reviews were then checkpointed twice and joined to their own cleaned copies to find removals.
Fix: The touched reviews come straight from the layers stored since the last refresh (VersionedTable.read takes "after"), and that one pass cleans them and marks removals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1191 -> 1196 s, shuffle 6.49 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.89 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5008 -> 4251 s, shuffle 38.73 -> 27.73 GB, spill 0.00 -> 0.00 GB, read 27.24 -> 17.26 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1287 -> 1092 s, shuffle 6.52 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.90 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.expressions import derive
-from starsift.operators import cleaning, ingest, listings, merging
+from starsift.operators import cleaning, ingest, listings, merging, quality
 from starsift.schemas import RAW_REVIEWS
 from starsift.session import run_together
 from starsift.settings import HOME_MARKET, Market
@@ -21,9 +21,8 @@ log = logging.getLogger(__name__)
 
 def upsert_raw_reviews(saved: DataFrame, lines: DataFrame, registry: DataFrame, table_folder: str) -> DataFrame:
     """Merge the latest fetch of each review into the raw table, which starts out as ``saved``."""
-    fetched = merging.latest_fetches(ingest.landed_reviews(lines, registry))
-    merged = _upsert(cleaning.null_missing_cells(saved), fetched, "review_id", table_folder)
-    return merged.selectExpr("action", *RAW_REVIEWS.names)
+    raw = _upsert_fetches(saved, lines, registry, table_folder)
+    return _merged_rows(raw).selectExpr("action", *RAW_REVIEWS.names)
 
 
 def refresh_processed_reviews(saved: DataFrame, lines: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
@@ -36,14 +35,13 @@ def refresh_processed_reviews(saved: DataFrame, lines: DataFrame, registry: Data
     processed = VersionedTable(spark, f"{folder}/processed", keys=["review_id"])
     if not processed.exists():
         processed.replace(derive(_processed(saved), merged_in="0", **{DELETED: "false"}))
-    upsert_raw_reviews(saved, lines, registry, f"{folder}/raw")
-
-    [refreshed] = processed.read().selectExpr("coalesce(max(merged_in), 0)").first()
-    touched = materialize(VersionedTable(spark, f"{folder}/raw").read().where(f"merged_in > {refreshed}"))
-    old, new = processed.read(matching=touched.select("review_id")).drop("merged_in"), materialize(_processed(touched))
-    changes = merging.row_changes(old, new, "review_id")
-    outcomes = touched.select("review_id", "merged_in").join(new, "review_id", "left")
-    processed.add(derive(outcomes.select(*new.columns, "merged_in"), **{DELETED: "review_text IS NULL"}))
+    raw = _upsert_fetches(saved, lines, registry, f"{folder}/raw")
+
+    [refreshed] = processed.read(after=0).selectExpr("coalesce(max(merged_in), 0)").first()
+    outcomes = materialize(_processed_layer(raw.read(after=refreshed).where(f"merged_in > {refreshed}")))
+    old = processed.read(matching=outcomes.select("review_id")).drop("merged_in")
+    changes = merging.row_changes(old, cleaning.processed_columns(outcomes.where(f"NOT {DELETED}")), "review_id")
+    processed.add(outcomes)
     return changes
 
 
@@ -52,15 +50,28 @@ def upsert_app_info(
 ) -> DataFrame:
     """Refresh the app information, which starts out as ``saved``. Apps without a new listing stay."""
     current = listings.current_listings(ingest.select_market(lines, market), registry)
-    return _upsert(saved, current, "app_id", table_folder)
+    return _merged_rows(_upsert(saved, current, "app_id", table_folder))
 
 
 def _processed(raw: DataFrame) -> DataFrame:
     return cleaning.processed_columns(cleaning.clean(raw))
 
 
-def _upsert(initial: DataFrame, source: DataFrame, key: str, folder: str) -> DataFrame:
-    """Store just the source rows, as a new layer, and return the table with what this merge did to each row."""
+def _processed_layer(touched: DataFrame) -> DataFrame:
+    """Each merged review cleaned, or just its id and a mark to remove it if it fails cleaning."""
+    checked = quality.assess(touched)
+    values = cleaning.processed_columns(checked).drop("review_id").columns
+    if_kept = (f"if({quality.KEPT}, {name}, NULL) AS {name}" for name in values)
+    return checked.selectExpr("review_id", *if_kept, "merged_in", f"NOT ({quality.KEPT}) AS {DELETED}")
+
+
+def _upsert_fetches(saved: DataFrame, lines: DataFrame, registry: DataFrame, folder: str) -> VersionedTable:
+    fetched = merging.latest_fetches(ingest.landed_reviews(lines, registry))
+    return _upsert(cleaning.null_missing_cells(saved), fetched, "review_id", folder)
+
+
+def _upsert(initial: DataFrame, source: DataFrame, key: str, folder: str) -> VersionedTable:
+    """Store just the source rows, as a new layer."""
     table = VersionedTable(initial.sparkSession, folder, keys=[key])
 
     def store_initial() -> None:
@@ -70,7 +81,12 @@ def _upsert(initial: DataFrame, source: DataFrame, key: str, folder: str) -> Dat
     _, stored_source = run_together(table.spark, store_initial, partial(materialize, source))
     version = table.version() + 1
     table.add(derive(merging.with_action(stored_source, table.stored_keys(), key), merged_in=str(version)))
-    return derive(table.read(), action=f"if(merged_in = {version}, action, 'kept')").drop("merged_in")
+    return table
+
+
+def _merged_rows(table: VersionedTable) -> DataFrame:
+    """The table's rows, with what its latest merge did to each."""
+    return derive(table.read(), action=f"if(merged_in = {table.version()}, action, 'kept')").drop("merged_in")
 
 
 class MonthlySummary:

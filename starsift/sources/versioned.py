@@ -69,8 +69,11 @@ class VersionedTable:
         """Whether any version has been stored."""
         return self.version() >= 0
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or just those that agree with a row of ``matching`` in its key columns."""
+    def read(self, matching: DataFrame | None = None, after: int = -1) -> DataFrame:
+        """The table's current rows, or just those that agree with a row of ``matching`` in its key columns.
+
+        With ``after``, only the folders of later versions are read. A folded layer brings its older rows along.
+        """
 
         def scan(*steps: _Step) -> DataFrame:
             rows = self._scan(steps)
@@ -78,9 +81,12 @@ class VersionedTable:
                 return rows
             return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
 
-        steps = self._live_steps()
-        if not steps:
+        live = self._live_steps()
+        if not live:
             raise FileNotFoundError(f"No table at {self.folder}")
+        steps = [step for step in live if step.version > after]
+        if not steps:
+            return scan(live[-1]).limit(0).drop(DELETED)
         layers = [step for step in steps if step.kind == "changed"]
         if layers and not self.keys:
             raise ValueError(f"{self.folder} is kept by upserts; open it with its keys")

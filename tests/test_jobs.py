@@ -181,6 +181,37 @@ def test_a_refresh_lists_and_writes_only_changes_and_completes_a_stopped_one(spa
     assert [row.review_id for row in stored.collect()] == [None, "edited", "new", "same"]
 
 
+def test_a_refresh_finds_the_touched_reviews_without_scanning_history(spark, registry, tmp_path, cost_of):
+    saved = raw_table(spark, [review(review_id=f"r{n}") for n in range(1000)])
+
+    def refresh(number):
+        lines = table(spark, "review_payloads", [fetch(number, f"r{number}")])
+        return cost_of(lambda: merge.refresh_processed_reviews(saved, lines, registry, str(tmp_path)).collect())
+
+    runs = [refresh(1), refresh(2)]
+    assert [sorted(row.delta for row in run.result) for run in runs] == [[-1, 1], [-1, 1]]
+    # The raw ids and the processed rows; once the processed table has a layer, also its ids, to salt hot ones.
+    assert [run.rows_read // 1000 for run in runs] == [2, 3]
+
+
+def test_a_refresh_copes_with_null_ids_null_texts_repeats_and_no_fetches(spark, registry, tmp_path):
+    unusable = review(review_id="mended", review_text=None)
+    saved = raw_table(spark, [review(), review(), review(review_id=None), review(review_id="N/A"), unusable])
+
+    def refresh(*fetches):
+        lines = table(spark, "review_payloads", fetches)
+        changes = merge.refresh_processed_reviews(saved, lines, registry, str(tmp_path))
+        return sorted(changes.select("review_id", "delta", "action").collect())
+
+    assert refresh(line(1, dict(reviewId="r1", content=None, score=3)), fetch(2, None)) == [("r1", -2, "deleted")]
+    [removal] = last_written(tmp_path / "processed")
+    assert {name for name, value in removal.items() if value is not None} == {"review_id", "merged_in", "_deleted"}
+    assert refresh() == []
+    assert refresh(fetch(3, "r1"), fetch(4, "mended")) == [("mended", 1, "inserted"), ("r1", 1, "inserted")]
+    stored = VersionedTable(spark, f"{tmp_path}/processed").read().orderBy("review_id")
+    assert [row.review_id for row in stored.collect()] == [None, None, "mended", "r1"]
+
+
 def test_review_tables_take_the_newest_copy_and_notice_a_broken_key(spark, registry, tmp_path):
     copies = [review(review_date="2024-03-05 11:00:00")] * 2 + [review(thumbs_up=9), review(review_date="junk")]
     others = [review(review_id=None), review(review_date="2025-01-01", bank_code="a")]

@@ -29,6 +29,17 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     assert dict(VersionedTable(spark, table.folder).read().collect()) == expected
 
 
+def test_reading_after_a_version_opens_only_later_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), keys=["key"], compact_every=2)
+    table.replace(frame(spark, key=["a", "a", "z", None], step=[0] * 4))
+    for step, key in enumerate("abcb", 1):
+        table.add(frame(spark, key=[key], step=[step]))
+    assert sorted(table.read(after=0).collect()) == [("a", 1), ("b", 4), ("c", 3)]
+    assert sorted(table.read(after=2).where("step > 2").collect()) == [("b", 4), ("c", 3)]
+    assert len({Path(file).parent for file in table.read(after=3).inputFiles()}) == 1
+    assert table.read(after=4).select("key", "step").isEmpty()
+
+
 def test_appended_layers_are_folded_without_losing_a_row(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), compact_every=2)
     for n in range(10):
