@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,22 @@ from starsift.workspace import materialize
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Merge:
+    """A table just merged into, and whether it holds any key often enough to be hot."""
+
+    table: VersionedTable
+    crowded: bool
+
+    def rows(self) -> DataFrame:
+        """The table's rows, with what this merge did to each."""
+        rows = self.table.read(hot=None if self.crowded else [])
+        return derive(rows, action=f"if(merged_in = {self.table.version()}, action, 'kept')").drop("merged_in")
+
+
 def upsert_raw_reviews(saved: DataFrame, lines: DataFrame, registry: DataFrame, table_folder: str) -> DataFrame:
     """Merge the latest fetch of each review into the raw table, which starts out as ``saved``."""
-    raw = _upsert_fetches(saved, lines, registry, table_folder)
-    return _merged_rows(raw).selectExpr("action", *RAW_REVIEWS.names)
+    return _upsert_fetches(saved, lines, registry, table_folder).rows().selectExpr("action", *RAW_REVIEWS.names)
 
 
 def refresh_processed_reviews(saved: DataFrame, lines: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +48,7 @@ def refresh_processed_reviews(saved: DataFrame, lines: DataFrame, registry: Data
     processed = VersionedTable(spark, f"{folder}/processed", keys=["review_id"])
     if not processed.exists():
         processed.replace(derive(_processed(saved), merged_in="0", **{DELETED: "false"}))
-    raw = _upsert_fetches(saved, lines, registry, f"{folder}/raw")
+    raw = _upsert_fetches(saved, lines, registry, f"{folder}/raw").table
 
     [refreshed] = processed.read(after=0).selectExpr("coalesce(max(merged_in), 0)").first()
     outcomes = materialize(_processed_layer(raw.read(after=refreshed).where(f"merged_in > {refreshed}")))
@@ -50,7 +63,7 @@ def upsert_app_info(
 ) -> DataFrame:
     """Refresh the app information, which starts out as ``saved``. Apps without a new listing stay."""
     current = listings.current_listings(ingest.select_market(lines, market), registry)
-    return _merged_rows(_upsert(saved, current, "app_id", table_folder))
+    return _upsert(saved, current, "app_id", table_folder).rows()
 
 
 def _processed(raw: DataFrame) -> DataFrame:
@@ -65,28 +78,22 @@ def _processed_layer(touched: DataFrame) -> DataFrame:
     return checked.selectExpr("review_id", *if_kept, "merged_in", f"NOT ({quality.KEPT}) AS {DELETED}")
 
 
-def _upsert_fetches(saved: DataFrame, lines: DataFrame, registry: DataFrame, folder: str) -> VersionedTable:
+def _upsert_fetches(saved: DataFrame, lines: DataFrame, registry: DataFrame, folder: str) -> _Merge:
     fetched = merging.latest_fetches(ingest.landed_reviews(lines, registry))
     return _upsert(cleaning.null_missing_cells(saved), fetched, "review_id", folder)
 
 
-def _upsert(initial: DataFrame, source: DataFrame, key: str, folder: str) -> VersionedTable:
+def _upsert(initial: DataFrame, source: DataFrame, key: str, folder: str) -> _Merge:
     """Store just the source rows, as a new layer."""
     table = VersionedTable(initial.sparkSession, folder, keys=[key])
-
-    def store_initial() -> None:
-        if not table.exists():
-            table.replace(derive(initial, action="'kept'", merged_in="0"))
-
-    _, stored_source = run_together(table.spark, store_initial, partial(materialize, source))
-    version = table.version() + 1
-    table.add(derive(merging.with_action(stored_source, table.stored_keys(), key), merged_in=str(version)))
-    return table
-
-
-def _merged_rows(table: VersionedTable) -> DataFrame:
-    """The table's rows, with what its latest merge did to each."""
-    return derive(table.read(), action=f"if(merged_in = {table.version()}, action, 'kept')").drop("merged_in")
+    if not table.exists():
+        table.replace(derive(initial, action="'kept'", merged_in="0"))
+
+    # The join comes first because the source is partitioned by its key, which a checkpoint forgets.
+    matched = materialize(merging.with_action(source, table.stored_keys(), key))
+    layer = derive(matched.where("action != 'kept'").drop("crowded"), merged_in=str(table.version() + 1))
+    _, crowded_keys = run_together(table.spark, partial(table.add, layer), matched.where("crowded").count)
+    return _Merge(table, crowded_keys > 0)
 
 
 class MonthlySummary:

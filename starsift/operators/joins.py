@@ -45,6 +45,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row.value for row in common.where(f"count > {_LEAST_HOT_ROWS}").collect()]
 
 
+def may_be_hot(copies: str) -> str:
+    """The condition that a key with so many ``copies`` has enough rows to be among the :func:`hot_keys`."""
+    return f"({copies} > {_LEAST_HOT_ROWS})"
+
+
 def _is_small(table: DataFrame) -> bool:
     few_numbers = len(table.columns) <= 4 and all(isinstance(field.dataType, IntegralType) for field in table.schema)
     return table.offset(_MOST_ROWS_TO_BROADCAST * (10 if few_numbers else 1)).isEmpty()

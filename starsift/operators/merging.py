@@ -9,7 +9,7 @@ from starsift.functions.expressions import derive, literal, named
 from starsift.functions.times import month_of
 from starsift.operators.cleaning import null_missing_cells
 from starsift.operators.ingest import FETCH_ORDER
-from starsift.operators.joins import look_up
+from starsift.operators.joins import look_up, may_be_hot
 from starsift.operators.ranking import latest_per_group
 from starsift.schemas import RAW_REVIEWS
 from starsift.workspace import materialize
@@ -33,9 +33,15 @@ def latest_fetches(landed: DataFrame) -> DataFrame:
 
 
 def with_action(source: DataFrame, stored_keys: DataFrame, key: str) -> DataFrame:
-    """Add whether each source row is ``updated`` or ``inserted`` in a table with ``stored_keys``, which may repeat."""
-    known = derive(stored_keys.distinct(), action="'updated'")
-    return derive(source.join(known, key, "left"), action="coalesce(action, 'inserted')")
+    """Add whether each source row is ``updated`` or ``inserted`` in a table with ``stored_keys``, which may repeat.
+
+    ``crowded`` marks keys stored often enough to be hot. Those that the source lacks are listed too, as ``kept``.
+    """
+    # With a text among the aggregates Spark groups by sorting, which the join needs anyway, and holds no hash table.
+    per_key = named(action="first('updated')", crowded=may_be_hot("count(*)"))
+    known = stored_keys.where(f"{key} IS NOT NULL").groupBy(key).agg(*per_key)
+    matched = derive(source, _in_source="true").join(known, key, "full").where("_in_source OR crowded")
+    return derive(matched, action="if(_in_source, coalesce(action, 'inserted'), 'kept')").drop("_in_source")
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -69,10 +69,11 @@ class VersionedTable:
         """Whether any version has been stored."""
         return self.version() >= 0
 
-    def read(self, matching: DataFrame | None = None, after: int = -1) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, after: int = -1, hot: list | None = None) -> DataFrame:
         """The table's current rows, or just those that agree with a row of ``matching`` in its key columns.
 
         With ``after``, only the folders of later versions are read. A folded layer brings its older rows along.
+        A caller that knows the ``hot`` keys among the rows stored by :meth:`replace` saves the scan for them.
         """
 
         def scan(*steps: _Step) -> DataFrame:
@@ -92,7 +93,7 @@ class VersionedTable:
             raise ValueError(f"{self.folder} is kept by upserts; open it with its keys")
         rows = self._newest_rows([scan(layer) for layer in layers]) if layers else scan(*steps)
         if layers and layers != steps:
-            rows = self._unhidden(scan(steps[0]), scan(*layers)).unionByName(rows)
+            rows = self._unhidden(scan(steps[0]), scan(*layers), hot).unionByName(rows)
         return rows.where(f"NOT {DELETED}").drop(DELETED) if DELETED in rows.columns else rows
 
     def stored_keys(self) -> DataFrame:
@@ -152,11 +153,12 @@ class VersionedTable:
         layers = (derive(rows, _layer=str(layer)) for layer, rows in enumerate(oldest_first))
         return latest_per_group(reduce(DataFrame.unionByName, layers), self.keys, ["_layer"]).drop("_layer")
 
-    def _unhidden(self, base: DataFrame, layers: DataFrame) -> DataFrame:
+    def _unhidden(self, base: DataFrame, layers: DataFrame, hot: list | None) -> DataFrame:
         keys = self.keys
         hidden = layers.select(*keys)
-        kept = look_up(base, hidden, keys[0], "left_anti") if len(keys) == 1 else base.join(hidden, keys, "left_anti")
-        return kept.select(*base.columns)
+        if len(keys) == 1:
+            return look_up(base, hidden, keys[0], "left_anti", hot).select(*base.columns)
+        return base.join(hidden, keys, "left_anti").select(*base.columns)
 
     def _write(self, rows: DataFrame, kind: str, since: int) -> None:
         keys, earlier, self._known_steps = self.keys, self._steps(), []

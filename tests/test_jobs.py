@@ -1,6 +1,7 @@
 """What the batch jobs leave behind, also when they find nothing, are stopped or run twice."""
 
 import random
+from collections import Counter
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -165,6 +166,32 @@ def test_merging_one_review_writes_one_row(spark, registry, tmp_path):
     assert dict(merged.groupBy("action").count().collect()) == {"kept": 97, "updated": 1}
 
 
+def test_a_merge_scans_the_stored_ids_once_and_shuffles_the_fetches_once(spark, registry, tmp_path, configure, cost_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    saved = raw_table(spark, [review(review_id=None if n % 4 else f"r{n}") for n in range(2000)])
+    lines = table(spark, "review_payloads", [fetch(n, f"r{n}") for n in range(1600, 2400, 4)])
+    run = cost_of(lambda: merge.upsert_raw_reviews(saved, lines, registry, str(tmp_path)).collect())
+    assert Counter(row.action for row in run.result) == dict(kept=1900, updated=100, inserted=100)
+    # Each side is needed once whole and once for its ids.
+    assert run.rows_read == 2 * (2000 + 200)
+    assert run.rows_shuffled < 2000 + 500 + 2 * 200 + 50
+
+
+def test_a_merge_salts_hot_ids_whether_or_not_they_were_fetched(spark, registry, tmp_path, capsys):
+    saved = raw_table(spark, [review(review_id=name) for name in ("refetched", "untouched", None)] * 1100)
+
+    def run(*fetches):
+        merged = merge.upsert_raw_reviews(saved, table(spark, "review_payloads", fetches), registry, str(tmp_path))
+        merged.explain()
+        assert "untouched" in capsys.readouterr().out
+        assert len(last_written(tmp_path)) == len(fetches)
+        return Counter((row.action, row.review_id) for row in merged.collect())
+
+    kept = {("kept", "untouched"): 1100, ("kept", None): 1100}
+    assert run() == kept | {("kept", "refetched"): 1100}
+    assert run(fetch(1, "refetched"), fetch(2, "new")) == kept | {("updated", "refetched"): 1, ("inserted", "new"): 1}
+
+
 def test_a_refresh_lists_and_writes_only_changes_and_completes_a_stopped_one(spark, registry, tmp_path):
     saved = raw_table(spark, [review(review_id=name) for name in ("edited", "edited", "spoiled", "same", None)])
     earlier = table(spark, "review_payloads", [fetch(1, "edited"), line(2, dict(reviewId="spoiled", score=9))])
