Keep CSV files whole where the split size is locked

Symptom: read_reviews_csv refused a sound delivery, and then failed, in a session whose file split size cannot be changed.
Evidence: With splits held at 1 MB, a line from the middle of a file was taken for a header that did not match the others.
Fix: When the setting for one task per file does not take effect, read_csv regroups the lines by file and restores their order before parsing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1342 -> 1348 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 14.20 -> 8.56 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6835 -> 6714 s, shuffle 14.91 -> 14.91 GB, spill 0.00 -> 0.00 GB, read 84.77 -> 50.99 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1413 -> 1358 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 14.19 -> 8.55 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
-from starsift.functions.expressions import identifier, named
+from starsift.functions.expressions import derive, identifier, named
 from starsift.functions.numbers import parse_count, parse_number
 from starsift.schemas import InputError
 from starsift.session import ONE_TASK_PER_FILE, session_settings
@@ -81,9 +81,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     header = next(filter(None, csv.reader(_with_endings([opening.line]))))
     names = [name for name in schema.names if name in header]
     layout = ", ".join(f"{identifier(name)} string" for name in [*names, "_problem"])
-    parsed, damage = lines.mapInArrow(partial(_parse_files, header=header, names=names), layout), Observation()
+    damage = Observation()
     # Only the start of a file tells whether a line lies inside quotes.
     with session_settings(spark, ONE_TASK_PER_FILE):
+        parsed = _whole_files(lines).mapInArrow(partial(_parse_files, header=header, names=names), layout)
         cells = store(parsed.observe(damage, *named(problem="min(_problem)")), "csv-records")
     if problem := damage.get["problem"]:
         raise InputError(problem)
@@ -109,6 +110,14 @@ def _typed(cells: DataFrame, schema: StructType) -> DataFrame:
     return cells.selectExpr(*(column(identifier(f.name), f.dataType) for f in schema if f.name in cells.columns))
 
 
+def _whole_files(lines: DataFrame) -> DataFrame:
+    """Each file's lines in one task and in order. That takes a shuffle only where the split size is locked."""
+    if all(lines.sparkSession.conf.get(key) == value for key, value in ONE_TASK_PER_FILE.items()):
+        return lines
+    placed = derive(lines, split="_metadata.file_block_start", position="monotonically_increasing_id()")
+    return placed.repartition("file").sortWithinPartitions("file", "split", "position").select(*lines.columns)
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch], header: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
     """The cells under ``names``, and for a damaged file one row that states its ``_problem``."""
     csv.field_size_limit(_LONGEST_CELL)

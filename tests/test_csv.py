@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from collections import Counter
+from contextlib import nullcontext
 
 import pytest
 from hypothesis import example, given, settings
@@ -157,6 +158,16 @@ def test_a_file_larger_than_a_split_is_not_cut_inside_a_cell(spark, tmp_path, co
     assert read == [*(tuple(row.values()) for row in rows), ("short", "record", *[None] * 9)]
 
 
+def test_files_are_read_whole_where_the_split_size_is_locked(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    monkeypatch.setattr(csv_folders, "session_settings", lambda spark, values: nullcontext())
+    rows = [review(review_text="".join(f"line {n}\r\n\n" for n in range(200))), *reviews_holding(HARD_TEXTS)]
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_bytes(csv_text(rows).encode())
+    read = csv_folders.read_csv(spark, str(tmp_path), RAW_REVIEWS).collect()
+    assert Counter(read) == Counter(tuple(row.values()) for row in rows * 2)
+
+
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text([review()]))
     (tmp_path / "b.csv").write_text(csv_text([review()], RAW_REVIEWS.names[::-1]))
